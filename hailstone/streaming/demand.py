@@ -1,0 +1,102 @@
+"""Hourly trip figures as streaming aggregations. Spark's state remembers the trip ids seen."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from hailstone.functions.clock import HOUR, clock_hour
+from hailstone.functions.numbers import sum_or_zero
+from hailstone.ingest.enrich import enrich_trips
+from hailstone.marts.trip_weather import by_sunrise_hour, combine_hourly_counts, hourly_trip_figures
+from hailstone.operators.dedupe import one_per_trip
+from hailstone.schemas import PICKUP, TRIPS, WEATHER_TABLE
+from hailstone.sources.inputs import stream_input
+from hailstone.sources.tables import ParquetTable
+from hailstone.sources.workspace import checkpointed, new_folder
+from hailstone.streaming.runner import StreamRun, start_stream, start_upserts
+
+ZONE_DEMAND = """
+    hour_start timestamp_ntz, pickup_location_id bigint,
+    trips bigint, revenue double, late_trips bigint
+"""
+HOURLY_SUMMARY = """
+    pickup_hour int, description_temps string,
+    number_of_trips bigint, avg_trip_duration double, avg_tip_percentage double
+"""
+
+
+def zone_demand_table(spark: SparkSession, warehouse: str) -> ParquetTable:
+    key = ["hour_start", "pickup_location_id"]
+    return ParquetTable(spark, f"{warehouse}/zone_hourly_demand", ZONE_DEMAND, key)
+
+
+def hourly_summary_table(spark: SparkSession, warehouse: str) -> ParquetTable:
+    return ParquetTable(spark, f"{warehouse}/hourly_summary", HOURLY_SUMMARY)
+
+
+def zone_demand(trips: DataFrame, late_after: timedelta = 2 * HOUR) -> DataFrame:
+    """Pickups and revenue per clock hour and zone, for a table or a stream of raw trips.
+
+    `late_trips` are those that arrived more than `late_after` past the end of their hour.
+    """
+    timed = trips.where(F.col(PICKUP).isNotNull())
+    distinct = one_per_trip(timed, PICKUP, "pickup_location_id", "total_amount", "received_at")
+    is_late = F.col("received_at") > F.col("hour_start") + F.lit(HOUR + late_after)
+    return (
+        distinct.withColumn("hour_start", clock_hour(F.col(PICKUP)))
+        .groupBy("hour_start", "pickup_location_id")
+        .agg(
+            F.count("*").alias("trips"),
+            sum_or_zero("total_amount").alias("revenue"),
+            F.count_if(is_late).alias("late_trips"),
+        )
+    )
+
+
+def start_hourly_summary(
+    trips: DataFrame, readings: DataFrame, table: ParquetTable, run: StreamRun
+) -> StreamingQuery:
+    """Keep the hourly trip and weather summary current as either stream brings rows.
+
+    The two streams are never joined. One aggregation keeps the running figures of each hour's
+    trips and of each sunrise hour's descriptions, and every batch multiplies those few rows out.
+    """
+    timed = enrich_trips(trips.where(F.col(PICKUP).isNotNull()))
+    distinct = one_per_trip(timed, "pickup_hour", "trip_duration", "tip_percentage")
+    both = distinct.unionByName(
+        by_sunrise_hour(readings, "description_temps"), allowMissingColumns=True
+    )
+    figures = both.groupBy(
+        F.col("trip_id").isNotNull().alias("of_trips"), "pickup_hour", "description_temps"
+    ).agg(F.count("*").alias("readings"), *hourly_trip_figures())
+
+    def refresh(batch: DataFrame, label: str) -> None:
+        batch = checkpointed(batch)
+        trip_hours = batch.where("of_trips").drop("description_temps", "readings")
+        descriptions = batch.where(~F.col("of_trips")).select(
+            "pickup_hour", "description_temps", "readings"
+        )
+        table.replace(combine_hourly_counts(trip_hours, descriptions), label)
+
+    return start_stream(figures, refresh, [table], run, "complete")
+
+
+def stream_zone_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the trips into pickups and revenue per zone and hour, late trips included."""
+    root = new_folder(spark, "zone_demand")
+    demand = zone_demand(stream_input(spark, data_dir, "taxi_trips", TRIPS))
+    table = zone_demand_table(spark, root)
+    start_upserts(demand, table, StreamRun(f"{root}/progress")).awaitTermination()
+    return table.read()
+
+
+def stream_hourly_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream trips and daily readings into the hourly summary."""
+    root = new_folder(spark, "hourly_summary")
+    trips = stream_input(spark, data_dir, "taxi_trips", TRIPS)
+    readings = stream_input(spark, data_dir, "dim_weather", WEATHER_TABLE)
+    table = hourly_summary_table(spark, root)
+    start_hourly_summary(trips, readings, table, StreamRun(f"{root}/progress")).awaitTermination()
+    return table.read()
