@@ -16,6 +16,8 @@ SHORTEST_RIDE_SECONDS = 60
 LONGEST_RIDE_SECONDS = 10_800
 LONGEST_RIDE_KM = 200
 
+TRIP_TOTALS = "trips bigint, seconds bigint, timed bigint, tip_ratios double, rated bigint"
+
 
 def trip_duration() -> Column:
     """Dropoff minus pickup in seconds, both first cut to whole seconds. May be negative."""
@@ -40,6 +42,27 @@ def tip_ratio() -> Column:
     return F.try_divide("tip_amount", "fare_amount")
 
 
+def trip_totals() -> list[Column]:
+    """Aggregates over enriched trips, laid out as TRIP_TOTALS. Unlike means, they can be added."""
+    return [
+        F.count("trip_id").alias("trips"),
+        F.sum("trip_duration").alias("seconds"),
+        F.count("trip_duration").alias("timed"),
+        F.sum("tip_percentage").alias("tip_ratios"),
+        F.count("tip_percentage").alias("rated"),
+    ]
+
+
+def mean_duration() -> Column:
+    """Aggregate over rows of `trip_totals`."""
+    return F.try_divide(F.sum("seconds"), F.sum("timed")).alias("avg_trip_duration")
+
+
+def mean_tip_ratio() -> Column:
+    """Aggregate over rows of `trip_totals`."""
+    return F.try_divide(F.sum("tip_ratios"), F.sum("rated")).alias("avg_tip_percentage")
+
+
 def has_route() -> Column:
     """Whether both ends of the trip have a location id."""
     return F.col("pickup_location_id").isNotNull() & F.col("dropoff_location_id").isNotNull()

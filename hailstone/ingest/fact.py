@@ -30,11 +30,15 @@ def fact_table(spark: SparkSession, warehouse: str) -> ParquetTable:
     return ParquetTable(spark, f"{warehouse}/{FACT_NAME}", FACT_TRIPS, key=["trip_id"])
 
 
-def fact_rows(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """One fact row per trip. Labels and names are added after the shuffle, which stays narrow."""
+def enriched_once(trips: DataFrame) -> DataFrame:
+    """Each trip once, enriched. Labels are added after the shuffle, which carries only numbers."""
     require_columns(trips, ["trip_id", *FACT_INPUTS])
-    enriched = enrich_trips(one_per_trip(trips, *FACT_INPUTS))
-    return with_zone_name(enriched, zones).select(*FACT_TRIPS.names)
+    return enrich_trips(one_per_trip(trips, *FACT_INPUTS))
+
+
+def fact_rows(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """One fact row per trip."""
+    return with_zone_name(enriched_once(trips), zones).select(*FACT_TRIPS.names)
 
 
 def load_fact(

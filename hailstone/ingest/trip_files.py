@@ -1,7 +1,10 @@
 """The raw folder, where each monthly trip file has a subfolder of its own."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hailstone.functions.clock import month_start
 from hailstone.schemas import PICKUP
@@ -30,6 +33,20 @@ def read_trip_files(spark: SparkSession, location: str, **options: str) -> DataF
     return spark.read.options(**options).parquet(location).drop(_SUBFOLDER)
 
 
+def read_landed_files(
+    spark: SparkSession, raw_folder: str, names: Sequence[str], schema: StructType
+) -> DataFrame:
+    """The rows of the named files in the raw folder; the other subfolders are not opened."""
+    landed = spark.read.schema(StructType([*schema]).add(_SUBFOLDER, "string")).parquet(raw_folder)
+    subfolders = [F.url_encode(F.lit(name)) for name in names]
+    return landed.where(F.coalesce(_SUBFOLDER, F.lit("")).isin(subfolders)).drop(_SUBFOLDER)
+
+
+def file_names(trips: DataFrame) -> list[str]:
+    """The names of the monthly files that the rows came from, in byte order."""
+    return sorted(row.source_file for row in trips.select("source_file").distinct().collect())
+
+
 def describe_trip_files(trips: DataFrame) -> DataFrame:
     """Per file: rows, trips, the span of pickups, and rows picked up outside their arrival month."""
     off_month = month_start(F.col(PICKUP)) != month_start(F.col("received_at"))
@@ -46,9 +63,7 @@ def trip_files_land(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all trip files, land the newest again as the next day's run would, and describe each."""
     trips = read_input(spark, data_dir, "taxi_trips")
     raw_folder = new_folder(spark, "raw_trips")
-    newest = trips.select("source_file").distinct().agg(F.max("source_file")).first()[0]
-    if newest is None:
-        return describe_trip_files(trips)
+    names = file_names(trips)
     land_trip_files(trips, raw_folder)
-    land_trip_files(trips.where(F.col("source_file") == newest), raw_folder)
-    return describe_trip_files(read_trip_files(spark, raw_folder))
+    land_trip_files(trips.where(F.col("source_file").isin(names[-1:])), raw_folder)
+    return describe_trip_files(read_landed_files(spark, raw_folder, names, trips.schema))

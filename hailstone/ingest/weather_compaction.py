@@ -38,7 +38,7 @@ def compact_weather_files(files: DataFrame, target: str, file_bytes: int = FILE_
 
 def describe_compacted(spark: SparkSession, target: str) -> DataFrame:
     """Per day of a compacted folder: its lines, different lines, bytes and files."""
-    lines = spark.read.schema("line string, landed_date date").text(target, lineSep="\n")
+    lines = spark.read.schema("line string, landed_date string").text(target, lineSep="\n")
     per_file = lines.groupBy("landed_date", "_metadata.file_name").agg(
         F.count("*").alias("lines"), F.sum(F.octet_length("line")).alias("bytes")
     )
@@ -49,7 +49,11 @@ def describe_compacted(spark: SparkSession, target: str) -> DataFrame:
     )
     variety = lines.groupBy("landed_date").agg(F.count_distinct("line").alias("distinct_lines"))
     return sizes.join(variety, "landed_date").select(
-        "landed_date", "line_count", "distinct_lines", "line_bytes", "files_written"
+        F.col("landed_date").cast("date"),
+        "line_count",
+        "distinct_lines",
+        "line_bytes",
+        "files_written",
     )
 
 

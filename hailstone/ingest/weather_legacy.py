@@ -2,9 +2,9 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
 
-from hailstone.functions.strict_json import variant_number, with_parsed_object
+from hailstone.functions.strict_json import STANDARD_JSON, with_parsed_object
+from hailstone.operators.partitions import spread_over_cores
 from hailstone.schemas import WEATHER_RECORD
 from hailstone.sources.inputs import read_input
 from hailstone.sources.ndjson import append_ndjson, with_checked_sun_times
@@ -36,10 +36,12 @@ def parse_legacy_files(files: DataFrame) -> DataFrame:
     last_first = parsed.withColumns(
         {"names": F.reverse(names), "values": F.reverse(F.map_values("entries"))}
     )
+    respelled = F.to_json(F.struct(*map(_last_value, WEATHER_RECORD.names)))
+    record = F.from_json(respelled, WEATHER_RECORD, STANDARD_JSON)
     records = last_first.select(
         "file_path",
         _file_time(F.col("file_path")).alias("file_time"),
-        *(_field_value(field).alias(field.name) for field in WEATHER_RECORD),
+        F.inline(F.array(record)),
         F.col("entries").isNotNull().alias("is_readable"),
         F.when(F.col("entries").isNull(), F.col("content")).alias("content"),
     )
@@ -48,7 +50,7 @@ def parse_legacy_files(files: DataFrame) -> DataFrame:
 
 def import_legacy_files(files: DataFrame, landing: str, quarantine: ParquetTable) -> DataFrame:
     """Land readable files as NDJSON for the weather stream and return them; quarantine the rest."""
-    parsed = checkpointed(parse_legacy_files(files))
+    parsed = checkpointed(parse_legacy_files(spread_over_cores(files, "file_path")))
     quarantine.append_missing(parsed.where(~F.col("is_readable")))
     records = parsed.where("is_readable").drop("is_readable", "content")
     append_ndjson(records.select(*WEATHER_RECORD.names), landing)
@@ -62,9 +64,8 @@ def weather_legacy_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return import_legacy_files(files, f"{root}/landing", legacy_quarantine_table(spark, root))
 
 
-def _field_value(field: StructField) -> Column:
-    value = F.get("values", (F.array_position("names", field.name) - 1).cast("int"))
-    return value.cast("string") if field.dataType == StringType() else variant_number(value)
+def _last_value(name: str) -> Column:
+    return F.get("values", (F.array_position("names", name) - 1).cast("int")).alias(name)
 
 
 def _file_time(path: Column) -> Column:

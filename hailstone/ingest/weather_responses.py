@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hailstone.functions.clock import utc_time_of_day
 from hailstone.functions.numbers import round_hundredths
 from hailstone.functions.strict_json import variant_text, with_parsed_object
+from hailstone.operators.partitions import spread_over_cores
 from hailstone.schemas import WEATHER_RECORD, WEATHER_RESPONSES
 from hailstone.sources.inputs import read_input
 from hailstone.sources.ndjson import append_ndjson
@@ -57,13 +58,14 @@ def is_accepted() -> Column:
 
 
 def flatten_responses(responses: DataFrame, needs_observed_time: bool = False) -> DataFrame:
-    """Judge and flatten every response, of a table or a stream, parsing its body once.
+    """Judge and flatten every response, parsing its body once.
 
     Adds `reason` and `missing_field`, which are null if the response is accepted,
     `observed_epoch` and the 14 weather fields. Only rejected responses keep their `body`.
     """
     answered = F.col("status_code").eqNullSafe(HTTP_OK)
     body = F.col("body")
+    responses = spread_over_cores(responses, "fetch_id")
     parsed = with_parsed_object(responses, "doc", F.when(answered, body), RESPONSE_BODY)
     description = variant_text(F.try_variant_get("doc.weather", "$[0].description", "variant"))
 

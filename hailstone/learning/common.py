@@ -1,5 +1,6 @@
-"""What the models share: the split date, feature hashing, and fitting and judging a classifier."""
+"""What the models share: the split date, feature hashing, pooling, and a judged classifier."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -8,26 +9,19 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# By default, models learn from the trips before this date and are judged on those from it on.
-TRAINING_END = date(2023, 4, 1)
-
-
-class NoTrainingDataError(ValueError):
-    """There is no row to learn from."""
+from hailstone.sources.workspace import checkpointed
 
+log = logging.getLogger(__name__)
 
-def require_training_rows(rows: DataFrame) -> int:
-    """The number of rows, which must not be 0."""
-    if size := rows.count():
-        return size
-    raise NoTrainingDataError("no usable rows before the end of the training period")
+# By default, models learn from the trips before this date and are judged on those from it on.
+TRAINING_END = date(2023, 4, 1)
 
 
 def feature_hasher(numbers: Sequence[str], categories: Sequence[str], size: int) -> FeatureHasher:
-    """Hashing needs no pass to list the categories, and takes null and unseen ones in its stride."""
+    """Hashing needs no pass to list the categories, and accepts null and unseen ones."""
     return FeatureHasher(
         inputCols=[*numbers, *categories],
         categoricalCols=list(categories),
@@ -36,17 +30,40 @@ def feature_hasher(numbers: Sequence[str], categories: Sequence[str], size: int)
     )
 
 
-def fit_classifier(rows: DataFrame, to_features: Transformer, prior_rows: float) -> PipelineModel:
-    """Logistic regression of the boolean column `label`.
+def pool_examples(rows: DataFrame, alike: Sequence[Column | str], means: Sequence[str]) -> DataFrame:
+    """Fold the rows that agree in `alike` into one, with their `means` and their number as `weight`.
+
+    Every row still counts, but the solver's work stops growing with the data.
+    """
+    averages = (F.avg(name).alias(name) for name in means)
+    return rows.groupBy(*alike).agg(*averages, F.count("*").alias("weight"))
+
+
+def training_set(examples: DataFrame, guesses: Sequence[float]) -> tuple[DataFrame, int]:
+    """The examples, checkpointed, and their total `weight`.
+
+    Without any, the labels `guesses` stand in, which gives a model that always predicts their mean.
+    """
+    examples = checkpointed(examples.withColumn("label", F.col("label").cast("double")))
+    if total := examples.agg(F.sum("weight")).first()[0]:
+        return examples, total
+    log.warning("nothing to learn from; the model predicts a constant")
+    ones = dict.fromkeys(examples.columns, F.lit(1))
+    blank = examples.sparkSession.range(1).withColumns(ones)
+    return blank.withColumn("label", F.explode(F.lit(list(guesses)))), len(guesses)
+
+
+def fit_classifier(examples: DataFrame, encoder: Transformer, prior_rows: float) -> PipelineModel:
+    """Logistic regression of the boolean `label` on the `encoder`'s features, by `weight`.
 
     The penalty weighs as much as a fixed number of rows, so it steadies rare categories and fades
     as the data grows.
     """
+    examples, total = training_set(examples, guesses=[0.0, 1.0])
     regression = LogisticRegression(
-        regParam=prior_rows / require_training_rows(rows), standardization=False, tol=1e-4
+        weightCol="weight", regParam=prior_rows / total, standardization=False, tol=1e-4
     )
-    examples = to_features.transform(rows.withColumn("label", F.col("label").cast("double")))
-    return PipelineModel([to_features, regression.fit(examples)])
+    return PipelineModel([encoder, regression.fit(encoder.transform(examples))])
 
 
 def with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -16,20 +16,21 @@ from hailstone.functions.trips import (
     is_plausible_ride,
     trip_duration,
 )
-from hailstone.learning.common import TRAINING_END, feature_hasher, require_training_rows
+from hailstone.learning.common import TRAINING_END, feature_hasher, pool_examples, training_set
 from hailstone.operators.dedupe import one_per_trip
 from hailstone.operators.joins import broadcast_if_small
 from hailstone.reports.weather_feed import gauged_hours
-from hailstone.schemas import PICKUP, ROUTE
+from hailstone.schemas import PICKUP
 from hailstone.sources.inputs import read_inputs
 from hailstone.sources.workspace import checkpointed, new_folder
 
 log = logging.getLogger(__name__)
 
-_NUMBERS = ("log_km", "log_km_squared", "was_wet", "log_rain")
-_CATEGORIES = ("time_of_week", "rate_code", *ROUTE)
+_NUMBERS = ("log_km", "log_km_squared", "log_rain")
+_CATEGORIES = ("time_of_week", "rate_code", "pickup_location_id")
 _HASHED_FEATURES = 1024
 _PRIOR_ROWS = 3.0
+_LOG_LIMITS = (math.log(SHORTEST_RIDE_SECONDS), math.log(LONGEST_RIDE_SECONDS))
 
 
 def duration_features(trips: DataFrame, readings: DataFrame) -> DataFrame:
@@ -51,21 +52,24 @@ def duration_features(trips: DataFrame, readings: DataFrame) -> DataFrame:
     return known.join(broadcast_if_small(checkpointed(last_hour)), "hour_start", "left")
 
 
-def fit_duration_model(examples: DataFrame) -> PipelineModel:
-    """Ridge regression of the logarithm of `actual_seconds`, solved from one pass over the rows.
+def fit_duration_model(features: DataFrame) -> PipelineModel:
+    """Ridge regression of the logarithm of `actual_seconds`, from one pass over the rows.
 
     On that scale rush hours, rain and slow zones each stretch a ride by a factor, and the few
     rides with absurd times pull little.
     """
-    hasher = feature_hasher(_NUMBERS, _CATEGORIES, _HASHED_FEATURES)
-    regression = GeneralizedLinearRegression(regParam=_PRIOR_ROWS / require_training_rows(examples))
-    labelled = examples.withColumn("label", F.log("actual_seconds"))
-    return PipelineModel([hasher, regression.fit(hasher.transform(labelled))])
+    labelled = features.withColumn("label", F.log("actual_seconds"))
+    alike = [*_CATEGORIES, "was_wet", F.floor(F.col("log_km") * 4).alias("distance_class")]
+    pooled = pool_examples(labelled, alike, means=[*_NUMBERS, "label"])
+    examples, total = training_set(pooled, guesses=_LOG_LIMITS)
+    hasher = feature_hasher([*_NUMBERS, "was_wet"], _CATEGORIES, _HASHED_FEATURES)
+    regression = GeneralizedLinearRegression(weightCol="weight", regParam=_PRIOR_ROWS / total)
+    return PipelineModel([hasher, regression.fit(hasher.transform(examples))])
 
 
 def with_predicted_seconds(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Add `predicted_seconds`, which stays within the durations that were learned from."""
-    least, most = F.lit(math.log(SHORTEST_RIDE_SECONDS)), F.lit(math.log(LONGEST_RIDE_SECONDS))
+    least, most = map(F.lit, _LOG_LIMITS)
     seconds = F.exp(F.least(F.greatest("prediction", least), most)).alias("predicted_seconds")
     return model.transform(features).select(*features.columns, seconds)
 
@@ -80,7 +84,7 @@ def predict_durations(
     rides = one_per_trip(
         trips.where(is_plausible_ride()),
         PICKUP,
-        *ROUTE,
+        "pickup_location_id",
         "trip_distance",
         "rate_code",
         trip_duration().alias("actual_seconds"),

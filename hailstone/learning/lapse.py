@@ -57,7 +57,7 @@ def predict_lapses(
     rides = checkpointed(customer_trips(trips.where(F.col(PICKUP).isNotNull()), bills, PICKUP))
     examples = customer_history(rides, cutoff - HORIZON).withColumnRenamed("lapsed", "label")
     assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
-    model = fit_classifier(checkpointed(examples), assembler, _PRIOR_ROWS)
+    model = fit_classifier(examples.withColumn("weight", F.lit(1)), assembler, _PRIOR_ROWS)
     model.save(model_path)
 
     reported = "customer_id", "trips_before", "days_since_last", "lapsed", "probability"

@@ -14,6 +14,7 @@ from hailstone.learning.common import (
     area_under_roc,
     feature_hasher,
     fit_classifier,
+    pool_examples,
     with_probability,
 )
 from hailstone.operators.dedupe import one_per_trip
@@ -24,7 +25,7 @@ from hailstone.sources.workspace import checkpointed, new_folder
 log = logging.getLogger(__name__)
 
 GENEROUS_TIP_RATIO = 0.15
-_NUMBERS = ("log_fare", "at_night", "in_morning", "on_weekend")
+_FLAGS = ("at_night", "in_morning", "on_weekend")
 _CATEGORIES = ("pickup_hour", "rate_code", "pickup_location_id")
 _HASHED_FEATURES = 4096
 _PRIOR_ROWS = 4.0
@@ -63,13 +64,15 @@ def predict_generous_tips(
     known = PICKUP, "pickup_location_id", "rate_code", "fare_amount"
     examples = tip_features(checkpointed(one_per_trip(by_card, *known, is_generous)))
     is_earlier = F.col(PICKUP) < clock_time(training_end)
-    hasher = feature_hasher(_NUMBERS, _CATEGORIES, _HASHED_FEATURES)
-    model = fit_classifier(examples.where(is_earlier), hasher, _PRIOR_ROWS)
+    alike = [*_FLAGS, *_CATEGORIES, "label", F.floor(F.col("log_fare") * 2).alias("fare_class")]
+    pooled = pool_examples(examples.where(is_earlier), alike, means=["log_fare"])
+    hasher = feature_hasher(["log_fare", *_FLAGS], _CATEGORIES, _HASHED_FEATURES)
+    model = fit_classifier(pooled, hasher, _PRIOR_ROWS)
     model.save(model_path)
 
-    scored = with_probability(model, examples.where(~is_earlier)).select(
-        "trip_id", F.col("label").alias("is_generous"), "probability"
-    )
+    later = examples.where(~is_earlier).withColumnRenamed("label", "is_generous")
+    scored = with_probability(model, later).select("trip_id", "is_generous", "probability")
+    scored = checkpointed(scored)
     log.info("generous tips: area under the ROC curve %.3f", area_under_roc(scored, "is_generous"))
     return scored
 

@@ -1,36 +1,53 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailstone.operators.edges import both_ways
+from hailstone.operators.joins import has_at_most, hot_keys, join_many_to_one
 from hailstone.sources.workspace import checkpointed, written
 
+LAST_EDGES = 10_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, last_edges: int = LAST_EDGES) -> DataFrame:
     """`node` and `component` for every node linked to another; `component` is one of its nodes.
 
     In each step every node takes the name of the neighbour, or itself, that a fresh hash ranks
     first. That shrinks the graph by a constant share even along a chain, so the number of steps
     grows only with the logarithm of its size. A hub's neighbours are aggregated, never gathered.
+    Once only `last_edges` are left, further steps would be all overhead, and they are joined up
+    directly.
     """
     remaining = written(_without_repeats(edges))
-    renamings: list[DataFrame] = []
-    while not renamings or not remaining.isEmpty():
+    renamings = []
+    while not has_at_most(remaining, last_edges):
         names = checkpointed(_new_names(remaining, seed=len(renamings)))
         renamings.append(names)
-        renamed = remaining.join(names.toDF("src", "new_src"), "src").join(
-            names.toDF("dst", "new_dst"), "dst"
-        )
-        remaining = written(_without_repeats(renamed.select("new_src", "new_dst").toDF("src", "dst")))
+        hubs = hot_keys(both_ways(remaining), "src")
+        for end in ("src", "dst"):
+            named = join_many_to_one(remaining, names.toDF(end, "name"), end, hot=hubs)
+            remaining = named.drop(end).withColumnRenamed("name", end)
+        remaining = written(_without_repeats(remaining))
 
-    components = renamings.pop()
+    components = _join_up(remaining)
     for names in reversed(renamings):
-        later = components.toDF("component", "final")
-        components = names.join(later, "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
-    return components
+        named = join_many_to_one(names, components.toDF("component", "final"), "component", "left")
+        components = written(named.select("node", F.coalesce("final", "component").alias("final")))
+    return components.toDF("node", "component")
+
+
+def _join_up(few_edges: DataFrame) -> DataFrame:
+    groups: dict[int, list[int]] = {}
+    for ends in few_edges.collect():
+        smaller, larger = sorted((groups.setdefault(node, [node]) for node in ends), key=len)
+        if smaller is not larger:
+            larger.extend(smaller)
+            groups.update(dict.fromkeys(smaller, larger))
+    columns = {"node": list(groups), "component": [group[0] for group in groups.values()]}
+    table = pa.table(columns, pa.schema(dict.fromkeys(columns, pa.int64())))
+    return few_edges.sparkSession.createDataFrame(table)
 
 
 def _without_repeats(edges: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hailstone.operators.joins import hot_keys, join_many_to_one
+
 
 def one_per_trip(trips: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per `trip_id`: with `trip_id` and `columns`, or with all columns if none is given.
@@ -11,13 +13,16 @@ def one_per_trip(trips: DataFrame, *columns: Column | str) -> DataFrame:
     Catalyst cannot know that it is allowed. Copies collapse before the shuffle too.
     """
     narrowed = trips.select("trip_id", *columns) if columns else trips
-    return narrowed.dropDuplicates(["trip_id"])
+    # Picking one text per id would make Spark sort instead of hash; grouping by the text does not.
+    has_text = any(data_type == "string" for _, data_type in narrowed.dtypes)
+    return narrowed.distinct() if has_text else narrowed.dropDuplicates(["trip_id"])
 
 
 def customer_trips(trips: DataFrame, bills: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per known trip and customer who paid for it, with the trip's `columns`."""
     payers = bills.where(F.col("customer_id").isNotNull()).select("trip_id", "customer_id")
-    return one_per_trip(trips, *columns).join(payers.distinct(), "trip_id")
+    rides = one_per_trip(trips, *columns)
+    return join_many_to_one(payers.distinct(), rides, "trip_id", hot=hot_keys(payers, "trip_id"))
 
 
 def dated_bills(bills: DataFrame) -> DataFrame:

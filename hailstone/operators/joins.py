@@ -1,4 +1,4 @@
-"""Equi-joins with a checked broadcast, salting, or null keys that match."""
+"""Equi-joins with a checked broadcast, special care for hot keys, or null keys that match."""
 
 from collections.abc import Sequence
 
@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
+HOT_KEY_ROWS = 50_000
+_SAMPLED_PER_HOT_KEY = 100
+_MAX_HOT_KEYS = 10_000
+_MAX_SALTS = 1024
 
 
 def has_at_most(rows: DataFrame, limit: int) -> bool:
-    """Whether there are at most `limit` rows; stops reading as soon as there are more."""
+    """Whether there are at most `limit` rows; no task reads further than that."""
     return rows.select().offset(limit).isEmpty()
 
 
@@ -18,6 +22,33 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if has_at_most(rows, max_rows) else rows
 
 
+def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
+    """The most frequent values of `key` that a sample puts at `min_rows` rows or more."""
+    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / min_rows)
+    counts = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
+    frequent = counts.where(F.col("count") >= fraction * min_rows).orderBy(F.desc("count"))
+    return [row[key] for row in frequent.take(_MAX_HOT_KEYS)]
+
+
+def join_many_to_one(
+    many: DataFrame, one: DataFrame, key: str, how: str = "inner", hot: Sequence | None = None
+) -> DataFrame:
+    """An inner, left or semi join with a side that has each `key` at most once.
+
+    Spark splits a skewed join by itself only if both sides are shuffled just for it, which a side
+    that was aggregated by the key is not. So the rows of `hot` keys stay where they are and meet
+    their one partner by broadcast; all other rows are joined as usual. Pass `hot` if there is a
+    cheaper frame than `many` to find them in. It never affects the result.
+    """
+    hot = hot_keys(many, key) if hot is None else hot
+    if not hot:
+        return many.join(one, key, how)
+    is_hot = F.col(key).isin(list(hot))
+    is_cold = ~is_hot | F.col(key).isNull()
+    by_broadcast = many.where(is_hot).join(F.broadcast(one.where(is_hot)), key, how)
+    return many.where(is_cold).join(one, key, how).union(by_broadcast)
+
+
 def join_on_few_keys(
     large: DataFrame,
     other: DataFrame,
@@ -32,8 +63,8 @@ def join_on_few_keys(
     """
     if has_at_most(other, max_broadcast_rows):
         return large.join(F.broadcast(other), key)
-    salts = min(large.sparkSession.sparkContext.defaultParallelism, 1024)
-    salted = large.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+    salts = min(large.sparkSession.sparkContext.defaultParallelism, _MAX_SALTS)
+    salted = large.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
     repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(repeated, [key, "_salt"]).drop("_salt")
 

@@ -7,13 +7,14 @@ stage can be repeated without doubling anything, which is what makes a retry saf
 
 from collections.abc import Mapping
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.functions.clock import clock_time
 from hailstone.ingest.fact import FACT_NAME, fact_table, load_fact
-from hailstone.ingest.trip_files import land_trip_files
+from hailstone.ingest.trip_files import file_names, land_trip_files, read_landed_files
 from hailstone.ingest.weather_responses import (
     first_reading_per_day,
     flatten_responses,
@@ -37,6 +38,33 @@ _RUN_SUMMARY = """
 """
 
 
+class _Feed(NamedTuple):
+    """An input of `catch_up`, with the names of its arrival time and its id."""
+
+    rows: DataFrame
+    time: str
+    id: str
+
+    def find_arrivals(self, since: str | None, cutoff: date | None) -> dict:
+        """Pin down the rows that arrived after `since` and before `cutoff`."""
+        waiting = self._after(since)
+        if cutoff:
+            waiting = waiting.where(F.col(self.time) < clock_time(cutoff))
+        bounds = F.max(self.time).cast("string"), F.min(self.id), F.max(self.id)
+        until, *ids = waiting.agg(*bounds).first()
+        return {"since": since, "until": until or since, "ids": ids}
+
+    def take(self, arrivals: dict) -> DataFrame:
+        """Those rows. The range of ids changes nothing, but lets Parquet skip the history."""
+        in_time = F.col(self.time) <= F.lit(arrivals["until"]).cast("timestamp_ntz")
+        in_range = F.col(self.id).between(*arrivals["ids"])
+        return self._after(arrivals["since"]).where(in_time & in_range)
+
+    def _after(self, since: str | None) -> DataFrame:
+        is_later = F.col(self.time) > F.lit(since).cast("timestamp_ntz")
+        return self.rows.where(is_later) if since else self.rows
+
+
 class Store:
     """Everything that the chain keeps between runs, below `root` unless placed elsewhere."""
 
@@ -69,10 +97,13 @@ def run_daily(
 ) -> dict[str, DataFrame]:
     """Land trips and weather, ingest the weather, load the fact and return the published models."""
 
+    def land_trips() -> list[str]:
+        land_trip_files(trips, store.raw_trips)
+        return file_names(trips)
+
     def load_landed_trips() -> None:
-        landed = store.spark.read.schema(trips.schema).parquet(store.raw_trips)
-        delivered = trips.select("source_file").distinct()
-        load_fact(landed.join(delivered, "source_file", "semi"), zones, store.fact)
+        landed = read_landed_files(store.spark, store.raw_trips, delivered, trips.schema)
+        load_fact(landed, zones, store.fact)
 
     def publish_models() -> None:
         weather = store.weather.read()
@@ -85,7 +116,7 @@ def run_daily(
 
     published: dict[str, DataFrame] = {}
     run = store.journal.open_run()
-    run.stage("land_trips", lambda: land_trip_files(trips, store.raw_trips))
+    delivered = run.stage("land_trips", land_trips)
     run.stage("land_weather", lambda: _land_daily_readings(store, responses))
     run.stage("ingest_weather", lambda: _ingest_weather(store))
     run.stage("load_fact", load_landed_trips)
@@ -104,31 +135,32 @@ def catch_up(
 ) -> None:
     """Take the trips and responses that arrived after the last completed run and before `cutoff`.
 
-    Each run records the latest arrival time it took, and the next one filters on it, which lets
-    Parquet skip the history. Rows must therefore become visible in the order of their arrival.
+    Each run records the latest arrival time it took, and the next one goes on from there. Rows
+    must therefore become visible in the order of their arrival.
     """
     run = store.journal.open_run()
     label = f"run_{run.number}"
-    feeds = {"received_at": trips, "fetched_at": responses}
-    since = run.previous.get("taken_until", dict.fromkeys(feeds))
-
-    def find_arrivals() -> dict[str, str | None]:
-        return {time: _last_arrival(feeds[time], time, since[time], cutoff) for time in feeds}
+    since = run.previous.get("taken_until", {})
+    feeds = {
+        "trips": _Feed(trips, "received_at", "trip_id"),
+        "responses": _Feed(responses, "fetched_at", "fetch_id"),
+    }
 
-    def arrivals(time: str) -> DataFrame:
-        taken = F.col(time) <= F.lit(until[time]).cast("timestamp_ntz")
-        return feeds[time].where(_after(time, since[time]) & taken)
+    def find_arrivals() -> dict[str, dict]:
+        return {name: feed.find_arrivals(since.get(name), cutoff) for name, feed in feeds.items()}
 
     def load_new_trips() -> dict[str, int]:
-        load_fact(arrivals("received_at"), zones, store.fact, label)
+        load_fact(new["trips"], zones, store.fact, label)
         return {"trips_added": store.fact.read_label(label).count()}
 
-    until = run.stage("find_arrivals", find_arrivals)
-    weather = run.stage("land_weather", lambda: _land_readings(store, arrivals("fetched_at"), label))
+    arrivals = run.stage("find_arrivals", find_arrivals)
+    new = {name: feed.take(arrivals[name]) for name, feed in feeds.items()}
+    weather = run.stage("land_weather", lambda: _land_readings(store, new["responses"], label))
     run.stage("ingest_weather", lambda: _ingest_weather(store))
     loaded = run.stage("load_fact", load_new_trips)
     metrics = run.stage("refresh_metrics", lambda: _refresh_metrics(store))
-    run.finish(taken_until=until, **weather, **loaded, **metrics)
+    taken_until = {name: arrivals[name]["until"] for name in feeds}
+    run.finish(taken_until=taken_until, **weather, **loaded, **metrics)
 
 
 def describe_runs(journal: Journal) -> DataFrame:
@@ -184,14 +216,3 @@ def _refresh_metrics(store: Store) -> dict[str, float | None]:
     sources = {FACT_NAME: store.fact.read()}
     built = build_models(store.spark, sources, store.warehouse, ["trip_metrics"], models)
     return built["trip_metrics"].select("total_trips", "avg_trip_duration").first().asDict()
-
-
-def _after(time: str, mark: str | None) -> Column:
-    return F.col(time) > F.lit(mark).cast("timestamp_ntz") if mark else F.lit(True)
-
-
-def _last_arrival(rows: DataFrame, time: str, since: str | None, cutoff: date | None) -> str | None:
-    waiting = rows.where(_after(time, since))
-    if cutoff:
-        waiting = waiting.where(F.col(time) < clock_time(cutoff))
-    return waiting.agg(F.max(time).cast("string")).first()[0] or since

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hailstone.functions.strict_json import with_parsed_object
 from hailstone.ingest.weather_responses import HTTP_OK
+from hailstone.operators.partitions import spread_over_cores
 from hailstone.sources.inputs import read_input
 from hailstone.sources.workspace import checkpointed
 
@@ -23,7 +24,7 @@ def payload_inventory(responses: DataFrame) -> DataFrame:
     Each body is reduced to its shape, in which all texts are empty and all numbers 0. A feed has
     few shapes however many responses it has, and only the shapes are taken apart.
     """
-    answered = responses.where(F.col("status_code") == HTTP_OK)
+    answered = spread_over_cores(responses.where(F.col("status_code") == HTTP_OK), "fetch_id")
     objects = with_parsed_object(answered, "object", F.col("body"), "struct<dt: string>")
     shapes = (
         objects.where(F.col("object").isNotNull())

@@ -46,26 +46,22 @@ def match_refunds(trips: DataFrame) -> DataFrame:
     """Each refund with the charge it cancels, or null if none is left.
 
     Among the records of one ride the nth refund cancels the nth charge, by `trip_id`. They are
-    joined on that number, so many look-alike records never make pairs of all with all.
+    grouped by that number, so many look-alike records never make pairs of all with all.
     """
     fare = F.col("fare_amount")
     priced = trips.where(is_finite(fare)).withColumn("absolute_fare", F.abs(fare))
-    refunds = checkpointed(one_per_trip(priced.where(fare < 0), *_SAME_RIDE, fare))
-    refunded_rides = broadcast_if_small(refunds.select(*_SAME_RIDE).distinct())
+    refunds, charges = priced.where(fare < 0), priced.where(fare > 0)
+    refunded_rides = broadcast_if_small(checkpointed(refunds.select(*_SAME_RIDE).distinct()))
+    involved = refunds.unionByName(charges.join(refunded_rides, _SAME_RIDE, "semi"))
 
-    involved = one_per_trip(priced.join(refunded_rides, _SAME_RIDE, "semi"), *_SAME_RIDE, fare)
-    numbered = running_totals(
-        involved.withColumn("n", F.lit(1)), [*_SAME_RIDE, "fare_amount"], "trip_id", ["n"]
-    )
+    records = one_per_trip(involved, *_SAME_RIDE, fare).withColumn("n", F.lit(1))
+    numbered = running_totals(records, [*_SAME_RIDE, "fare_amount"], "trip_id", ["n"])
     pairs = numbered.groupBy(*_SAME_RIDE, "running_n").agg(
         F.max(F.when(fare < 0, F.col("trip_id"))).alias("refund_trip_id"),
         F.max(F.when(fare > 0, F.col("trip_id"))).alias("charge_trip_id"),
+        F.min(fare).alias("fare_amount"),
     )
-    return (
-        refunds.select(F.col("trip_id").alias("refund_trip_id"), fare)
-        .join(pairs, "refund_trip_id", "left")
-        .select("refund_trip_id", "charge_trip_id", fare)
-    )
+    return pairs.where(fare < 0).select("refund_trip_id", "charge_trip_id", fare)
 
 
 def customer_spend_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from hailstone.ingest.enrich import with_zone_name
 from hailstone.marts.trips import HighValue, customer_totals
 from hailstone.operators.components import connected_components
 from hailstone.operators.dedupe import customer_trips, dated_bills, one_per_trip
+from hailstone.operators.joins import join_many_to_one
 from hailstone.operators.quantiles import count_values, quantile
 from hailstone.operators.running import running_totals
 from hailstone.operators.temporal import session_pieces
@@ -80,7 +81,7 @@ def value_scores(bills: DataFrame) -> DataFrame:
         F.col("value").alias("spent_cents"),
         (F.col("total_n") - F.col("running_n") + 1).alias("spend_rank"),
     )
-    return customers.join(ranks, "spent_cents").select(
+    return join_many_to_one(customers, ranks, "spent_cents").select(
         *customers.columns, *map(score, measures), "spend_rank"
     )
 
@@ -136,21 +137,18 @@ def account_groups(bills: DataFrame) -> DataFrame:
     The payers of a trip are linked to its lowest account only, which connects them just as well as
     linking each to each and takes one link per payer.
     """
-    paid = checkpointed(
-        bills.where(F.col("customer_id").isNotNull())
-        .distinct()
-        .select("trip_id", "customer_id", "total_spent")
-    )
+    paid = bills.where(F.col("customer_id").isNotNull())
     shared_trips = (
         paid.groupBy("trip_id")
         .agg(F.min("customer_id").alias("lowest"), F.max("customer_id").alias("highest"))
         .where(F.col("lowest") < F.col("highest"))
     )
-    links = paid.join(shared_trips, "trip_id").select("customer_id", "lowest").toDF("src", "dst")
-    components = connected_components(links).toDF("customer_id", "component")
+    links = join_many_to_one(paid, shared_trips, "trip_id").select("customer_id", "lowest")
+    components = connected_components(links.toDF("src", "dst")).toDF("customer_id", "component")
 
-    members = (
-        paid.groupBy("customer_id")
+    members = checkpointed(
+        paid.distinct()
+        .groupBy("customer_id")
         .agg(F.sum("total_spent").alias("spent"))
         .join(components, "customer_id", "left")
         .withColumn("component", F.coalesce("component", "customer_id"))
@@ -160,7 +158,7 @@ def account_groups(bills: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"),
         sum_or_zero("spent").alias("group_spent"),
     )
-    return members.join(groups, "component").drop("component", "spent")
+    return join_many_to_one(members, groups, "component").drop("component", "spent")
 
 
 def high_value_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from hailstone.functions.numbers import sum_or_zero
 from hailstone.functions.trips import distance_category, has_route, trip_duration
 from hailstone.ingest.enrich import with_zone_name
 from hailstone.operators.dedupe import one_per_trip
+from hailstone.operators.joins import join_many_to_one
 from hailstone.schemas import PICKUP, ROUTE
 from hailstone.sources.inputs import read_input, read_inputs
 from hailstone.sources.tables import ParquetTable
@@ -60,13 +61,12 @@ def extend_customer_sketches(trips: DataFrame, bills: DataFrame, sketches: Parqu
     rides = one_per_trip(
         placed, "pickup_location_id", month_start(F.col(PICKUP)).alias("pickup_month")
     )
-    fresh = checkpointed(
-        rides.join(bills.where(F.col("customer_id").isNotNull()), "trip_id")
+    fresh = (
+        join_many_to_one(bills.where(F.col("customer_id").isNotNull()), rides, "trip_id")
         .groupBy(*_ZONE_MONTH)
         .agg(F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("sketch"))
     )
-    both = fresh.unionByName(sketches.lookup(fresh.select(*_ZONE_MONTH)))
-    sketches.merge(both.groupBy(*_ZONE_MONTH).agg(F.hll_union_agg("sketch").alias("sketch")))
+    sketches.accumulate(fresh, F.hll_union_agg)
 
 
 def estimated_customers(sketches: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from hailstone.functions.clock import (
     whole_seconds,
 )
 from hailstone.functions.numbers import is_finite, sum_or_zero
-from hailstone.functions.trips import tip_ratio, trip_duration
+from hailstone.functions.trips import mean_duration, mean_tip_ratio, trip_duration, trip_totals
+from hailstone.ingest.fact import enriched_once
 from hailstone.operators.dedupe import one_per_trip
 from hailstone.operators.joins import broadcast_if_small
 from hailstone.operators.quantiles import count_values, median
@@ -63,8 +64,8 @@ def demand_by_weather(trips: DataFrame, readings: DataFrame) -> DataFrame:
         .agg(
             F.sum("trips").alias("number_of_trips"),
             F.count("*").alias("clock_hours"),
-            F.try_divide(F.sum("seconds"), F.sum("timed")).alias("avg_trip_duration"),
-            F.try_divide(F.sum("tip_ratios"), F.sum("rated")).alias("avg_tip_percentage"),
+            mean_duration(),
+            mean_tip_ratio(),
         )
     )
 
@@ -195,17 +196,5 @@ def daylight_trip_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _hourly_trips(trips: DataFrame) -> DataFrame:
-    """Per clock hour of pickup: the trips, and the sums and counts that their means are made of."""
-    timed = one_per_trip(
-        trips.where(F.col(PICKUP).isNotNull()),
-        PICKUP,
-        trip_duration().alias("duration"),
-        tip_ratio().alias("tip_ratio"),
-    )
-    return timed.groupBy(clock_hour(F.col(PICKUP)).alias("hour_start")).agg(
-        F.count("*").alias("trips"),
-        F.sum("duration").alias("seconds"),
-        F.count("duration").alias("timed"),
-        F.sum("tip_ratio").alias("tip_ratios"),
-        F.count("tip_ratio").alias("rated"),
-    )
+    timed = enriched_once(trips.where(F.col(PICKUP).isNotNull()))
+    return timed.groupBy(clock_hour(F.col(PICKUP)).alias("hour_start")).agg(*trip_totals())

@@ -12,7 +12,7 @@ table takes one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +21,7 @@ from pyspark.sql.types import IntegralType, StructType
 
 from hailstone.operators.joins import join_null_safe
 from hailstone.sources.folders import MARK_SUCCESS, SUCCESS_MARKER, Folder
+from hailstone.sources.workspace import checkpointed
 
 _APPEND, _MERGE, _REPLACE = "append", "merge", "replace"
 _FOLDER_NAME = re.compile(r"write=(\d+)-([a-z]+)(?:-(\w+))?")
@@ -82,7 +83,21 @@ class ParquetTable:
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows that equal some row of `keys` in all of its columns."""
-        return join_null_safe(self._read_near(keys), keys.distinct(), keys.columns, "semi")
+        if self.is_unwritten():
+            return self.read()
+        wanted = checkpointed(keys.distinct())
+        return join_null_safe(self.read_near(wanted), wanted, keys.columns, "semi")
+
+    def read_near(self, keys: DataFrame) -> DataFrame:
+        """The table, narrowed to the range of ids in the first column of `keys`.
+
+        Ids rise with time, so for a fresh batch Parquet's statistics skip most of the table.
+        """
+        name = keys.columns[0]
+        if not isinstance(self.schema[name].dataType, IntegralType):
+            return self.read()
+        least, greatest = keys.agg(F.min(name), F.max(name)).first()
+        return self.read().where(F.col(name).between(least, greatest) | F.col(name).isNull())
 
     def labels(self) -> set[str]:
         return {write.label for write in self._complete_writes() if write.label}
@@ -96,7 +111,7 @@ class ParquetTable:
     def append_missing(self, rows: DataFrame, label: str | None = None) -> None:
         """Append those of `rows` whose key the table lacks."""
         if not self.is_unwritten():
-            stored = self._read_near(rows.select(*self.key)).select(*self.key)
+            stored = self.read_near(rows.select(*self.key)).select(*self.key)
             rows = join_null_safe(rows, stored, self.key, "anti")
         self.append(rows, label)
 
@@ -110,6 +125,17 @@ class ParquetTable:
         else:
             self._write(_MERGE, changes.select(*self._columns(), deleted.alias(_DELETED)), label)
 
+    def accumulate(
+        self, added: DataFrame, combine: Callable[[str], Column] = F.sum, label: str | None = None
+    ) -> None:
+        """Fold rows, one per key, into the stored ones by aggregating every other column."""
+        if not self.is_unwritten():
+            added = checkpointed(added.select(*self._columns()))
+            both = added.union(self.lookup(added.select(*self.key)))
+            figures = (name for name in self.schema.names if name not in self.key)
+            added = both.groupBy(*self.key).agg(*(combine(name).alias(name) for name in figures))
+        self.merge(added, label=label)
+
     def replace_keys(self, keys: DataFrame, rows: DataFrame, label: str | None = None) -> None:
         """Merge `rows`, and remove each of `keys` for which there is none."""
         changes = rows.unionByName(keys.withColumn(_DELETED, F.lit(True)), allowMissingColumns=True)
@@ -158,17 +184,6 @@ class ParquetTable:
             return self.spark.range(0).select(*nulls).limit(0)
         return reader.parquet(*(f"{self.path}/{write.folder}" for write in writes))
 
-    def _read_near(self, keys: DataFrame) -> DataFrame:
-        """The table, narrowed to the range of ids in the first column of `keys`.
-
-        Ids rise with time, so for a fresh batch Parquet's statistics skip most of the table.
-        """
-        name = keys.columns[0]
-        if self.is_unwritten() or not isinstance(self.schema[name].dataType, IntegralType):
-            return self.read()
-        least, greatest = keys.agg(F.min(name), F.max(name)).first()
-        return self.read().where(F.col(name).between(least, greatest) | F.col(name).isNull())
-
     def _write(self, kind: str, rows: DataFrame, label: str | None) -> None:
         if label is not None and not re.fullmatch(r"\w+", label):
             raise ValueError(f"a label may hold only letters, digits and underscores: {label!r}")

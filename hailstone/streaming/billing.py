@@ -16,6 +16,7 @@ from hailstone.functions.clock import HOUR, microseconds
 from hailstone.functions.numbers import cents, sum_or_zero
 from hailstone.marts.trips import HighValue
 from hailstone.operators.dedupe import dated_bills, one_per_trip
+from hailstone.operators.joins import join_many_to_one
 from hailstone.operators.running import running_totals
 from hailstone.schemas import BILLS, DROPOFF, TRIPS
 from hailstone.sources.inputs import stream_input
@@ -57,13 +58,12 @@ class MilestoneTables(NamedTuple):
 
 
 def match_bills(trip_ends: DataFrame, bills: DataFrame, within: timedelta = HOUR) -> DataFrame:
-    """Each trip with the bills issued from its dropoff to `within` after, or once if it has none."""
-    issued = bills.select(
-        F.col("trip_id").alias("billed_trip"), "customer_id", "total_spent", "billed_at"
-    )
+    """Each trip with every bill issued from its dropoff to `within` after, or once without one."""
     in_time = F.col("billed_at").between(F.col(DROPOFF), F.col(DROPOFF) + F.lit(within))
-    paired = trip_ends.join(issued, (F.col("trip_id") == F.col("billed_trip")) & in_time, "left")
-    return paired.withColumn("is_matched", F.col("billed_trip").isNotNull()).drop("billed_trip")
+    matched = join_many_to_one(bills, trip_ends, "trip_id").where(in_time)
+    unmatched = trip_ends.join(matched.select("trip_id").distinct(), "trip_id", "anti")
+    both = matched.unionByName(unmatched, allowMissingColumns=True)
+    return both.withColumn("is_matched", F.col("billed_at").isNotNull())
 
 
 def start_billing_match(
@@ -79,13 +79,12 @@ def start_billing_match(
     """
 
     def merge_batch(batch: DataFrame, label: str) -> None:
-        batch = checkpointed(batch)
-        tables.trips_seen.append_missing(one_per_trip(batch.where("is_trip"), DROPOFF), label)
-        new_bills = batch.where(~F.col("is_trip")).select(*BILLS.names).distinct()
-        tables.bills_seen.append_missing(new_bills, label)
-        touched = batch.select("trip_id")
-        seen = tables.trips_seen.lookup(touched), tables.bills_seen.lookup(touched)
-        tables.matches.merge(match_bills(*seen, within), label=label)
+        trips_seen, bills_seen, matches = tables
+        is_trip = F.col("is_trip")
+        trips_seen.append_missing(one_per_trip(batch.where(is_trip), DROPOFF), label)
+        bills_seen.append_missing(batch.where(~is_trip).select(*BILLS.names).distinct(), label)
+        touched = checkpointed(trips_seen.lookup(batch.select("trip_id")))
+        matches.merge(match_bills(touched, bills_seen.read_near(touched), within), label=label)
 
     both = trips.select("trip_id", DROPOFF, F.lit(True).alias("is_trip")).unionByName(
         bills.withColumn("is_trip", F.lit(False)), allowMissingColumns=True
@@ -94,8 +93,9 @@ def start_billing_match(
 
 
 def milestones(bills: DataFrame, thresholds: HighValue = HighValue()) -> DataFrame:
-    """Per customer, the first instant by which the bills exceed both thresholds for trips and
-    spending. `bills` must be distinct and have a customer and a time.
+    """Per customer, the first instant by which the bills exceed the trip and spending thresholds.
+
+    `bills` must be distinct and have a customer and a time.
     """
     instants = bills.groupBy("customer_id", "billed_at").agg(
         F.count("*").alias("bills"), sum_or_zero(cents(F.col("total_spent"))).alias("cents")
@@ -118,8 +118,8 @@ def start_milestones(
     """Keep each customer's milestone current; a late bill or refund may move or withdraw it."""
 
     def merge_batch(batch: DataFrame, label: str) -> None:
-        arrived = checkpointed(dated_bills(batch))
-        tables.bills_seen.append_missing(arrived, label)
+        tables.bills_seen.append_missing(dated_bills(batch), label)
+        arrived = tables.bills_seen.read_label(label)
         # Bills dated after a milestone cannot change it, so busy accounts are rarely recomputed.
         earliest = arrived.groupBy("customer_id").agg(F.min("billed_at").alias("billed_at"))
         unsettled = checkpointed(
@@ -127,8 +127,8 @@ def start_milestones(
             .where(F.col("reached_at").isNull() | (F.col("billed_at") <= F.col("reached_at")))
             .select("customer_id")
         )
-        revised = milestones(tables.bills_seen.lookup(unsettled), thresholds)
-        tables.milestones.replace_keys(unsettled, revised, label)
+        history = join_many_to_one(tables.bills_seen.read(), unsettled, "customer_id", "semi")
+        tables.milestones.replace_keys(unsettled, milestones(history, thresholds), label)
 
     return start_stream(bills, merge_batch, tables, run)
 

@@ -1,95 +1,134 @@
-"""Hourly trip figures as streaming aggregations. Spark's state remembers the trip ids seen."""
+"""Hourly trip figures, to which every batch adds the trips that were not seen before.
+
+The trips seen are kept in a Parquet table. Streaming `dropDuplicates` would keep them in the state
+store, at a look-up per row, and would send all copies of a trip to one task.
+"""
 
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from hailstone.functions.clock import HOUR, clock_hour
 from hailstone.functions.numbers import sum_or_zero
+from hailstone.functions.trips import TRIP_TOTALS, trip_totals
 from hailstone.ingest.enrich import enrich_trips
-from hailstone.marts.trip_weather import by_sunrise_hour, combine_hourly_counts, hourly_trip_figures
+from hailstone.marts.trip_weather import by_sunrise_hour, combine_hourly_counts
 from hailstone.operators.dedupe import one_per_trip
-from hailstone.schemas import PICKUP, TRIPS, WEATHER_TABLE
+from hailstone.schemas import FACT_TRIPS, PICKUP, TRIPS, WEATHER_TABLE
 from hailstone.sources.inputs import stream_input
 from hailstone.sources.tables import ParquetTable
-from hailstone.sources.workspace import checkpointed, new_folder
-from hailstone.streaming.runner import StreamRun, start_stream, start_upserts
+from hailstone.sources.workspace import new_folder
+from hailstone.streaming.runner import StreamRun, start_stream
 
 ZONE_DEMAND = """
     hour_start timestamp_ntz, pickup_location_id bigint,
     trips bigint, revenue double, late_trips bigint
 """
+HOURLY_COUNTS = f"pickup_hour int, description_temps string, readings bigint, {TRIP_TOTALS}"
 HOURLY_SUMMARY = """
     pickup_hour int, description_temps string,
     number_of_trips bigint, avg_trip_duration double, avg_tip_percentage double
 """
+_ZONE_HOUR = ["hour_start", "pickup_location_id"]
+_HOUR_AND_SKY = ["pickup_hour", "description_temps"]
+
 
+class DemandTables(NamedTuple):
+    trips_seen: ParquetTable
+    demand: ParquetTable
+
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> "DemandTables":
+        kept = "trip_id", PICKUP, "pickup_location_id", "total_amount", "received_at"
+        seen = StructType([TRIPS[name] for name in kept])
+        return cls(
+            ParquetTable(spark, f"{folder}/demand_trips_seen", seen, key=["trip_id"]),
+            ParquetTable(spark, f"{folder}/zone_hourly_demand", ZONE_DEMAND, key=_ZONE_HOUR),
+        )
 
-def zone_demand_table(spark: SparkSession, warehouse: str) -> ParquetTable:
-    key = ["hour_start", "pickup_location_id"]
-    return ParquetTable(spark, f"{warehouse}/zone_hourly_demand", ZONE_DEMAND, key)
 
+class SummaryTables(NamedTuple):
+    trips_seen: ParquetTable
+    counts: ParquetTable
+    summary: ParquetTable
 
-def hourly_summary_table(spark: SparkSession, warehouse: str) -> ParquetTable:
-    return ParquetTable(spark, f"{warehouse}/hourly_summary", HOURLY_SUMMARY)
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> "SummaryTables":
+        kept = "trip_id", "pickup_hour", "trip_duration", "tip_percentage"
+        seen = StructType([FACT_TRIPS[name] for name in kept])
+        return cls(
+            ParquetTable(spark, f"{folder}/summary_trips_seen", seen, key=["trip_id"]),
+            ParquetTable(spark, f"{folder}/hourly_counts", HOURLY_COUNTS, key=_HOUR_AND_SKY),
+            ParquetTable(spark, f"{folder}/hourly_summary", HOURLY_SUMMARY),
+        )
 
 
-def zone_demand(trips: DataFrame, late_after: timedelta = 2 * HOUR) -> DataFrame:
-    """Pickups and revenue per clock hour and zone, for a table or a stream of raw trips.
+def start_zone_demand(
+    trips: DataFrame, tables: DemandTables, run: StreamRun, late_after: timedelta = 2 * HOUR
+) -> StreamingQuery:
+    """Keep pickups and revenue per clock hour and zone current, rewriting only the changed hours.
 
     `late_trips` are those that arrived more than `late_after` past the end of their hour.
     """
-    timed = trips.where(F.col(PICKUP).isNotNull())
-    distinct = one_per_trip(timed, PICKUP, "pickup_location_id", "total_amount", "received_at")
     is_late = F.col("received_at") > F.col("hour_start") + F.lit(HOUR + late_after)
-    return (
-        distinct.withColumn("hour_start", clock_hour(F.col(PICKUP)))
-        .groupBy("hour_start", "pickup_location_id")
-        .agg(
-            F.count("*").alias("trips"),
-            sum_or_zero("total_amount").alias("revenue"),
-            F.count_if(is_late).alias("late_trips"),
+
+    def add_batch(batch: DataFrame, label: str) -> None:
+        added = (
+            _unseen(batch, tables.trips_seen, label)
+            .withColumn("hour_start", clock_hour(F.col(PICKUP)))
+            .groupBy(*_ZONE_HOUR)
+            .agg(
+                F.count("*").alias("trips"),
+                sum_or_zero("total_amount").alias("revenue"),
+                F.count_if(is_late).alias("late_trips"),
+            )
         )
-    )
+        tables.demand.accumulate(added, label=label)
+
+    timed = trips.where(F.col(PICKUP).isNotNull()).select(*tables.trips_seen.schema.names)
+    return start_stream(timed, add_batch, tables, run)
 
 
 def start_hourly_summary(
-    trips: DataFrame, readings: DataFrame, table: ParquetTable, run: StreamRun
+    trips: DataFrame, readings: DataFrame, tables: SummaryTables, run: StreamRun
 ) -> StreamingQuery:
     """Keep the hourly trip and weather summary current as either stream brings rows.
 
-    The two streams are never joined. One aggregation keeps the running figures of each hour's
-    trips and of each sunrise hour's descriptions, and every batch multiplies those few rows out.
+    The two streams are never joined. Each adds to a few running counts per hour, and every batch
+    multiplies those out.
     """
-    timed = enrich_trips(trips.where(F.col(PICKUP).isNotNull()))
-    distinct = one_per_trip(timed, "pickup_hour", "trip_duration", "tip_percentage")
-    both = distinct.unionByName(
-        by_sunrise_hour(readings, "description_temps"), allowMissingColumns=True
-    )
-    figures = both.groupBy(
-        F.col("trip_id").isNotNull().alias("of_trips"), "pickup_hour", "description_temps"
-    ).agg(F.count("*").alias("readings"), *hourly_trip_figures())
 
     def refresh(batch: DataFrame, label: str) -> None:
-        batch = checkpointed(batch)
-        trip_hours = batch.where("of_trips").drop("description_temps", "readings")
-        descriptions = batch.where(~F.col("of_trips")).select(
-            "pickup_hour", "description_temps", "readings"
+        is_trip = F.col("trip_id").isNotNull()
+        new_trips = _unseen(batch.where(is_trip), tables.trips_seen, label)
+        added = (
+            new_trips.unionByName(batch.where(~is_trip), allowMissingColumns=True)
+            .groupBy(*_HOUR_AND_SKY)
+            .agg(F.count_if(~is_trip).alias("readings"), *trip_totals())
         )
-        table.replace(combine_hourly_counts(trip_hours, descriptions), label)
+        tables.counts.accumulate(added, label=label)
+        counts = tables.counts.read()
+        descriptions = counts.where(F.col("readings") > 0).select(*_HOUR_AND_SKY, "readings")
+        tables.summary.replace(combine_hourly_counts(counts, descriptions), label)
 
-    return start_stream(figures, refresh, [table], run, "complete")
+    timed = enrich_trips(trips.where(F.col(PICKUP).isNotNull()))
+    both = timed.select(*tables.trips_seen.schema.names).unionByName(
+        by_sunrise_hour(readings, "description_temps"), allowMissingColumns=True
+    )
+    return start_stream(both, refresh, tables, run)
 
 
 def stream_zone_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trips into pickups and revenue per zone and hour, late trips included."""
     root = new_folder(spark, "zone_demand")
-    demand = zone_demand(stream_input(spark, data_dir, "taxi_trips", TRIPS))
-    table = zone_demand_table(spark, root)
-    start_upserts(demand, table, StreamRun(f"{root}/progress")).awaitTermination()
-    return table.read()
+    trips = stream_input(spark, data_dir, "taxi_trips", TRIPS)
+    tables = DemandTables.at(spark, root)
+    start_zone_demand(trips, tables, StreamRun(f"{root}/progress")).awaitTermination()
+    return tables.demand.read()
 
 
 def stream_hourly_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +136,12 @@ def stream_hourly_summary_refresh(spark: SparkSession, data_dir: str) -> DataFra
     root = new_folder(spark, "hourly_summary")
     trips = stream_input(spark, data_dir, "taxi_trips", TRIPS)
     readings = stream_input(spark, data_dir, "dim_weather", WEATHER_TABLE)
-    table = hourly_summary_table(spark, root)
-    start_hourly_summary(trips, readings, table, StreamRun(f"{root}/progress")).awaitTermination()
-    return table.read()
+    tables = SummaryTables.at(spark, root)
+    start_hourly_summary(trips, readings, tables, StreamRun(f"{root}/progress")).awaitTermination()
+    return tables.summary.read()
+
+
+def _unseen(trips: DataFrame, seen: ParquetTable, label: str) -> DataFrame:
+    """Record the batch's new trips and return them; a replay of the batch gets the same ones."""
+    seen.append_missing(one_per_trip(trips.select(*seen.schema.names)), label)
+    return seen.read_label(label)

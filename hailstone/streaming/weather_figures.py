@@ -35,7 +35,7 @@ def start_observations(
     """Keep one row per observation time: its earliest fetch, and how often it was fetched."""
 
     def merge_batch(batch: DataFrame, label: str) -> None:
-        batch = checkpointed(batch)
+        batch = checkpointed(flatten_responses(batch, needs_observed_time=True))
         quarantine.append(batch.where(~is_accepted()), label)
         fetched = batch.where(is_accepted()).withColumn("fetches", F.lit(1))
         stored = observations.lookup(fetched.select("observed_epoch"))
@@ -47,8 +47,7 @@ def start_observations(
         )
         observations.merge(combined.select("*", "earliest.*"), label=label)
 
-    flattened = flatten_responses(responses, needs_observed_time=True)
-    return start_stream(flattened, merge_batch, [quarantine, observations], run)
+    return start_stream(responses, merge_batch, [quarantine, observations], run)
 
 
 def sliding_stats(files: DataFrame, length: str = "3 hours", step: str = "1 hour") -> DataFrame:
