@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailstone.functions.strict_json import with_parsed_object
+from hailstone.functions.strict_json import is_json_object
 from hailstone.ingest.weather_responses import HTTP_OK
 from hailstone.operators.partitions import spread_over_cores
 from hailstone.sources.inputs import read_input
@@ -25,10 +25,9 @@ def payload_inventory(responses: DataFrame) -> DataFrame:
     few shapes however many responses it has, and only the shapes are taken apart.
     """
     answered = spread_over_cores(responses.where(F.col("status_code") == HTTP_OK), "fetch_id")
-    objects = with_parsed_object(answered, "object", F.col("body"), "struct<dt: string>")
+    body = F.col("body")
     shapes = (
-        objects.where(F.col("object").isNotNull())
-        .groupBy(_shape(F.col("body")).alias("shape"))
+        answered.groupBy(F.when(is_json_object(body), _shape(body)).alias("shape"))
         .agg(
             F.count("*").alias("responses"),
             F.min("fetched_at").alias("first_seen"),
