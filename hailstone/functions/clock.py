@@ -14,6 +14,8 @@ MICROSECOND = timedelta(microseconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 SECONDS_PER_DAY = 86_400
+# The tables' clock runs this far from UTC, all year.
+CITY_UTC_OFFSET = -5 * HOUR
 
 _TIME_OF_DAY = r"\A([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 

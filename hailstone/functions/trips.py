@@ -72,7 +72,10 @@ def has_plausible_duration() -> Column:
     return trip_duration().between(SHORTEST_RIDE_SECONDS, LONGEST_RIDE_SECONDS)
 
 
+def has_plausible_distance() -> Column:
+    return (F.col("trip_distance") > 0) & (F.col("trip_distance") <= LONGEST_RIDE_KM)
+
+
 def is_plausible_ride() -> Column:
     """Whether duration and distance are both believable."""
-    distance = F.col("trip_distance")
-    return has_plausible_duration() & (distance > 0) & (distance <= LONGEST_RIDE_KM)
+    return has_plausible_duration() & has_plausible_distance()

@@ -16,7 +16,7 @@ from hailstone.quality.constraints import require_unique
 from hailstone.schemas import PICKUP, require_columns
 from hailstone.sources.inputs import read_inputs
 from hailstone.sources.tables import ParquetTable, store
-from hailstone.sources.workspace import new_folder
+from hailstone.sources.workspace import output_folder
 
 # Column names of the older layout, and their present names.
 ARCHIVE_RENAMES = {"pulocationid": "pickup_location_id", "dolocationid": "dropoff_location_id"}
@@ -65,10 +65,12 @@ def load_archive(
     fact.append_missing(with_zone_name(enrich_trips(numbered), zones))
 
 
-def archive_trips_assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_trips_assign_ids(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the archived trips into a fact table under new, lasting ids and return its rows."""
     archive, trips, zones = read_inputs(spark, data_dir, "trip_archive", "taxi_trips", "zones")
-    warehouse = new_folder(spark, "warehouse")
+    warehouse = output_folder(spark, output_dir)
     fact = fact_table(spark, warehouse)
     load_archive(archive, trips, zones, fact, id_blocks_table(spark, warehouse))
     return fact.read()
@@ -91,11 +93,13 @@ def stack_trip_sources(
     return stacked.where(F.col(PICKUP).isNotNull())
 
 
-def trip_sources_union(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_sources_union(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store current and archived trips as one table, and publish the view `card_paid_trips`."""
     current, archive = read_inputs(spark, data_dir, "taxi_trips", "trip_archive")
     stacked = stack_trip_sources({"current": current, "archive": archive})
-    stored = store(stacked, new_folder(spark, "all_trips"))
+    stored = store(stacked, f"{output_folder(spark, output_dir)}/all_trips")
     stored.where(F.col("payment_type") == CARD_PAYMENT).createOrReplaceTempView("card_paid_trips")
     return spark.table("card_paid_trips")
 

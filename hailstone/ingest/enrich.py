@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.functions.trips import distance_category, payment_label, tip_ratio, trip_duration
@@ -14,22 +14,30 @@ from hailstone.sources.inputs import input_path
 log = logging.getLogger(__name__)
 
 
+def trip_measures() -> dict[str, Column]:
+    """The numbers that enrichment adds, by column name."""
+    return {
+        "trip_duration": trip_duration(),
+        "tip_percentage": tip_ratio(),
+        "pickup_hour": F.hour(PICKUP),
+        "pickup_dayofweek": F.dayofweek(PICKUP),
+    }
+
+
+def trip_labels() -> dict[str, Column]:
+    """The texts that enrichment adds, by column name."""
+    return {"payment_type": payment_label(), "distance_category": distance_category()}
+
+
 def enrich_trips(trips: DataFrame) -> DataFrame:
     """Add duration, distance band, tip ratio, pickup hour and weekday (1 is Sunday).
 
     The payment code is replaced by its label, so this takes raw trips only. Every other column
     and every row passes through.
     """
-    return trips.withColumns(
-        {
-            "payment_type": payment_label(),
-            "trip_duration": trip_duration(),
-            "distance_category": distance_category(),
-            "tip_percentage": tip_ratio(),
-            "pickup_hour": F.hour(PICKUP),
-            "pickup_dayofweek": F.dayofweek(PICKUP),
-        }
-    )
+    added = "trip_duration", "distance_category", "tip_percentage", "pickup_hour", "pickup_dayofweek"
+    enriched = trips.withColumns(trip_measures() | trip_labels())
+    return enriched.select(*trips.drop(*added).columns, *added)
 
 
 def with_zone_name(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hailstone.ingest.enrich import enrich_trips, with_zone_name
+from hailstone.ingest.enrich import trip_labels, trip_measures, with_zone_name
 from hailstone.ingest.trip_files import read_trip_files
 from hailstone.operators.dedupe import one_per_trip
 from hailstone.quality.constraints import require_unique
@@ -10,7 +10,7 @@ from hailstone.schemas import DROPOFF, FACT_TRIPS, PICKUP, require_columns
 from hailstone.sources.inputs import input_path, read_input, read_inputs
 from hailstone.sources.jdbc import Database, session_database
 from hailstone.sources.tables import ParquetTable
-from hailstone.sources.workspace import new_folder
+from hailstone.sources.workspace import output_folder
 
 FACT_NAME = "fact_taxi_trips"
 
@@ -33,7 +33,10 @@ def fact_table(spark: SparkSession, warehouse: str) -> ParquetTable:
 def enriched_once(trips: DataFrame) -> DataFrame:
     """Each trip once, enriched. Labels are added after the shuffle, which carries only numbers."""
     require_columns(trips, ["trip_id", *FACT_INPUTS])
-    return enrich_trips(one_per_trip(trips, *FACT_INPUTS))
+    measures = trip_measures()
+    return one_per_trip(trips.withColumns(measures), *FACT_INPUTS, *measures).withColumns(
+        trip_labels()
+    )
 
 
 def fact_rows(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -57,10 +60,10 @@ def load_fact_into_database(trips: DataFrame, database: Database) -> None:
     database.append_missing(fact_rows(trips, zones), FACT_NAME, key="trip_id")
 
 
-def fact_trips_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the raw trips into a new fact table and return its rows."""
+def fact_trips_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add the raw trips that the fact table lacks, and return its rows."""
     trips = read_trip_files(spark, input_path(data_dir, "taxi_trips"))
-    fact = fact_table(spark, new_folder(spark, "warehouse"))
+    fact = fact_table(spark, output_folder(spark, output_dir))
     load_fact(trips, read_input(spark, data_dir, "zones"), fact)
     return fact.read()
 

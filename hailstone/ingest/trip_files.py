@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from hailstone.functions.clock import month_start
 from hailstone.schemas import PICKUP
 from hailstone.sources.inputs import read_input
-from hailstone.sources.workspace import new_folder
+from hailstone.sources.workspace import output_folder
 
 _SUBFOLDER = "landed_file"
 
@@ -59,10 +59,10 @@ def describe_trip_files(trips: DataFrame) -> DataFrame:
     )
 
 
-def trip_files_land(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_files_land(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land all trip files, land the newest again as the next day's run would, and describe each."""
     trips = read_input(spark, data_dir, "taxi_trips")
-    raw_folder = new_folder(spark, "raw_trips")
+    raw_folder = f"{output_folder(spark, output_dir)}/raw/trips"
     names = file_names(trips)
     land_trip_files(trips, raw_folder)
     land_trip_files(trips.where(F.col("source_file").isin(names[-1:])), raw_folder)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.operators.joins import broadcast_if_small
+from hailstone.operators.partitions import spread_over_cores
 from hailstone.sources.inputs import read_input
 from hailstone.sources.ndjson import split_lines
-from hailstone.sources.workspace import checkpointed, new_folder
+from hailstone.sources.workspace import checkpointed, output_folder
 
 FILE_BYTES = 32 * 1024 * 1024
 
@@ -18,11 +19,12 @@ def compact_weather_files(files: DataFrame, target: str, file_bytes: int = FILE_
     them, so a heavy day is written by many tasks. `target` must lie outside the folder that the
     weather stream watches, or the stream would read every line a second time.
     """
-    lines = files.select(
-        "file_path",
-        F.col("landed_at").cast("date").alias("landed_date"),
-        F.posexplode(split_lines(F.col("content"))).alias("line_no", "line"),
-    ).where(F.col("line").rlike(r"[^ \t]"))
+    lines = (
+        spread_over_cores(files, "file_path")
+        .select("*", F.posexplode(split_lines(F.col("content"))).alias("line_no", "line"))
+        .where(F.col("line").rlike(r"[^ \t]"))
+        .withColumn("landed_date", F.col("landed_at").cast("date"))
+    )
     file_count = F.ceil(F.sum(F.octet_length("line")) / file_bytes).alias("file_count")
     days = checkpointed(lines.groupBy("landed_date").agg(file_count))
 
@@ -57,8 +59,10 @@ def describe_compacted(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
-def weather_files_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_files_compact(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Compact the landed weather files by day, and describe the result."""
-    target = new_folder(spark, "weather_compacted")
+    target = f"{output_folder(spark, output_dir)}/weather_compacted"
     compact_weather_files(read_input(spark, data_dir, "weather_files"), target)
     return describe_compacted(spark, target)

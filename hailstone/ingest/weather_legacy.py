@@ -9,7 +9,7 @@ from hailstone.schemas import WEATHER_RECORD
 from hailstone.sources.inputs import read_input
 from hailstone.sources.ndjson import append_ndjson, with_checked_sun_times
 from hailstone.sources.tables import ParquetTable
-from hailstone.sources.workspace import checkpointed, new_folder
+from hailstone.sources.workspace import checkpointed, output_folder
 
 _FILE_STAMP = r"(\d{8}_\d{6})\.json\z"
 
@@ -57,11 +57,13 @@ def import_legacy_files(files: DataFrame, landing: str, quarantine: ParquetTable
     return records
 
 
-def weather_legacy_import(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_legacy_import(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Import the older weather files into the present 14-field layout."""
-    root = new_folder(spark, "weather")
+    root = output_folder(spark, output_dir)
     files = read_input(spark, data_dir, "weather_legacy_files")
-    return import_legacy_files(files, f"{root}/landing", legacy_quarantine_table(spark, root))
+    return import_legacy_files(files, f"{root}/raw/weather", legacy_quarantine_table(spark, root))
 
 
 def _last_value(name: str) -> Column:

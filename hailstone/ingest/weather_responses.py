@@ -13,7 +13,7 @@ from hailstone.schemas import WEATHER_RECORD, WEATHER_RESPONSES
 from hailstone.sources.inputs import read_input
 from hailstone.sources.ndjson import append_ndjson
 from hailstone.sources.tables import ParquetTable
-from hailstone.sources.workspace import checkpointed, new_folder
+from hailstone.sources.workspace import checkpointed, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +52,19 @@ def quarantine_table(spark: SparkSession, warehouse: str) -> ParquetTable:
     return ParquetTable(spark, f"{warehouse}/weather_quarantine", QUARANTINE, key=["fetch_id"])
 
 
+def read_response_files(spark: SparkSession, location: str) -> DataFrame:
+    """Bodies that a collector saved one to a file, as responses fetched when the file was written.
+
+    The id is a hash of the file's path, so reading a file again gives the same one.
+    """
+    return spark.read.text(location, wholetext=True, recursiveFileLookup=True).select(
+        F.xxhash64("_metadata.file_path").alias("fetch_id"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+        F.lit(HTTP_OK).alias("status_code"),
+        F.col("value").alias("body"),
+    )
+
+
 def is_accepted() -> Column:
     """Whether a row of `flatten_responses` is a usable reading."""
     return F.col("reason").isNull()
@@ -126,17 +139,22 @@ def land_responses(responses: DataFrame, landing: str, quarantine: ParquetTable)
     return rejected
 
 
-def weather_land_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the usable weather responses as NDJSON, and return the landed records."""
-    root = new_folder(spark, "weather")
+def weather_land_ndjson(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Append the usable weather responses to the landing folder, and return what it holds."""
+    root = output_folder(spark, output_dir)
+    landing = f"{root}/raw/weather"
     responses = read_input(spark, data_dir, "weather_responses")
-    land_responses(responses, f"{root}/landing", quarantine_table(spark, root))
-    return spark.read.json(f"{root}/landing", WEATHER_RECORD)
+    land_responses(responses, landing, quarantine_table(spark, root))
+    return spark.read.json(landing, WEATHER_RECORD)
 
 
-def weather_response_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_response_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Quarantine the weather responses that cannot be flattened, and list them with reasons."""
-    quarantine = quarantine_table(spark, new_folder(spark, "weather"))
+    quarantine = quarantine_table(spark, output_folder(spark, output_dir))
     flattened = flatten_responses(read_input(spark, data_dir, "weather_responses"))
     rejected = flattened.where(~is_accepted()).select(*quarantine.schema.names)
     quarantine_rejected(checkpointed(rejected), quarantine)

@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -18,6 +17,7 @@ log = logging.getLogger(__name__)
 
 # By default, models learn from the trips before this date and are judged on those from it on.
 TRAINING_END = date(2023, 4, 1)
+_PROBABILITY_STEPS = 2000
 
 
 def feature_hasher(numbers: Sequence[str], categories: Sequence[str], size: int) -> FeatureHasher:
@@ -30,8 +30,10 @@ def feature_hasher(numbers: Sequence[str], categories: Sequence[str], size: int)
     )
 
 
-def pool_examples(rows: DataFrame, alike: Sequence[Column | str], means: Sequence[str]) -> DataFrame:
-    """Fold the rows that agree in `alike` into one, with their `means` and their number as `weight`.
+def pool_examples(
+    rows: DataFrame, alike: Sequence[Column | str], means: Sequence[str]
+) -> DataFrame:
+    """Fold the rows that agree in `alike` into one, with their `means` and a `weight` to match.
 
     Every row still counts, but the solver's work stops growing with the data.
     """
@@ -72,7 +74,16 @@ def with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select(*rows.columns, probability)
 
 
-def area_under_roc(scored: DataFrame, outcome: str) -> float:
-    """How well `probability` orders the rows by their boolean `outcome`; 0.5 is chance."""
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
-    return evaluator.evaluate(scored.withColumn("label", F.col(outcome).cast("double")))
+def area_under_roc(scored: DataFrame, outcome: str) -> float | None:
+    """How well `probability` orders the rows by their boolean `outcome`; 0.5 is chance.
+
+    Rows are counted per small step of probability, which spares sorting them. None if all rows
+    have the same outcome.
+    """
+    step = F.floor(F.col("probability") * _PROBABILITY_STEPS)
+    steps = scored.groupBy(step).agg(F.count_if(outcome), F.count_if(~F.col(outcome))).collect()
+    positives = negatives = in_order = 0
+    for _, true, false in sorted(steps):
+        in_order += true * (negatives + false / 2)
+        positives, negatives = positives + true, negatives + false
+    return in_order / (positives * negatives) if positives and negatives else None

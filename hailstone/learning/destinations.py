@@ -1,27 +1,27 @@
 """Suggesting to each customer where they are likely to ride next."""
 
-import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hailstone.functions.clock import clock_time
 from hailstone.learning.common import TRAINING_END
+from hailstone.learning.registry import Judged, judged
 from hailstone.operators.dedupe import customer_trips
 from hailstone.operators.joins import broadcast_if_small
 from hailstone.schemas import PICKUP, ROUTE
 from hailstone.sources.inputs import read_inputs
 from hailstone.sources.tables import store
-from hailstone.sources.workspace import checkpointed, new_folder
-
-log = logging.getLogger(__name__)
+from hailstone.sources.workspace import checkpointed, output_folder
 
 # People ride back to where they set out from, so a departure counts as this much of a visit.
 DEPARTURE_WEIGHT = 0.5
 # Every customer is credited with so many visits, spread like everyone's.
 PRIOR_VISITS = 5.0
 
+_COUNTS = ("earlier_visits", "departures", "later_visits")
+
 
 def suggest_destinations(
     trips: DataFrame,
@@ -30,63 +30,88 @@ def suggest_destinations(
     path: str,
     training_end: date = TRAINING_END,
     places: int = 3,
-) -> DataFrame:
+) -> Judged:
     """Store the best `places` zones of every customer who rode before `training_end`.
 
-    Logs the share of their later trips that ended in a suggested zone, beside the share reached by
-    suggesting the most popular zones to everyone.
+    They are judged by the share of these customers' later trips that ended in a suggested zone,
+    beside the share reached by suggesting the most popular zones to everyone.
     """
-    known = broadcast_if_small(zones.select(F.col("zone_id").alias("dropoff_location_id")))
-    usable = trips.where(F.col(PICKUP).isNotNull()).join(known, "dropoff_location_id", "semi")
-    is_earlier = (F.col(PICKUP) < clock_time(training_end)).alias("is_earlier")
-    rides = checkpointed(customer_trips(usable, bills, *ROUTE, is_earlier))
+    habits = checkpointed(_zone_habits(trips, bills, zones, training_end))
+    popularity = checkpointed(_popularity(habits, zones))
+    ranking = popularity.orderBy(F.desc("share"), "zone_id")
+    favourites = [row.zone_id for row in ranking.take(places)]
 
-    popularity = checkpointed(_popularity(rides.where("is_earlier"), zones))
-    favourites = [row.zone_id for row in popularity.orderBy(F.desc("share"), "zone_id").take(places)]
-    suggestions = store(_best_zones(rides.where("is_earlier"), popularity, favourites), path)
-    rates = _hit_rates(rides.where(~F.col("is_earlier")), suggestions, favourites)
-    log.info("hit rate of the suggestions: %s; of the most popular zones: %s", *rates)
-    return suggestions
+    ranked = checkpointed(_rank_zones(habits, popularity, favourites))
+    is_suggested = F.col("place") <= len(favourites)
+    suggested = ranked.where(is_suggested).select("customer_id", "place", "zone_id", "earlier_visits")
 
+    def hit_rate(is_hit: Column) -> Column:
+        hits = F.sum(F.when(is_hit, F.col("later_visits")).otherwise(0))
+        return F.try_divide(hits, F.sum("later_visits"))
 
-def customer_destination_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    own, baseline = ranked.agg(
+        hit_rate(is_suggested), hit_rate(F.col("zone_id").isin(favourites))
+    ).first()
+    return judged("destinations", store(suggested, path), hit_rate=own, baseline_hit_rate=baseline)
+
+
+def customer_destination_suggestions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Suggest to each customer the three zones they are most likely to ride to next."""
     trips, bills, zones = read_inputs(spark, data_dir, "taxi_trips", "customer_data", "zones")
-    return suggest_destinations(trips, bills, zones, new_folder(spark, "suggestions"))
+    path = f"{output_folder(spark, output_dir)}/destination_suggestions"
+    return suggest_destinations(trips, bills, zones, path).rows
+
+
+def _zone_habits(
+    trips: DataFrame, bills: DataFrame, zones: DataFrame, training_end: date
+) -> DataFrame:
+    """Per customer and zone: rides to it and from it before `training_end`, and to it since."""
+    known = broadcast_if_small(zones.select(F.col("zone_id").alias("dropoff_location_id")))
+    usable = trips.where(F.col(PICKUP).isNotNull()).join(known, "dropoff_location_id", "semi")
+    is_earlier = (F.col(PICKUP) < clock_time(training_end)).alias("is_earlier")
+    rides = customer_trips(usable, bills, *ROUTE, is_earlier)
+    ends = rides.select("*", F.posexplode(F.array(*ROUTE)).alias("end", "zone_id"))
+    earlier, arrives = F.col("is_earlier"), F.col("end") == 1
+    return (
+        ends.where(earlier | arrives)
+        .groupBy("customer_id", "zone_id")
+        .agg(F.count_if(earlier & arrives), F.count_if(~arrives), F.count_if(~earlier))
+        .toDF("customer_id", "zone_id", *_COUNTS)
+    )
 
 
-def _popularity(rides: DataFrame, zones: DataFrame) -> DataFrame:
-    arrivals = rides.groupBy(F.col("dropoff_location_id").alias("zone_id")).count()
-    share = F.coalesce("count", F.lit(0)) / max(rides.count(), 1)
-    return zones.join(arrivals, "zone_id", "left").select("zone_id", share.alias("share"))
+def _popularity(habits: DataFrame, zones: DataFrame) -> DataFrame:
+    """Every zone's `share` of all earlier visits."""
+    visits = checkpointed(habits.groupBy("zone_id").agg(F.sum("earlier_visits").alias("visits")))
+    total = visits.agg(F.sum("visits")).first()[0]
+    share = F.coalesce("visits", F.lit(0)) / (total or 1)
+    return zones.join(visits, "zone_id", "left").select("zone_id", share.alias("share"))
 
 
-def _best_zones(rides: DataFrame, popularity: DataFrame, favourites: list[int]) -> DataFrame:
-    """Rank each customer's own zones and the favourites; no other zone could outscore the latter."""
-    visits = rides.select("customer_id", "dropoff_location_id", F.lit(1), F.lit(0))
-    departures = rides.select("customer_id", "pickup_location_id", F.lit(0), F.lit(1))
+def _rank_zones(habits: DataFrame, popularity: DataFrame, favourites: list[int]) -> DataFrame:
+    """Give a `place` to each customer's own zones and the favourites, which no other zone beats.
+
+    A customer has at most one row per zone here, so even the largest account is a small group.
+    """
     offered = (
-        rides.select("customer_id")
+        habits.where(F.col("earlier_visits") > 0)
+        .select("customer_id")
         .distinct()
-        .select("*", F.explode(F.lit(favourites).cast("array<bigint>")), F.lit(0), F.lit(0))
+        .withColumn("zone_id", F.explode(F.lit(favourites).cast("array<bigint>")))
     )
+    customer = Window.partitionBy("customer_id")
     candidates = (
-        visits.toDF("customer_id", "zone_id", "visit", "departure")
-        .union(departures)
-        .union(offered)
+        habits.unionByName(offered, allowMissingColumns=True)
+        .repartition("customer_id")
         .groupBy("customer_id", "zone_id")
-        .agg(F.sum("visit").alias("earlier_visits"), F.sum("departure").alias("departures"))
+        .agg(*(F.sum(F.coalesce(name, F.lit(0))).alias(name) for name in _COUNTS))
         .join(broadcast_if_small(popularity), "zone_id")
     )
     own = F.col("earlier_visits") + DEPARTURE_WEIGHT * F.col("departures")
-    score = own + PRIOR_VISITS * F.col("share")
-    place = F.row_number().over(Window.partitionBy("customer_id").orderBy(score.desc(), "zone_id"))
-    ranked = candidates.select("customer_id", place.alias("place"), "zone_id", "earlier_visits")
-    return ranked.where(F.col("place") <= len(favourites))
-
-
-def _hit_rates(later: DataFrame, suggestions: DataFrame, favourites: list[int]) -> Row:
-    suggested = suggestions.groupBy("customer_id").agg(F.collect_list("zone_id").alias("zones"))
-    ended_in = F.col("dropoff_location_id")
-    hits = F.array_contains("zones", ended_in), ended_in.isin(favourites)
-    return later.join(suggested, "customer_id").agg(*(F.avg(hit.cast("int")) for hit in hits)).first()
+    best_first = customer.orderBy((own + PRIOR_VISITS * F.col("share")).desc(), "zone_id")
+    ranked = candidates.withColumns(
+        {"place": F.row_number().over(best_first), "visits": F.max("earlier_visits").over(customer)}
+    )
+    return ranked.where(F.col("visits") > 0)

@@ -1,6 +1,5 @@
 """Predicting a trip's duration from what is known at pickup."""
 
-import logging
 import math
 from datetime import date
 
@@ -17,14 +16,13 @@ from hailstone.functions.trips import (
     trip_duration,
 )
 from hailstone.learning.common import TRAINING_END, feature_hasher, pool_examples, training_set
+from hailstone.learning.registry import Judged, judged, save_model
 from hailstone.operators.dedupe import one_per_trip
 from hailstone.operators.joins import broadcast_if_small
 from hailstone.reports.weather_feed import gauged_hours
 from hailstone.schemas import PICKUP
 from hailstone.sources.inputs import read_inputs
-from hailstone.sources.workspace import checkpointed, new_folder
-
-log = logging.getLogger(__name__)
+from hailstone.sources.workspace import checkpointed, output_folder
 
 _NUMBERS = ("log_km", "log_km_squared", "log_rain")
 _CATEGORIES = ("time_of_week", "rate_code", "pickup_location_id")
@@ -75,11 +73,11 @@ def with_predicted_seconds(model: PipelineModel, features: DataFrame) -> DataFra
 
 
 def predict_durations(
-    trips: DataFrame, readings: DataFrame, model_path: str, training_end: date = TRAINING_END
-) -> DataFrame:
+    trips: DataFrame, readings: DataFrame, model_folder: str, training_end: date = TRAINING_END
+) -> Judged:
     """Learn from the plausible rides before `training_end`, store the model and score the rest.
 
-    Logs the mean absolute error beside that of always predicting the median.
+    It is judged by its mean absolute error, beside that of always predicting the median.
     """
     rides = one_per_trip(
         trips.where(is_plausible_ride()),
@@ -92,7 +90,6 @@ def predict_durations(
     features = duration_features(checkpointed(rides), readings)
     is_earlier = F.col(PICKUP) < clock_time(training_end)
     model = fit_duration_model(features.where(is_earlier))
-    model.save(model_path)
 
     scored = with_predicted_seconds(model, features.where(~is_earlier))
     scored = checkpointed(scored.select("trip_id", "actual_seconds", "predicted_seconds"))
@@ -100,13 +97,18 @@ def predict_durations(
     median = features.where(is_earlier).agg(F.median("actual_seconds")).first()[0]
     actual = F.col("actual_seconds")
     errors = scored.agg(
-        F.avg(F.abs(actual - F.col("predicted_seconds"))), F.avg(F.abs(actual - median))
+        F.avg(F.abs(actual - F.col("predicted_seconds"))).alias("mean_error_seconds"),
+        F.avg(F.abs(actual - median)).alias("baseline_error_seconds"),
     )
-    log.info("mean absolute error: %s s; always predicting the median: %s s", *errors.first())
-    return scored
+    outcome = judged("trip durations", scored, **errors.first().asDict())
+    save_model(model, model_folder, outcome)
+    return outcome
 
 
-def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_duration_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn trip durations from distance, zones, time and weather, and score the later trips."""
     trips, readings = read_inputs(spark, data_dir, "taxi_trips", "weather_history")
-    return predict_durations(trips, readings, new_folder(spark, "duration_model"))
+    model_folder = f"{output_folder(spark, output_dir)}/duration_model"
+    return predict_durations(trips, readings, model_folder).rows

@@ -1,6 +1,5 @@
 """A week's forecast of every zone's hourly pickups."""
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -8,13 +7,12 @@ from pyspark.sql import functions as F
 
 from hailstone.functions.clock import HOUR, clock_time, is_weekend, plus_hours, whole_seconds
 from hailstone.functions.numbers import sum_or_zero
+from hailstone.learning.registry import Judged, judged
 from hailstone.reports.demand import hourly_zone_pickups
 from hailstone.schemas import PICKUP
 from hailstone.sources.inputs import read_inputs
 from hailstone.sources.tables import store
-from hailstone.sources.workspace import checkpointed, new_folder
-
-log = logging.getLogger(__name__)
+from hailstone.sources.workspace import checkpointed, output_folder
 
 FORECAST_START = datetime(2023, 4, 24)
 WEEK_HOURS = 168
@@ -25,7 +23,9 @@ WEEKLY_DECAY = 0.9
 PRIOR_TRIPS = 20.0
 
 
-def forecast_week(trips: DataFrame, zones: DataFrame, start: datetime = FORECAST_START) -> DataFrame:
+def forecast_week(
+    trips: DataFrame, zones: DataFrame, start: datetime = FORECAST_START
+) -> DataFrame:
     """Forecast the 168 hours from `start` for every zone, beside actual and week-before counts.
 
     A single zone and hour has too few trips to learn from. So the forecast is the city's recent
@@ -49,7 +49,8 @@ def forecast_week(trips: DataFrame, zones: DataFrame, start: datetime = FORECAST
     zone = Window.partitionBy("zone_id")
     alike = Window.partitionBy("zone_id", is_weekend(F.col("hour_start")), F.hour("hour_start"))
     expected = F.col("city_history") * F.sum(history).over(zone) / (all_history or 1)
-    habit = (F.sum(history).over(alike) + PRIOR_TRIPS) / (F.sum("expected").over(alike) + PRIOR_TRIPS)
+    seen_alike, expected_alike = F.sum(history).over(alike), F.sum("expected").over(alike)
+    habit = (seen_alike + PRIOR_TRIPS) / (expected_alike + PRIOR_TRIPS)
     return grid.withColumn("expected", expected).select(
         "zone_id",
         "hour_start",
@@ -59,21 +60,26 @@ def forecast_week(trips: DataFrame, zones: DataFrame, start: datetime = FORECAST
     )
 
 
-def forecast_errors(forecast: DataFrame) -> tuple[float, float]:
-    """The root mean squared errors of the forecast and of repeating the week before."""
+def store_forecast(forecast: DataFrame, path: str) -> Judged:
+    """Store a forecast, and judge its root mean squared error against repeating the week before."""
 
     def error(guess: str) -> Column:
         return F.sqrt(F.avg((F.col(guess) - F.col("actual_trips")) ** 2))
 
-    return tuple(forecast.agg(error("forecast_trips"), error("week_before_trips")).first())
+    stored = store(forecast, path)
+    own, baseline = stored.agg(error("forecast_trips"), error("week_before_trips")).first()
+    return judged("demand forecast", stored, error_trips=own, baseline_error_trips=baseline)
 
 
-def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast every zone's hourly pickups for a week, store that, and log how it compares."""
-    trips, zones = read_inputs(spark, data_dir, "taxi_trips", "zones")
-    forecast = store(forecast_week(trips, zones), new_folder(spark, "zone_forecast"))
-    log.info("forecast error: %s; repeating the week before: %s", *forecast_errors(forecast))
-    return forecast
+def zone_demand_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: datetime = FORECAST_START,
+) -> DataFrame:
+    """Forecast every zone's hourly pickups for a week, and compare that with what happened."""
+    forecast = forecast_week(*read_inputs(spark, data_dir, "taxi_trips", "zones"), start)
+    return store_forecast(forecast, f"{output_folder(spark, output_dir)}/zone_forecast").rows
 
 
 def _weekly_cells(trips: DataFrame, start: datetime) -> DataFrame:

@@ -1,6 +1,5 @@
 """Predicting which customers will not ride in the coming month."""
 
-import logging
 from datetime import date, timedelta
 
 from pyspark.ml.feature import VectorAssembler
@@ -8,13 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.functions.clock import clock_time
-from hailstone.learning.common import TRAINING_END, area_under_roc, fit_classifier, with_probability
+from hailstone.learning.common import (
+    TRAINING_END,
+    area_under_roc,
+    fit_classifier,
+    pool_examples,
+    with_probability,
+)
+from hailstone.learning.registry import Judged, judged, save_model
 from hailstone.operators.dedupe import customer_trips
 from hailstone.schemas import PICKUP
 from hailstone.sources.inputs import read_inputs
-from hailstone.sources.workspace import checkpointed, new_folder
-
-log = logging.getLogger(__name__)
+from hailstone.sources.workspace import checkpointed, output_folder
 
 HORIZON = timedelta(days=30)
 _FEATURES = ["log_trips", "log_recent_trips", "log_days_idle", "log_rides_missed"]
@@ -48,25 +52,30 @@ def customer_history(rides: DataFrame, cutoff: date) -> DataFrame:
 
 
 def predict_lapses(
-    trips: DataFrame, bills: DataFrame, model_path: str, cutoff: date = TRAINING_END
-) -> DataFrame:
-    """Score the customers as of `cutoff`, store the model and log the area under the ROC curve.
+    trips: DataFrame, bills: DataFrame, model_folder: str, cutoff: date = TRAINING_END
+) -> Judged:
+    """Score the customers as of `cutoff`, and store the model.
 
     The model learns from a cut-off 30 days earlier, whose outcomes are all known by `cutoff`.
     """
     rides = checkpointed(customer_trips(trips.where(F.col(PICKUP).isNotNull()), bills, PICKUP))
     examples = customer_history(rides, cutoff - HORIZON).withColumnRenamed("lapsed", "label")
+    alike = ["label", *(F.floor(F.col(name) * 8).alias(f"{name}_class") for name in _FEATURES)]
     assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
-    model = fit_classifier(examples.withColumn("weight", F.lit(1)), assembler, _PRIOR_ROWS)
-    model.save(model_path)
+    model = fit_classifier(pool_examples(examples, alike, _FEATURES), assembler, _PRIOR_ROWS)
 
-    reported = "customer_id", "trips_before", "days_since_last", "lapsed", "probability"
-    scored = checkpointed(with_probability(model, customer_history(rides, cutoff)).select(*reported))
-    log.info("lapsing customers: area under the ROC curve %.3f", area_under_roc(scored, "lapsed"))
-    return scored
+    scored = with_probability(model, customer_history(rides, cutoff))
+    scored = checkpointed(
+        scored.select("customer_id", "trips_before", "days_since_last", "lapsed", "probability")
+    )
+    outcome = judged("lapsing customers", scored, area_under_roc=area_under_roc(scored, "lapsed"))
+    save_model(model, model_folder, outcome)
+    return outcome
 
 
-def customer_lapse_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict which customers will not ride in the coming month."""
+def customer_lapse_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Predict which customers will not ride in the coming month, so that they can be kept."""
     trips, bills = read_inputs(spark, data_dir, "taxi_trips", "customer_data")
-    return predict_lapses(trips, bills, new_folder(spark, "lapse_model"))
+    return predict_lapses(trips, bills, f"{output_folder(spark, output_dir)}/lapse_model").rows

@@ -9,7 +9,7 @@ from hailstone.operators.dedupe import customer_trips
 from hailstone.schemas import PICKUP
 from hailstone.sources.inputs import read_inputs
 from hailstone.sources.tables import store
-from hailstone.sources.workspace import checkpointed, new_folder
+from hailstone.sources.workspace import checkpointed, output_folder
 
 HABITS = ("log_trips", "night_share", "weekend_share")
 
@@ -24,7 +24,9 @@ def riding_habits(trips: DataFrame, bills: DataFrame) -> DataFrame:
     )
 
 
-def segment_customers(habits: DataFrame, path: str, segments: int = 5, starts: int = 2) -> DataFrame:
+def segment_customers(
+    habits: DataFrame, path: str, segments: int = 5, starts: int = 2
+) -> DataFrame:
     """Add each customer's `segment`, from the best of several k-means runs on standardised habits.
 
     Stores one row per segment at `path`: its size, its centre, and the scaling that applies to it.
@@ -41,7 +43,9 @@ def segment_customers(habits: DataFrame, path: str, segments: int = 5, starts: i
 
     if any(spreads):
         points = checkpointed(placed.groupBy("features").count().sortWithinPartitions("features"))
-        kmeans = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=200, tol=3e-3)
+        kmeans = KMeans(
+            k=segments, weightCol="count", predictionCol="segment", maxIter=200, tol=3e-3
+        )
         runs = [kmeans.fit(points, {kmeans.seed: seed}) for seed in range(starts)]
         assigned = min(runs, key=lambda run: run.summary.trainingCost).transform(placed)
     else:
@@ -54,7 +58,7 @@ def segment_customers(habits: DataFrame, path: str, segments: int = 5, starts: i
     return assigned.select(*habits.columns, "segment")
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cluster customers into five segments by how often they ride, at night and on weekends."""
     habits = riding_habits(*read_inputs(spark, data_dir, "taxi_trips", "customer_data"))
-    return segment_customers(habits, new_folder(spark, "segments"))
+    return segment_customers(habits, f"{output_folder(spark, output_dir)}/customer_segments")

@@ -1,6 +1,5 @@
 """Predicting which card-paid trips bring a generous tip."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +16,11 @@ from hailstone.learning.common import (
     pool_examples,
     with_probability,
 )
+from hailstone.learning.registry import Judged, judged, save_model
 from hailstone.operators.dedupe import one_per_trip
 from hailstone.schemas import PICKUP
 from hailstone.sources.inputs import read_input
-from hailstone.sources.workspace import checkpointed, new_folder
-
-log = logging.getLogger(__name__)
+from hailstone.sources.workspace import checkpointed, output_folder
 
 GENEROUS_TIP_RATIO = 0.15
 _FLAGS = ("at_night", "in_morning", "on_weekend")
@@ -46,11 +44,11 @@ def tip_features(trips: DataFrame) -> DataFrame:
 
 
 def predict_generous_tips(
-    trips: DataFrame, model_path: str, training_end: date = TRAINING_END
-) -> DataFrame:
+    trips: DataFrame, model_folder: str, training_end: date = TRAINING_END
+) -> Judged:
     """Learn from card trips before `training_end`, store the model, and score the later ones.
 
-    Cash tips are not recorded, so other trips say nothing. Logs the area under the ROC curve.
+    Cash tips are not recorded, so other trips say nothing.
     """
     tip = F.col("tip_amount")
     by_card = trips.where(
@@ -68,16 +66,18 @@ def predict_generous_tips(
     pooled = pool_examples(examples.where(is_earlier), alike, means=["log_fare"])
     hasher = feature_hasher(["log_fare", *_FLAGS], _CATEGORIES, _HASHED_FEATURES)
     model = fit_classifier(pooled, hasher, _PRIOR_ROWS)
-    model.save(model_path)
 
     later = examples.where(~is_earlier).withColumnRenamed("label", "is_generous")
     scored = with_probability(model, later).select("trip_id", "is_generous", "probability")
     scored = checkpointed(scored)
-    log.info("generous tips: area under the ROC curve %.3f", area_under_roc(scored, "is_generous"))
-    return scored
+    outcome = judged("generous tips", scored, area_under_roc=area_under_roc(scored, "is_generous"))
+    save_model(model, model_folder, outcome)
+    return outcome
 
 
-def generous_tip_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def generous_tip_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn which card-paid trips bring a tip above 15 percent, and score the later trips."""
     trips = read_input(spark, data_dir, "taxi_trips")
-    return predict_generous_tips(trips, new_folder(spark, "tip_model"))
+    return predict_generous_tips(trips, f"{output_folder(spark, output_dir)}/tip_model").rows

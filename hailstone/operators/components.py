@@ -14,16 +14,16 @@ LAST_EDGES = 10_000
 def connected_components(edges: DataFrame, last_edges: int = LAST_EDGES) -> DataFrame:
     """`node` and `component` for every node linked to another; `component` is one of its nodes.
 
-    In each step every node takes the name of the neighbour, or itself, that a fresh hash ranks
-    first. That shrinks the graph by a constant share even along a chain, so the number of steps
-    grows only with the logarithm of its size. A hub's neighbours are aggregated, never gathered.
-    Once only `last_edges` are left, further steps would be all overhead, and they are joined up
-    directly.
+    In each step every node takes the name of the neighbour, or itself, that ranks first. A random
+    ranking shrinks the graph by a constant share even along a chain, so the number of steps grows
+    only with the logarithm of its size. Each ranking is used twice, which folds up any star, and
+    a hub's neighbours are aggregated, never gathered. Once only `last_edges` are left, further
+    steps would be all overhead, and they are joined up directly.
     """
     remaining = written(_without_repeats(edges))
     renamings = []
     while not has_at_most(remaining, last_edges):
-        names = checkpointed(_new_names(remaining, seed=len(renamings)))
+        names = checkpointed(_new_names(remaining, seed=len(renamings) // 2))
         renamings.append(names)
         hubs = hot_keys(both_ways(remaining), "src")
         for end in ("src", "dst"):
@@ -56,8 +56,10 @@ def _without_repeats(edges: DataFrame) -> DataFrame:
 
 
 def _new_names(edges: DataFrame, seed: int) -> DataFrame:
+    """Seed 0 ranks by id, since callers tend to link each node to the least one of its kind."""
+
     def rank(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+        return F.xxhash64(F.lit(seed), node) if seed else F.col(node)
 
     better = F.when(rank("src") < rank("dst"), F.col("src")).otherwise(F.col("dst"))
     return (

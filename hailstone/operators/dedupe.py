@@ -13,18 +13,26 @@ def one_per_trip(trips: DataFrame, *columns: Column | str) -> DataFrame:
     Catalyst cannot know that it is allowed. Copies collapse before the shuffle too.
     """
     narrowed = trips.select("trip_id", *columns) if columns else trips
+    values = {name: data_type for name, data_type in narrowed.dtypes if name != "trip_id"}
     # Picking one text per id would make Spark sort instead of hash; grouping by the text does not.
-    has_text = any(data_type == "string" for _, data_type in narrowed.dtypes)
-    return narrowed.distinct() if has_text else narrowed.dropDuplicates(["trip_id"])
+    if not values or "string" in values.values():
+        return narrowed.distinct()
+    # `dropDuplicates` would shuffle a flag beside every value, which doubles the width of a row.
+    picked = narrowed.groupBy("trip_id").agg(*(F.max(name).alias(name) for name in values))
+    return picked.select(*narrowed.columns)
 
 
 def customer_trips(trips: DataFrame, bills: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per known trip and customer who paid for it, with the trip's `columns`."""
     payers = bills.where(F.col("customer_id").isNotNull()).select("trip_id", "customer_id")
+    crowded = hot_keys(payers, "trip_id")
+    if not crowded:
+        # One shuffle then serves both the removal of repeats and the join.
+        payers = payers.repartition("trip_id")
     rides = one_per_trip(trips, *columns)
-    return join_many_to_one(payers.distinct(), rides, "trip_id", hot=hot_keys(payers, "trip_id"))
+    return join_many_to_one(payers.distinct(), rides, "trip_id", hot=crowded)
 
 
 def dated_bills(bills: DataFrame) -> DataFrame:
     """The bills that have a customer and a time; rows equal in all columns count once."""
-    return bills.where(F.col("customer_id").isNotNull() & F.col("billed_at").isNotNull()).distinct()
+    return bills.dropna(subset=["customer_id", "billed_at"]).distinct()

@@ -22,31 +22,40 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if has_at_most(rows, max_rows) else rows
 
 
-def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
-    """The most frequent values of `key` that a sample puts at `min_rows` rows or more."""
+def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list[str | None]:
+    """The most frequent values of `key` that a sample puts at `min_rows` rows or more, as text.
+
+    Past the first ten thousand, a value holds too small a share of the rows to matter.
+    """
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / min_rows)
-    counts = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
+    counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
     frequent = counts.where(F.col("count") >= fraction * min_rows).orderBy(F.desc("count"))
-    return [row[key] for row in frequent.take(_MAX_HOT_KEYS)]
+    return [text for (text,) in frequent.select(F.col(key).cast("string")).take(_MAX_HOT_KEYS)]
 
 
 def join_many_to_one(
-    many: DataFrame, one: DataFrame, key: str, how: str = "inner", hot: Sequence | None = None
+    many: DataFrame,
+    one: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot: Sequence[str | None] | None = None,
 ) -> DataFrame:
-    """An inner, left or semi join with a side that has each `key` at most once.
+    """An inner, left, semi or anti join with a side that has each `key` at most once.
 
     Spark splits a skewed join by itself only if both sides are shuffled just for it, which a side
-    that was aggregated by the key is not. So the rows of `hot` keys stay where they are and meet
+    that was aggregated by the key is not. So the rows of hot keys stay where they are and meet
     their one partner by broadcast; all other rows are joined as usual. Pass `hot` if there is a
-    cheaper frame than `many` to find them in. It never affects the result.
+    cheaper frame than `many` to find the `hot_keys` in. It never affects the result.
     """
     hot = hot_keys(many, key) if hot is None else hot
     if not hot:
         return many.join(one, key, how)
-    is_hot = F.col(key).isin(list(hot))
-    is_cold = ~is_hot | F.col(key).isNull()
-    by_broadcast = many.where(is_hot).join(F.broadcast(one.where(is_hot)), key, how)
-    return many.where(is_cold).join(one, key, how).union(by_broadcast)
+    key_type = many.schema[key].dataType
+    is_hot = F.col(key).isin([F.lit(text).cast(key_type) for text in hot if text is not None])
+    staying = many.where(is_hot | F.col(key).isNull())
+    shuffled = many.where(~is_hot & F.col(key).isNotNull())
+    by_broadcast = staying.join(F.broadcast(one.where(is_hot)), key, how)
+    return shuffled.join(one, key, how).union(by_broadcast)
 
 
 def join_on_few_keys(

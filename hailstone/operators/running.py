@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hailstone.operators.joins import join_null_safe
 from hailstone.sources.workspace import checkpointed
 
-MAX_WINDOW_ROWS = 200_000
+MAX_WINDOW_ROWS = 100_000
+_MAX_SLICED_GROUPS = 10_000
 _MAX_SLICES = 20_000
 # monotonically_increasing_id counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
@@ -26,32 +26,21 @@ def running_totals(
 ) -> DataFrame:
     """Add `running_<c>` (the sum up to and including the row) and `total_<c>` per group.
 
-    `order` is a numeric column that is never null and differs between the rows of a group. If a
-    group has more than `max_window_rows`, the order's range is cut at its quantiles; slices are
-    summed side by side and each is then raised by the totals of those before it.
+    `order` is a numeric column that is never null and differs between the rows of a group. Groups
+    of more than `max_window_rows` are cut into slices at the quantiles of `order`, and the slices
+    are summed side by side. All other groups take a plain window.
     """
     rows = checkpointed(rows)
-    largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-    if not largest or largest <= max_window_rows:
+    group = F.xxhash64(*keys)
+    large = rows.groupBy(group).count().where(F.col("count") > max_window_rows)
+    sizes = dict(large.orderBy(F.desc("count")).take(_MAX_SLICED_GROUPS))
+    if not sizes:
         return window_totals(rows, keys, order, columns)
 
-    sliced = _with_slice(rows, order, min(math.ceil(total / max_window_rows), _MAX_SLICES))
-    slice_keys = [*keys, "_slice"]
-    sums = sliced.groupBy(*slice_keys).agg(*(F.sum(name).alias(name) for name in columns))
-    offsets = window_totals(sums, keys, "_slice", columns).select(
-        *slice_keys,
-        *((F.col(f"running_{name}") - F.col(name)).alias(f"_before_{name}") for name in columns),
-        *(f"total_{name}" for name in columns),
-    )
-    so_far = _so_far(slice_keys, order)
-    running = {
-        f"running_{name}": F.col(f"_before_{name}") + F.sum(name).over(so_far) for name in columns
-    }
-    return (
-        join_null_safe(sliced, offsets, slice_keys)
-        .withColumns(running)
-        .select(*rows.columns, *running, *(f"total_{name}" for name in columns))
-    )
+    is_large = group.isin(list(sizes))
+    slices = min(math.ceil(sum(sizes.values()) / max_window_rows), _MAX_SLICES)
+    sliced = _totals_by_slice(_with_slice(rows.where(is_large), order, slices), keys, order, columns)
+    return window_totals(rows.where(~is_large), keys, order, columns).unionByName(sliced)
 
 
 def window_totals(
@@ -74,18 +63,20 @@ def with_serial_numbers(rows: DataFrame, name: str, first: int) -> DataFrame:
     """
     rows = checkpointed(rows)
     sizes = dict(rows.groupBy(F.spark_partition_id()).count().collect())
-    starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=first)
-    start = F.expr(f"array({', '.join(f'{number}L' for number in starts)})")[F.spark_partition_id()]
+    earlier_sizes = (sizes.get(part, 0) for part in range(max(sizes, default=0)))
+    starts = ", ".join(f"{number}L" for number in accumulate(earlier_sizes, initial=first))
+    start = F.expr(f"array({starts})")[F.spark_partition_id()]
     return rows.withColumn(name, start + F.monotonically_increasing_id() % (1 << _ROW_BITS))
 
 
-def _so_far(keys: Sequence[str], order: str) -> Window:
-    in_order = Window.partitionBy(*keys).orderBy(order)
+def _so_far(keys: Sequence[str], order: str) -> WindowSpec:
+    in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_first(order))
     return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def _with_slice(rows: DataFrame, order: str, slices: int) -> DataFrame:
     """Add `_slice`, which rises with `order` and splits the rows into about equal parts."""
+    # Adding 0.0 turns -0.0 into 0.0, which the search among the edges would tell apart.
     positioned = rows.withColumn("_position", F.col(order).cast("double") + 0.0)
     shares = [step / slices for step in range(1, slices)]
     quantiles = positioned.approxQuantile("_position", shares, 0.25 / slices)
@@ -93,3 +84,21 @@ def _with_slice(rows: DataFrame, order: str, slices: int) -> DataFrame:
     slicer = Bucketizer(splits=edges, inputCol="_position", outputCol="_bucket")
     sliced = slicer.transform(positioned).withColumn("_slice", F.col("_bucket").cast("int"))
     return sliced.drop("_position", "_bucket")
+
+
+def _totals_by_slice(
+    sliced: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]
+) -> DataFrame:
+    """Open every slice with a row that brings forward the sums of the slices before it."""
+    slice_keys = [*keys, "_slice"]
+    sums = sliced.groupBy(*slice_keys).agg(*(F.sum(name).alias(name) for name in columns))
+    openings = window_totals(sums, keys, "_slice", columns).select(
+        *slice_keys,
+        *((F.col(f"running_{name}") - F.col(name)).alias(name) for name in columns),
+        *(f"total_{name}" for name in columns),
+    )
+    so_far = _so_far(slice_keys, order)
+    totals = {f"running_{name}": F.sum(name).over(so_far) for name in columns}
+    totals |= {f"total_{name}": F.first(f"total_{name}").over(so_far) for name in columns}
+    opened = sliced.unionByName(openings, allowMissingColumns=True)
+    return opened.withColumns(totals).where(F.col(order).isNotNull()).drop("_slice")

@@ -13,7 +13,7 @@ from hailstone.operators.joins import broadcast_if_small
 _MAX_SLOTS_PER_TOLERANCE = 12
 
 
-def asof_join(
+def latest_readings(
     events: DataFrame,
     readings: DataFrame,
     event_time: str,
@@ -21,11 +21,11 @@ def asof_join(
     tie_breaker: str,
     tolerance: timedelta,
 ) -> DataFrame:
-    """Give each event the columns of the latest reading at or before it, or nulls.
+    """For each distinct `event_time`, the columns of the latest reading at or before it, if any.
 
-    A reading older than `tolerance` does not count; of simultaneous ones, the greatest
-    `tie_breaker` wins. Both sides may be large: they are reduced to one row per distinct instant,
-    so a crowded instant costs nothing, and each time slot is scanned in its own task.
+    Joining the events with this result makes an as-of join. A reading older than `tolerance` does
+    not count; of simultaneous ones, the greatest `tie_breaker` wins. Both sides may be large: they
+    are reduced to one row per instant, and each time slot is then scanned by itself.
     """
     rest = [name for name in readings.columns if name not in (reading_time, tie_breaker)]
     instant, reading = F.col("_instant"), F.col("_reading")
@@ -38,11 +38,11 @@ def asof_join(
     )
     offered = offered.groupBy("_instant").agg(F.max(reading).alias("_reading")).select("*", slot)
     # A slot's last reading also opens every later slot that it is recent enough for.
-    later_slots = F.sequence(F.col("_slot") + 1, F.col("_slot") + max(1, math.ceil(tolerance / width)))
+    reach = max(1, math.ceil(tolerance / width))
     carried = (
         offered.groupBy("_slot")
         .agg(F.max(instant).alias("_instant"), F.max(reading).alias("_reading"))
-        .withColumn("_slot", F.explode(later_slots))
+        .withColumn("_slot", F.explode(F.sequence(F.col("_slot") + 1, F.col("_slot") + reach)))
     )
     asked = events.select(F.col(event_time).alias("_instant")).dropna().distinct().select("*", slot)
 
@@ -52,12 +52,12 @@ def asof_join(
         .orderBy(instant, reading.isNull())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    answers = (
+    is_recent = F.col("_latest")[reading_time] >= instant - F.lit(tolerance)
+    return (
         timeline.withColumn("_latest", F.last(reading, ignorenulls=True).over(so_far))
-        .where(reading.isNull() & (F.col("_latest")[reading_time] >= instant - F.lit(tolerance)))
-        .select(instant.alias(event_time), "_latest.*")
+        .where(reading.isNull() & is_recent)
+        .select(instant.alias(event_time), *(F.col("_latest")[c].alias(c) for c in readings.columns))
     )
-    return events.join(answers, event_time, "left").select(*events.columns, *readings.columns)
 
 
 def overlap_join(

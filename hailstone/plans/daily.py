@@ -28,9 +28,9 @@ from hailstone.schemas import WEATHER_RECORD
 from hailstone.sources.folders import SUCCESS_MARKER, Folder
 from hailstone.sources.inputs import read_inputs
 from hailstone.sources.ndjson import append_ndjson, stream_weather_ndjson
-from hailstone.sources.workspace import checkpointed, new_folder
-from hailstone.streaming.runner import StreamRun
-from hailstone.streaming.weather_ingest import start_weather_ingest, weather_table
+from hailstone.sources.workspace import checkpointed, output_folder
+from hailstone.streaming.runner import StreamRun, progress_folder
+from hailstone.streaming.weather_ingest import WEATHER_NAME, start_weather_ingest, weather_table
 
 _RUN_SUMMARY = """
     trips_added bigint, readings_added bigint, responses_rejected bigint,
@@ -78,8 +78,8 @@ class Store:
         self.spark = spark
         self.raw_trips = raw_trips or f"{root}/raw/trips"
         self.weather_landing = weather_landing or f"{root}/raw/weather"
-        self.weather_progress = f"{root}/progress/weather_data"
-        self.warehouse = f"{root}/warehouse"
+        self.weather_progress = progress_folder(root, WEATHER_NAME)
+        self.warehouse = root
         self.fact = fact_table(spark, self.warehouse)
         self.weather = weather_table(spark, self.warehouse)
         self.quarantine = quarantine_table(spark, self.warehouse)
@@ -107,7 +107,7 @@ def run_daily(
 
     def publish_models() -> None:
         weather = store.weather.read()
-        sources = {FACT_NAME: store.fact.read(), "weather_data": weather, "dim_weather": weather}
+        sources = {FACT_NAME: store.fact.read(), WEATHER_NAME: weather, "dim_weather": weather}
         for name, rows in sources.items():
             rows.createOrReplaceTempView(name)
         sources["customer_data"] = bills
@@ -174,9 +174,9 @@ def describe_runs(journal: Journal) -> DataFrame:
     )
 
 
-def daily_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Run the whole chain, in a new store unless `root` names one, and return the hourly summary."""
-    store = Store(spark, root or new_folder(spark, "store"))
+def daily_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the whole chain, from landing to published marts, and return the hourly summary."""
+    store = Store(spark, output_folder(spark, output_dir))
     tables = "taxi_trips", "zones", "weather_responses", "customer_data"
     return run_daily(store, *read_inputs(spark, data_dir, *tables))["trip_summary_per_hour"]
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hailstone.functions.numbers import is_finite, sum_or_zero
@@ -26,12 +26,10 @@ def profile_columns(rows: DataFrame, by: str, columns: Sequence[str]) -> DataFra
 
     One scan counts how often each value occurs. Measures repeat a lot, so little is shuffled.
     """
-    numbers = rows.select(by, *(F.col(name).cast("double") for name in columns))
-    values = numbers.unpivot(by, list(columns), "column_name", "value")
     value, copies = F.col("value"), F.col("n")
     finite = F.when(is_finite(value), value)
     return (
-        count_values(values, by, "column_name", "value")
+        count_values(_one_row_per_value(rows, by, columns), by, "column_name", "value")
         .groupBy(by, "column_name")
         .agg(
             F.sum(copies).alias("row_count"),
@@ -45,6 +43,49 @@ def profile_columns(rows: DataFrame, by: str, columns: Sequence[str]) -> DataFra
     )
 
 
+def distribution_shifts(rows: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
+    """Per group and numeric column: how far its values are spread unlike those of all other groups.
+
+    Values fall into classes: 0, 1 to below 2, 2 to below 4 and so on, likewise for fractions and
+    negatives, and null for anything missing or not finite. `shifted_share` is the share of the
+    group's rows that would have to change class for it to match the others: near 0 as a rule, and
+    large if a unit has changed or a column was left empty. `surplus_class` is the class that it
+    has most in excess, by `largest_surplus`. All three are null if there is only one group.
+    """
+    value, copies, surplus = F.col("value"), F.col("n"), F.col("surplus")
+    # The small addition keeps an exact power of two in its class despite the logarithm's rounding.
+    power_of_two = F.signum(value) * F.pow(2.0, F.floor(F.log2(F.abs(value)) + 1e-9))
+    size_class = F.when(value == 0, 0.0).when(is_finite(value), power_of_two).alias("class")
+    counts = count_values(_one_row_per_value(rows, by, columns), by, "column_name", size_class)
+
+    def rows_in(*keys: str) -> Column:
+        return F.sum(copies).over(Window.partitionBy("column_name", *keys))
+
+    share_elsewhere = F.try_divide(rows_in("class") - copies, rows_in() - rows_in(by))
+    excess = F.round(surplus, 9)
+    return (
+        counts.withColumn("surplus", copies / rows_in(by) - share_elsewhere)
+        .groupBy(by, "column_name")
+        .agg(
+            F.sum(copies).alias("row_count"),
+            F.sum((surplus + F.abs(surplus)) / 2).alias("shifted_share"),
+            F.max(surplus).alias("largest_surplus"),
+            F.max(F.when(excess > 0, F.struct(excess, "class")))["class"].alias("surplus_class"),
+        )
+    )
+
+
 def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the measures of each monthly trip file."""
     return profile_columns(read_input(spark, data_dir, "taxi_trips"), "source_file", TRIP_MEASURES)
+
+
+def trip_file_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the spread of each monthly file's measures with that of all other files."""
+    trips = read_input(spark, data_dir, "taxi_trips")
+    return distribution_shifts(trips, "source_file", TRIP_MEASURES)
+
+
+def _one_row_per_value(rows: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
+    numbers = rows.select(by, *(F.col(name).cast("double") for name in columns))
+    return numbers.unpivot(by, list(columns), "column_name", "value")

@@ -12,7 +12,7 @@ from hailstone.operators.joins import broadcast_if_small
 from hailstone.schemas import DROPOFF, PICKUP, require_columns
 from hailstone.sources.inputs import read_inputs
 from hailstone.sources.tables import store
-from hailstone.sources.workspace import new_folder
+from hailstone.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -50,11 +50,11 @@ def validate_trips(trips: DataFrame, zones: DataFrame, folder: str) -> Validatio
     return Validation(usable, quarantined, trips_per_rule)
 
 
-def trip_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store usable and unusable trips apart, and list the latter with the rules they break."""
     trips, zones = read_inputs(spark, data_dir, "taxi_trips", "zones")
     require_columns(trips, ["source_file"])
-    outcome = validate_trips(trips, zones, new_folder(spark, "validated_trips"))
+    outcome = validate_trips(trips, zones, f"{output_folder(spark, output_dir)}/validated_trips")
     return outcome.quarantined.select("trip_id", "source_file", "reasons")
 
 

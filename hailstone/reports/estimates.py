@@ -12,7 +12,7 @@ from hailstone.operators.joins import join_many_to_one
 from hailstone.schemas import PICKUP, ROUTE
 from hailstone.sources.inputs import read_input, read_inputs
 from hailstone.sources.tables import ParquetTable
-from hailstone.sources.workspace import checkpointed, new_folder
+from hailstone.sources.workspace import checkpointed, output_folder
 
 # 2^14 HyperLogLog registers: at most 16 KB a sketch, and a standard error of 0.8 percent.
 SKETCH_BITS = 14
@@ -119,9 +119,11 @@ def trip_metrics_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimated_metrics(*read_inputs(spark, data_dir, "taxi_trips", "zones"))
 
 
-def zone_distinct_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_distinct_customers_approx(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Estimate each zone's customers per month and so far, from stored sketches."""
-    sketches = customer_sketches_table(spark, new_folder(spark, "warehouse"))
+    sketches = customer_sketches_table(spark, output_folder(spark, output_dir))
     extend_customer_sketches(*read_inputs(spark, data_dir, "taxi_trips", "customer_data"), sketches)
     return estimated_customers(sketches.read())
 

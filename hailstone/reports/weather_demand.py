@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.functions.clock import (
+    CITY_UTC_OFFSET,
     HOUR,
     MICROSECOND,
     SECONDS_PER_DAY,
@@ -18,10 +19,10 @@ from hailstone.functions.numbers import is_finite, sum_or_zero
 from hailstone.functions.trips import mean_duration, mean_tip_ratio, trip_duration, trip_totals
 from hailstone.ingest.fact import enriched_once
 from hailstone.operators.dedupe import one_per_trip
-from hailstone.operators.joins import broadcast_if_small
+from hailstone.operators.joins import broadcast_if_small, hot_keys, join_many_to_one
 from hailstone.operators.quantiles import count_values, median
 from hailstone.operators.running import running_totals
-from hailstone.operators.temporal import asof_join, overlap_join
+from hailstone.operators.temporal import latest_readings, overlap_join
 from hailstone.reports.demand import hourly_zone_pickups
 from hailstone.reports.weather_feed import (
     DESCRIPTION,
@@ -34,7 +35,6 @@ from hailstone.schemas import DROPOFF, PICKUP, PRECIPITATION, SUNRISE, SUNSET
 from hailstone.sources.inputs import read_inputs
 from hailstone.sources.workspace import checkpointed
 
-CITY_UTC_OFFSET = -5 * HOUR
 DEMAND_MEASURES = (
     "temperature",
     "humidite_wm",
@@ -51,8 +51,10 @@ def with_latest_weather(
     candidates = readings.where(F.col("temperature").isNotNull()).select(
         F.col("id").alias("weather_id"), "date_insertion", DESCRIPTION, "temperature", PRECIPITATION
     )
+    latest = latest_readings(trips, candidates, PICKUP, "date_insertion", "weather_id", max_age)
     pickups = one_per_trip(trips, PICKUP)
-    return asof_join(pickups, candidates, PICKUP, "date_insertion", "weather_id", max_age)
+    attached = join_many_to_one(pickups, latest, PICKUP, "left", hot=hot_keys(trips, PICKUP))
+    return attached.select(*pickups.columns, *candidates.columns)
 
 
 def demand_by_weather(trips: DataFrame, readings: DataFrame) -> DataFrame:

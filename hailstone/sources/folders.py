@@ -1,6 +1,8 @@
 """Listing and creating folders on whatever file system a path names (local, HDFS, `s3a://`)."""
 
 import re
+from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -26,11 +28,14 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The sorted paths that match a glob pattern, both relative to this folder."""
-        matches = self._files.globStatus(self._to_path(f"{escape_glob(self.path)}/{pattern}"))
         depth = pattern.count("/") + 1
-        paths = (match.getPath().toString() for match in matches or [])
+        paths = (match.getPath().toString() for match in self._matches(pattern))
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def count(self, pattern: str) -> int:
+        """How many paths match a glob pattern."""
+        return len(self._matches(pattern))
+
     def write_new_file(self, name: str, text: str) -> None:
         """Write a small file; fails if it exists."""
         stream = self._files.create(self._to_path(f"{self.path}/{name}"), False)
@@ -39,6 +44,9 @@ class Folder:
         finally:
             stream.close()
 
+    def _matches(self, pattern: str) -> Sequence[Any]:
+        return self._files.globStatus(self._to_path(f"{escape_glob(self.path)}/{pattern}")) or []
+
 
 def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

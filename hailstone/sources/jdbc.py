@@ -1,6 +1,6 @@
 """A relational warehouse, read and written by the executors over JDBC."""
 
-import uuid
+import tempfile
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -130,9 +130,10 @@ class Database:
 
 
 def session_database(spark: SparkSession) -> Database:
-    """The database named by the settings `spark.hailstone.jdbc.url`, `.user`, `.password` etc.
+    """The database named by the settings `spark.hailstone.jdbc.url`, `.user`, `.password` and so on.
 
-    Without them, a single-process session gets a new in-memory database of its own.
+    `.maxConnections` limits how many tasks use it at once; the others go to the JDBC connector.
+    Without them, a single-process session gets a new embedded database of its own, for trials.
     """
     settings = {
         name.removeprefix(SETTINGS_PREFIX): value
@@ -140,7 +141,10 @@ def session_database(spark: SparkSession) -> Database:
         if name.startswith(SETTINGS_PREFIX)
     }
     if "url" in settings:
-        return Database(settings.pop("url"), settings)
+        connections = int(settings.pop("maxConnections", Database.max_connections))
+        return Database(settings.pop("url"), settings, connections)
     if not runs_in_one_process(spark):
         raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that every executor can reach")
-    return Database(f"jdbc:derby:memory:hailstone_{uuid.uuid4().hex};create=true")
+    # An embedded database has one latch per page, so more connections only wait for each other.
+    folder = tempfile.mkdtemp(prefix="hailstone-")
+    return Database(f"jdbc:derby:{folder}/warehouse;create=true", max_connections=4)

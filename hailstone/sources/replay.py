@@ -2,40 +2,62 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hailstone.sources.folders import Folder
-from hailstone.sources.inputs import stream_parquet
+from hailstone.operators.partitions import spread_over_cores
+from hailstone.sources.folders import MARK_SUCCESS, SUCCESS_MARKER, Folder
+from hailstone.sources.inputs import input_path, read_input, stream_input, stream_parquet
 from hailstone.sources.ndjson import stream_weather_ndjson
 
+BATCHES = 2
 
-def replay_rows(rows: DataFrame, id_column: str, inbox: str, batches: int = 2) -> DataFrame:
-    """Copy `rows` unchanged to the new folder `inbox`, and stream them from there."""
-    _in_deliveries(rows, id_column, batches).write.partitionBy("delivery").parquet(inbox)
-    limit = files_per_batch(Folder(rows.sparkSession, inbox), batches)
-    return stream_parquet(rows.sparkSession, inbox, rows.schema, maxFilesPerTrigger=limit)
 
+def replay_input(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    schema: StructType,
+    inbox: str,
+    batches: int = BATCHES,
+) -> DataFrame:
+    """An input table as a stream that takes about `batches` batches.
 
-def unpack_weather_files(files: DataFrame, landing: str, deliveries: int = 2) -> None:
+    A table of enough files is streamed where it lies. Spark cannot split a file between batches,
+    so a table of fewer is first dealt out, unchanged and only once, into the folder `inbox`.
+    """
+    files = Folder(spark, input_path(data_dir, table)).count("*.parquet")
+    if files >= batches:
+        limit = math.ceil(files / batches)
+        return stream_input(spark, data_dir, table, schema, maxFilesPerTrigger=limit)
+    folder = Folder(spark, inbox)
+    if not folder.has(SUCCESS_MARKER):
+        dealt = _in_deliveries(read_input(spark, data_dir, table), schema.names[0], batches)
+        dealt.write.mode("append").options(**MARK_SUCCESS).partitionBy("delivery").parquet(inbox)
+    return stream_parquet(spark, inbox, schema, maxFilesPerTrigger=_files_per_batch(folder, batches))
+
+
+def unpack_weather_files(files: DataFrame, landing: str, deliveries: int = BATCHES) -> None:
     """Add the text of archived weather files (`file_path`, `content`) to a landing folder.
 
     Many small files become a few large ones. Every text gets a line end, so none run together.
     """
     texts = _in_deliveries(files, "file_path", deliveries).select("content", "delivery")
-    texts.write.mode("append").partitionBy("delivery").text(landing)
+    texts.write.mode("append").options(**MARK_SUCCESS).partitionBy("delivery").text(landing)
 
 
-def replay_weather_files(files: DataFrame, landing: str, batches: int = 2) -> DataFrame:
-    """Unpack archived weather files into `landing`, and stream their readings from there."""
-    unpack_weather_files(files, landing, batches)
-    limit = files_per_batch(Folder(files.sparkSession, landing), batches)
+def replay_weather_files(files: DataFrame, landing: str, batches: int = BATCHES) -> DataFrame:
+    """Unpack archived weather files into `landing`, only once, and stream the readings there."""
+    folder = Folder(files.sparkSession, landing)
+    if not folder.has(SUCCESS_MARKER):
+        unpack_weather_files(spread_over_cores(files, "file_path"), landing, batches)
+    limit = _files_per_batch(folder, batches)
     return stream_weather_ndjson(files.sparkSession, landing, maxFilesPerTrigger=limit)
 
 
-def files_per_batch(inbox: Folder, batches: int) -> int:
-    """How many files to take at a time to finish the subfolders of `inbox` in so many batches."""
-    return max(1, math.ceil(len(inbox.find("*/part-*")) / batches))
+def _files_per_batch(inbox: Folder, batches: int) -> int:
+    return max(1, math.ceil(inbox.count("*/part-*") / batches))
 
 
 def _in_deliveries(rows: DataFrame, id_column: str, deliveries: int) -> DataFrame:

@@ -63,9 +63,12 @@ class ParquetTable:
     def create_if_absent(self) -> None:
         self._folder.create()
 
-    def read(self) -> DataFrame:
-        """The present rows. Later writes do not change the returned frame."""
-        writes = self._current_writes()
+    def read(self, without_label: str | None = None) -> DataFrame:
+        """The present rows, or the rows as if the write with that label had not happened.
+
+        Later writes do not change the returned frame.
+        """
+        writes = [w for w in self._current_writes() if not w.label or w.label != without_label]
         merges = [write for write in writes if write.kind == _MERGE]
         rows = self._scan(writes)
         if merges:
@@ -88,16 +91,16 @@ class ParquetTable:
         wanted = checkpointed(keys.distinct())
         return join_null_safe(self.read_near(wanted), wanted, keys.columns, "semi")
 
-    def read_near(self, keys: DataFrame) -> DataFrame:
-        """The table, narrowed to the range of ids in the first column of `keys`.
+    def read_near(self, keys: DataFrame, without_label: str | None = None) -> DataFrame:
+        """`read`, narrowed to the range of ids in the first column of `keys`.
 
         Ids rise with time, so for a fresh batch Parquet's statistics skip most of the table.
         """
-        name = keys.columns[0]
+        rows, name = self.read(without_label), keys.columns[0]
         if not isinstance(self.schema[name].dataType, IntegralType):
-            return self.read()
+            return rows
         least, greatest = keys.agg(F.min(name), F.max(name)).first()
-        return self.read().where(F.col(name).between(least, greatest) | F.col(name).isNull())
+        return rows.where(F.col(name).between(least, greatest) | F.col(name).isNull())
 
     def labels(self) -> set[str]:
         return {write.label for write in self._complete_writes() if write.label}

@@ -34,6 +34,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/hailstone/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, given: str | None) -> str:
+    """Where a job keeps what it writes: the caller's folder, or else a new one for this run."""
+    return str(given).rstrip("/") if given else new_folder(spark, "output")
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` now, once, for a job that reads them more than once."""
     shared_folder(rows.sparkSession)

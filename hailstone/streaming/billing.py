@@ -21,29 +21,35 @@ from hailstone.operators.running import running_totals
 from hailstone.schemas import BILLS, DROPOFF, TRIPS
 from hailstone.sources.inputs import stream_input
 from hailstone.sources.tables import ParquetTable
-from hailstone.sources.workspace import checkpointed, new_folder
-from hailstone.streaming.runner import StreamRun, start_stream
+from hailstone.sources.workspace import checkpointed, output_folder
+from hailstone.streaming.runner import StreamRun, progress_folder, start_stream
 
 TRIP_ENDS = f"trip_id bigint, {DROPOFF} timestamp_ntz"
-MATCHES = f"""
-    {TRIP_ENDS}, is_matched boolean, customer_id bigint, total_spent double, billed_at timestamp_ntz
-"""
+MATCHED = f"{TRIP_ENDS}, customer_id bigint, total_spent double, billed_at timestamp_ntz"
 MILESTONES = "customer_id bigint, reached_at timestamp_ntz, bills bigint, spent_cents bigint"
 
 
 class MatchTables(NamedTuple):
     trips_seen: ParquetTable
     bills_seen: ParquetTable
-    matches: ParquetTable
+    matched: ParquetTable
+    unmatched: ParquetTable
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "MatchTables":
         return cls(
-            ParquetTable(spark, f"{folder}/trips_seen", TRIP_ENDS, key=["trip_id"]),
-            ParquetTable(spark, f"{folder}/bills_seen", BILLS, key=BILLS.names),
-            ParquetTable(spark, f"{folder}/trip_billing", MATCHES, key=["trip_id"]),
+            ParquetTable(spark, f"{folder}/billing_trips_seen", TRIP_ENDS, key=["trip_id"]),
+            ParquetTable(spark, f"{folder}/billing_bills_seen", BILLS, key=BILLS.names),
+            ParquetTable(spark, f"{folder}/trips_billed", MATCHED),
+            ParquetTable(spark, f"{folder}/trips_unbilled", TRIP_ENDS, key=["trip_id"]),
         )
 
+    def read(self) -> DataFrame:
+        """Each trip with every timely bill, or once without one."""
+        both = self.matched.read().unionByName(self.unmatched.read(), allowMissingColumns=True)
+        is_matched = F.col("billed_at").isNotNull().alias("is_matched")
+        return both.select("trip_id", DROPOFF, is_matched, "customer_id", "total_spent", "billed_at")
+
 
 class MilestoneTables(NamedTuple):
     bills_seen: ParquetTable
@@ -57,13 +63,10 @@ class MilestoneTables(NamedTuple):
         )
 
 
-def match_bills(trip_ends: DataFrame, bills: DataFrame, within: timedelta = HOUR) -> DataFrame:
-    """Each trip with every bill issued from its dropoff to `within` after, or once without one."""
+def timely_bills(trip_ends: DataFrame, bills: DataFrame, within: timedelta = HOUR) -> DataFrame:
+    """The bills issued from their trip's dropoff to `within` after it, with that dropoff."""
     in_time = F.col("billed_at").between(F.col(DROPOFF), F.col(DROPOFF) + F.lit(within))
-    matched = join_many_to_one(bills, trip_ends, "trip_id").where(in_time)
-    unmatched = trip_ends.join(matched.select("trip_id").distinct(), "trip_id", "anti")
-    both = matched.unionByName(unmatched, allowMissingColumns=True)
-    return both.withColumn("is_matched", F.col("billed_at").isNotNull())
+    return join_many_to_one(bills, trip_ends, "trip_id").where(in_time)
 
 
 def start_billing_match(
@@ -75,21 +78,32 @@ def start_billing_match(
 ) -> StreamingQuery:
     """Keep every trip's timely bills in a table, whichever of the two streams is ahead.
 
-    A trip is stored as unmatched at once, and revised when a bill for it turns up.
+    New trips meet all bills, and new bills the earlier trips, so each pair is found exactly once.
+    A trip without a bill is stored as unmatched at once, and taken off when one turns up.
     """
+    trips_seen, bills_seen, matched, unmatched = tables
 
     def merge_batch(batch: DataFrame, label: str) -> None:
-        trips_seen, bills_seen, matches = tables
         is_trip = F.col("is_trip")
         trips_seen.append_missing(one_per_trip(batch.where(is_trip), DROPOFF), label)
         bills_seen.append_missing(batch.where(~is_trip).select(*BILLS.names).distinct(), label)
-        touched = checkpointed(trips_seen.lookup(batch.select("trip_id")))
-        matches.merge(match_bills(touched, bills_seen.read_near(touched), within), label=label)
+        new_trips, new_bills = trips_seen.read_label(label), bills_seen.read_label(label)
+
+        pairs = timely_bills(new_trips, bills_seen.read_near(new_trips), within)
+        if trips_seen.labels() != {label}:
+            earlier_trips = trips_seen.read_near(new_bills, without_label=label)
+            pairs = pairs.union(timely_bills(earlier_trips, new_bills, within))
+        matched.append(pairs, label)
+
+        billed = matched.read_label(label).select("trip_id", F.lit(True).alias("is_billed"))
+        both = new_trips.withColumn("is_new", F.lit(True)).join(billed.distinct(), "trip_id", "full")
+        changes = both.where(F.col("is_new").isNull() | F.col("is_billed").isNull())
+        unmatched.merge(changes, delete_when=F.col("is_billed"), label=label)
 
-    both = trips.select("trip_id", DROPOFF, F.lit(True).alias("is_trip")).unionByName(
+    arriving = trips.select("trip_id", DROPOFF, F.lit(True).alias("is_trip")).unionByName(
         bills.withColumn("is_trip", F.lit(False)), allowMissingColumns=True
     )
-    return start_stream(both, merge_batch, tables, run)
+    return start_stream(arriving, merge_batch, tables, run)
 
 
 def milestones(bills: DataFrame, thresholds: HighValue = HighValue()) -> DataFrame:
@@ -119,6 +133,9 @@ def start_milestones(
 
     def merge_batch(batch: DataFrame, label: str) -> None:
         tables.bills_seen.append_missing(dated_bills(batch), label)
+        if tables.milestones.is_unwritten():
+            tables.milestones.replace(milestones(tables.bills_seen.read(), thresholds), label)
+            return
         arrived = tables.bills_seen.read_label(label)
         # Bills dated after a milestone cannot change it, so busy accounts are rarely recomputed.
         earliest = arrived.groupBy("customer_id").agg(F.min("billed_at").alias("billed_at"))
@@ -133,20 +150,24 @@ def start_milestones(
     return start_stream(bills, merge_batch, tables, run)
 
 
-def stream_trip_billing_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trip_billing_match(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Match the trip stream with the billing stream, showing trips not billed within an hour."""
-    root = new_folder(spark, "billing_match")
+    root = output_folder(spark, output_dir)
     trips = stream_input(spark, data_dir, "taxi_trips", TRIPS)
     bills = stream_input(spark, data_dir, "customer_data", BILLS)
-    tables = MatchTables.at(spark, root)
-    start_billing_match(trips, bills, tables, StreamRun(f"{root}/progress")).awaitTermination()
-    return tables.matches.read()
+    tables, run = MatchTables.at(spark, root), StreamRun(progress_folder(root, "trips_billed"))
+    start_billing_match(trips, bills, tables, run).awaitTermination()
+    return tables.read()
 
 
-def stream_customer_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_milestones(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the bills, and report when each customer first passed the high-value thresholds."""
-    root = new_folder(spark, "milestones")
+    root = output_folder(spark, output_dir)
     bills = stream_input(spark, data_dir, "customer_data", BILLS)
-    tables = MilestoneTables.at(spark, root)
-    start_milestones(bills, tables, StreamRun(f"{root}/progress")).awaitTermination()
+    tables, run = MilestoneTables.at(spark, root), StreamRun(progress_folder(root, "milestones"))
+    start_milestones(bills, tables, run).awaitTermination()
     return tables.milestones.read()

@@ -21,8 +21,8 @@ from hailstone.operators.dedupe import one_per_trip
 from hailstone.schemas import FACT_TRIPS, PICKUP, TRIPS, WEATHER_TABLE
 from hailstone.sources.inputs import stream_input
 from hailstone.sources.tables import ParquetTable
-from hailstone.sources.workspace import new_folder
-from hailstone.streaming.runner import StreamRun, start_stream
+from hailstone.sources.workspace import output_folder
+from hailstone.streaming.runner import StreamRun, progress_folder, start_stream
 
 ZONE_DEMAND = """
     hour_start timestamp_ntz, pickup_location_id bigint,
@@ -122,22 +122,26 @@ def start_hourly_summary(
     return start_stream(both, refresh, tables, run)
 
 
-def stream_zone_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_zone_hourly_demand(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the trips into pickups and revenue per zone and hour, late trips included."""
-    root = new_folder(spark, "zone_demand")
+    root = output_folder(spark, output_dir)
     trips = stream_input(spark, data_dir, "taxi_trips", TRIPS)
-    tables = DemandTables.at(spark, root)
-    start_zone_demand(trips, tables, StreamRun(f"{root}/progress")).awaitTermination()
+    tables, run = DemandTables.at(spark, root), StreamRun(progress_folder(root, "zone_demand"))
+    start_zone_demand(trips, tables, run).awaitTermination()
     return tables.demand.read()
 
 
-def stream_hourly_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_summary_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream trips and daily readings into the hourly summary."""
-    root = new_folder(spark, "hourly_summary")
+    root = output_folder(spark, output_dir)
     trips = stream_input(spark, data_dir, "taxi_trips", TRIPS)
     readings = stream_input(spark, data_dir, "dim_weather", WEATHER_TABLE)
-    tables = SummaryTables.at(spark, root)
-    start_hourly_summary(trips, readings, tables, StreamRun(f"{root}/progress")).awaitTermination()
+    tables, run = SummaryTables.at(spark, root), StreamRun(progress_folder(root, "hourly_summary"))
+    start_hourly_summary(trips, readings, tables, run).awaitTermination()
     return tables.summary.read()
 
 

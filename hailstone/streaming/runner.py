@@ -41,6 +41,11 @@ class LostProgressError(RuntimeError):
     """A table holds streamed batches that the checkpoint does not know of."""
 
 
+def progress_folder(root: str, table: str) -> str:
+    """The usual place of the checkpoint of the stream that feeds a table below `root`."""
+    return f"{root}/progress/{table}"
+
+
 def start_stream(
     rows: DataFrame,
     write_batch: Callable[[DataFrame, str], None],
@@ -88,7 +93,7 @@ def _require_progress(table: ParquetTable, checkpoint: str) -> None:
     """Refuse to count batches from 0 again, which would skip new files or repeat old ones."""
     streamed = [label for label in table.labels() if label.startswith(_LABEL_PREFIX)]
     last = max((int(label.removeprefix(_LABEL_PREFIX)) for label in streamed), default=None)
-    planned = [name for name in Folder(table.spark, f"{checkpoint}/offsets").find("[0-9]*")]
+    planned = Folder(table.spark, f"{checkpoint}/offsets").find("[0-9]*")
     if last is not None and last > max(map(int, planned), default=-1):
         raise LostProgressError(
             f"{table.path} holds streamed batch {last}, but {checkpoint} has no record of it"

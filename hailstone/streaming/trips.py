@@ -5,32 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from hailstone.ingest.corrections import is_withdrawal, latest_corrections
-from hailstone.ingest.fact import fact_rows, fact_table
+from hailstone.ingest.corrections import CURRENT_VALUES, is_withdrawal, latest_corrections
+from hailstone.ingest.fact import FACT_NAME, fact_rows, fact_table
 from hailstone.operators.dedupe import one_per_trip
 from hailstone.quality.constraints import require_unique
-from hailstone.schemas import CORRECTIONS, DROPOFF, PICKUP, TRIPS
-from hailstone.sources.inputs import read_inputs
-from hailstone.sources.replay import replay_rows
+from hailstone.schemas import CORRECTIONS, TRIPS
+from hailstone.sources.inputs import read_input
+from hailstone.sources.replay import replay_input
 from hailstone.sources.tables import ParquetTable
-from hailstone.sources.workspace import new_folder
-from hailstone.streaming.runner import StreamRun, start_stream
-
-# The meter values that the table of current trips holds.
-CURRENT_VALUES = (
-    PICKUP,
-    DROPOFF,
-    "pickup_location_id",
-    "payment_type",
-    "fare_amount",
-    "tip_amount",
-    "total_amount",
-)
+from hailstone.sources.workspace import output_folder
+from hailstone.streaming.runner import StreamRun, progress_folder, start_stream
 
 
 def current_trips_table(spark: SparkSession, warehouse: str) -> ParquetTable:
     """Each trip as it now stands, with the id of the correction that made it so, if any."""
-    schema = StructType([CORRECTIONS[name] for name in ("trip_id", "correction_id", *CURRENT_VALUES)])
+    names = "trip_id", "correction_id", *CURRENT_VALUES
+    schema = StructType([CORRECTIONS[name] for name in names])
     return ParquetTable(spark, f"{warehouse}/current_trips", schema, key=["trip_id"])
 
 
@@ -67,22 +57,26 @@ def start_corrections(corrections: DataFrame, table: ParquetTable, run: StreamRu
     return start_stream(winners, merge_batch, [table], run, "update")
 
 
-def stream_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the raw trips, in several batches, into a new fact table and return its rows."""
-    root = new_folder(spark, "fact_stream")
-    trips, zones = read_inputs(spark, data_dir, "taxi_trips", "zones")
-    arriving = replay_rows(trips.to(TRIPS), "received_at", f"{root}/inbox")
-    fact = fact_table(spark, root)
-    start_fact_load(arriving, zones, fact, StreamRun(f"{root}/progress")).awaitTermination()
+def stream_fact_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the raw trips, in several batches, into the fact table and return its rows."""
+    root = output_folder(spark, output_dir)
+    arriving = replay_input(spark, data_dir, "taxi_trips", TRIPS, f"{root}/inbox/trips")
+    zones, fact = read_input(spark, data_dir, "zones"), fact_table(spark, root)
+    run = StreamRun(progress_folder(root, FACT_NAME))
+    start_fact_load(arriving, zones, fact, run).awaitTermination()
     return fact.read()
 
 
-def stream_corrections_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_corrections_apply(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the trips, stream the corrections into them in several batches, and return them."""
-    root = new_folder(spark, "corrections_stream")
-    trips, corrections = read_inputs(spark, data_dir, "taxi_trips", "trip_corrections")
+    root = output_folder(spark, output_dir)
     table = current_trips_table(spark, root)
-    table.replace(uncorrected(trips))
-    arriving = replay_rows(corrections, "correction_id", f"{root}/inbox")
-    start_corrections(arriving, table, StreamRun(f"{root}/progress")).awaitTermination()
+    if table.is_unwritten():
+        table.replace(uncorrected(read_input(spark, data_dir, "taxi_trips")))
+    inbox = f"{root}/inbox/corrections"
+    arriving = replay_input(spark, data_dir, "trip_corrections", CORRECTIONS, inbox)
+    run = StreamRun(progress_folder(root, "current_trips"))
+    start_corrections(arriving, table, run).awaitTermination()
     return table.read()

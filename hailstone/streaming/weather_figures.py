@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from hailstone.ingest.weather_responses import flatten_responses, is_accepted, quarantine_table
+from hailstone.ingest.weather_responses import QUARANTINE, flatten_responses, is_accepted
+from hailstone.operators.partitions import has_few_splits
 from hailstone.schemas import PRECIPITATION, WEATHER_FILES, WEATHER_RECORD, WEATHER_RESPONSES
-from hailstone.sources.inputs import stream_input
+from hailstone.sources.inputs import read_input, stream_input
 from hailstone.sources.ndjson import parse_weather_lines, split_lines
 from hailstone.sources.tables import ParquetTable
-from hailstone.sources.workspace import checkpointed, new_folder
-from hailstone.streaming.runner import StreamRun, start_stream, start_upserts
+from hailstone.sources.workspace import checkpointed, output_folder
+from hailstone.streaming.runner import StreamRun, progress_folder, start_stream, start_upserts
 
 SLIDING_STATS = """
     window_start timestamp_ntz, readings bigint, min_temperature double, max_temperature double,
@@ -25,6 +26,11 @@ def observations_table(spark: SparkSession, warehouse: str) -> ParquetTable:
     return ParquetTable(spark, f"{warehouse}/weather_observations", schema, key=["observed_epoch"])
 
 
+def unobserved_table(spark: SparkSession, warehouse: str) -> ParquetTable:
+    """The responses that gave no observation. Unlike a reading, that also needs the time `dt`."""
+    return ParquetTable(spark, f"{warehouse}/observation_quarantine", QUARANTINE, key=["fetch_id"])
+
+
 def sliding_stats_table(spark: SparkSession, warehouse: str) -> ParquetTable:
     return ParquetTable(spark, f"{warehouse}/weather_windows", SLIDING_STATS, key=["window_start"])
 
@@ -65,20 +71,27 @@ def sliding_stats(files: DataFrame, length: str = "3 hours", step: str = "1 hour
     return figures.select(F.col("window.start").alias("window_start"), "*").drop("window")
 
 
-def stream_weather_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weather_observations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the weather answers into a table with one row per observation."""
-    root = new_folder(spark, "observations")
+    root = output_folder(spark, output_dir)
     responses = stream_input(spark, data_dir, "weather_responses", WEATHER_RESPONSES)
-    observations, quarantine = observations_table(spark, root), quarantine_table(spark, root)
-    run = StreamRun(f"{root}/progress")
+    observations, quarantine = observations_table(spark, root), unobserved_table(spark, root)
+    run = StreamRun(progress_folder(root, "weather_observations"))
     start_observations(responses, observations, quarantine, run).awaitTermination()
     return observations.read().drop("fetched_at")
 
 
-def stream_weather_sliding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weather_sliding_stats(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the landed weather files into three-hour figures that advance hourly."""
-    root = new_folder(spark, "weather_windows")
+    root = output_folder(spark, output_dir)
     files = stream_input(spark, data_dir, "weather_files", WEATHER_FILES)
+    if has_few_splits(read_input(spark, data_dir, "weather_files")):
+        files = files.repartition("file_path")
     table = sliding_stats_table(spark, root)
-    start_upserts(sliding_stats(files), table, StreamRun(f"{root}/progress")).awaitTermination()
+    run = StreamRun(progress_folder(root, "weather_windows"))
+    start_upserts(sliding_stats(files), table, run).awaitTermination()
     return table.read()

@@ -58,10 +58,19 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write a data folder; a table that is not given is empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in ARROW_SCHEMAS.items():
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        rows = pa.Table.from_pylist(tables.get(name, []), schema)
+        pq.write_table(rows, folder / f"{name}.parquet")
     return str(folder)
 
 
+def deliver(folder: Path, name: str, rows: list[dict]) -> None:
+    """Add a file to a table that is kept as a folder."""
+    table = folder / f"{name}.parquet"
+    table.mkdir(parents=True, exist_ok=True)
+    file = table / f"delivery-{len(list(table.iterdir()))}.parquet"
+    pq.write_table(pa.Table.from_pylist(rows, ARROW_SCHEMAS[name]), file)
+
+
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     draw = _Draw(seed)
     trips = [draw.trip(trip_id) for trip_id in range(-5, 900)]
@@ -77,10 +86,10 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             for number, name in enumerate(names)
         ],
         "weather_responses": [draw.response(number) for number in range(400)],
-        "weather_files": [draw.landed_file(number) for number in range(100)],
+        "weather_files": [draw.landed_file(number) for number in range(100)] + draw.resent_files(),
         "weather_legacy_files": [draw.legacy_file(number) for number in range(100)],
         "dim_weather": [draw.reading(number) for number in range(40)],
-        "weather_history": [draw.reading(number) for number in range(-3, 300)],
+        "weather_history": [draw.reading(number) for number in range(-3, 300)] + draw.stored_again(),
     }
 
 
@@ -168,6 +177,11 @@ class _Draw(random.Random):
     def reading(self, number: int) -> dict:
         return {"id": number * 3, **self.weather(ODD_NUMBERS), "date_insertion": self.time()}
 
+    def stored_again(self) -> list[dict]:
+        reading = self.reading(0)
+        again = [{**reading, "id": 1000 + n, "date_insertion": self.time()} for n in range(12)]
+        return [*again, {"id": 2000, "date_insertion": self.time()}]
+
     def json_record(self) -> dict:
         record = self.weather([None, "n/a", True, [1], {"value": 1}, ""])
         return {name: value for name, value in record.items() if self.random() > 0.05}
@@ -186,6 +200,10 @@ class _Draw(random.Random):
         content = ending.join(lines + lines[:1]) + self.choice(["", ending])
         return {"file_path": f"c/{number}.json", "landed_at": self.time(), "content": content}
 
+    def resent_files(self) -> list[dict]:
+        text = json.dumps(self.json_record())
+        return [{"file_path": f"r/{n}", "landed_at": self.time(), "content": text} for n in range(9)]
+
     def legacy_file(self, number: int) -> dict:
         spell = self.choice([str.title, str.upper, lambda name: f"{name.title()})"])
         record = {spell(name): value for name, value in self.json_record().items()}
@@ -202,7 +220,7 @@ class _Draw(random.Random):
             "clouds": {"all": 0},
             "rain": self.choice([{"1h": 0.3}, {"3h": 1}]),
             "sys": {"sunrise": self.choice([1678604400, 1678586400, -1]), "sunset": 1678665599},
-            "dt": self.randrange(30),
+            "dt": 1678600800 + 1800 * self.randrange(30),
             **self.choice([{}, {'n:1,"a\\': [[-1.5e-7, "x\\"], {"b.c": None}]}, {"Main": '{"a":1}'}]),
         }
         for _ in range(self.choice([0, 0, 1, 2])):
