@@ -40,7 +40,9 @@ def compact_weather_files(files: DataFrame, target: str, file_bytes: int = FILE_
 
 def describe_compacted(spark: SparkSession, target: str) -> DataFrame:
     """Per day of a compacted folder: its lines, different lines, bytes and files."""
-    lines = spark.read.schema("line string, landed_date string").text(target, lineSep="\n")
+    lines = spark.read.schema("line string").text(target, lineSep="\n")
+    if "landed_date" not in lines.columns:
+        lines = lines.withColumn("landed_date", F.lit(None))
     per_file = lines.groupBy("landed_date", "_metadata.file_name").agg(
         F.count("*").alias("lines"), F.sum(F.octet_length("line")).alias("bytes")
     )

@@ -21,7 +21,10 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+        "spark.driver.extraJavaOptions": (
+            f"-Dderby.stream.error.file={scratch}/derby.log -XX:ReservedCodeCacheSize=512m"
+        ),
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.checkpoint.dir": f"{scratch}/shared",
         "spark.sql.warehouse.dir": f"{scratch}/warehouse",
         "spark.sql.shuffle.partitions": "8",
@@ -103,3 +106,14 @@ def with_settings(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(with_settings):
+    """Takes away the shortcuts that Spark allows itself on small data."""
+    with_settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )

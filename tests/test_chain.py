@@ -10,7 +10,7 @@ from hailstone.marts.trips import HighValue, customers_above
 from hailstone.plain_sql import plain_sql
 from hailstone.plans import daily, models
 from hailstone.quality.constraints import ColumnChecks, run_checks
-from hailstone.sources.inputs import read_inputs
+from hailstone.sources.inputs import read_input, read_inputs
 from hailstone.sources.tables import open_table
 from tests.compare import assert_matches_sql, assert_rows, sql_rows
 
@@ -62,10 +62,10 @@ def test_models_are_published_as_views_or_tables_and_replaced(spark, sources, aw
 
 
 def test_sources_are_found_in_the_catalog_and_a_missing_one_stops_the_build(
-    spark, sources, tmp_path
+    spark, awkward_dir, tmp_path
 ):
     session = spark.newSession()
-    session.createDataFrame(sources["dim_weather"].toArrow()).createTempView("dim_weather")
+    read_input(session, awkward_dir, "dim_weather").createTempView("dim_weather")
     found = models.catalog_sources(session)
     with pytest.raises(models.MissingSourceError, match="fact_taxi_trips"):
         models.build_models(session, found, tmp_path)

@@ -193,7 +193,9 @@ def test_legacy_files_on_disk_land_in_a_form_that_the_stream_reads(spark, tmp_pa
     assert [row.content for row in quarantine.read().collect()] == [texts[1]]
 
 
-def test_compaction_splits_a_heavy_day_and_replaces_earlier_runs(spark, awkward, awkward_dir, tmp_path):
+def test_compaction_splits_a_heavy_day_and_replaces_earlier_runs(
+    spark, awkward, awkward_dir, tmp_path, as_if_large
+):
     files = read_input(spark, awkward_dir, "weather_files")
     for _ in range(2):
         compact_weather_files(files, str(tmp_path), file_bytes=4000)

@@ -174,7 +174,7 @@ def test_suggestions_beat_the_most_popular_zones(spark, trips, bills, sample_dir
 @pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"])
 def test_tariffs_equal_least_squares(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    rides = table(f"SELECT * FROM {RIDES} AND fare_amount BETWEEN 1 AND 500", data_dir)
+    rides = table(f"SELECT * FROM {RIDES}", data_dir).query("1 <= fare_amount <= 500")
     expected = []
     for code, group in rides.groupby("rate_code"):
         inputs = np.column_stack([np.ones(len(group)), group.trip_distance, group.duration / 60])

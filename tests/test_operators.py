@@ -24,21 +24,12 @@ def minutes(number):
 
 def largest_share(rows) -> float:
     """The share of the rows that the busiest task holds."""
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    uses_every_column = F.max(F.xxhash64(*rows.columns))
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), uses_every_column).collect()
+    sizes = [size for _, size, _ in tasks]
     return max(sizes) / sum(sizes)
 
 
-@pytest.fixture
-def as_if_large(with_settings):
-    """Takes away the shortcuts that Spark allows itself on small data."""
-    with_settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 @pytest.mark.parametrize("hot", [["1"], ["1", "9", None], [None]])
 def test_hot_keys_never_change_a_join(frame, how, hot):
@@ -64,10 +55,10 @@ def test_a_hot_key_is_not_gathered_in_one_task(spark, as_if_large, hot_value):
     assert largest_share(joins.join_many_to_one(many, one, "key", "left")) < 0.15
 
 
-def test_a_side_is_broadcast_only_if_it_is_small(spark, as_if_large):
+def test_a_side_is_broadcast_only_if_it_is_small(spark, as_if_large, capsys):
     def plan(max_rows: int) -> str:
-        side = joins.broadcast_if_small(spark.range(10), max_rows)
-        return spark.range(99).join(side, "id")._jdf.queryExecution().executedPlan().toString()
+        spark.range(99).join(joins.broadcast_if_small(spark.range(10), max_rows), "id").explain()
+        return capsys.readouterr().out
 
     assert "Broadcast" in plan(max_rows=10)
     assert "Broadcast" not in plan(max_rows=9)
@@ -99,7 +90,7 @@ def test_running_totals_split_a_dominant_group(spark, as_if_large):
     key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")).alias("key")
     rows = spark.range(20_000).select("id", key, F.lit(1).alias("n"))
     totals = running_totals(rows, ["key"], "id", ["n"], max_window_rows=200)
-    assert largest_share(totals.where("running_n > 0")) < 0.2
+    assert largest_share(totals) < 0.2
 
 
 def test_quantiles_and_modes_from_value_counts(frame):
