@@ -81,7 +81,8 @@ def _watch_weather(spark: SparkSession, options: Namespace) -> int:
         run = StreamRun(progress_folder(options.output_dir, "database"), every)
         query = start_weather_ingest_to_database(records, session_database(spark), run)
     else:
-        run = StreamRun(progress_folder(options.output_dir, WEATHER_NAME), every)
+        progress = progress_folder(options.output_dir, WEATHER_NAME)
+        run = StreamRun(progress, every, options.compact_after)
         query = start_weather_ingest(records, weather_table(spark, options.output_dir), run)
     query.awaitTermination()
     return 0
@@ -128,6 +129,7 @@ def _parser() -> ArgumentParser:
     watch.add_argument("output_dir", help="the folder for the stream's progress and the table")
     watch.add_argument("--every", type=float, metavar="SECONDS", help="go on looking for new files")
     watch.add_argument("--max-files", type=int, default=100_000, help="the most files in one batch")
+    watch.add_argument("--compact-after", type=int, metavar="BATCHES", help="rewrite the table")
     watch.add_argument("--to-database", action="store_true", help="write over JDBC, not to Parquet")
     watch.set_defaults(action=_watch_weather)
     return parser

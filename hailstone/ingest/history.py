@@ -10,7 +10,7 @@ from hailstone.ingest.corrections import CURRENT_VALUES, is_withdrawal
 from hailstone.operators.dedupe import one_per_trip
 from hailstone.operators.running import running_totals
 from hailstone.sources.inputs import read_inputs
-from hailstone.sources.workspace import checkpointed
+from hailstone.sources.workspace import written
 
 
 def trip_versions(trips: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def trip_versions(trips: DataFrame, corrections: DataFrame) -> DataFrame:
         .agg(change)
         .withColumns({"position": microseconds(F.col("valid_from")), "n": F.lit(1)})
     )
-    numbered = checkpointed(running_totals(changes, ["trip_id"], "position", ["n"]))
+    numbered = written(running_totals(changes, ["trip_id"], "position", ["n"]))
     ends = numbered.select(
         "trip_id", (F.col("running_n") - 1).alias("running_n"), F.col("valid_from").alias("valid_to")
     )

@@ -9,7 +9,7 @@ from hailstone.schemas import WEATHER_RECORD
 from hailstone.sources.inputs import read_input
 from hailstone.sources.ndjson import append_ndjson, with_checked_sun_times
 from hailstone.sources.tables import ParquetTable
-from hailstone.sources.workspace import checkpointed, output_folder
+from hailstone.sources.workspace import output_folder, written
 
 _FILE_STAMP = r"(\d{8}_\d{6})\.json\z"
 
@@ -50,7 +50,7 @@ def parse_legacy_files(files: DataFrame) -> DataFrame:
 
 def import_legacy_files(files: DataFrame, landing: str, quarantine: ParquetTable) -> DataFrame:
     """Land readable files as NDJSON for the weather stream and return them; quarantine the rest."""
-    parsed = checkpointed(parse_legacy_files(spread_over_cores(files, "file_path")))
+    parsed = written(parse_legacy_files(spread_over_cores(files, "file_path")))
     quarantine.append_missing(parsed.where(~F.col("is_readable")))
     records = parsed.where("is_readable").drop("is_readable", "content")
     append_ndjson(records.select(*WEATHER_RECORD.names), landing)

@@ -13,7 +13,7 @@ from hailstone.schemas import WEATHER_RECORD, WEATHER_RESPONSES
 from hailstone.sources.inputs import read_input
 from hailstone.sources.ndjson import append_ndjson
 from hailstone.sources.tables import ParquetTable
-from hailstone.sources.workspace import checkpointed, output_folder
+from hailstone.sources.workspace import output_folder, written
 
 log = logging.getLogger(__name__)
 
@@ -122,7 +122,7 @@ def first_reading_per_day(flattened: DataFrame) -> DataFrame:
 def quarantine_rejected(flattened: DataFrame, quarantine: ParquetTable) -> dict[str, int]:
     """Store the rejected responses that are not yet quarantined; log and return counts by reason.
 
-    Reads `flattened` more than once, so pass it checkpointed.
+    Reads `flattened` more than once, so pass it `written`.
     """
     rejected = flattened.where(~is_accepted())
     quarantine.append_missing(rejected)
@@ -133,7 +133,7 @@ def quarantine_rejected(flattened: DataFrame, quarantine: ParquetTable) -> dict[
 
 def land_responses(responses: DataFrame, landing: str, quarantine: ParquetTable) -> dict[str, int]:
     """Append accepted responses to an NDJSON folder; quarantine the rest and return their counts."""
-    flattened = checkpointed(flatten_responses(responses))
+    flattened = written(flatten_responses(responses))
     rejected = quarantine_rejected(flattened, quarantine)
     append_ndjson(flattened.where(is_accepted()).select(*WEATHER_RECORD.names), landing)
     return rejected
@@ -157,7 +157,7 @@ def weather_response_quarantine(
     quarantine = quarantine_table(spark, output_folder(spark, output_dir))
     flattened = flatten_responses(read_input(spark, data_dir, "weather_responses"))
     rejected = flattened.where(~is_accepted()).select(*quarantine.schema.names)
-    quarantine_rejected(checkpointed(rejected), quarantine)
+    quarantine_rejected(written(rejected), quarantine)
     return quarantine.read()
 
 

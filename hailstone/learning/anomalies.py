@@ -18,7 +18,7 @@ from hailstone.operators.quantiles import count_values, quantile
 from hailstone.operators.running import window_totals
 from hailstone.schemas import ROUTE
 from hailstone.sources.inputs import read_input
-from hailstone.sources.workspace import checkpointed
+from hailstone.sources.workspace import checkpointed, written
 
 # A peer group with fewer trips is too small to judge by; its trips are compared with all trips.
 MIN_PEERS = 20
@@ -50,7 +50,7 @@ def anomaly_scores(trips: DataFrame) -> DataFrame:
     known = *ROUTE, "rate_code", "payment_type", "trip_distance", *amounts
     rides = one_per_trip(trips, *known, trip_duration().alias("seconds"))
     signals = _signals()
-    measured = checkpointed(
+    measured = written(
         rides.select("trip_id", *(_measure(signal).alias(name) for name, signal in signals.items()))
     )
     norms = checkpointed(_norms(measured, list(signals)))

@@ -13,7 +13,7 @@ from hailstone.operators.joins import broadcast_if_small
 from hailstone.schemas import PICKUP, ROUTE
 from hailstone.sources.inputs import read_inputs
 from hailstone.sources.tables import store
-from hailstone.sources.workspace import checkpointed, output_folder
+from hailstone.sources.workspace import checkpointed, output_folder, written
 
 # People ride back to where they set out from, so a departure counts as this much of a visit.
 DEPARTURE_WEIGHT = 0.5
@@ -36,12 +36,12 @@ def suggest_destinations(
     They are judged by the share of these customers' later trips that ended in a suggested zone,
     beside the share reached by suggesting the most popular zones to everyone.
     """
-    habits = checkpointed(_zone_habits(trips, bills, zones, training_end))
+    habits = written(_zone_habits(trips, bills, zones, training_end))
     popularity = checkpointed(_popularity(habits, zones))
     ranking = popularity.orderBy(F.desc("share"), "zone_id")
     favourites = [row.zone_id for row in ranking.take(places)]
 
-    ranked = checkpointed(_rank_zones(habits, popularity, favourites))
+    ranked = written(_rank_zones(habits, popularity, favourites))
     is_suggested = F.col("place") <= len(favourites)
     suggested = ranked.where(is_suggested).select("customer_id", "place", "zone_id", "earlier_visits")
 

@@ -22,7 +22,7 @@ from hailstone.operators.joins import broadcast_if_small
 from hailstone.reports.weather_feed import gauged_hours
 from hailstone.schemas import PICKUP
 from hailstone.sources.inputs import read_inputs
-from hailstone.sources.workspace import checkpointed, output_folder
+from hailstone.sources.workspace import checkpointed, output_folder, written
 
 _NUMBERS = ("log_km", "log_km_squared", "log_rain")
 _CATEGORIES = ("time_of_week", "rate_code", "pickup_location_id")
@@ -87,12 +87,12 @@ def predict_durations(
         "rate_code",
         trip_duration().alias("actual_seconds"),
     )
-    features = duration_features(checkpointed(rides), readings)
+    features = duration_features(written(rides), readings)
     is_earlier = F.col(PICKUP) < clock_time(training_end)
     model = fit_duration_model(features.where(is_earlier))
 
     scored = with_predicted_seconds(model, features.where(~is_earlier))
-    scored = checkpointed(scored.select("trip_id", "actual_seconds", "predicted_seconds"))
+    scored = written(scored.select("trip_id", "actual_seconds", "predicted_seconds"))
     # Plausible durations have few distinct values, so their exact median needs little memory.
     median = features.where(is_earlier).agg(F.median("actual_seconds")).first()[0]
     actual = F.col("actual_seconds")

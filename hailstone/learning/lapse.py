@@ -18,7 +18,7 @@ from hailstone.learning.registry import Judged, judged, save_model
 from hailstone.operators.dedupe import customer_trips
 from hailstone.schemas import PICKUP
 from hailstone.sources.inputs import read_inputs
-from hailstone.sources.workspace import checkpointed, output_folder
+from hailstone.sources.workspace import output_folder, written
 
 HORIZON = timedelta(days=30)
 _FEATURES = ["log_trips", "log_recent_trips", "log_days_idle", "log_rides_missed"]
@@ -58,14 +58,14 @@ def predict_lapses(
 
     The model learns from a cut-off 30 days earlier, whose outcomes are all known by `cutoff`.
     """
-    rides = checkpointed(customer_trips(trips.where(F.col(PICKUP).isNotNull()), bills, PICKUP))
+    rides = written(customer_trips(trips.where(F.col(PICKUP).isNotNull()), bills, PICKUP))
     examples = customer_history(rides, cutoff - HORIZON).withColumnRenamed("lapsed", "label")
     alike = ["label", *(F.floor(F.col(name) * 8).alias(f"{name}_class") for name in _FEATURES)]
     assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
     model = fit_classifier(pool_examples(examples, alike, _FEATURES), assembler, _PRIOR_ROWS)
 
     scored = with_probability(model, customer_history(rides, cutoff))
-    scored = checkpointed(
+    scored = written(
         scored.select("customer_id", "trips_before", "days_since_last", "lapsed", "probability")
     )
     outcome = judged("lapsing customers", scored, area_under_roc=area_under_roc(scored, "lapsed"))

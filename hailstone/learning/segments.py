@@ -9,7 +9,7 @@ from hailstone.operators.dedupe import customer_trips
 from hailstone.schemas import PICKUP
 from hailstone.sources.inputs import read_inputs
 from hailstone.sources.tables import store
-from hailstone.sources.workspace import checkpointed, output_folder
+from hailstone.sources.workspace import checkpointed, output_folder, written
 
 HABITS = ("log_trips", "night_share", "weekend_share")
 
@@ -32,7 +32,7 @@ def segment_customers(
     Stores one row per segment at `path`: its size, its centre, and the scaling that applies to it.
     Customers with equal habits are clustered as one weighted point, which leaves far fewer points.
     """
-    customers = checkpointed(habits.withColumn("log_trips", F.log("trips")))
+    customers = written(habits.withColumn("log_trips", F.log("trips")))
     deviations = (F.when(F.min(h) < F.max(h), F.stddev_pop(h)).otherwise(0.0) for h in HABITS)
     means, spreads = customers.agg(F.array(*map(F.avg, HABITS)), F.array(*deviations)).first()
     standardised = (

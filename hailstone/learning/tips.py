@@ -20,7 +20,7 @@ from hailstone.learning.registry import Judged, judged, save_model
 from hailstone.operators.dedupe import one_per_trip
 from hailstone.schemas import PICKUP
 from hailstone.sources.inputs import read_input
-from hailstone.sources.workspace import checkpointed, output_folder
+from hailstone.sources.workspace import output_folder, written
 
 GENEROUS_TIP_RATIO = 0.15
 _FLAGS = ("at_night", "in_morning", "on_weekend")
@@ -60,7 +60,7 @@ def predict_generous_tips(
     )
     is_generous = (F.round(tip_ratio(), 9) > GENEROUS_TIP_RATIO).alias("label")
     known = PICKUP, "pickup_location_id", "rate_code", "fare_amount"
-    examples = tip_features(checkpointed(one_per_trip(by_card, *known, is_generous)))
+    examples = tip_features(written(one_per_trip(by_card, *known, is_generous)))
     is_earlier = F.col(PICKUP) < clock_time(training_end)
     alike = [*_FLAGS, *_CATEGORIES, "label", F.floor(F.col("log_fare") * 2).alias("fare_class")]
     pooled = pool_examples(examples.where(is_earlier), alike, means=["log_fare"])
@@ -69,7 +69,7 @@ def predict_generous_tips(
 
     later = examples.where(~is_earlier).withColumnRenamed("label", "is_generous")
     scored = with_probability(model, later).select("trip_id", "is_generous", "probability")
-    scored = checkpointed(scored)
+    scored = written(scored)
     outcome = judged("generous tips", scored, area_under_roc=area_under_roc(scored, "is_generous"))
     save_model(model, model_folder, outcome)
     return outcome

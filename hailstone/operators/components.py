@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from hailstone.operators.edges import both_ways
 from hailstone.operators.joins import has_at_most, hot_keys, join_many_to_one
-from hailstone.sources.workspace import checkpointed, written
+from hailstone.sources.workspace import written
 
 LAST_EDGES = 10_000
 
@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame, last_edges: int = LAST_EDGES) -> Data
     remaining = written(_without_repeats(edges))
     renamings = []
     while not has_at_most(remaining, last_edges):
-        names = checkpointed(_new_names(remaining, seed=len(renamings) // 2))
+        names = written(_new_names(remaining, seed=len(renamings) // 2))
         renamings.append(names)
         hubs = hot_keys(both_ways(remaining), "src")
         for end in ("src", "dst"):

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailstone.operators.joins import hot_keys, join_many_to_one
+from hailstone.operators.joins import hot_keys, join_many_to_one, partition_unless_hot
 
 
 def one_per_trip(trips: DataFrame, *columns: Column | str) -> DataFrame:
@@ -26,11 +26,8 @@ def customer_trips(trips: DataFrame, bills: DataFrame, *columns: Column | str) -
     """One row per known trip and customer who paid for it, with the trip's `columns`."""
     payers = bills.where(F.col("customer_id").isNotNull()).select("trip_id", "customer_id")
     crowded = hot_keys(payers, "trip_id")
-    if not crowded:
-        # One shuffle then serves both the removal of repeats and the join.
-        payers = payers.repartition("trip_id")
-    rides = one_per_trip(trips, *columns)
-    return join_many_to_one(payers.distinct(), rides, "trip_id", hot=crowded)
+    distinct = partition_unless_hot(payers, "trip_id", crowded).distinct()
+    return join_many_to_one(distinct, one_per_trip(trips, *columns), "trip_id", hot=crowded)
 
 
 def dated_bills(bills: DataFrame) -> DataFrame:

@@ -23,14 +23,29 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
 
 
 def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list[str | None]:
-    """The most frequent values of `key` that a sample puts at `min_rows` rows or more, as text.
+    """The values of `key`, as text, that would overload a task of a shuffle by that key.
 
-    Past the first ten thousand, a value holds too small a share of the rows to matter.
+    A sample must put them at `min_rows` rows, and at a quarter of a task's fair share. That share
+    is never taken as less than a ten-thousandth, so there are at most ten thousand of them.
     """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_keys = min(4 * partitions, _MAX_HOT_KEYS)
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / min_rows)
-    counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    frequent = counts.where(F.col("count") >= fraction * min_rows).orderBy(F.desc("count"))
-    return [text for (text,) in frequent.select(F.col(key).cast("string")).take(_MAX_HOT_KEYS)]
+    sample = rows.select(key).sample(fraction, seed=0)
+    counts = sample.rollup(key).agg(F.count("*").alias("n"), F.grouping(key).alias("is_total"))
+    frequent = counts.where(F.col("n") >= fraction * min_rows)
+    total_first = frequent.orderBy(F.desc("is_total"), F.desc("n"))
+    found = total_first.select(F.col(key).cast("string"), "n").take(most_keys + 1)
+    return [text for text, n in found[1:] if n * most_keys >= found[0].n]
+
+
+def partition_unless_hot(rows: DataFrame, key: str, hot: Sequence[str | None]) -> DataFrame:
+    """Partition by `key` at once, so that all steps which group or join by it share one shuffle.
+
+    If there are `hot_keys`, the rows are left alone. The first step, such as `distinct`, then
+    shuffles by more than the key, and combines rows before it does.
+    """
+    return rows if hot else rows.repartition(key)
 
 
 def join_many_to_one(

@@ -8,7 +8,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hailstone.sources.workspace import checkpointed
+from hailstone.sources.workspace import checkpointed, written
 
 MAX_WINDOW_ROWS = 100_000
 _MAX_SLICED_GROUPS = 10_000
@@ -30,7 +30,7 @@ def running_totals(
     of more than `max_window_rows` are cut into slices at the quantiles of `order`, and the slices
     are summed side by side. All other groups take a plain window.
     """
-    rows = checkpointed(rows)
+    rows = written(rows)
     group = F.xxhash64(*keys)
     large = rows.groupBy(group).count().where(F.col("count") > max_window_rows)
     sizes = dict(large.orderBy(F.desc("count")).take(_MAX_SLICED_GROUPS))

@@ -28,7 +28,7 @@ from hailstone.schemas import WEATHER_RECORD
 from hailstone.sources.folders import SUCCESS_MARKER, Folder
 from hailstone.sources.inputs import read_inputs
 from hailstone.sources.ndjson import append_ndjson, stream_weather_ndjson
-from hailstone.sources.workspace import checkpointed, output_folder
+from hailstone.sources.workspace import output_folder, written
 from hailstone.streaming.runner import StreamRun, progress_folder
 from hailstone.streaming.weather_ingest import WEATHER_NAME, start_weather_ingest, weather_table
 
@@ -183,7 +183,7 @@ def daily_run(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 def _land_daily_readings(store: Store, responses: DataFrame) -> dict[str, int]:
     """Land the first reading of each day that has none yet; its line also carries `fetch_date`."""
-    flattened = checkpointed(flatten_responses(responses))
+    flattened = written(flatten_responses(responses))
     rejected = quarantine_rejected(flattened, store.quarantine)
     landed_days = store.spark.read.json(store.weather_landing, "fetch_date date")
     missing = first_reading_per_day(flattened).join(landed_days, "fetch_date", "anti")
@@ -193,7 +193,7 @@ def _land_daily_readings(store: Store, responses: DataFrame) -> dict[str, int]:
 
 def _land_readings(store: Store, responses: DataFrame, label: str) -> dict[str, int]:
     """Land all readings in the run's own subfolder, less any that a broken attempt left there."""
-    flattened = checkpointed(flatten_responses(responses))
+    flattened = written(flatten_responses(responses))
     rejected = quarantine_rejected(flattened, store.quarantine)
     readings = flattened.where(is_accepted()).select(*WEATHER_RECORD.names)
     folder = Folder(store.spark, f"{store.weather_landing}/{label}")

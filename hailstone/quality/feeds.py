@@ -14,7 +14,7 @@ from hailstone.operators.quantiles import count_values, quantile
 from hailstone.operators.running import running_totals
 from hailstone.schemas import DROPOFF
 from hailstone.sources.inputs import read_input
-from hailstone.sources.workspace import checkpointed
+from hailstone.sources.workspace import written
 
 
 def arrival_lags(trips: DataFrame, late_after: timedelta = HOUR) -> DataFrame:
@@ -76,7 +76,7 @@ def resent_files(files: DataFrame) -> DataFrame:
     are shuffled, never the texts. Blank files are all alike and harmless, and are left out.
     """
     filled = files.where(F.col("content").rlike(r"[^ \t\r\n]"))
-    landings = checkpointed(
+    landings = written(
         filled.select("file_path", "landed_at", F.sha2("content", 256).alias("digest"))
     )
     firsts = (

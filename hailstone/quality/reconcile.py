@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from hailstone.functions.numbers import cents, is_finite
 from hailstone.operators.dedupe import one_per_trip
-from hailstone.operators.joins import broadcast_if_small
+from hailstone.operators.joins import broadcast_if_small, hot_keys, partition_unless_hot
 from hailstone.operators.running import running_totals
 from hailstone.schemas import DROPOFF, PICKUP, ROUTE
 from hailstone.sources.inputs import read_input, read_inputs
-from hailstone.sources.workspace import checkpointed
+from hailstone.sources.workspace import written
 
 # A refund repeats these values of its charge.
 _SAME_RIDE = [PICKUP, DROPOFF, *ROUTE, "absolute_fare"]
@@ -21,7 +21,8 @@ def billing_discrepancies(trips: DataFrame, bills: DataFrame) -> DataFrame:
         "trip_id", cents(F.col("total_amount")).alias("meter_cents"), F.lit(True).alias("metered")
     )
     billed = (
-        bills.distinct()
+        partition_unless_hot(bills, "trip_id", hot_keys(bills, "trip_id"))
+        .distinct()
         .groupBy("trip_id")
         .agg(F.sum(cents(F.col("total_spent"))).alias("billed_cents"), F.count("*").alias("bills"))
     )
@@ -51,7 +52,7 @@ def match_refunds(trips: DataFrame) -> DataFrame:
     fare = F.col("fare_amount")
     priced = trips.where(is_finite(fare)).withColumn("absolute_fare", F.abs(fare))
     refunds, charges = priced.where(fare < 0), priced.where(fare > 0)
-    refunded_rides = broadcast_if_small(checkpointed(refunds.select(*_SAME_RIDE).distinct()))
+    refunded_rides = broadcast_if_small(written(refunds.select(*_SAME_RIDE).distinct()))
     involved = refunds.unionByName(charges.join(refunded_rides, _SAME_RIDE, "semi"))
 
     records = one_per_trip(involved, *_SAME_RIDE, fare).withColumn("n", F.lit(1))

@@ -18,7 +18,7 @@ from hailstone.operators.running import running_totals
 from hailstone.operators.temporal import session_pieces
 from hailstone.schemas import DROPOFF, PICKUP, ROUTE
 from hailstone.sources.inputs import read_input, read_inputs
-from hailstone.sources.workspace import checkpointed
+from hailstone.sources.workspace import written
 
 SCORE_STEPS = 5
 
@@ -54,7 +54,7 @@ def value_scores(bills: DataFrame) -> DataFrame:
     Customers are never sorted in one task. A score is 1 plus the number of exact quintile bounds
     that the value exceeds, and ranks come from running counts over the distinct amounts.
     """
-    customers = checkpointed(
+    customers = written(
         dated_bills(bills)
         .groupBy("customer_id")
         .agg(
@@ -146,7 +146,7 @@ def account_groups(bills: DataFrame) -> DataFrame:
     links = join_many_to_one(paid, shared_trips, "trip_id").select("customer_id", "lowest")
     components = connected_components(links.toDF("src", "dst")).toDF("customer_id", "component")
 
-    members = checkpointed(
+    members = written(
         paid.distinct()
         .groupBy("customer_id")
         .agg(F.sum("total_spent").alias("spent"))

@@ -21,7 +21,7 @@ from pyspark.sql.types import IntegralType, StructType
 
 from hailstone.operators.joins import join_null_safe
 from hailstone.sources.folders import MARK_SUCCESS, SUCCESS_MARKER, Folder
-from hailstone.sources.workspace import checkpointed
+from hailstone.sources.workspace import written
 
 _APPEND, _MERGE, _REPLACE = "append", "merge", "replace"
 _FOLDER_NAME = re.compile(r"write=(\d+)-([a-z]+)(?:-(\w+))?")
@@ -59,6 +59,7 @@ class ParquetTable:
         self.key = list(key)
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self._complete: list[_Write] = []
 
     def create_if_absent(self) -> None:
         self._folder.create()
@@ -88,7 +89,7 @@ class ParquetTable:
         """The rows that equal some row of `keys` in all of its columns."""
         if self.is_unwritten():
             return self.read()
-        wanted = checkpointed(keys.distinct())
+        wanted = written(keys.distinct())
         return join_null_safe(self.read_near(wanted), wanted, keys.columns, "semi")
 
     def read_near(self, keys: DataFrame, without_label: str | None = None) -> DataFrame:
@@ -133,7 +134,7 @@ class ParquetTable:
     ) -> None:
         """Fold rows, one per key, into the stored ones by aggregating every other column."""
         if not self.is_unwritten():
-            added = checkpointed(added.select(*self._columns()))
+            added = written(added.select(*self._columns()))
             both = added.union(self.lookup(added.select(*self.key)))
             figures = (name for name in self.schema.names if name not in self.key)
             added = both.groupBy(*self.key).agg(*(combine(name).alias(name) for name in figures))
@@ -172,7 +173,14 @@ class ParquetTable:
         return sorted(map(_Write.parse, self._folder.find("write=*")))
 
     def _complete_writes(self) -> list[_Write]:
-        return sorted(map(_Write.parse, self._folder.find(f"write=*/{SUCCESS_MARKER}")))
+        """Only writes after the last one known to be complete are looked into."""
+        last = self._complete[-1].number if self._complete else 0
+        self._complete = self._complete + [
+            write
+            for write in self._started_writes()
+            if write.number > last and self._folder.has(f"{write.folder}/{SUCCESS_MARKER}")
+        ]
+        return self._complete
 
     def _current_writes(self) -> list[_Write]:
         writes = self._complete_writes()

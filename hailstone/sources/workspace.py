@@ -40,16 +40,17 @@ def output_folder(spark: SparkSession, given: str | None) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now, once, for a job that reads them more than once."""
+    """Compute a summary now, once, for a job that reads it more than once."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """Like `checkpointed`, but through Parquet, for the steps of a loop.
+    """Like `checkpointed`, but through Parquet: for rows that grow with the data, and for loops.
 
-    A checkpoint keeps the planner's size estimate, which every join of a loop multiplies until
-    planning itself stalls. Files tell the planner their real size.
+    Parquet takes a fraction of the room, and later steps read only the columns they need. It also
+    tells the planner the real size, whereas a checkpoint keeps an estimate that every join of a
+    loop multiplies until planning itself stalls.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")

@@ -21,7 +21,7 @@ from hailstone.operators.running import running_totals
 from hailstone.schemas import BILLS, DROPOFF, TRIPS
 from hailstone.sources.inputs import stream_input
 from hailstone.sources.tables import ParquetTable
-from hailstone.sources.workspace import checkpointed, output_folder
+from hailstone.sources.workspace import output_folder, written
 from hailstone.streaming.runner import StreamRun, progress_folder, start_stream
 
 TRIP_ENDS = f"trip_id bigint, {DROPOFF} timestamp_ntz"
@@ -139,7 +139,7 @@ def start_milestones(
         arrived = tables.bills_seen.read_label(label)
         # Bills dated after a milestone cannot change it, so busy accounts are rarely recomputed.
         earliest = arrived.groupBy("customer_id").agg(F.min("billed_at").alias("billed_at"))
-        unsettled = checkpointed(
+        unsettled = written(
             earliest.join(tables.milestones.read(), "customer_id", "left")
             .where(F.col("reached_at").isNull() | (F.col("billed_at") <= F.col("reached_at")))
             .select("customer_id")

@@ -11,7 +11,7 @@ from hailstone.schemas import PRECIPITATION, WEATHER_FILES, WEATHER_RECORD, WEAT
 from hailstone.sources.inputs import read_input, stream_input
 from hailstone.sources.ndjson import parse_weather_lines, split_lines
 from hailstone.sources.tables import ParquetTable
-from hailstone.sources.workspace import checkpointed, output_folder
+from hailstone.sources.workspace import output_folder, written
 from hailstone.streaming.runner import StreamRun, progress_folder, start_stream, start_upserts
 
 SLIDING_STATS = """
@@ -41,7 +41,7 @@ def start_observations(
     """Keep one row per observation time: its earliest fetch, and how often it was fetched."""
 
     def merge_batch(batch: DataFrame, label: str) -> None:
-        batch = checkpointed(flatten_responses(batch, needs_observed_time=True))
+        batch = written(flatten_responses(batch, needs_observed_time=True))
         quarantine.append(batch.where(~is_accepted()), label)
         fetched = batch.where(is_accepted()).withColumn("fetches", F.lit(1))
         stored = observations.lookup(fetched.select("observed_epoch"))
