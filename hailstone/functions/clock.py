@@ -41,7 +41,11 @@ def whole_seconds(time: Column) -> Column:
 
 def microseconds(time: Column) -> Column:
     """Microseconds since 1970 on the same clock."""
-    return (seconds_between(clock_time(EPOCH), time) * 1_000_000).cast("long")
+    # An interval casts to whole units of its last field, so the part below a minute is scaled
+    # up first. That avoids decimals, which take several times as long.
+    elapsed = time - clock_time(EPOCH)
+    minutes = elapsed.cast("interval minute")
+    return minutes.cast("long") * 60_000_000 + ((elapsed - minutes) * 1_000_000).cast("long")
 
 
 def floor_div(number: Column, divisor: int) -> Column:

@@ -18,7 +18,16 @@ def is_positive(value: Column) -> Column:
 
 def cents(amount: Column) -> Column:
     """Whole cents, halves away from zero; null if the amount is not finite or fits no bigint."""
-    return F.when(is_finite(amount), F.round(amount * 100).try_cast("long"))
+    # `round` gives the same, but makes a decimal of every value on the way.
+    scaled = amount * 100
+    nearest = F.rint(scaled)
+    rounded = F.when(F.abs(scaled - nearest) == 0.5, scaled + F.signum(scaled) / 2).otherwise(nearest)
+    return F.when(F.abs(scaled) < 2.0**63, rounded.cast("long"))
+
+
+def cents_or_zero(amount: Column) -> Column:
+    """`cents`, for ledgers in which an unusable amount counts as nothing."""
+    return F.coalesce(cents(amount), F.lit(0))
 
 
 def round_hundredths(value: Column) -> Column:

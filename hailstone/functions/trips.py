@@ -10,6 +10,8 @@ from hailstone.schemas import DROPOFF, PICKUP
 PAYMENT_LABELS = {1: "Credit Card", 2: "Cash", 3: "No Charge", 4: "Disputed"}
 UNKNOWN_PAYMENT = "Unknown"
 CARD_PAYMENT = 1
+# The codes of trips for which no money comes in.
+UNPAID_PAYMENTS = (3, 4)
 
 # Limits within which a meter record is believed to describe a real ride.
 SHORTEST_RIDE_SECONDS = 60

@@ -15,7 +15,7 @@ from hailstone.operators.running import with_serial_numbers
 from hailstone.quality.constraints import require_unique
 from hailstone.schemas import PICKUP, require_columns
 from hailstone.sources.inputs import read_inputs
-from hailstone.sources.tables import ParquetTable, store
+from hailstone.sources.tables import ParquetTable, publish, store
 from hailstone.sources.workspace import output_folder
 
 # Column names of the older layout, and their present names.
@@ -100,8 +100,7 @@ def trip_sources_union(
     current, archive = read_inputs(spark, data_dir, "taxi_trips", "trip_archive")
     stacked = stack_trip_sources({"current": current, "archive": archive})
     stored = store(stacked, f"{output_folder(spark, output_dir)}/all_trips")
-    stored.where(F.col("payment_type") == CARD_PAYMENT).createOrReplaceTempView("card_paid_trips")
-    return spark.table("card_paid_trips")
+    return publish(stored.where(F.col("payment_type") == CARD_PAYMENT), "card_paid_trips")
 
 
 def _reserve_blocks(file_sizes: DataFrame, ids_in_use: DataFrame, id_blocks: ParquetTable) -> None:

@@ -9,8 +9,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hailstone.marts.publish import publish
 from hailstone.sources.inputs import read_input
+from hailstone.sources.tables import publish
 from hailstone.sources.workspace import output_folder
 
 

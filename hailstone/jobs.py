@@ -8,6 +8,7 @@ from hailstone.ingest import (
     enrich,
     fact,
     history,
+    partitioned,
     trip_files,
     weather_cleaning,
     weather_compaction,
@@ -26,17 +27,28 @@ from hailstone.learning import (
 )
 from hailstone.marts import publish
 from hailstone.plans import daily, models
-from hailstone.quality import constraints, feeds, payload_drift, profile, reconcile, validation
+from hailstone.quality import (
+    audit,
+    constraints,
+    feeds,
+    payload_drift,
+    profile,
+    reconcile,
+    validation,
+    volumes,
+)
 from hailstone.reports import (
     customers,
     demand,
     estimates,
     fleet,
     network,
+    rain_effects,
     revenue,
     routes,
     weather_demand,
     weather_feed,
+    weather_sources,
 )
 from hailstone.streaming import billing, hourly, trips, weather_figures, weather_ingest
 
@@ -62,6 +74,7 @@ JOBS_BY_AREA = {
         archive.trip_sources_union,
         distance_repair.trip_distance_repair,
         bucketed.trips_bucket_by_id,
+        partitioned.trips_partition_by_date,
     ),
     "Loading weather": (
         weather_responses.weather_land_ndjson,
@@ -85,13 +98,16 @@ JOBS_BY_AREA = {
     "Data quality": (
         constraints.unique_key_violations,
         constraints.not_null_violations,
+        constraints.accepted_value_violations,
         constraints.reference_violations,
         validation.trip_validation,
         profile.trip_column_profile,
         profile.trip_file_drift,
         reconcile.customer_spend_reconcile,
         reconcile.trip_reversal_matches,
+        audit.trip_correction_audit,
         payload_drift.weather_payload_drift,
+        volumes.feed_volume_alerts,
         feeds.trip_arrival_lag,
         feeds.weather_fetch_health,
         feeds.weather_files_resent,
@@ -99,15 +115,18 @@ JOBS_BY_AREA = {
     "Weather and demand": (
         weather_feed.weather_feed_gaps,
         weather_feed.hourly_weather_series,
+        weather_sources.weather_feeds_merge,
         weather_demand.trips_with_latest_weather,
         weather_demand.hourly_demand_by_weather,
         weather_demand.zone_rain_uplift,
+        rain_effects.rain_trip_effects,
         weather_demand.rain_spells_with_trips,
         weather_demand.weather_demand_correlation,
         weather_demand.daylight_trip_split,
     ),
     "Zones, routes and revenue": (
         revenue.revenue_rollup,
+        revenue.daily_revenue_bridge,
         revenue.tips_by_payment_and_distance,
         demand.zone_weekday_hour_demand,
         demand.top_zones_per_hour,
@@ -125,6 +144,7 @@ JOBS_BY_AREA = {
         customers.customer_value_scores,
         customers.customer_cohort_retention,
         customers.customer_journeys,
+        customers.customer_overlapping_rides,
         customers.linked_customer_accounts,
     ),
     "Estimates": (

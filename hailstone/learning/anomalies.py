@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailstone.functions.numbers import is_finite
+from hailstone.functions.numbers import is_finite, is_positive
 from hailstone.functions.trips import has_route, trip_duration
 from hailstone.operators.dedupe import one_per_trip
 from hailstone.operators.joins import broadcast_if_small
@@ -26,6 +26,8 @@ MIN_PEERS = 20
 IMPOSSIBLE_DEVIATION = 10.0
 # Signals are logarithms in whole hundredths, so a group has few distinct values however large.
 _STEPS = 100
+# Stands for a value that has no logarithm; no real one is this low.
+_IMPOSSIBLE_STEPS = -1_000_000
 _MIN_SPREAD_STEPS = 8
 _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
 # About how many kilometres cost as much as a minute, and as the base fare.
@@ -50,23 +52,26 @@ def anomaly_scores(trips: DataFrame) -> DataFrame:
     known = *ROUTE, "rate_code", "payment_type", "trip_distance", *amounts
     rides = one_per_trip(trips, *known, trip_duration().alias("seconds"))
     signals = _signals()
-    measured = written(
-        rides.select("trip_id", *(_measure(signal).alias(name) for name, signal in signals.items()))
+    values = rides.select(
+        "trip_id",
+        *(signal.value.alias(name) for name, signal in signals.items()),
+        *(signal.peers.cast("long").alias(f"{name}_peers") for name, signal in signals.items()),
     )
+    measured = written(values.withColumns({name: _in_steps(F.col(name)) for name in signals}))
     norms = checkpointed(_norms(measured, list(signals)))
     overall = {row.signal: row for row in norms.where(F.col("peers").isNull()).collect()}
     by_peers = broadcast_if_small(norms.where(F.col("trips") >= MIN_PEERS).drop("trips"))
 
     scored = measured
     for name in signals:
-        own, fallback = F.col(name), overall.get(name, {"centre": None, "spread": None})
+        steps, fallback = F.col(name), overall.get(name, {"centre": None, "spread": None})
         centre = F.coalesce("centre", F.lit(fallback["centre"]))
         spread = F.coalesce("spread", F.lit(fallback["spread"]))
-        deviation = F.when(own["is_impossible"], IMPOSSIBLE_DEVIATION).otherwise(
-            (own["steps"] - centre) / spread
+        deviation = F.when(steps == _IMPOSSIBLE_STEPS, IMPOSSIBLE_DEVIATION).otherwise(
+            (steps - centre) / spread
         )
         scored = (
-            scored.withColumns({"signal": F.lit(name), "peers": own["peers"]})
+            scored.withColumns({"signal": F.lit(name), "peers": F.col(f"{name}_peers")})
             .join(by_peers, ["signal", "peers"], "left")
             .withColumn(name, deviation)
             .drop(*by_peers.columns)
@@ -104,23 +109,22 @@ def _signals() -> dict[str, _Signal]:
     }
 
 
-def _measure(signal: _Signal) -> Column:
-    is_possible = is_finite(signal.value) & (signal.value > 0)
-    steps = F.when(is_possible, F.rint(F.log(signal.value) * _STEPS).cast("int"))
-    return F.struct(
-        signal.peers.cast("long").alias("peers"),
-        steps.alias("steps"),
-        (~is_possible).alias("is_impossible"),
-    )
+def _in_steps(value: Column) -> Column:
+    steps = F.rint(F.log(value) * _STEPS).cast("int")
+    return F.when(is_positive(value), steps).when(value.isNotNull(), _IMPOSSIBLE_STEPS)
 
 
 def _norms(measured: DataFrame, names: list[str]) -> DataFrame:
     """The centre and spread of every signal per peer group, and over all trips under null peers."""
-    values = measured.unpivot([], names, "signal", "measure").select("signal", "measure.*")
-    counts = count_values(values.dropna(subset="steps"), "signal", "peers", "steps")
-    own_and_all = F.explode(F.array_distinct(F.array("peers", F.lit(None))))
     keys = ["signal", "peers"]
-    counts = counts.withColumn("peers", own_and_all).groupBy(*keys, "steps").agg(F.sum("n").alias("n"))
+    cells = (cell for name in names for cell in (F.lit(name), f"{name}_peers", name))
+    values = measured.select(F.stack(F.lit(len(names)), *cells).alias(*keys, "steps"))
+    counts = (
+        count_values(values.where(F.col("steps") > _IMPOSSIBLE_STEPS), *keys, "steps")
+        .withColumn("peers", F.explode(F.array_distinct(F.array("peers", F.lit(None)))))
+        .groupBy(*keys, "steps")
+        .agg(F.sum("n").alias("n"))
+    )
     spread = (quantile("steps", 3, 4) - quantile("steps", 1, 4)) / _QUARTILE_RANGE_IN_DEVIATIONS
     return (
         window_totals(counts, keys, "steps", ["n"])

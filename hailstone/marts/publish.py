@@ -10,13 +10,8 @@ from hailstone.ingest.fact import enriched_once, fact_rows
 from hailstone.marts.staging import stage_trips, stage_weather
 from hailstone.marts.trip_weather import hourly_summary, in_sunrise_hours, pair_trips_with_readings
 from hailstone.marts.trips import HighValue, customers_above, overall_metrics
-from hailstone.sources.inputs import read_input, read_inputs
-
-
-def publish(rows: DataFrame, name: str) -> DataFrame:
-    """Offer `rows` to SQL under `name`, in place of an earlier view of that name."""
-    rows.createOrReplaceTempView(name)
-    return rows
+from hailstone.sources.inputs import read_inputs
+from hailstone.sources.tables import publish
 
 
 def trip_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,12 +13,13 @@ def one_per_trip(trips: DataFrame, *columns: Column | str) -> DataFrame:
     Catalyst cannot know that it is allowed. Copies collapse before the shuffle too.
     """
     narrowed = trips.select("trip_id", *columns) if columns else trips
-    values = {name: data_type for name, data_type in narrowed.dtypes if name != "trip_id"}
     # Picking one text per id would make Spark sort instead of hash; grouping by the text does not.
-    if not values or "string" in values.values():
+    keys = ["trip_id", *(name for name, data_type in narrowed.dtypes if data_type == "string")]
+    numbers = [name for name in narrowed.columns if name not in keys]
+    if not numbers:
         return narrowed.distinct()
     # `dropDuplicates` would shuffle a flag beside every value, which doubles the width of a row.
-    picked = narrowed.groupBy("trip_id").agg(*(F.max(name).alias(name) for name in values))
+    picked = narrowed.groupBy(*keys).agg(*(F.max(name).alias(name) for name in numbers))
     return picked.select(*narrowed.columns)
 
 

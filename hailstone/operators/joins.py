@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
+# Rows that hold nothing but a key are a few dozen bytes each.
+MAX_BROADCAST_KEYS = 1_000_000
 HOT_KEY_ROWS = 50_000
 _SAMPLED_PER_HOT_KEY = 100
 _MAX_HOT_KEYS = 10_000
@@ -93,6 +95,23 @@ def join_on_few_keys(
     return salted.join(repeated, [key, "_salt"]).drop("_salt")
 
 
+def missing_from(
+    rows: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    max_broadcast_rows: int = MAX_BROADCAST_KEYS,
+) -> DataFrame:
+    """Those of `rows` whose `keys` are not in `stored`, which may be far larger. Null equals null.
+
+    An anti join can broadcast only `stored`, so it would shuffle a whole table for the sake of a
+    small batch. The keys of such a batch are broadcast to the scan instead, which keeps only them.
+    """
+    wanted, stored = rows.select(*keys), stored.select(*keys)
+    if has_at_most(wanted, max_broadcast_rows):
+        stored = join_null_safe(stored, F.broadcast(wanted), keys, "semi")
+    return join_null_safe(rows, stored, keys, "anti")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

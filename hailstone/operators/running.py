@@ -4,17 +4,17 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hailstone.sources.workspace import checkpointed, written
+from hailstone.sources.workspace import written
 
 MAX_WINDOW_ROWS = 100_000
 _MAX_SLICED_GROUPS = 10_000
 _MAX_SLICES = 20_000
-# monotonically_increasing_id counts the rows of a partition in this many low bits.
-_ROW_BITS = 33
+_FILE_STARTS = pa.schema({"_file": pa.string(), "_first": pa.int64()})
 
 
 def running_totals(
@@ -59,14 +59,17 @@ def window_totals(
 def with_serial_numbers(rows: DataFrame, name: str, first: int) -> DataFrame:
     """Number the rows from `first` without gaps, in no particular order and without a shuffle.
 
-    The rows are checkpointed, so a task that is run again hands out the same numbers.
+    The rows are written down, and a number follows from a row's file and its position there. So a
+    task that is run again hands out the same numbers. Only one row per file is broadcast.
     """
-    rows = checkpointed(rows)
-    sizes = dict(rows.groupBy(F.spark_partition_id()).count().collect())
-    earlier_sizes = (sizes.get(part, 0) for part in range(max(sizes, default=0)))
-    starts = ", ".join(f"{number}L" for number in accumulate(earlier_sizes, initial=first))
-    start = F.expr(f"array({starts})")[F.spark_partition_id()]
-    return rows.withColumn(name, start + F.monotonically_increasing_id() % (1 << _ROW_BITS))
+    placed = written(rows).select(
+        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
+    )
+    sizes = dict(placed.groupBy("_file").count().collect())
+    firsts = list(accumulate(sizes.values(), initial=first))[:-1]
+    starts = pa.table([list(sizes), firsts], schema=_FILE_STARTS)
+    numbered = placed.join(F.broadcast(rows.sparkSession.createDataFrame(starts)), "_file")
+    return numbered.withColumn(name, F.col("_first") + F.col("_row")).drop("_file", "_first", "_row")
 
 
 def _so_far(keys: Sequence[str], order: str) -> WindowSpec:

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailstone.functions.clock import DAY, MICROSECOND, time_slot
+from hailstone.functions.clock import DAY, HOUR, MICROSECOND, time_slot
 from hailstone.operators.joins import broadcast_if_small
 
 _MAX_SLOTS_PER_TOLERANCE = 12
@@ -118,3 +118,38 @@ def session_pieces(
         .withColumn("session_no", F.sum(F.col("opens_session").cast("long")).over(so_far))
         .drop("_slot")
     )
+
+
+def with_previous_end(
+    spans: DataFrame,
+    keys: Sequence[str],
+    span: tuple[str, str],
+    tie_breaker: str,
+    width: timedelta = HOUR,
+) -> DataFrame:
+    """Add `previous_end`: the latest end among the key's spans that start before this one.
+
+    Spans that start together are ordered by `tie_breaker`. No window runs over all spans of a key:
+    each time slot is scanned by itself, after a row that brings forward the slots before it.
+    """
+    start, end = span
+    slotted = spans.withColumn("_slot", time_slot(F.col(start), width))
+    earlier_slots = (
+        Window.partitionBy(*keys).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    openings = (
+        slotted.groupBy(*keys, "_slot")
+        .agg(F.max(end).alias(end))
+        .withColumn(end, F.max(end).over(earlier_slots))
+    )
+    earlier_spans = (
+        Window.partitionBy(*keys, "_slot")
+        .orderBy(F.asc_nulls_first(start), tie_breaker)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        slotted.unionByName(openings, allowMissingColumns=True)
+        .withColumn("previous_end", F.max(end).over(earlier_spans))
+        .where(F.col(start).isNotNull())
+        .drop("_slot")
+    )

@@ -28,7 +28,8 @@ from hailstone.schemas import WEATHER_RECORD
 from hailstone.sources.folders import SUCCESS_MARKER, Folder
 from hailstone.sources.inputs import read_inputs
 from hailstone.sources.ndjson import append_ndjson, stream_weather_ndjson
-from hailstone.sources.workspace import output_folder, written
+from hailstone.sources.tables import publish
+from hailstone.sources.workspace import output_folder, scratch_scope, written
 from hailstone.streaming.runner import StreamRun, progress_folder
 from hailstone.streaming.weather_ingest import WEATHER_NAME, start_weather_ingest, weather_table
 
@@ -101,6 +102,10 @@ def run_daily(
         land_trip_files(trips, store.raw_trips)
         return file_names(trips)
 
+    def land_weather() -> dict[str, int]:
+        with scratch_scope(store.spark):
+            return _land_daily_readings(store, responses)
+
     def load_landed_trips() -> None:
         landed = read_landed_files(store.spark, store.raw_trips, delivered, trips.schema)
         load_fact(landed, zones, store.fact)
@@ -109,7 +114,7 @@ def run_daily(
         weather = store.weather.read()
         sources = {FACT_NAME: store.fact.read(), WEATHER_NAME: weather, "dim_weather": weather}
         for name, rows in sources.items():
-            rows.createOrReplaceTempView(name)
+            publish(rows, name)
         sources["customer_data"] = bills
         models = with_materialization(materialized or {})
         published.update(build_models(store.spark, sources, store.warehouse, MARTS, models))
@@ -117,7 +122,7 @@ def run_daily(
     published: dict[str, DataFrame] = {}
     run = store.journal.open_run()
     delivered = run.stage("land_trips", land_trips)
-    run.stage("land_weather", lambda: _land_daily_readings(store, responses))
+    run.stage("land_weather", land_weather)
     run.stage("ingest_weather", lambda: _ingest_weather(store))
     run.stage("load_fact", load_landed_trips)
     # Views end with their session, so a resumed run publishes them anew.
@@ -149,13 +154,17 @@ def catch_up(
     def find_arrivals() -> dict[str, dict]:
         return {name: feed.find_arrivals(since.get(name), cutoff) for name, feed in feeds.items()}
 
+    def land_weather() -> dict[str, int]:
+        with scratch_scope(store.spark):
+            return _land_readings(store, new["responses"], label)
+
     def load_new_trips() -> dict[str, int]:
         load_fact(new["trips"], zones, store.fact, label)
         return {"trips_added": store.fact.read_label(label).count()}
 
     arrivals = run.stage("find_arrivals", find_arrivals)
     new = {name: feed.take(arrivals[name]) for name, feed in feeds.items()}
-    weather = run.stage("land_weather", lambda: _land_readings(store, new["responses"], label))
+    weather = run.stage("land_weather", land_weather)
     run.stage("ingest_weather", lambda: _ingest_weather(store))
     loaded = run.stage("load_fact", load_new_trips)
     metrics = run.stage("refresh_metrics", lambda: _refresh_metrics(store))

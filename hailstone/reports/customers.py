@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hailstone.functions.clock import HOUR, microseconds
+from hailstone.functions.clock import HOUR, microseconds, whole_seconds
 from hailstone.functions.numbers import cents, is_positive, sum_or_zero
-from hailstone.functions.trips import payment_label, tip_ratio
+from hailstone.functions.trips import has_plausible_duration, payment_label, tip_ratio
 from hailstone.ingest.enrich import with_zone_name
 from hailstone.marts.trips import HighValue, customer_totals
 from hailstone.operators.components import connected_components
@@ -15,7 +15,7 @@ from hailstone.operators.dedupe import customer_trips, dated_bills, one_per_trip
 from hailstone.operators.joins import join_many_to_one
 from hailstone.operators.quantiles import count_values, quantile
 from hailstone.operators.running import running_totals
-from hailstone.operators.temporal import session_pieces
+from hailstone.operators.temporal import session_pieces, with_previous_end
 from hailstone.schemas import DROPOFF, PICKUP, ROUTE
 from hailstone.sources.inputs import read_input, read_inputs
 from hailstone.sources.workspace import written
@@ -131,6 +131,29 @@ def journeys(trips: DataFrame, bills: DataFrame, max_stop: timedelta = HOUR) ->
     )
 
 
+def shared_accounts(trips: DataFrame, bills: DataFrame) -> DataFrame:
+    """The customers who were billed for a ride that began while another of theirs was under way.
+
+    Only paid rides of a plausible duration count. `overlap_seconds` is the riding time beyond what
+    one person could have spent in cabs.
+    """
+    paid = trips.where(is_positive(F.col("fare_amount")) & has_plausible_duration())
+    rides = written(customer_trips(paid, bills, PICKUP, DROPOFF))
+    overlaps = F.col(PICKUP) < F.col("previous_end")
+    doubled = whole_seconds(F.least(DROPOFF, "previous_end")) - whole_seconds(F.col(PICKUP))
+    return (
+        with_previous_end(rides, ["customer_id"], (PICKUP, DROPOFF), "trip_id")
+        .groupBy("customer_id")
+        .agg(
+            F.count("*").alias("rides"),
+            F.count_if(overlaps).alias("overlapping_rides"),
+            F.sum(F.when(overlaps, doubled)).alias("overlap_seconds"),
+            F.min(F.when(overlaps, F.col(PICKUP))).alias("first_overlap_at"),
+        )
+        .where(F.col("overlapping_rides") > 0)
+    )
+
+
 def account_groups(bills: DataFrame) -> DataFrame:
     """Each customer's group: all accounts connected with it by chains of split fares.
 
@@ -181,6 +204,15 @@ def customer_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys(*read_inputs(spark, data_dir, "taxi_trips", "customer_data"))
 
 
+def customer_overlapping_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the accounts that pay for rides at the same time, which one person cannot take.
+
+    One row per such customer. Many overlaps mean a company or a shared card, which should not be
+    ranked among private customers; a single one is more likely a bill on the wrong trip.
+    """
+    return shared_accounts(*read_inputs(spark, data_dir, "taxi_trips", "customer_data"))
+
+
 def linked_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the customer accounts that are connected through split fares."""
     return account_groups(read_input(spark, data_dir, "customer_data"))

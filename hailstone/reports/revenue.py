@@ -1,11 +1,12 @@
 """Fares, tips and revenue, with subtotals."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.functions.clock import month_start
-from hailstone.functions.numbers import is_finite, is_positive
-from hailstone.functions.trips import distance_category, payment_label, tip_ratio
+from hailstone.functions.numbers import cents_or_zero, is_finite, is_positive, sum_or_zero
+from hailstone.functions.trips import UNPAID_PAYMENTS, distance_category, payment_label, tip_ratio
+from hailstone.ingest.corrections import is_withdrawal, latest_corrections
 from hailstone.operators.dedupe import one_per_trip
 from hailstone.operators.quantiles import median
 from hailstone.operators.running import running_totals
@@ -79,6 +80,39 @@ def tipping_habits(trips: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(trips: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Per pickup date, in cents: the steps from what the meters charged to what is really earned.
+
+    `net_cents` is the sum of the four other columns. A correction takes the meter's amount off its
+    old date and puts the new amount on its new date. `unpaid_cents` takes off the trips that, once
+    corrected, are free of charge or disputed. Trips without a pickup are under a null date.
+    """
+    values = PICKUP, "payment_type", "total_amount"
+    winners = latest_corrections(corrections, *values)
+    metered = one_per_trip(trips, *values).join(
+        winners.select("trip_id", F.lit(True).alias("is_superseded")), "trip_id", "left"
+    )
+    replacements = winners.where(~is_withdrawal()).select("correction_id", *values)
+    entries = metered.unionByName(replacements, allowMissingColumns=True).withColumns(
+        {"pickup_date": F.col(PICKUP).cast("date"), "cents": cents_or_zero(F.col("total_amount"))}
+    )
+
+    amount = F.col("cents")
+    is_metered, stands = F.col("correction_id").isNull(), F.col("is_superseded").isNull()
+
+    def total(condition: Column) -> Column:
+        return sum_or_zero(F.when(condition, amount))
+
+    steps = {
+        "charged_cents": total(is_metered & (amount > 0)),
+        "refunded_cents": total(is_metered & (amount < 0)),
+        "corrected_cents": total(~is_metered) - total(~stands),
+        "unpaid_cents": -total(stands & F.col("payment_type").isin(*UNPAID_PAYMENTS)),
+    }
+    days = entries.groupBy("pickup_date").agg(*(step.alias(name) for name, step in steps.items()))
+    return days.withColumn("net_cents", sum(map(F.col, steps)))
+
+
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report trips, fares, tips and revenue by month, borough and pickup zone, with subtotals."""
     return revenue_by_level(*read_inputs(spark, data_dir, "taxi_trips", "zones"))
@@ -87,3 +121,12 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def tips_by_payment_and_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare tipping across payment types and distance bands."""
     return tipping_habits(read_input(spark, data_dir, "taxi_trips"))
+
+
+def daily_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each day's net revenue: charges, less refunds, corrections and unpaid trips.
+
+    One row per pickup date, in whole cents so that the steps add up exactly. It tells finance why
+    the money earned differs from the sum of the meters.
+    """
+    return revenue_bridge(*read_inputs(spark, data_dir, "taxi_trips", "trip_corrections"))

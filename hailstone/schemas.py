@@ -44,6 +44,9 @@ _METER_FIELDS = _fields(
     total_amount=DoubleType(),
 )
 
+# The columns of a trip that a correction replaces.
+METER_VALUES = tuple(field.name for field in _METER_FIELDS)
+
 TRIPS = StructType(
     _fields(trip_id=LongType())
     + _METER_FIELDS

@@ -6,6 +6,19 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
+SESSION_DEFAULTS = {
+    # Jobs run unattended, so they serve no web page.
+    "spark.ui.enabled": "false",
+    # Spark removes a checkpoint once no frame refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream runs the same plans in every batch; they should stay compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Spares a join its two sorts where every partition of one side turns out this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Recording the Python line of every expression costs several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class ObjectStore:
@@ -32,8 +45,13 @@ class ObjectStore:
 def build_session(
     settings: Mapping[str, str] | None = None, object_store: ObjectStore | None = None
 ) -> SparkSession:
-    """Start or reuse a session; whatever is not given comes from `spark-submit` or the cluster."""
-    builder = SparkSession.builder.appName("hailstone")
+    """Start a session with SESSION_DEFAULTS, or reuse the running one as it is set up.
+
+    `settings` override both. Everything else comes from `spark-submit` or the cluster.
+    """
+    builder = SparkSession.builder
+    if SparkSession.getActiveSession() is None:
+        builder = builder.appName("hailstone").config(map=SESSION_DEFAULTS)
     if object_store:
         builder = builder.config(map=object_store.spark_settings())
     return builder.config(map=dict(settings or {})).getOrCreate()

@@ -1,6 +1,7 @@
 """Listing and creating folders on whatever file system a path names (local, HDFS, `s3a://`)."""
 
 import re
+import uuid
 from collections.abc import Sequence
 from typing import Any
 
@@ -48,5 +49,15 @@ class Folder:
         return self._files.globStatus(self._to_path(f"{escape_glob(self.path)}/{pattern}")) or []
 
 
+class ScratchFolder(Folder):
+    """A folder below `parent` under a name never used before, so all it holds is its maker's."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._files.delete(self._to_path(self.path), True)
+
+
 def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -1,6 +1,7 @@
 """A relational warehouse, read and written by the executors over JDBC."""
 
 import tempfile
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -24,12 +25,15 @@ class Dialect:
 
     text: str
     timestamp: str = "TIMESTAMP"
+    boolean: str = "BOOLEAN"
     identity: str = "GENERATED ALWAYS AS IDENTITY"
 
     def column(self, column: StructField, constraint: str = "") -> str:
         types = {
             "string": self.text,
             "timestamp_ntz": self.timestamp,
+            "boolean": self.boolean,
+            "date": "DATE",
             "double": "DOUBLE PRECISION",
             "bigint": "BIGINT",
             "int": "INTEGER",
@@ -41,7 +45,9 @@ class Dialect:
 DIALECTS = {
     "derby": Dialect(text="CLOB"),
     "postgresql": Dialect(text="TEXT"),
-    "sqlserver": Dialect(text="NVARCHAR(MAX)", timestamp="DATETIME2", identity="IDENTITY(1,1)"),
+    "sqlserver": Dialect(
+        text="NVARCHAR(MAX)", timestamp="DATETIME2", boolean="BIT", identity="IDENTITY(1,1)"
+    ),
 }
 
 
@@ -62,18 +68,12 @@ class Database:
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """A table's rows; read over several connections if `split_by` names an integer column."""
-        reader = self._reader(spark).option("dbtable", table)
         if split_by:
             query = f'SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {table}'
             low, high = self._reader(spark).option("query", query).load().first()
             if low is not None:
-                reader = reader.options(
-                    partitionColumn=split_by,
-                    lowerBound=low,
-                    upperBound=high,
-                    numPartitions=self.max_connections,
-                )
-        return reader.load()
+                return self._read_split(spark, table, split_by, low, high)
+        return self._reader(spark).load(dbtable=table)
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert rows in batches, one transaction per connection.
@@ -98,19 +98,68 @@ class Database:
                 statement.executeUpdate(f"CREATE TABLE {table} ({', '.join(columns)})")
 
     def append_missing(self, rows: DataFrame, table: str, key: str) -> None:
-        """Insert the rows whose `key` the table lacks; create it with that primary key if absent."""
+        """Insert the rows whose `key` the table lacks; create it with that primary key if absent.
+
+        The database is asked only for the keys in the range of `rows`, which its index can serve.
+        """
         spark = rows.sparkSession
         columns = [
             self.dialect.column(column, "NOT NULL PRIMARY KEY" if column.name == key else "")
             for column in rows.schema
         ]
         self.create_if_absent(spark, table, columns)
-        stored = self.read(spark, table, split_by=key).select(key)
+        low, high = rows.agg(F.min(key), F.max(key)).first()
+        if low is None:
+            return
+        stored = self._read_split(spark, table, key, low, high).select(key)
+        stored = stored.where(F.col(key).between(low, high))
         # The shuffle ends the scan of the table before the first insert takes a lock on it, and
         # gives every connection its own stretch of the key's index.
         missing = rows.join(stored, key, "anti").repartitionByRange(self.max_connections, key)
         self.append(missing.sortWithinPartitions(key), table)
 
+    def replace(self, rows: DataFrame, table: str) -> None:
+        """Make `rows` the content of a table, which is created if absent.
+
+        The executors fill a new staging table, and one transaction then copies it over. So readers
+        never see half a result, a failure changes nothing, and grants and indexes stay in place.
+        """
+        spark, staging = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:12]}"
+        columns = [self.dialect.column(column) for column in rows.schema]
+        names = ", ".join(f'"{name}"' for name in rows.columns)
+        self.create_if_absent(spark, table, columns)
+        self._in_transaction(spark, f"CREATE TABLE {staging} ({', '.join(columns)})")
+        try:
+            self.append(rows, staging)
+            copy = f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}"
+            self._in_transaction(spark, f"DELETE FROM {table}", copy)
+        finally:
+            self._in_transaction(spark, f"DROP TABLE {staging}")
+
+    def _read_split(
+        self, spark: SparkSession, table: str, column: str, low: int, high: int
+    ) -> DataFrame:
+        """The whole table; `low` and `high` only say how to share it out among connections."""
+        return self._reader(spark).load(
+            dbtable=table,
+            partitionColumn=column,
+            lowerBound=low,
+            upperBound=high,
+            numPartitions=self.max_connections,
+        )
+
+    def _in_transaction(self, spark: SparkSession, *commands: str) -> None:
+        with self._statement(spark) as statement:
+            connection = statement.getConnection()
+            connection.setAutoCommit(False)
+            try:
+                for command in commands:
+                    statement.executeUpdate(command)
+                connection.commit()
+            except Py4JJavaError:
+                connection.rollback()
+                raise
+
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         defaults = {"preferTimestampNTZ": "true", "fetchsize": "10000"}
         return spark.read.format("jdbc").options(url=self.url, **{**defaults, **self.properties})

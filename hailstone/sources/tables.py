@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from hailstone.operators.joins import join_null_safe
+from hailstone.operators.joins import join_null_safe, missing_from
 from hailstone.sources.folders import MARK_SUCCESS, SUCCESS_MARKER, Folder
 from hailstone.sources.workspace import written
 
@@ -115,8 +115,7 @@ class ParquetTable:
     def append_missing(self, rows: DataFrame, label: str | None = None) -> None:
         """Append those of `rows` whose key the table lacks."""
         if not self.is_unwritten():
-            stored = self.read_near(rows.select(*self.key)).select(*self.key)
-            rows = join_null_safe(rows, stored, self.key, "anti")
+            rows = missing_from(rows, self.read_near(rows.select(*self.key)), self.key)
         self.append(rows, label)
 
     def merge(
@@ -212,6 +211,12 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def publish(rows: DataFrame, name: str) -> DataFrame:
+    """Offer `rows` to SQL under `name`, in place of an earlier view of that name."""
+    rows.createOrReplaceTempView(name)
+    return rows
+
+
 def open_table(spark: SparkSession, path: str, key: Sequence[str] = ()) -> ParquetTable:
     """An existing table, with the schema of its files. One that was merged into needs its key."""
     writes = sorted(map(_Write.parse, Folder(spark, path).find(f"write=*/{SUCCESS_MARKER}")))

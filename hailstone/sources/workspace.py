@@ -5,10 +5,16 @@ Intermediate results are kept there and not on executors, so losing an executor
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hailstone.sources.folders import ScratchFolder
+
 _SETTING = "spark.checkpoint.dir"
+_open_scope: ContextVar[ScratchFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -39,6 +45,21 @@ def output_folder(spark: SparkSession, given: str | None) -> str:
     return str(given).rstrip("/") if given else new_folder(spark, "output")
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove whatever is `written` within the block when it ends; no such frame may outlive it.
+
+    Without it a stream would leave the steps of every batch behind, for as long as it runs.
+    """
+    folder = ScratchFolder(spark, f"{shared_folder(spark)}/hailstone")
+    outer = _open_scope.set(folder)
+    try:
+        yield
+    finally:
+        _open_scope.reset(outer)
+        folder.remove()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute a summary now, once, for a job that reads it more than once."""
     shared_folder(rows.sparkSession)
@@ -52,7 +73,7 @@ def written(rows: DataFrame) -> DataFrame:
     tells the planner the real size, whereas a checkpoint keeps an estimate that every join of a
     loop multiplies until planning itself stalls.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "step")
+    spark, scope = rows.sparkSession, _open_scope.get()
+    folder = f"{scope.path}/step-{uuid.uuid4().hex}" if scope else new_folder(spark, "step")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

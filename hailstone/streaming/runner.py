@@ -1,5 +1,6 @@
 """What all streaming jobs share: triggers, durable progress, and batches written exactly once."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -10,6 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from hailstone.session import default_settings
 from hailstone.sources.folders import Folder
 from hailstone.sources.tables import ParquetTable
+from hailstone.sources.workspace import scratch_scope
+
+log = logging.getLogger(__name__)
 
 # State that grows with the number of trips must live on disk, and be saved as changes only.
 STATE_SETTINGS = {
@@ -67,8 +71,11 @@ def start_stream(
         if tables and all(label in table.labels() for table in tables):
             # Written before the restart. Spark must still compute it to bring its state forward.
             batch.write.format("noop").mode("append").save()
+            log.info("%s: batch %d had been written before", run.checkpoint, batch_id)
         else:
-            write_batch(batch, label)
+            with scratch_scope(batch.sparkSession):
+                write_batch(batch, label)
+            log.info("%s: batch %d written", run.checkpoint, batch_id)
         if run.compact_after:
             for table in tables:
                 table.compact(more_than=run.compact_after)

@@ -9,7 +9,7 @@ from hailstone.ingest.weather_responses import QUARANTINE, flatten_responses, is
 from hailstone.operators.partitions import has_few_splits
 from hailstone.schemas import PRECIPITATION, WEATHER_FILES, WEATHER_RECORD, WEATHER_RESPONSES
 from hailstone.sources.inputs import read_input, stream_input
-from hailstone.sources.ndjson import parse_weather_lines, split_lines
+from hailstone.sources.ndjson import landed_readings
 from hailstone.sources.tables import ParquetTable
 from hailstone.sources.workspace import output_folder, written
 from hailstone.streaming.runner import StreamRun, progress_folder, start_stream, start_upserts
@@ -58,8 +58,7 @@ def start_observations(
 
 def sliding_stats(files: DataFrame, length: str = "3 hours", step: str = "1 hour") -> DataFrame:
     """Figures of the readings that have a temperature, by sliding window of `landed_at`."""
-    lines = files.select("landed_at", F.explode(split_lines(F.col("content"))).alias("line"))
-    readings = parse_weather_lines(lines).where(F.col("temperature").isNotNull())
+    readings = landed_readings(files).where(F.col("temperature").isNotNull())
     figures = readings.groupBy(F.window("landed_at", length, step)).agg(
         F.count("*").alias("readings"),
         F.min("temperature").alias("min_temperature"),

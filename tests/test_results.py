@@ -63,6 +63,14 @@ STATED_BY = {
     "customer_journeys": "reports/journeys",
     "linked_customer_accounts": "reports/account_groups",
     "frequent_routes_approx": "reports/frequent_routes",
+    "trips_partition_by_date": "ingest/dated_trips",
+    "trip_correction_audit": "quality/correction_effects",
+    "accepted_value_violations": "quality/unknown_codes",
+    "feed_volume_alerts": "quality/daily_volumes",
+    "daily_revenue_bridge": "reports/revenue_bridge",
+    "rain_trip_effects": "reports/rain_effects",
+    "customer_overlapping_rides": "reports/shared_accounts",
+    "weather_feeds_merge": "reports/merged_feeds",
 }
 
 # Jobs that decide something from a first look at the data, which may then find nothing.
@@ -71,6 +79,7 @@ LOOKING_AHEAD = (
     "models_test",
     "trip_metrics",
     "trip_files_land",
+    "trips_partition_by_date",
     "daily_totals_restate",
     "weather_files_compact",
     "weather_payload_drift",
