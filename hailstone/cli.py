@@ -2,21 +2,23 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from hailstone.jobs import JOBS, JOBS_BY_AREA
+from hailstone.options import add_job_options, duration, job_arguments, pair
 from hailstone.plans.daily import Store, catch_up, describe_runs
 from hailstone.plans.models import check_models, loaded_sources
 from hailstone.session import ObjectStore, build_session
 from hailstone.sources.inputs import read_inputs
 from hailstone.sources.jdbc import session_database
 from hailstone.sources.ndjson import stream_weather_ndjson
-from hailstone.sources.workspace import output_folder
-from hailstone.streaming.runner import StreamRun, progress_folder
+from hailstone.sources.tables import open_table
+from hailstone.sources.workspace import output_folder, scratch_scope
+from hailstone.streaming.runner import Pace
 from hailstone.streaming.weather_ingest import (
     WEATHER_NAME,
     start_weather_ingest,
@@ -27,12 +29,12 @@ from hailstone.streaming.weather_ingest import (
 
 def main(arguments: Sequence[str] | None = None) -> int:
     parser = _parser()
-    options = parser.parse_args(arguments)
+    options, unknown = parser.parse_known_args(arguments)
+    if unknown:
+        getattr(options, "job_parser", parser).error(f"unknown arguments: {' '.join(unknown)}")
     if options.command == "list":
         print(job_listing())
         return 0
-    if options.command == "run" and options.output_dir and not _keeps_output(options.job):
-        parser.error(f"{options.job} stores nothing; use --save to keep its result")
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("hailstone").setLevel(logging.INFO)
@@ -50,12 +52,15 @@ def job_listing() -> str:
 
 
 def _run(spark: SparkSession, options: Namespace) -> int:
-    location = {"output_dir": options.output_dir} if options.output_dir else {}
-    result = JOBS[options.job](spark, options.data_dir, **location)
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show(truncate=False)
+    job = JOBS[options.job]
+    with scratch_scope(spark):
+        result = job(spark, options.data_dir, **job_arguments(job, options))
+        if options.save:
+            result.write.parquet(options.save)
+        elif options.save_to_database:
+            session_database(spark).replace(result, options.save_to_database)
+        else:
+            result.show(truncate=False)
     return 0
 
 
@@ -76,42 +81,51 @@ def _check(spark: SparkSession, options: Namespace) -> int:
 
 def _watch_weather(spark: SparkSession, options: Namespace) -> int:
     records = stream_weather_ndjson(spark, options.landing, maxFilesPerTrigger=options.max_files)
-    every = timedelta(seconds=options.every) if options.every else None
+    pace = Pace(options.every, options.compact_after)
     if options.to_database:
-        run = StreamRun(progress_folder(options.output_dir, "database"), every)
+        run = pace.run_for(options.output_dir, "database")
         query = start_weather_ingest_to_database(records, session_database(spark), run)
     else:
-        progress = progress_folder(options.output_dir, WEATHER_NAME)
-        run = StreamRun(progress, every, options.compact_after)
+        run = pace.run_for(options.output_dir, WEATHER_NAME)
         query = start_weather_ingest(records, weather_table(spark, options.output_dir), run)
     query.awaitTermination()
     return 0
 
 
-def _keeps_output(job: str) -> bool:
-    return "output_dir" in inspect.signature(JOBS[job]).parameters
+def _compact(spark: SparkSession, options: Namespace) -> int:
+    table = open_table(spark, options.table, options.key)
+    table.compact()
+    print("\n".join(table.superseded_folders()))
+    return 0
 
 
-def _setting(text: str) -> tuple[str, str]:
-    name, value = text.split("=", 1)
-    return name, value
+def _add_jobs(run: ArgumentParser, session: ArgumentParser) -> None:
+    jobs = run.add_subparsers(dest="job", required=True, metavar="job")
+    for name, job in JOBS.items():
+        parser = jobs.add_parser(
+            name,
+            parents=[session],
+            description=inspect.getdoc(job),
+            formatter_class=RawDescriptionHelpFormatter,
+        )
+        parser.add_argument("data_dir", help="the folder with the input tables")
+        target = parser.add_mutually_exclusive_group()
+        target.add_argument("--save", metavar="PATH", help="keep the result in a new folder")
+        target.add_argument("--save-to-database", metavar="TABLE", help="replace this table's rows")
+        add_job_options(parser, job)
+        parser.set_defaults(action=_run, job_parser=parser)
 
 
 def _parser() -> ArgumentParser:
     session = ArgumentParser(add_help=False)
-    session.add_argument("--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE")
+    session.add_argument("--conf", type=pair, action="append", default=[], metavar="NAME=VALUE")
     session.add_argument("--s3-endpoint", help="an S3-compatible store for s3a:// locations")
 
     parser = ArgumentParser(prog="hailstone", description="Taxi-trip and weather jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
 
-    run = commands.add_parser("run", parents=[session], help="run one job")
-    run.add_argument("job", choices=JOBS, metavar="job")
-    run.add_argument("data_dir", help="the folder with the input tables")
-    run.add_argument("--output-dir", help="where the job keeps its tables between runs")
-    run.add_argument("--save", help="a new folder for the result, which is otherwise shown")
-    run.set_defaults(action=_run)
+    _add_jobs(commands.add_parser("run", help="run one job; see `run JOB --help`"), session)
 
     chain = commands.add_parser("catch-up", parents=[session], help="load what has newly arrived")
     chain.add_argument("data_dir")
@@ -127,9 +141,16 @@ def _parser() -> ArgumentParser:
     watch = commands.add_parser("watch-weather", parents=[session], help="ingest landed readings")
     watch.add_argument("landing", help="the folder where NDJSON files land")
     watch.add_argument("output_dir", help="the folder for the stream's progress and the table")
-    watch.add_argument("--every", type=float, metavar="SECONDS", help="go on looking for new files")
+    watch.add_argument("--every", type=duration, help="go on looking for new files, e.g. 60s")
     watch.add_argument("--max-files", type=int, default=100_000, help="the most files in one batch")
     watch.add_argument("--compact-after", type=int, metavar="BATCHES", help="rewrite the table")
     watch.add_argument("--to-database", action="store_true", help="write over JDBC, not to Parquet")
     watch.set_defaults(action=_watch_weather)
+
+    compact = commands.add_parser(
+        "compact", parents=[session], help="rewrite a table and list the folders it no longer needs"
+    )
+    compact.add_argument("table", help="the table's folder; nothing else may be writing to it")
+    compact.add_argument("--key", nargs="+", default=[], help="needed if rows were merged into it")
+    compact.set_defaults(action=_compact)
     return parser

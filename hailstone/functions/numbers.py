@@ -21,7 +21,8 @@ def cents(amount: Column) -> Column:
     # `round` gives the same, but makes a decimal of every value on the way.
     scaled = amount * 100
     nearest = F.rint(scaled)
-    rounded = F.when(F.abs(scaled - nearest) == 0.5, scaled + F.signum(scaled) / 2).otherwise(nearest)
+    is_half = F.abs(scaled - nearest) == 0.5
+    rounded = F.when(is_half, scaled + F.signum(scaled) / 2).otherwise(nearest)
     return F.when(F.abs(scaled) < 2.0**63, rounded.cast("long"))
 
 

@@ -66,13 +66,20 @@ def load_archive(
 
 
 def archive_trips_assign_ids(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    renames: Mapping[str, str] = ARCHIVE_RENAMES,
 ) -> DataFrame:
-    """Load the archived trips into a fact table under new, lasting ids and return its rows."""
+    """Load the archived trips into a fact table under new, lasting ids and return its rows.
+
+    One row per archived row; without ids, equal rows count as separate trips. `renames` maps the
+    files' column names to the present ones. A second load changes no id.
+    """
     archive, trips, zones = read_inputs(spark, data_dir, "trip_archive", "taxi_trips", "zones")
     warehouse = output_folder(spark, output_dir)
     fact = fact_table(spark, warehouse)
-    load_archive(archive, trips, zones, fact, id_blocks_table(spark, warehouse))
+    load_archive(archive, trips, zones, fact, id_blocks_table(spark, warehouse), renames)
     return fact.read()
 
 
@@ -96,7 +103,11 @@ def stack_trip_sources(
 def trip_sources_union(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store current and archived trips as one table, and publish the view `card_paid_trips`."""
+    """Store current and archived trips as one table, and publish the view `card_paid_trips`.
+
+    Lets one query span both file layouts. Every row with a pickup is stored, copies included, with
+    its `origin`. Returns the view, whose trips are the only ones with recorded tips.
+    """
     current, archive = read_inputs(spark, data_dir, "taxi_trips", "trip_archive")
     stacked = stack_trip_sources({"current": current, "archive": archive})
     stored = store(stacked, f"{output_folder(spark, output_dir)}/all_trips")

@@ -14,7 +14,9 @@ from hailstone.sources.tables import publish
 from hailstone.sources.workspace import output_folder
 
 
-def store_bucketed(trips: DataFrame, table: str, path: str, buckets: int | None = None) -> DataFrame:
+def store_bucketed(
+    trips: DataFrame, table: str, path: str, buckets: int | None = None
+) -> DataFrame:
     """Create the catalog table `table` in the new folder `path`, and return it.
 
     A bucket is read by one task, so choose enough of them. With the default, the session's number
@@ -29,10 +31,13 @@ def store_bucketed(trips: DataFrame, table: str, path: str, buckets: int | None
 
 
 def trips_bucket_by_id(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
 ) -> DataFrame:
-    """Store each trip once in a new bucketed table, and publish it as `bucketed_trips`."""
+    """Store each trip once in a new bucketed table, and publish it as `bucketed_trips`.
+
+    Reports that are given this table remove copies and join bills without shuffling the trips.
+    """
     table = f"bucketed_trips_{uuid.uuid4().hex}"
     path = f"{output_folder(spark, output_dir)}/{table}"
-    stored = store_bucketed(read_input(spark, data_dir, "taxi_trips"), table, path)
+    stored = store_bucketed(read_input(spark, data_dir, "taxi_trips"), table, path, buckets)
     return publish(stored, "bucketed_trips")

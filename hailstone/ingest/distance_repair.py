@@ -38,5 +38,9 @@ def estimated_distances(trips: DataFrame, min_trips: int = 3) -> DataFrame:
 
 
 def trip_distance_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the missing and impossible trip distances from other trips on the same route."""
+    """Estimate the missing and impossible trip distances from other trips on the same route.
+
+    One row per such trip, with the recorded distance, the estimate and its band. Without it these
+    trips fall in the wrong band or in none.
+    """
     return estimated_distances(read_input(spark, data_dir, "taxi_trips"))

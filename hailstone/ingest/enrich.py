@@ -13,6 +13,8 @@ from hailstone.sources.inputs import input_path
 
 log = logging.getLogger(__name__)
 
+_ADDED = ("trip_duration", "distance_category", "tip_percentage", "pickup_hour", "pickup_dayofweek")
+
 
 def trip_measures() -> dict[str, Column]:
     """The numbers that enrichment adds, by column name."""
@@ -35,9 +37,8 @@ def enrich_trips(trips: DataFrame) -> DataFrame:
     The payment code is replaced by its label, so this takes raw trips only. Every other column
     and every row passes through.
     """
-    added = "trip_duration", "distance_category", "tip_percentage", "pickup_hour", "pickup_dayofweek"
     enriched = trips.withColumns(trip_measures() | trip_labels())
-    return enriched.select(*trips.drop(*added).columns, *added)
+    return enriched.select(*trips.drop(*_ADDED).columns, *_ADDED)
 
 
 def with_zone_name(
@@ -56,7 +57,11 @@ def preview(rows: DataFrame, size: int = 5) -> str:
 
 
 def trip_enrich_batch(spark: SparkSession, data_dir: str, **storage_options: str) -> DataFrame:
-    """Enrich every raw trip row, and log the resulting schema with a preview."""
+    """Enrich every raw trip row, and log the resulting schema with a preview.
+
+    One row per raw row, copies included, with the measures and labels that reports group by.
+    `storage_options` go to the reader, such as the `fs.s3a.*` settings of a private bucket.
+    """
     raw = read_trip_files(spark, input_path(data_dir, "taxi_trips"), **storage_options)
     enriched = enrich_trips(raw)
     log.info("enriched trips:\n%s", preview(enriched))

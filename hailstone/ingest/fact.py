@@ -61,7 +61,11 @@ def load_fact_into_database(trips: DataFrame, database: Database) -> None:
 
 
 def fact_trips_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add the raw trips that the fact table lacks, and return its rows."""
+    """Add the raw trips that the fact table lacks, and return its rows.
+
+    The fact has one row per trip, enriched and with its pickup zone's name, and is what the marts
+    read. Loading the same files again adds nothing.
+    """
     trips = read_trip_files(spark, input_path(data_dir, "taxi_trips"))
     fact = fact_table(spark, output_folder(spark, output_dir))
     load_fact(trips, read_input(spark, data_dir, "zones"), fact)
@@ -71,7 +75,11 @@ def fact_trips_load(spark: SparkSession, data_dir: str, output_dir: str | None =
 def fact_trips_to_database(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Copy the zones into a relational warehouse, load the fact there and return its rows."""
+    """Copy the zones into a relational warehouse, load the fact there and return its rows.
+
+    For tools that read SQL tables only. One row per trip, under the primary key `trip_id`; a second
+    load completes a partial one. Without `database`, the session's settings name one.
+    """
     database = database or session_database(spark)
     trips, zones = read_inputs(spark, data_dir, "taxi_trips", "zones")
     database.append_missing(zones, "zones", key="zone_id")

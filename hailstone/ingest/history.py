@@ -31,7 +31,9 @@ def trip_versions(trips: DataFrame, corrections: DataFrame) -> DataFrame:
     )
     numbered = written(running_totals(changes, ["trip_id"], "position", ["n"]))
     ends = numbered.select(
-        "trip_id", (F.col("running_n") - 1).alias("running_n"), F.col("valid_from").alias("valid_to")
+        "trip_id",
+        (F.col("running_n") - 1).alias("running_n"),
+        F.col("valid_from").alias("valid_to"),
     )
     corrected = (
         numbered.select("*", "change.*")
@@ -56,5 +58,9 @@ def as_of(versions: DataFrame, moment: datetime) -> DataFrame:
 
 
 def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every version of every trip with the period in which it was in force."""
+    """List every version of every trip with the period in which it was in force.
+
+    One row per version. Filter it with `as_of` to reproduce a report as it stood before later
+    corrections.
+    """
     return trip_versions(*read_inputs(spark, data_dir, "taxi_trips", "trip_corrections"))

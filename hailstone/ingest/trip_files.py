@@ -48,7 +48,7 @@ def file_names(trips: DataFrame) -> list[str]:
 
 
 def describe_trip_files(trips: DataFrame) -> DataFrame:
-    """Per file: rows, trips, the span of pickups, and rows picked up outside their arrival month."""
+    """Per file: rows, trips, span of pickups, and rows picked up outside their arrival month."""
     off_month = month_start(F.col(PICKUP)) != month_start(F.col("received_at"))
     return trips.groupBy("source_file").agg(
         F.count("*").alias("row_count"),
@@ -60,7 +60,11 @@ def describe_trip_files(trips: DataFrame) -> DataFrame:
 
 
 def trip_files_land(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land all trip files, land the newest again as the next day's run would, and describe each."""
+    """Land all trip files, land the newest again as the next day's run would, and describe each.
+
+    Rows are stored unchanged, so that every later table can be rebuilt from them. Returns one row
+    per file, read back from the raw folder, to check a delivery by.
+    """
     trips = read_input(spark, data_dir, "taxi_trips")
     raw_folder = f"{output_folder(spark, output_dir)}/raw/trips"
     names = file_names(trips)

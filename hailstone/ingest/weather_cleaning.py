@@ -47,7 +47,11 @@ def clean_readings(readings: DataFrame) -> DataFrame:
 def weather_history_clean(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the polled readings without repeats, empty rows, kelvin or spelling variants."""
+    """Store the polled readings without repeats, empty rows, kelvin or spelling variants.
+
+    Returns the stored readings, each with the number of `copies` that it stands for. A plain mean
+    or group-by over this table can be trusted.
+    """
     cleaned = clean_readings(read_input(spark, data_dir, "weather_history"))
     return store(cleaned, f"{output_folder(spark, output_dir)}/clean_weather")
 

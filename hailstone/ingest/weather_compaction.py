@@ -64,7 +64,11 @@ def describe_compacted(spark: SparkSession, target: str) -> DataFrame:
 def weather_files_compact(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Compact the landed weather files by day, and describe the result."""
+    """Compact the landed weather files by day, and describe the result.
+
+    Listing and opening one file per reading soon costs more than reading them. No line is lost or
+    altered. Returns one row per day: its lines, bytes and files.
+    """
     target = f"{output_folder(spark, output_dir)}/weather_compacted"
     compact_weather_files(read_input(spark, data_dir, "weather_files"), target)
     return describe_compacted(spark, target)

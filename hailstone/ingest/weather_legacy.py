@@ -60,7 +60,11 @@ def import_legacy_files(files: DataFrame, landing: str, quarantine: ParquetTable
 def weather_legacy_import(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Import the older weather files into the present 14-field layout."""
+    """Import the older weather files into the present 14-field layout.
+
+    One row per readable file, with the time in its name. The readings are landed for the weather
+    stream, which could not read the old format; unreadable files are quarantined.
+    """
     root = output_folder(spark, output_dir)
     files = read_input(spark, data_dir, "weather_legacy_files")
     return import_legacy_files(files, f"{root}/raw/weather", legacy_quarantine_table(spark, root))

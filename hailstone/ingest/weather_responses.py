@@ -132,7 +132,7 @@ def quarantine_rejected(flattened: DataFrame, quarantine: ParquetTable) -> dict[
 
 
 def land_responses(responses: DataFrame, landing: str, quarantine: ParquetTable) -> dict[str, int]:
-    """Append accepted responses to an NDJSON folder; quarantine the rest and return their counts."""
+    """Append accepted responses to an NDJSON folder; quarantine and count the rest."""
     flattened = written(flatten_responses(responses))
     rejected = quarantine_rejected(flattened, quarantine)
     append_ndjson(flattened.where(is_accepted()).select(*WEATHER_RECORD.names), landing)
@@ -142,7 +142,11 @@ def land_responses(responses: DataFrame, landing: str, quarantine: ParquetTable)
 def weather_land_ndjson(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append the usable weather responses to the landing folder, and return what it holds."""
+    """Append the usable weather responses to the landing folder, and return what it holds.
+
+    Each becomes one line with the 14 weather fields, which is what the weather stream reads. The
+    others go to the quarantine, so one bad answer never stops a run.
+    """
     root = output_folder(spark, output_dir)
     landing = f"{root}/raw/weather"
     responses = read_input(spark, data_dir, "weather_responses")
@@ -153,7 +157,11 @@ def weather_land_ndjson(
 def weather_response_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine the weather responses that cannot be flattened, and list them with reasons."""
+    """Quarantine the weather responses that cannot be flattened, and list them with reasons.
+
+    One row per rejected response, with its body and the first field that it lacks, so that it can
+    be repaired or fetched again. The count per reason is logged.
+    """
     quarantine = quarantine_table(spark, output_folder(spark, output_dir))
     flattened = flatten_responses(read_input(spark, data_dir, "weather_responses"))
     rejected = flattened.where(~is_accepted()).select(*quarantine.schema.names)

@@ -80,17 +80,21 @@ def anomaly_scores(trips: DataFrame) -> DataFrame:
     sizes = {name: F.abs(F.coalesce(name, F.lit(0.0))) for name in signals}
     score = F.sqrt(sum(size * size for size in sizes.values()))
     largest = F.greatest(*sizes.values())
-    main = F.coalesce(*(F.when((size == largest) & (size > 0), name) for name, size in sizes.items()))
+    leading = (F.when((size == largest) & (size > 0), name) for name, size in sizes.items())
     return scored.select(
         "trip_id",
         score.alias("anomaly_score"),
-        main.alias("main_signal"),
+        F.coalesce(*leading).alias("main_signal"),
         *(F.col(name).alias(f"{name}_deviation") for name in signals),
     )
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every trip for how unusual its mix of distance, duration, fare, tip and route is."""
+    """Score every trip for how unusual its mix of distance, duration, fare, tip and route is.
+
+    One row per trip, with the signal that drives its score. Sort by score to find the meter faults
+    and fraud that fixed rules miss.
+    """
     return anomaly_scores(read_input(spark, data_dir, "taxi_trips"))
 
 

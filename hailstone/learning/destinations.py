@@ -43,7 +43,9 @@ def suggest_destinations(
 
     ranked = written(_rank_zones(habits, popularity, favourites))
     is_suggested = F.col("place") <= len(favourites)
-    suggested = ranked.where(is_suggested).select("customer_id", "place", "zone_id", "earlier_visits")
+    suggested = ranked.where(is_suggested).select(
+        "customer_id", "place", "zone_id", "earlier_visits"
+    )
 
     def hit_rate(is_hit: Column) -> Column:
         hits = F.sum(F.when(is_hit, F.col("later_visits")).otherwise(0))
@@ -56,12 +58,19 @@ def suggest_destinations(
 
 
 def customer_destination_suggestions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    training_end: date = TRAINING_END,
 ) -> DataFrame:
-    """Suggest to each customer the three zones they are most likely to ride to next."""
+    """Suggest to each customer the three zones they are most likely to ride to next.
+
+    Three rows per customer who rode before `training_end`, for shortcuts in a booking app. They are
+    stored, and their hit rate on later trips is logged.
+    """
     trips, bills, zones = read_inputs(spark, data_dir, "taxi_trips", "customer_data", "zones")
     path = f"{output_folder(spark, output_dir)}/destination_suggestions"
-    return suggest_destinations(trips, bills, zones, path).rows
+    return suggest_destinations(trips, bills, zones, path, training_end).rows
 
 
 def _zone_habits(

@@ -106,9 +106,16 @@ def predict_durations(
 
 
 def trip_duration_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    training_end: date = TRAINING_END,
 ) -> DataFrame:
-    """Learn trip durations from distance, zones, time and weather, and score the later trips."""
+    """Learn trip durations from distance, zones, time and weather, and score the later trips.
+
+    One row per plausible ride from `training_end` on, with its actual and predicted seconds. The
+    model is stored, to give arrival estimates at pickup, and its error is logged.
+    """
     trips, readings = read_inputs(spark, data_dir, "taxi_trips", "weather_history")
     model_folder = f"{output_folder(spark, output_dir)}/duration_model"
-    return predict_durations(trips, readings, model_folder).rows
+    return predict_durations(trips, readings, model_folder, training_end).rows

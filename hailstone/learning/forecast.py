@@ -77,13 +77,17 @@ def zone_demand_forecast(
     output_dir: str | None = None,
     start: datetime = FORECAST_START,
 ) -> DataFrame:
-    """Forecast every zone's hourly pickups for a week, and compare that with what happened."""
+    """Forecast every zone's hourly pickups for a week, and compare that with what happened.
+
+    One row per zone and each of the 168 hours from `start`, learned from earlier trips only, for
+    planning shifts. The forecast is stored and its error logged.
+    """
     forecast = forecast_week(*read_inputs(spark, data_dir, "taxi_trips", "zones"), start)
     return store_forecast(forecast, f"{output_folder(spark, output_dir)}/zone_forecast").rows
 
 
 def _weekly_cells(trips: DataFrame, start: datetime) -> DataFrame:
-    """Per zone and hour of the week: the decayed sum of earlier pickups, and the two true counts."""
+    """Per zone and hour of the week: the decayed sum of earlier pickups, and two true counts."""
     first, end = start - HISTORY_WEEKS * WEEK_HOURS * HOUR, start + WEEK_HOURS * HOUR
     recent = trips.where((F.col(PICKUP) >= clock_time(first)) & (F.col(PICKUP) < clock_time(end)))
     hours = (whole_seconds(F.col("hour_start")) - whole_seconds(clock_time(start))) / 3600

@@ -74,8 +74,13 @@ def predict_lapses(
 
 
 def customer_lapse_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = TRAINING_END
 ) -> DataFrame:
-    """Predict which customers will not ride in the coming month, so that they can be kept."""
+    """Predict which customers will not ride in the coming month, so that they can be kept.
+
+    One row per customer who rode before `cutoff`, with the predicted chance and what happened. The
+    model is stored and its area under the ROC curve logged.
+    """
     trips, bills = read_inputs(spark, data_dir, "taxi_trips", "customer_data")
-    return predict_lapses(trips, bills, f"{output_folder(spark, output_dir)}/lapse_model").rows
+    model_folder = f"{output_folder(spark, output_dir)}/lapse_model"
+    return predict_lapses(trips, bills, model_folder, cutoff).rows

@@ -58,7 +58,13 @@ def segment_customers(
     return assigned.select(*habits.columns, "segment")
 
 
-def customer_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Cluster customers into five segments by how often they ride, at night and on weekends."""
+def customer_segments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Cluster customers into five segments by how often they ride, at night and on weekends.
+
+    One row per customer with trips, for aiming campaigns. The scaling and each segment's centre and
+    size are stored, by which new customers can be placed.
+    """
     habits = riding_habits(*read_inputs(spark, data_dir, "taxi_trips", "customer_data"))
     return segment_customers(habits, f"{output_folder(spark, output_dir)}/customer_segments")

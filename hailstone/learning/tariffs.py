@@ -7,6 +7,8 @@ from hailstone.functions.trips import is_plausible_ride, trip_duration
 from hailstone.operators.dedupe import one_per_trip
 from hailstone.sources.inputs import read_input
 
+# Fares outside these limits are tokens or faults, and say nothing about a tariff.
+REAL_FARES = (1, 500)
 # Distance and time count as proportional once 1 - r^2 between them is within rounding error.
 _MIN_INDEPENDENCE = 1e-12
 
@@ -18,7 +20,7 @@ def fit_tariffs(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     then solved in closed form. The fit is null where distance and time cannot be told apart.
     """
     fare, km, minutes = F.col("fare_amount"), F.col("trip_distance"), F.col("minutes")
-    usable = trips.where(F.col("rate_code").isNotNull() & is_plausible_ride() & fare.between(1, 500))
+    usable = trips.dropna(subset="rate_code").where(is_plausible_ride() & fare.between(*REAL_FARES))
     rides = one_per_trip(usable, "rate_code", fare, km, (trip_duration() / 60).alias("minutes"))
 
     km_km, min_min, km_min = F.var_pop(km), F.var_pop(minutes), F.covar_pop(km, minutes)
@@ -40,5 +42,9 @@ def fit_tariffs(trips: DataFrame, min_trips: int = 30) -> DataFrame:
 
 
 def fare_tariff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover each rate code's base fare, price per kilometre and price per minute."""
+    """Recover each rate code's base fare, price per kilometre and price per minute.
+
+    One row per rate code with enough trips. Compare it with the published tariff; a large `rmse`
+    means that fares under that code do not follow the meter.
+    """
     return fit_tariffs(read_input(spark, data_dir, "taxi_trips"))

@@ -76,8 +76,16 @@ def predict_generous_tips(
 
 
 def generous_tip_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    training_end: date = TRAINING_END,
 ) -> DataFrame:
-    """Learn which card-paid trips bring a tip above 15 percent, and score the later trips."""
+    """Learn which card-paid trips bring a tip above 15 percent, and score the later trips.
+
+    One row per card-paid trip from `training_end` on, with its outcome and predicted chance. The
+    model is stored and its area under the ROC curve logged.
+    """
     trips = read_input(spark, data_dir, "taxi_trips")
-    return predict_generous_tips(trips, f"{output_folder(spark, output_dir)}/tip_model").rows
+    model_folder = f"{output_folder(spark, output_dir)}/tip_model"
+    return predict_generous_tips(trips, model_folder, training_end).rows

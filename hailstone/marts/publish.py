@@ -15,7 +15,11 @@ from hailstone.sources.tables import publish
 
 
 def trip_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish both staging models, and the mart that pairs trips with readings by sunrise hour."""
+    """Publish both staging models, and the mart that pairs trips with readings by sunrise hour.
+
+    One row per trip and daily reading whose sunrise falls in the pickup's hour, on any date: the
+    nine fact columns and ten of the reading's. It is the detail behind the hourly summary.
+    """
     trips, zones, readings = read_inputs(spark, data_dir, "taxi_trips", "zones", "dim_weather")
     publish(stage_trips(fact_rows(trips, zones)), "stg_taxi")
     stg_weather = publish(stage_weather(readings), "stg_weather")
@@ -24,13 +28,21 @@ def trip_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the mart of overall trip figures."""
+    """Publish the mart of overall trip figures.
+
+    A single row for the headline figures of a dashboard: trips, mean duration, sum and mean of the
+    tip ratios, and the zone names and pickup locations served. Each trip counts once.
+    """
     fact = fact_rows(*read_inputs(spark, data_dir, "taxi_trips", "zones"))
     return publish(overall_metrics(fact), "trip_metrics")
 
 
 def trip_summary_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the mart of trip counts and means by pickup hour and weather description."""
+    """Publish the mart of trip counts and means by pickup hour and weather description.
+
+    One row per hour and description that has both trips and readings with their sunrise in it. The
+    mart meets the weather twice, so `number_of_trips` is a multiple of the hour's trips.
+    """
     trips, readings = read_inputs(spark, data_dir, "taxi_trips", "dim_weather")
     meeting = enriched_once(in_sunrise_hours(trips, readings))
     return publish(hourly_summary(meeting, readings), "trip_summary_per_hour")
@@ -39,6 +51,10 @@ def trip_summary_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_value_customers(
     spark: SparkSession, data_dir: str, thresholds: HighValue = HighValue()
 ) -> DataFrame:
-    """Publish the mart of customers with many trips, high spending and a high mean tip ratio."""
+    """Publish the mart of customers with many trips, high spending and a high mean tip ratio.
+
+    One row per customer above all three `thresholds`, for loyalty offers. The tip threshold is a
+    plain ratio: pass 0.15 to mean 15 percent.
+    """
     trips, bills = read_inputs(spark, data_dir, "taxi_trips", "customer_data")
     return publish(customers_above(enriched_once(trips), bills, thresholds), "high_value_customers")

@@ -23,7 +23,8 @@ def find_communities(edges: DataFrame, max_matrix_nodes: int = MAX_MATRIX_NODES)
     neither moving one node nor merging two communities raises modularity, and it is deterministic.
     A small graph is searched as a matrix, a large one with joins.
     """
-    links = checkpointed(both_ways(edges).groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+    links = both_ways(edges).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    links = checkpointed(links)
     nodes = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
     small = small_matrix(nodes, links, max_matrix_nodes)
     if small is None:
@@ -60,7 +61,7 @@ def _starting_points(surplus: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _climb(surplus: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """Move nodes while that helps, then merge the best two groups and go on, until nothing helps."""
+    """Move nodes while that helps, then merge the best two groups, until nothing helps."""
     between = surplus - np.diag(surplus.diagonal())
     while True:
         moved = False

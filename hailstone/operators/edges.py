@@ -25,7 +25,8 @@ def small_matrix(
     ids = np.sort(nodes.select("node").limit(max_nodes + 1).toArrow()["node"].to_numpy())
     if len(ids) > max_nodes:
         return None
-    src, dst, weight = (c.to_numpy() for c in edges.select("src", "dst", "weight").toArrow().columns)
+    fetched = edges.select("src", "dst", "weight").toArrow()
+    src, dst, weight = (column.to_numpy() for column in fetched.columns)
     matrix = np.zeros((len(ids), len(ids)))
     matrix[np.searchsorted(ids, src), np.searchsorted(ids, dst)] = weight
     return ids, matrix

@@ -32,7 +32,8 @@ def pagerank(
     totals = weights.sum(axis=1, keepdims=True)
     chances = follow * np.divide(weights, totals, out=np.zeros_like(weights), where=totals > 0)
     visits = np.linalg.solve(np.eye(len(ids)) - chances.T, np.ones(len(ids)))
-    return nodes.sparkSession.createDataFrame(pa.table({"node": ids, "score": visits / visits.sum()}))
+    scores = pa.table({"node": ids, "score": visits / visits.sum()})
+    return nodes.sparkSession.createDataFrame(scores)
 
 
 def _iterate(nodes: DataFrame, edges: DataFrame, follow: float, tolerance: float) -> DataFrame:
@@ -45,7 +46,8 @@ def _iterate(nodes: DataFrame, edges: DataFrame, follow: float, tolerance: float
     # Visits only grow, and each step adds at most `follow` times what the one before added.
     while 2 * gained * follow / (1 - follow) >= tolerance * total:
         passed_on = visits.join(moves, "node").select("dst", F.col("visits") * F.col("chance"))
-        visits = written(starts.union(passed_on).groupBy("node").agg(F.sum("visits").alias("visits")))
+        arriving = starts.union(passed_on).groupBy("node")
+        visits = written(arriving.agg(F.sum("visits").alias("visits")))
         new_total = visits.agg(F.sum("visits")).first()[0]
         total, gained = new_total, new_total - total
     return visits.select("node", (F.col("visits") / total).alias("score"))

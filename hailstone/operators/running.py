@@ -39,8 +39,9 @@ def running_totals(
 
     is_large = group.isin(list(sizes))
     slices = min(math.ceil(sum(sizes.values()) / max_window_rows), _MAX_SLICES)
-    sliced = _totals_by_slice(_with_slice(rows.where(is_large), order, slices), keys, order, columns)
-    return window_totals(rows.where(~is_large), keys, order, columns).unionByName(sliced)
+    sliced = _with_slice(rows.where(is_large), order, slices)
+    of_small_groups = window_totals(rows.where(~is_large), keys, order, columns)
+    return of_small_groups.unionByName(_totals_by_slice(sliced, keys, order, columns))
 
 
 def window_totals(
@@ -69,7 +70,7 @@ def with_serial_numbers(rows: DataFrame, name: str, first: int) -> DataFrame:
     firsts = list(accumulate(sizes.values(), initial=first))[:-1]
     starts = pa.table([list(sizes), firsts], schema=_FILE_STARTS)
     numbered = placed.join(F.broadcast(rows.sparkSession.createDataFrame(starts)), "_file")
-    return numbered.withColumn(name, F.col("_first") + F.col("_row")).drop("_file", "_first", "_row")
+    return numbered.select(*rows.columns, (F.col("_first") + F.col("_row")).alias(name))
 
 
 def _so_far(keys: Sequence[str], order: str) -> WindowSpec:

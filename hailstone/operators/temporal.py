@@ -56,7 +56,7 @@ def latest_readings(
     return (
         timeline.withColumn("_latest", F.last(reading, ignorenulls=True).over(so_far))
         .where(reading.isNull() & is_recent)
-        .select(instant.alias(event_time), *(F.col("_latest")[c].alias(c) for c in readings.columns))
+        .select(instant.alias(event_time), *(f"_latest.{name}" for name in readings.columns))
     )
 
 

@@ -183,11 +183,25 @@ def describe_runs(journal: Journal) -> DataFrame:
     )
 
 
-def daily_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the whole chain, from landing to published marts, and return the hourly summary."""
-    store = Store(spark, output_folder(spark, output_dir))
+def daily_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    raw_trips: str | None = None,
+    weather_landing: str | None = None,
+    materialized: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Run the whole chain, from landing to published marts, and return the hourly summary.
+
+    This is the job to schedule. It lands the trip files and each day's first usable reading,
+    streams the readings into `weather_data`, loads the fact and publishes the models, as views
+    unless `materialized` says `table`. A failed stage is retried once, and running again changes
+    nothing.
+    """
+    store = Store(spark, output_folder(spark, output_dir), raw_trips, weather_landing)
     tables = "taxi_trips", "zones", "weather_responses", "customer_data"
-    return run_daily(store, *read_inputs(spark, data_dir, *tables))["trip_summary_per_hour"]
+    models = run_daily(store, *read_inputs(spark, data_dir, *tables), materialized)
+    return models["trip_summary_per_hour"]
 
 
 def _land_daily_readings(store: Store, responses: DataFrame) -> dict[str, int]:

@@ -97,15 +97,26 @@ def resent_files(files: DataFrame) -> DataFrame:
 
 
 def trip_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late each day's trip records arrived, to know when a day can be closed."""
+    """Measure how late each day's trip records arrived, to know when a day can be closed.
+
+    One row per dropoff date, with the median, 99th percentile and worst delay in seconds.
+    """
     return arrival_lags(read_input(spark, data_dir, "taxi_trips"))
 
 
 def weather_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each day's failed, unusable, stale and repeated weather fetches."""
+    """Report each day's failed, unusable, stale and repeated weather fetches.
+
+    One row per date. It tells an outage of the service from a change in its answers, and shows
+    whether polling less often would lose anything.
+    """
     return fetch_health(read_input(spark, data_dir, "weather_responses"))
 
 
 def weather_files_resent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the landed weather files that only repeat an earlier file under a new name."""
+    """Find the landed weather files that only repeat an earlier file under a new name.
+
+    One row per such file, with the file that it repeats. Its readings are in the weather table
+    twice.
+    """
     return resent_files(read_input(spark, data_dir, "weather_files"))

@@ -52,7 +52,11 @@ def payload_inventory(responses: DataFrame) -> DataFrame:
 
 
 def weather_payload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inventory the fields and types in the weather service's answers."""
+    """Inventory the fields and types in the weather service's answers.
+
+    One row per JSON path and type, with when it was first and last seen. The flattening ignores
+    unknown fields, so only this shows that one has appeared, vanished or changed type.
+    """
     return payload_inventory(read_input(spark, data_dir, "weather_responses"))
 
 

@@ -76,12 +76,20 @@ def distribution_shifts(rows: DataFrame, by: str, columns: Sequence[str]) -> Dat
 
 
 def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the measures of each monthly trip file."""
+    """Profile the measures of each monthly trip file.
+
+    One row per file and measure: nulls, non-finite and distinct values, range and mean. A broken
+    delivery stands out from its neighbours before it reaches the marts.
+    """
     return profile_columns(read_input(spark, data_dir, "taxi_trips"), "source_file", TRIP_MEASURES)
 
 
 def trip_file_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the spread of each monthly file's measures with that of all other files."""
+    """Compare the spread of each monthly file's measures with that of all other files.
+
+    One row per file and measure. It catches a changed unit or an emptied column, which a few wild
+    values would hide in a mean.
+    """
     trips = read_input(spark, data_dir, "taxi_trips")
     return distribution_shifts(trips, "source_file", TRIP_MEASURES)
 

@@ -66,10 +66,18 @@ def match_refunds(trips: DataFrame) -> DataFrame:
 
 
 def customer_spend_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List trips never billed, bills without a trip, and amounts that disagree with the meter."""
+    """List trips never billed, bills without a trip, and amounts that disagree with the meter.
+
+    One row per such trip, with a `status` and both amounts in cents. A trip whose bills add up, as
+    those of a split fare do, gives no row.
+    """
     return billing_discrepancies(*read_inputs(spark, data_dir, "taxi_trips", "customer_data"))
 
 
 def trip_reversal_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match each refund record to the trip it cancels."""
+    """Match each refund record to the trip it cancels.
+
+    One row per refund, with its charge or null. Leave both out of demand and tip figures, where
+    they would count as two rides.
+    """
     return match_refunds(read_input(spark, data_dir, "taxi_trips"))

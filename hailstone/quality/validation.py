@@ -44,14 +44,19 @@ def validate_trips(trips: DataFrame, zones: DataFrame, folder: str) -> Validatio
     usable = store(one_per_trip(judged.where(is_usable).drop("reasons")), f"{folder}/usable")
     quarantined = store(one_per_trip(judged.where(~is_usable)), f"{folder}/quarantined")
 
-    broken = (F.count_if(F.find_in_set(F.lit(name), "reasons") > 0).alias(name) for name in _rules())
+    reasons = F.split("reasons", ",")
+    broken = (F.count_if(F.array_contains(reasons, name)).alias(name) for name in _rules())
     trips_per_rule = quarantined.agg(*broken).first().asDict()
     log.info("quarantined trips per rule: %s", trips_per_rule)
     return Validation(usable, quarantined, trips_per_rule)
 
 
 def trip_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store usable and unusable trips apart, and list the latter with the rules they break."""
+    """Store usable and unusable trips apart, and list the latter with the rules they break.
+
+    Every trip goes, with all its columns, to exactly one of two tables, so nothing is dropped
+    unseen. The count per rule is logged.
+    """
     trips, zones = read_inputs(spark, data_dir, "taxi_trips", "zones")
     require_columns(trips, ["source_file"])
     outcome = validate_trips(trips, zones, f"{output_folder(spark, output_dir)}/validated_trips")

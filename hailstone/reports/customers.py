@@ -21,13 +21,16 @@ from hailstone.sources.inputs import read_input, read_inputs
 from hailstone.sources.workspace import written
 
 SCORE_STEPS = 5
+GENEROUS_HIGH_VALUE = HighValue(tip_ratio=0.15)
+# A longer stop between two rides ends a journey.
+MAX_STOP = HOUR
 
 
 def high_value_profiles(
     trips: DataFrame,
     bills: DataFrame,
     zones: DataFrame,
-    thresholds: HighValue = HighValue(tip_ratio=0.15),
+    thresholds: HighValue = GENEROUS_HIGH_VALUE,
 ) -> DataFrame:
     """High-value customers with their party size, usual pickup zone and usual payment type.
 
@@ -87,7 +90,7 @@ def value_scores(bills: DataFrame) -> DataFrame:
 
 
 def cohort_retention(bills: DataFrame) -> DataFrame:
-    """For the customers first billed in each week: who is active, and spends what, in later ones."""
+    """Of the customers first billed in each week: who is active, and spends what, later on."""
     weekly = (
         dated_bills(bills)
         .groupBy("customer_id", F.trunc(F.col("billed_at").cast("date"), "week").alias("week"))
@@ -110,7 +113,7 @@ def cohort_retention(bills: DataFrame) -> DataFrame:
     )
 
 
-def journeys(trips: DataFrame, bills: DataFrame, max_stop: timedelta = HOUR) -> DataFrame:
+def journeys(trips: DataFrame, bills: DataFrame, max_stop: timedelta = MAX_STOP) -> DataFrame:
     """Each customer's paid rides, chained into one journey while no stop exceeds `max_stop`."""
     paid = trips.where(is_positive(F.col("fare_amount")) & (F.col(DROPOFF) >= F.col(PICKUP)))
     pieces = session_pieces(
@@ -184,24 +187,45 @@ def account_groups(bills: DataFrame) -> DataFrame:
     return join_many_to_one(members, groups, "component").drop("component", "spent")
 
 
-def high_value_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the high-value customers, reading the tip threshold as 15 percent."""
-    return high_value_profiles(*read_inputs(spark, data_dir, "taxi_trips", "customer_data", "zones"))
+def high_value_customer_profiles(
+    spark: SparkSession, data_dir: str, thresholds: HighValue = GENEROUS_HIGH_VALUE
+) -> DataFrame:
+    """Describe the high-value customers, reading the tip threshold as 15 percent.
+
+    One row per customer above the `thresholds`, with their usual zone, payment type and party size,
+    by which to tailor an offer.
+    """
+    trips, bills, zones = read_inputs(spark, data_dir, "taxi_trips", "customer_data", "zones")
+    return high_value_profiles(trips, bills, zones, thresholds)
 
 
 def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every customer from 1 to 5 on recency, frequency and spending."""
+    """Score every customer from 1 to 5 on recency, frequency and spending.
+
+    One row per customer. Scores are fifths among all customers, so unlike fixed thresholds they
+    keep their meaning as the business grows.
+    """
     return value_scores(read_input(spark, data_dir, "customer_data"))
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each week's new customers through the later weeks."""
+    """Follow each week's new customers through the later weeks.
+
+    One row per first week and later week: how many still ride and what they spend. It shows whether
+    newer customers stay as long as older ones.
+    """
     return cohort_retention(read_input(spark, data_dir, "customer_data"))
 
 
-def customer_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chain a customer's rides that follow each other closely into journeys."""
-    return journeys(*read_inputs(spark, data_dir, "taxi_trips", "customer_data"))
+def customer_journeys(
+    spark: SparkSession, data_dir: str, max_stop: timedelta = MAX_STOP
+) -> DataFrame:
+    """Chain a customer's rides that follow each other closely into journeys.
+
+    One row per customer and journey, which a stop of more than `max_stop` ends. Its ends show where
+    people really travel from and to.
+    """
+    return journeys(*read_inputs(spark, data_dir, "taxi_trips", "customer_data"), max_stop)
 
 
 def customer_overlapping_rides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,5 +238,9 @@ def customer_overlapping_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linked_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the customer accounts that are connected through split fares."""
+    """Group the customer accounts that are connected through split fares.
+
+    One row per customer, with the size and spending of their group, so that value can be judged per
+    household or company.
+    """
     return account_groups(read_input(spark, data_dir, "customer_data"))

@@ -10,6 +10,7 @@ from hailstone.schemas import DROPOFF, PICKUP, ROUTE
 from hailstone.sources.inputs import read_input, read_inputs
 
 WEEKDAYS = ("sunday", "monday", "tuesday", "wednesday", "thursday", "friday", "saturday")
+TOP_PLACES = 3
 BASELINE_DAYS = 28
 SURGE_Z_SCORE = 3
 
@@ -41,7 +42,7 @@ def weekly_rhythm(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return grid.join(by_weekday, ["zone_id", "pickup_hour"], "left").fillna(0, WEEKDAYS)
 
 
-def busiest_zones(trips: DataFrame, zones: DataFrame, places: int = 3) -> DataFrame:
+def busiest_zones(trips: DataFrame, zones: DataFrame, places: int = TOP_PLACES) -> DataFrame:
     """The first `places` zones of every clock hour by pickups; ties go to the lower id."""
     ranking = Window.partitionBy("hour_start").orderBy(F.desc("trips"), "pickup_location_id")
     whole_hour = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -113,20 +114,36 @@ def net_flow(trips: DataFrame) -> DataFrame:
 
 
 def zone_weekday_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay out each zone's weekly rhythm as a complete grid of pickups by hour and weekday."""
+    """Lay out each zone's weekly rhythm as a complete grid of pickups by hour and weekday.
+
+    24 rows per zone, with a column for each weekday and zeros where there were no trips, ready for
+    a heat map or a shift plan.
+    """
     return weekly_rhythm(*read_inputs(spark, data_dir, "taxi_trips", "zones"))
 
 
-def top_zones_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the three busiest pickup zones of every clock hour."""
-    return busiest_zones(*read_inputs(spark, data_dir, "taxi_trips", "zones"))
+def top_zones_per_hour(spark: SparkSession, data_dir: str, places: int = TOP_PLACES) -> DataFrame:
+    """Rank the busiest pickup zones of every clock hour.
+
+    Up to `places` rows per hour, each with the zone's share of that hour's pickups, which shows how
+    concentrated demand was.
+    """
+    return busiest_zones(*read_inputs(spark, data_dir, "taxi_trips", "zones"), places)
 
 
 def zone_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each zone's daily pickups against the weeks before and flag surges."""
+    """Track each zone's daily pickups against the weeks before and flag surges.
+
+    One row per zone and day with trips. A surge lies more than three standard deviations above the
+    28 days before, and usually means an event.
+    """
     return demand_trend(read_input(spark, data_dir, "taxi_trips"))
 
 
 def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where cabs pile up or run short during a day."""
+    """Show where cabs pile up or run short during a day.
+
+    One row per zone and clock hour with a departure or an arrival. A falling `day_balance` means
+    that empty cabs must be brought in.
+    """
     return net_flow(read_input(spark, data_dir, "taxi_trips"))

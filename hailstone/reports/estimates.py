@@ -18,6 +18,7 @@ from hailstone.sources.workspace import checkpointed, output_folder
 SKETCH_BITS = 14
 # A quantile's position is off by about 1/2000 of the group at most.
 QUANTILE_ACCURACY = 2000
+NOTABLE_SHARE = 0.005
 
 _ZONE_MONTH = ["pickup_location_id", "pickup_month"]
 
@@ -56,7 +57,7 @@ def customer_sketches_table(spark: SparkSession, warehouse: str) -> ParquetTable
 
 
 def extend_customer_sketches(trips: DataFrame, bills: DataFrame, sketches: ParquetTable) -> None:
-    """Add the customers of these trips to the stored sketches; adding them twice changes nothing."""
+    """Add these trips' customers to the stored sketches; adding them twice changes nothing."""
     placed = trips.where(F.col(PICKUP).isNotNull() & F.col("pickup_location_id").isNotNull())
     rides = one_per_trip(
         placed, "pickup_location_id", month_start(F.col(PICKUP)).alias("pickup_month")
@@ -89,7 +90,8 @@ def estimated_durations(trips: DataFrame) -> DataFrame:
     shares = [percent / 100 for percent in percents]
     return (
         trips.where((trip_duration() > 0) & F.col("trip_distance").isNotNull())
-        .groupBy(distance_category().alias("distance_category"), F.hour(PICKUP).alias("pickup_hour"))
+        .withColumns({"distance_category": distance_category(), "pickup_hour": F.hour(PICKUP)})
+        .groupBy("distance_category", "pickup_hour")
         .agg(
             F.count("*").alias("row_count"),
             F.percentile_approx(trip_duration(), shares, QUANTILE_ACCURACY).alias("quantiles"),
@@ -99,7 +101,7 @@ def estimated_durations(trips: DataFrame) -> DataFrame:
     )
 
 
-def frequent_routes(trips: DataFrame, min_share: float = 0.005) -> DataFrame:
+def frequent_routes(trips: DataFrame, min_share: float = NOTABLE_SHARE) -> DataFrame:
     """The routes with at least `min_share` of all rows that have a route.
 
     There are few enough routes for every task to count them all before the shuffle. That is
@@ -115,24 +117,42 @@ def frequent_routes(trips: DataFrame, min_share: float = 0.005) -> DataFrame:
 
 
 def trip_metrics_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct trips, zones and routes per monthly file and overall."""
+    """Estimate distinct trips, zones and routes per monthly file and overall.
+
+    One row per file, and one with a null file for all of them. Estimates are off by about a
+    percent, and in return the trips are never shuffled.
+    """
     return estimated_metrics(*read_inputs(spark, data_dir, "taxi_trips", "zones"))
 
 
 def zone_distinct_customers_approx(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate each zone's customers per month and so far, from stored sketches."""
+    """Estimate each zone's customers per month and so far, from stored sketches.
+
+    One row per zone and month. A later run into the same `output_dir` extends the sketches, so past
+    months need not be read again.
+    """
     sketches = customer_sketches_table(spark, output_folder(spark, output_dir))
     extend_customer_sketches(*read_inputs(spark, data_dir, "taxi_trips", "customer_data"), sketches)
     return estimated_customers(sketches.read())
 
 
 def trip_duration_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate typical and worst-case trip durations by distance band and pickup hour."""
+    """Estimate typical and worst-case trip durations by distance band and pickup hour.
+
+    One row per band and hour, from a single pass over the raw rows, for a quick look at files too
+    large to sort.
+    """
     return estimated_durations(read_input(spark, data_dir, "taxi_trips"))
 
 
-def frequent_routes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the routes that carry a notable share of all traffic."""
-    return frequent_routes(read_input(spark, data_dir, "taxi_trips"))
+def frequent_routes_approx(
+    spark: SparkSession, data_dir: str, min_share: float = NOTABLE_SHARE
+) -> DataFrame:
+    """Find the routes that carry a notable share of all traffic.
+
+    One row per route with at least `min_share` of the raw rows: the candidates for a fixed fare or
+    a shuttle.
+    """
+    return frequent_routes(read_input(spark, data_dir, "taxi_trips"), min_share)

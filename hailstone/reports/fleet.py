@@ -47,7 +47,11 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
 
 
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find how many cabs were occupied at once at each day's peak, to size the fleet."""
+    """Find how many cabs were occupied at once at each day's peak, to size the fleet.
+
+    One row per day on which a trip was under way, with the peak, its first instant and the day's
+    occupied hours.
+    """
     return daily_peaks(read_input(spark, data_dir, "taxi_trips"))
 
 

@@ -54,17 +54,28 @@ def service_areas(trips: DataFrame) -> DataFrame:
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank zones by where a cab that keeps following passenger flows ends up."""
+    """Rank zones by where a cab that keeps following passenger flows ends up.
+
+    One row per zone; the scores add up to 1. High scores mark the places for ranks and depots.
+    """
     return flow_rank(*read_inputs(spark, data_dir, "taxi_trips", "zones"))
 
 
 def zone_fastest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the travel time between all connected zones by chaining observed routes."""
+    """Estimate the travel time between all connected zones by chaining observed routes.
+
+    One row per ordered pair of connected zones. It gives a time also for pairs that nobody rode,
+    and shows where a detour beats the direct route.
+    """
     return fastest_paths(read_input(spark, data_dir, "taxi_trips"))
 
 
 def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide the city into service areas."""
+    """Divide the city into service areas.
+
+    One row per zone, with its area. An area's zones exchange more trips with each other than their
+    size suggests, so a cab assigned to one tends to stay in it.
+    """
     return service_areas(read_input(spark, data_dir, "taxi_trips"))
 
 

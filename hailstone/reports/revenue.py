@@ -114,12 +114,20 @@ def revenue_bridge(trips: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report trips, fares, tips and revenue by month, borough and pickup zone, with subtotals."""
+    """Report trips, fares, tips and revenue by month, borough and pickup zone, with subtotals.
+
+    `level` tells a zone's row from the subtotals of a borough, a month and all trips. Refunds
+    count, and every level adds up to the same total.
+    """
     return revenue_by_level(*read_inputs(spark, data_dir, "taxi_trips", "zones"))
 
 
 def tips_by_payment_and_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare tipping across payment types and distance bands."""
+    """Compare tipping across payment types and distance bands.
+
+    One row per combination, with `All` for the margins: the share of trips tipped, and the pooled
+    and median tip ratio, which token fares cannot distort.
+    """
     return tipping_habits(read_input(spark, data_dir, "taxi_trips"))
 
 

@@ -14,6 +14,9 @@ from hailstone.schemas import ROUTE
 from hailstone.sources.inputs import read_input, read_inputs
 from hailstone.sources.workspace import checkpointed
 
+# How many interquartile ranges outside its route's quartiles make a fare an outlier.
+OUTLIER_SPREADS = 3
+
 
 def route_times(rides: DataFrame) -> DataFrame:
     """Per route: the trips, the exact median and 90th percentile of duration, and the speed.
@@ -47,7 +50,9 @@ def travel_time_table(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return named.select(*ROUTE, "pickup_zone", "dropoff_zone", *times.drop(*ROUTE).columns)
 
 
-def fare_outliers(trips: DataFrame, min_trips: int = 10, spreads: int = 3) -> DataFrame:
+def fare_outliers(
+    trips: DataFrame, min_trips: int = 10, spreads: int = OUTLIER_SPREADS
+) -> DataFrame:
     """Trips whose fare lies more than `spreads` interquartile ranges outside its route's quartiles.
 
     Routes with fewer than `min_trips` are not judged.
@@ -68,15 +73,25 @@ def fare_outliers(trips: DataFrame, min_trips: int = 10, spreads: int = 3) -> Da
     fare, q1, q3 = F.col("fare_cents"), F.col("q1_cents"), F.col("q3_cents")
     margin = (q3 - q1) * spreads
     side = F.when(fare - q3 > margin, "high").when(q1 - fare > margin, "low")
-    judged = priced.join(broadcast_if_small(quartiles), list(ROUTE))
-    return one_per_trip(judged.where(side.isNotNull()), *ROUTE, fare, q1, q3).withColumn("side", side)
+    outliers = priced.join(broadcast_if_small(quartiles), list(ROUTE)).where(side.isNotNull())
+    return one_per_trip(outliers, *ROUTE, fare, q1, q3).withColumn("side", side)
 
 
 def route_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the zone-to-zone table of trip counts, typical and slow travel times, and speed."""
+    """Build the zone-to-zone table of trip counts, typical and slow travel times, and speed.
+
+    One row per route, from plausible rides only. Quote the median to a customer, and plan with the
+    90th percentile.
+    """
     return travel_time_table(*read_inputs(spark, data_dir, "taxi_trips", "zones"))
 
 
-def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag trips whose fare is far from what the same route usually costs."""
-    return fare_outliers(read_input(spark, data_dir, "taxi_trips"))
+def route_fare_outliers(
+    spark: SparkSession, data_dir: str, spreads: int = OUTLIER_SPREADS
+) -> DataFrame:
+    """Flag trips whose fare is far from what the same route usually costs.
+
+    One row per such trip, with the route's quartiles and the `side` on which it lies, as a list of
+    meters to inspect.
+    """
+    return fare_outliers(read_input(spark, data_dir, "taxi_trips"), spreads=spreads)

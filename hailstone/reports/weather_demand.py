@@ -40,6 +40,8 @@ from hailstone.schemas import DROPOFF, PICKUP, PRECIPITATION, SUNRISE, SUNSET
 from hailstone.sources.inputs import read_inputs
 from hailstone.sources.workspace import checkpointed
 
+# An older reading says nothing about the weather at a pickup.
+MAX_READING_AGE = 3 * HOUR
 DEMAND_MEASURES = (
     "temperature",
     "humidite_wm",
@@ -50,7 +52,7 @@ DEMAND_MEASURES = (
 
 
 def with_latest_weather(
-    trips: DataFrame, readings: DataFrame, max_age: timedelta = 3 * HOUR
+    trips: DataFrame, readings: DataFrame, max_age: timedelta = MAX_READING_AGE
 ) -> DataFrame:
     """Every trip with the last reading that has a temperature and is not from after its pickup."""
     candidates = readings.where(F.col("temperature").isNotNull()).select(
@@ -104,7 +106,8 @@ def trips_during_rain(trips: DataFrame, readings: DataFrame) -> DataFrame:
     Spells start and end on the hour, so trips are first totalled by their first and last hour.
     """
     spells = checkpointed(rain_spells(readings))
-    rides = one_per_trip(trips.where(F.col(DROPOFF) > F.col(PICKUP)), PICKUP, DROPOFF, "total_amount")
+    lasting = trips.where(F.col(DROPOFF) > F.col(PICKUP))
+    rides = one_per_trip(lasting, PICKUP, DROPOFF, "total_amount")
     last_hour = clock_hour(F.col(DROPOFF) - F.lit(MICROSECOND))
     spans = rides.groupBy(
         clock_hour(F.col(PICKUP)).alias("from_hour"), (last_hour + F.lit(HOUR)).alias("to_hour")
@@ -126,8 +129,9 @@ def demand_correlations(
     )
     keys = ["measure", "hour_start"]
     counts = count_values(values.where(is_finite(F.col("value"))), *keys, "value")
-    medians = running_totals(counts, keys, "value", ["n"]).groupBy(*keys)
-    points = medians.agg(median("value").alias("x")).join(_hourly_trips(trips), "hour_start", "left")
+    ranked = running_totals(counts, keys, "value", ["n"])
+    medians = ranked.groupBy(*keys).agg(median("value").alias("x"))
+    points = medians.join(_hourly_trips(trips), "hour_start", "left")
 
     x, y = F.col("x"), F.coalesce("trips", F.lit(0))
     is_defined = (F.count("*") >= 3) & (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
@@ -173,34 +177,63 @@ def split_by_daylight(
     )
 
 
-def trips_with_latest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to every trip the weather last recorded before it started."""
-    return with_latest_weather(*read_inputs(spark, data_dir, "taxi_trips", "weather_history"))
+def trips_with_latest_weather(
+    spark: SparkSession, data_dir: str, max_age: timedelta = MAX_READING_AGE
+) -> DataFrame:
+    """Attach to every trip the weather last recorded before it started.
+
+    One row per trip. The weather is null if no reading lies within `max_age` before the pickup.
+    None comes from after it, so the result is safe to learn from.
+    """
+    trips, readings = read_inputs(spark, data_dir, "taxi_trips", "weather_history")
+    return with_latest_weather(trips, readings, max_age)
 
 
 def hourly_demand_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise trips by pickup hour and the weather that held then."""
+    """Summarise trips by pickup hour and the weather that held then.
+
+    One row per hour of the day and cleaned description. Each trip counts once; divide by
+    `clock_hours` to compare rare weather with common weather.
+    """
     return demand_by_weather(*read_inputs(spark, data_dir, "taxi_trips", "weather_history"))
 
 
 def zone_rain_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure for every zone how many more pickups an hour brings when it rains."""
+    """Measure for every zone how many more pickups an hour brings when it rains.
+
+    One row per zone. An `uplift` of 1.2 means a fifth more pickups per wet hour, and so where to
+    send cabs when rain is coming.
+    """
     return rain_uplift(*read_inputs(spark, data_dir, "taxi_trips", "weather_history", "zones"))
 
 
 def rain_spells_with_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find unbroken spells of rain, and the trips and revenue on the road during each."""
+    """Find unbroken spells of rain, and the trips and revenue on the road during each.
+
+    One row per run of wet hours, to judge single storms by. A long trip counts in every spell that
+    it overlaps.
+    """
     return trips_during_rain(*read_inputs(spark, data_dir, "taxi_trips", "weather_history"))
 
 
 def weather_demand_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which weather measures move demand, separately for each hour of the day."""
+    """Show which weather measures move demand, separately for each hour of the day.
+
+    One row per measure and hour of the day, with correlation and slope. Keeping the hours apart
+    stops the daily cycle of both from passing for an effect.
+    """
     return demand_correlations(*read_inputs(spark, data_dir, "taxi_trips", "weather_history"))
 
 
-def daylight_trip_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each day's trips in daylight and in darkness."""
-    return split_by_daylight(*read_inputs(spark, data_dir, "taxi_trips", "dim_weather"))
+def daylight_trip_split(
+    spark: SparkSession, data_dir: str, utc_offset: timedelta = CITY_UTC_OFFSET
+) -> DataFrame:
+    """Compare each day's trips in daylight and in darkness.
+
+    One row per pickup date and kind of light. Sunrise and sunset are recorded in UTC, and
+    `utc_offset` brings them onto the trips' clock.
+    """
+    return split_by_daylight(*read_inputs(spark, data_dir, "taxi_trips", "dim_weather"), utc_offset)
 
 
 def _hourly_trips(trips: DataFrame) -> DataFrame:

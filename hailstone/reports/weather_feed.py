@@ -16,13 +16,16 @@ from hailstone.sources.inputs import read_input, read_inputs
 from hailstone.sources.workspace import checkpointed
 
 DESCRIPTION = "description_temps"
+MAX_STALE_HOURS = 6
+# A longer pause between two readings is an outage.
+MAX_PAUSE = HOUR
 
 
 def reading_hour() -> Column:
     return clock_hour(F.col("date_insertion")).alias("hour_start")
 
 
-def hourly_series(readings: DataFrame, max_stale_hours: int = 6) -> DataFrame:
+def hourly_series(readings: DataFrame, max_stale_hours: int = MAX_STALE_HOURS) -> DataFrame:
     """Per hour: the median temperature, mean precipitation and most frequent description.
 
     An hour without readings repeats the last measured one, for up to `max_stale_hours`. Each
@@ -44,7 +47,8 @@ def hourly_series(readings: DataFrame, max_stale_hours: int = 6) -> DataFrame:
         )
     )
     descriptions = count_values(measured, "hour_start", DESCRIPTION)
-    hours = figures.join(most_frequent(descriptions, ["hour_start"], DESCRIPTION), "hour_start", "left")
+    skies = most_frequent(descriptions, ["hour_start"], DESCRIPTION)
+    hours = figures.join(skies, "hour_start", "left")
 
     values = "temperature", "precipitation", DESCRIPTION
     stale = F.col("hours_stale")
@@ -96,7 +100,7 @@ def rain_spells(readings: DataFrame) -> DataFrame:
     return spells.drop("session_no")
 
 
-def outages(readings: DataFrame, longer_than: timedelta = HOUR) -> DataFrame:
+def outages(readings: DataFrame, longer_than: timedelta = MAX_PAUSE) -> DataFrame:
     """The long pauses between neighbouring readings that have a temperature."""
     times = readings.where(F.col("temperature").isNotNull())
     pieces = session_pieces(times, [], ("date_insertion", "date_insertion"), longer_than)
@@ -109,7 +113,7 @@ def outages(readings: DataFrame, longer_than: timedelta = HOUR) -> DataFrame:
 
 
 def outages_with_trips(
-    readings: DataFrame, trips: DataFrame, longer_than: timedelta = HOUR
+    readings: DataFrame, trips: DataFrame, longer_than: timedelta = MAX_PAUSE
 ) -> DataFrame:
     """The feed's outages, each with the number of trips picked up strictly inside it."""
     gaps = checkpointed(outages(readings, longer_than))
@@ -120,11 +124,23 @@ def outages_with_trips(
     return gaps.join(counts, "gap_start", "left").fillna(0, ["trips"])
 
 
-def hourly_weather_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn irregular readings into an hourly series that resists outliers and bridges outages."""
-    return hourly_series(read_input(spark, data_dir, "weather_history"))
+def hourly_weather_series(
+    spark: SparkSession, data_dir: str, max_stale_hours: int = MAX_STALE_HOURS
+) -> DataFrame:
+    """Turn irregular readings into an hourly series that resists outliers and bridges outages.
+
+    One row per clock hour that was measured, or follows a measured one by at most
+    `max_stale_hours`. Charts and models need such even steps.
+    """
+    return hourly_series(read_input(spark, data_dir, "weather_history"), max_stale_hours)
 
 
-def weather_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find outages of the weather feed and count the trips that started during each."""
-    return outages_with_trips(*read_inputs(spark, data_dir, "weather_history", "taxi_trips"))
+def weather_feed_gaps(
+    spark: SparkSession, data_dir: str, longer_than: timedelta = MAX_PAUSE
+) -> DataFrame:
+    """Find outages of the weather feed and count the trips that started during each.
+
+    One row per pause `longer_than` the limit. Its trips are those whose weather is least certain.
+    """
+    readings, trips = read_inputs(spark, data_dir, "weather_history", "taxi_trips")
+    return outages_with_trips(readings, trips, longer_than)

@@ -126,6 +126,11 @@ WEATHER_TABLE = StructType(
 )
 
 
+def narrowed(schema: StructType, *names: str) -> StructType:
+    """The named fields of a layout, in that order."""
+    return StructType([schema[name] for name in names])
+
+
 class SchemaError(ValueError):
     """An input lacks a column that a job needs, or holds it with an unusable type."""
 

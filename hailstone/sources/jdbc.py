@@ -179,7 +179,7 @@ class Database:
 
 
 def session_database(spark: SparkSession) -> Database:
-    """The database named by the settings `spark.hailstone.jdbc.url`, `.user`, `.password` and so on.
+    """The database that the settings `spark.hailstone.jdbc.url`, `.user` and `.password` name.
 
     `.maxConnections` limits how many tasks use it at once; the others go to the JDBC connector.
     Without them, a single-process session gets a new embedded database of its own, for trials.

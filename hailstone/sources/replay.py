@@ -22,7 +22,7 @@ def replay_input(
     inbox: str,
     batches: int = BATCHES,
 ) -> DataFrame:
-    """An input table as a stream that takes about `batches` batches.
+    """The columns `schema` of an input table, as a stream that takes about `batches` batches.
 
     A table of enough files is streamed where it lies. Spark cannot split a file between batches,
     so a table of fewer is first dealt out, unchanged and only once, into the folder `inbox`.
@@ -33,9 +33,11 @@ def replay_input(
         return stream_input(spark, data_dir, table, schema, maxFilesPerTrigger=limit)
     folder = Folder(spark, inbox)
     if not folder.has(SUCCESS_MARKER):
-        dealt = _in_deliveries(read_input(spark, data_dir, table), schema.names[0], batches)
+        rows = read_input(spark, data_dir, table).select(*schema.names)
+        dealt = _in_deliveries(rows, schema.names[0], batches)
         dealt.write.mode("append").options(**MARK_SUCCESS).partitionBy("delivery").parquet(inbox)
-    return stream_parquet(spark, inbox, schema, maxFilesPerTrigger=_files_per_batch(folder, batches))
+    limit = _files_per_batch(folder, batches)
+    return stream_parquet(spark, inbox, schema, maxFilesPerTrigger=limit)
 
 
 def unpack_weather_files(files: DataFrame, landing: str, deliveries: int = BATCHES) -> None:

@@ -22,7 +22,10 @@ from hailstone.schemas import BILLS, DROPOFF, TRIPS
 from hailstone.sources.inputs import stream_input
 from hailstone.sources.tables import ParquetTable
 from hailstone.sources.workspace import output_folder, written
-from hailstone.streaming.runner import StreamRun, progress_folder, start_stream
+from hailstone.streaming.runner import UNTIL_DONE, Pace, StreamRun, start_stream
+
+# A bill is timely up to this long after the dropoff.
+BILLING_DELAY = HOUR
 
 TRIP_ENDS = f"trip_id bigint, {DROPOFF} timestamp_ntz"
 MATCHED = f"{TRIP_ENDS}, customer_id bigint, total_spent double, billed_at timestamp_ntz"
@@ -48,7 +51,8 @@ class MatchTables(NamedTuple):
         """Each trip with every timely bill, or once without one."""
         both = self.matched.read().unionByName(self.unmatched.read(), allowMissingColumns=True)
         is_matched = F.col("billed_at").isNotNull().alias("is_matched")
-        return both.select("trip_id", DROPOFF, is_matched, "customer_id", "total_spent", "billed_at")
+        bill = "customer_id", "total_spent", "billed_at"
+        return both.select("trip_id", DROPOFF, is_matched, *bill)
 
 
 class MilestoneTables(NamedTuple):
@@ -63,7 +67,9 @@ class MilestoneTables(NamedTuple):
         )
 
 
-def timely_bills(trip_ends: DataFrame, bills: DataFrame, within: timedelta = HOUR) -> DataFrame:
+def timely_bills(
+    trip_ends: DataFrame, bills: DataFrame, within: timedelta = BILLING_DELAY
+) -> DataFrame:
     """The bills issued from their trip's dropoff to `within` after it, with that dropoff."""
     in_time = F.col("billed_at").between(F.col(DROPOFF), F.col(DROPOFF) + F.lit(within))
     return join_many_to_one(bills, trip_ends, "trip_id").where(in_time)
@@ -74,7 +80,7 @@ def start_billing_match(
     bills: DataFrame,
     tables: MatchTables,
     run: StreamRun,
-    within: timedelta = HOUR,
+    within: timedelta = BILLING_DELAY,
 ) -> StreamingQuery:
     """Keep every trip's timely bills in a table, whichever of the two streams is ahead.
 
@@ -96,7 +102,8 @@ def start_billing_match(
         matched.append(pairs, label)
 
         billed = matched.read_label(label).select("trip_id", F.lit(True).alias("is_billed"))
-        both = new_trips.withColumn("is_new", F.lit(True)).join(billed.distinct(), "trip_id", "full")
+        arrived = new_trips.withColumn("is_new", F.lit(True))
+        both = arrived.join(billed.distinct(), "trip_id", "full")
         changes = both.where(F.col("is_new").isNull() | F.col("is_billed").isNull())
         unmatched.merge(changes, delete_when=F.col("is_billed"), label=label)
 
@@ -151,23 +158,40 @@ def start_milestones(
 
 
 def stream_trip_billing_match(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = UNTIL_DONE,
+    within: timedelta = BILLING_DELAY,
 ) -> DataFrame:
-    """Match the trip stream with the billing stream, showing trips not billed within an hour."""
+    """Match the trip stream with the billing stream, showing trips not billed within an hour.
+
+    One row per trip and bill issued `within` that time of the dropoff, and one per trip without
+    such a bill, which billing should chase. Either stream may be ahead.
+    """
     root = output_folder(spark, output_dir)
     trips = stream_input(spark, data_dir, "taxi_trips", TRIPS)
     bills = stream_input(spark, data_dir, "customer_data", BILLS)
-    tables, run = MatchTables.at(spark, root), StreamRun(progress_folder(root, "trips_billed"))
-    start_billing_match(trips, bills, tables, run).awaitTermination()
+    tables, run = MatchTables.at(spark, root), pace.run_for(root, "trips_billed")
+    start_billing_match(trips, bills, tables, run, within).awaitTermination()
     return tables.read()
 
 
 def stream_customer_milestones(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = UNTIL_DONE,
+    trips: int = HighValue.trips,
+    spent: float = HighValue.spent,
 ) -> DataFrame:
-    """Stream the bills, and report when each customer first passed the high-value thresholds."""
+    """Stream the bills, and report when each customer first passed the high-value thresholds.
+
+    One row per customer with more than `trips` bills that sum to more than `spent`, to trigger a
+    reward. A late bill may move or withdraw a milestone.
+    """
     root = output_folder(spark, output_dir)
     bills = stream_input(spark, data_dir, "customer_data", BILLS)
-    tables, run = MilestoneTables.at(spark, root), StreamRun(progress_folder(root, "milestones"))
-    start_milestones(bills, tables, run).awaitTermination()
+    tables, run = MilestoneTables.at(spark, root), pace.run_for(root, "milestones")
+    start_milestones(bills, tables, run, HighValue(trips, spent)).awaitTermination()
     return tables.milestones.read()

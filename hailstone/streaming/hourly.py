@@ -10,7 +10,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from hailstone.functions.clock import HOUR, clock_hour
 from hailstone.functions.numbers import sum_or_zero
@@ -18,11 +17,13 @@ from hailstone.functions.trips import TRIP_TOTALS, trip_totals
 from hailstone.ingest.enrich import enrich_trips
 from hailstone.marts.trip_weather import by_sunrise_hour, combine_hourly_counts
 from hailstone.operators.dedupe import one_per_trip
-from hailstone.schemas import FACT_TRIPS, PICKUP, TRIPS, WEATHER_TABLE
+from hailstone.schemas import FACT_TRIPS, PICKUP, TRIPS, WEATHER_TABLE, narrowed
 from hailstone.sources.inputs import stream_input
 from hailstone.sources.tables import ParquetTable
 from hailstone.sources.workspace import output_folder
-from hailstone.streaming.runner import StreamRun, progress_folder, start_stream
+from hailstone.streaming.runner import UNTIL_DONE, Pace, StreamRun, start_stream
+
+LATE_AFTER = 2 * HOUR
 
 ZONE_DEMAND = """
     hour_start timestamp_ntz, pickup_location_id bigint,
@@ -44,7 +45,7 @@ class DemandTables(NamedTuple):
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "DemandTables":
         kept = "trip_id", PICKUP, "pickup_location_id", "total_amount", "received_at"
-        seen = StructType([TRIPS[name] for name in kept])
+        seen = narrowed(TRIPS, *kept)
         return cls(
             ParquetTable(spark, f"{folder}/demand_trips_seen", seen, key=["trip_id"]),
             ParquetTable(spark, f"{folder}/zone_hourly_demand", ZONE_DEMAND, key=_ZONE_HOUR),
@@ -58,8 +59,7 @@ class SummaryTables(NamedTuple):
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "SummaryTables":
-        kept = "trip_id", "pickup_hour", "trip_duration", "tip_percentage"
-        seen = StructType([FACT_TRIPS[name] for name in kept])
+        seen = narrowed(FACT_TRIPS, "trip_id", "pickup_hour", "trip_duration", "tip_percentage")
         return cls(
             ParquetTable(spark, f"{folder}/summary_trips_seen", seen, key=["trip_id"]),
             ParquetTable(spark, f"{folder}/hourly_counts", HOURLY_COUNTS, key=_HOUR_AND_SKY),
@@ -68,7 +68,7 @@ class SummaryTables(NamedTuple):
 
 
 def start_zone_demand(
-    trips: DataFrame, tables: DemandTables, run: StreamRun, late_after: timedelta = 2 * HOUR
+    trips: DataFrame, tables: DemandTables, run: StreamRun, late_after: timedelta = LATE_AFTER
 ) -> StreamingQuery:
     """Keep pickups and revenue per clock hour and zone current, rewriting only the changed hours.
 
@@ -123,24 +123,35 @@ def start_hourly_summary(
 
 
 def stream_zone_hourly_demand(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = UNTIL_DONE,
+    late_after: timedelta = LATE_AFTER,
 ) -> DataFrame:
-    """Stream the trips into pickups and revenue per zone and hour, late trips included."""
+    """Stream the trips into pickups and revenue per zone and hour, late trips included.
+
+    One row per clock hour and zone, for dispatchers. `late_trips` tells how much of it was still
+    unknown `late_after` the hour's end.
+    """
     root = output_folder(spark, output_dir)
     trips = stream_input(spark, data_dir, "taxi_trips", TRIPS)
-    tables, run = DemandTables.at(spark, root), StreamRun(progress_folder(root, "zone_demand"))
-    start_zone_demand(trips, tables, run).awaitTermination()
+    tables, run = DemandTables.at(spark, root), pace.run_for(root, "zone_demand")
+    start_zone_demand(trips, tables, run, late_after).awaitTermination()
     return tables.demand.read()
 
 
 def stream_hourly_summary_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_DONE
 ) -> DataFrame:
-    """Stream trips and daily readings into the hourly summary."""
+    """Stream trips and daily readings into the hourly summary.
+
+    Gives the rows of `trip_summary_per_hour`, at the cost of the new rows instead of a rebuild.
+    """
     root = output_folder(spark, output_dir)
     trips = stream_input(spark, data_dir, "taxi_trips", TRIPS)
     readings = stream_input(spark, data_dir, "dim_weather", WEATHER_TABLE)
-    tables, run = SummaryTables.at(spark, root), StreamRun(progress_folder(root, "hourly_summary"))
+    tables, run = SummaryTables.at(spark, root), pace.run_for(root, "hourly_summary")
     start_hourly_summary(trips, readings, tables, run).awaitTermination()
     return tables.summary.read()
 

@@ -41,6 +41,20 @@ class StreamRun:
     compact_after: int | None = None
 
 
+@dataclass(frozen=True)
+class Pace:
+    """The part of a `StreamRun` that a job leaves to its caller."""
+
+    every: timedelta | None = None
+    compact_after: int | None = None
+
+    def run_for(self, root: str, table: str) -> StreamRun:
+        return StreamRun(progress_folder(root, table), self.every, self.compact_after)
+
+
+UNTIL_DONE = Pace()
+
+
 class LostProgressError(RuntimeError):
     """A table holds streamed batches that the checkpoint does not know of."""
 

@@ -6,21 +6,20 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from hailstone.ingest.corrections import CURRENT_VALUES, is_withdrawal, latest_corrections
-from hailstone.ingest.fact import FACT_NAME, fact_rows, fact_table
+from hailstone.ingest.fact import FACT_INPUTS, FACT_NAME, fact_rows, fact_table
 from hailstone.operators.dedupe import one_per_trip
 from hailstone.quality.constraints import require_unique
-from hailstone.schemas import CORRECTIONS, TRIPS
-from hailstone.sources.inputs import read_input
+from hailstone.schemas import CORRECTIONS, TRIPS, narrowed
+from hailstone.sources.inputs import read_input, stream_input
 from hailstone.sources.replay import replay_input
 from hailstone.sources.tables import ParquetTable
 from hailstone.sources.workspace import output_folder
-from hailstone.streaming.runner import StreamRun, progress_folder, start_stream
+from hailstone.streaming.runner import UNTIL_DONE, Pace, StreamRun, start_stream
 
 
 def current_trips_table(spark: SparkSession, warehouse: str) -> ParquetTable:
     """Each trip as it now stands, with the id of the correction that made it so, if any."""
-    names = "trip_id", "correction_id", *CURRENT_VALUES
-    schema = StructType([CORRECTIONS[name] for name in names])
+    schema = narrowed(CORRECTIONS, "trip_id", "correction_id", *CURRENT_VALUES)
     return ParquetTable(spark, f"{warehouse}/current_trips", schema, key=["trip_id"])
 
 
@@ -43,7 +42,9 @@ def start_fact_load(
     )
 
 
-def start_corrections(corrections: DataFrame, table: ParquetTable, run: StreamRun) -> StreamingQuery:
+def start_corrections(
+    corrections: DataFrame, table: ParquetTable, run: StreamRun
+) -> StreamingQuery:
     """Merge corrections into the table of current trips, in whatever order they arrive.
 
     The stream's state is the winning correction of each corrected trip, deletes included. So an
@@ -57,26 +58,45 @@ def start_corrections(corrections: DataFrame, table: ParquetTable, run: StreamRu
     return start_stream(winners, merge_batch, [table], run, "update")
 
 
-def stream_fact_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream the raw trips, in several batches, into the fact table and return its rows."""
+def stream_fact_trips(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_DONE
+) -> DataFrame:
+    """Stream the raw trips, in several batches, into the fact table and return its rows.
+
+    Keeps the marts current between daily runs. The table has one row per trip, however long after
+    the first a copy arrives.
+    """
     root = output_folder(spark, output_dir)
-    arriving = replay_input(spark, data_dir, "taxi_trips", TRIPS, f"{root}/inbox/trips")
+    schema = narrowed(TRIPS, "trip_id", *FACT_INPUTS)
+    arriving = _arrivals(spark, data_dir, "taxi_trips", schema, f"{root}/inbox/trips", pace)
     zones, fact = read_input(spark, data_dir, "zones"), fact_table(spark, root)
-    run = StreamRun(progress_folder(root, FACT_NAME))
-    start_fact_load(arriving, zones, fact, run).awaitTermination()
+    start_fact_load(arriving, zones, fact, pace.run_for(root, FACT_NAME)).awaitTermination()
     return fact.read()
 
 
 def stream_corrections_apply(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_DONE
 ) -> DataFrame:
-    """Store the trips, stream the corrections into them in several batches, and return them."""
+    """Store the trips, stream the corrections into them in several batches, and return them.
+
+    One row per remaining trip, with the id of the correction that decided it. The result is the
+    same in whatever order the corrections arrive.
+    """
     root = output_folder(spark, output_dir)
     table = current_trips_table(spark, root)
     if table.is_unwritten():
         table.replace(uncorrected(read_input(spark, data_dir, "taxi_trips")))
-    inbox = f"{root}/inbox/corrections"
-    arriving = replay_input(spark, data_dir, "trip_corrections", CORRECTIONS, inbox)
-    run = StreamRun(progress_folder(root, "current_trips"))
-    start_corrections(arriving, table, run).awaitTermination()
+    needed = "correction_id", "trip_id", "issued_at", "change_kind", *CURRENT_VALUES
+    schema, inbox = narrowed(CORRECTIONS, *needed), f"{root}/inbox/corrections"
+    arriving = _arrivals(spark, data_dir, "trip_corrections", schema, inbox, pace)
+    start_corrections(arriving, table, pace.run_for(root, "current_trips")).awaitTermination()
     return table.read()
+
+
+def _arrivals(
+    spark: SparkSession, data_dir: str, table: str, schema: StructType, inbox: str, pace: Pace
+) -> DataFrame:
+    """A lasting stream watches the table itself; a single run takes it in several batches."""
+    if pace.every is None:
+        return replay_input(spark, data_dir, table, schema, inbox)
+    return stream_input(spark, data_dir, table, schema)

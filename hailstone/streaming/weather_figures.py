@@ -12,7 +12,7 @@ from hailstone.sources.inputs import read_input, stream_input
 from hailstone.sources.ndjson import landed_readings
 from hailstone.sources.tables import ParquetTable
 from hailstone.sources.workspace import output_folder, written
-from hailstone.streaming.runner import StreamRun, progress_folder, start_stream, start_upserts
+from hailstone.streaming.runner import UNTIL_DONE, Pace, StreamRun, start_stream, start_upserts
 
 SLIDING_STATS = """
     window_start timestamp_ntz, readings bigint, min_temperature double, max_temperature double,
@@ -71,26 +71,34 @@ def sliding_stats(files: DataFrame, length: str = "3 hours", step: str = "1 hour
 
 
 def stream_weather_observations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_DONE
 ) -> DataFrame:
-    """Stream the weather answers into a table with one row per observation."""
+    """Stream the weather answers into a table with one row per observation.
+
+    Collectors poll more often than the service observes, which would overweight some moments. The
+    earliest fetch stands for an observation, even if it arrives last.
+    """
     root = output_folder(spark, output_dir)
     responses = stream_input(spark, data_dir, "weather_responses", WEATHER_RESPONSES)
     observations, quarantine = observations_table(spark, root), unobserved_table(spark, root)
-    run = StreamRun(progress_folder(root, "weather_observations"))
+    run = pace.run_for(root, "weather_observations")
     start_observations(responses, observations, quarantine, run).awaitTermination()
     return observations.read().drop("fetched_at")
 
 
 def stream_weather_sliding_stats(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_DONE
 ) -> DataFrame:
-    """Stream the landed weather files into three-hour figures that advance hourly."""
+    """Stream the landed weather files into three-hour figures that advance hourly.
+
+    One row per window: its temperatures, strongest gust and wet readings, for a live display. A
+    late file revises the windows that it falls in.
+    """
     root = output_folder(spark, output_dir)
     files = stream_input(spark, data_dir, "weather_files", WEATHER_FILES)
     if has_few_splits(read_input(spark, data_dir, "weather_files")):
         files = files.repartition("file_path")
     table = sliding_stats_table(spark, root)
-    run = StreamRun(progress_folder(root, "weather_windows"))
+    run = pace.run_for(root, "weather_windows")
     start_upserts(sliding_stats(files), table, run).awaitTermination()
     return table.read()

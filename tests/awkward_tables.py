@@ -89,7 +89,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "weather_files": [draw.landed_file(number) for number in range(100)] + draw.resent_files(),
         "weather_legacy_files": [draw.legacy_file(number) for number in range(100)],
         "dim_weather": [draw.reading(number) for number in range(40)],
-        "weather_history": [draw.reading(number) for number in range(-3, 300)] + draw.stored_again(),
+        "weather_history": [draw.reading(number) for number in range(-3, 300)] + draw.stored_again(
+            
+        ),
     }
 
 
@@ -114,13 +116,17 @@ class _Draw(random.Random):
             schemas.PICKUP: self.mostly([pickup], [None]),
             schemas.DROPOFF: self.mostly([pickup + timedelta(seconds=seconds)], [None]),
             "passenger_count": self.choice([0, 1, 4, None]),
-            "trip_distance": self.mostly([0.7, 2.0, 2.01, 5.0, 200.0], [-1, 201, *ODD_NUMBERS], 0.2),
+            "trip_distance": self.mostly(
+                [0.7, 2.0, 2.01, 5.0, 200.0], [-1, 201, *ODD_NUMBERS], 0.2
+            ),
             "rate_code": self.mostly([1, 1, 2], [99, None]),
             "store_and_fwd_flag": self.choice(["N", "Y ", "", None]),
             "pickup_location_id": self.mostly([1, 1, 1, 0, 2, 3, 4, 5], [None, 99]),
             "dropoff_location_id": self.mostly([1, 2, 2, 3, 6], [None, -7]),
             "payment_type": self.choice([1, 1, 1, 2, 3, 4, 0, 2**32 + 1, None]),
-            "fare_amount": self.mostly([10.0, 10.0, 10.125, 11.0], [0, 0.01, -10.0, 500.0, None], 0.2),
+            "fare_amount": self.mostly(
+                [10.0, 10.0, 10.125, 11.0], [0, 0.01, -10.0, 500.0, None], 0.2
+            ),
             "extra": self.mostly([0.0, 0.5], ODD_NUMBERS),
             "tip_amount": self.mostly([0.0, 1.5, 2.0, 3.0], [-1.0, 90.0, None]),
             "tolls_amount": None,
@@ -154,7 +160,9 @@ class _Draw(random.Random):
         meter = self.meter()
         zones = meter["pickup_location_id"], meter["dropoff_location_id"]
         payment = self.choice([1, 2, 6, None])
-        return {**meter, "pulocationid": zones[0], "dolocationid": zones[1], "payment_type": payment}
+        return {
+            **meter, "pulocationid": zones[0], "dolocationid": zones[1], "payment_type": payment
+        }
 
     def bill(self, trip: dict) -> dict:
         delay = self.choice([-1, 0, 300_000_000, 3_600_000_000, 3_600_000_001]) * MICRO
@@ -202,12 +210,16 @@ class _Draw(random.Random):
 
     def resent_files(self) -> list[dict]:
         text = json.dumps(self.json_record())
-        return [{"file_path": f"r/{n}", "landed_at": self.time(), "content": text} for n in range(9)]
+        return [
+            {"file_path": f"r/{n}", "landed_at": self.time(), "content": text} for n in range(9)
+        ]
 
     def legacy_file(self, number: int) -> dict:
         spell = self.choice([str.title, str.upper, lambda name: f"{name.title()})"])
         record = {spell(name): value for name, value in self.json_record().items()}
-        record |= self.choice([{}, {"tempe)rature": 3}, {"temperaturE": "n/a"}, {"other": {"a": 1}}])
+        record |= self.choice(
+            [{}, {"tempe)rature": 3}, {"temperaturE": "n/a"}, {"other": {"a": 1}}]
+        )
         text = json.dumps(record, indent=2).replace("\n", self.choice(["\n", "\r\n"]))
         stamp = self.choice(["20230312_023000", "20221231_235959", "20220230_100000", "2022_1"])
         return {"file_path": f"{number}/weather_data_{stamp}.json", "content": self.damaged(text)}
@@ -221,7 +233,9 @@ class _Draw(random.Random):
             "rain": self.choice([{"1h": 0.3}, {"3h": 1}]),
             "sys": {"sunrise": self.choice([1678604400, 1678586400, -1]), "sunset": 1678665599},
             "dt": 1678600800 + 1800 * self.randrange(30),
-            **self.choice([{}, {'n:1,"a\\': [[-1.5e-7, "x\\"], {"b.c": None}]}, {"Main": '{"a":1}'}]),
+            **self.choice(
+                [{}, {'n:1,"a\\': [[-1.5e-7, "x\\"], {"b.c": None}]}, {"Main": '{"a":1}'}]
+            ),
         }
         for _ in range(self.choice([0, 0, 1, 2])):
             parent = self.choice([document, *(v for v in document.values() if isinstance(v, dict))])

@@ -51,7 +51,9 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | It
 def _sorted_rows(rows) -> list[tuple]:
     def order(row: tuple):
         exact = [repr(value) for value in row if not isinstance(value, float)]
-        rough = [f"{round(value, 7) + 0.0:.8g}" if isinstance(value, float) else "" for value in row]
+        rough = [
+            f"{round(value, 7) + 0.0:.8g}" if isinstance(value, float) else "" for value in row
+        ]
         return exact, rough
 
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=order)

@@ -49,7 +49,9 @@ def test_high_value_thresholds_are_strict(frame):
     assert sorted(row.customer_id for row in lenient.collect()) == [1, 2, 3, 4]
 
 
-def test_models_are_published_as_views_or_tables_and_replaced(spark, sources, awkward_dir, tmp_path):
+def test_models_are_published_as_views_or_tables_and_replaced(
+    spark, sources, awkward_dir, tmp_path
+):
     chosen = models.with_materialization({"trip_metrics": models.TABLE})
     fewer = {**sources, "fact_taxi_trips": sources["fact_taxi_trips"].where("trip_id < 9")}
     for given in (fewer, sources):

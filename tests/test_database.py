@@ -65,7 +65,9 @@ def test_streamed_readings_survive_a_failed_write_and_a_restart_adds_nothing(
 def test_marts_are_built_from_a_warehouse_with_time_columns(spark, tiny_dir, database, tmp_path):
     fact_trips_to_database(spark, tiny_dir, database)
     columns = [
-        f'"{field.name}" TIME' if field.name in (SUNRISE, SUNSET) else database.dialect.column(field)
+        f'"{field.name}" TIME' if field.name in (SUNRISE, SUNSET) else database.dialect.column(
+            field
+        )
         for field in WEATHER_TABLE
     ]
     database.create_if_absent(spark, "weather_data", columns)

@@ -36,7 +36,9 @@ SORTED_DURATIONS = expand("""
 
 
 def assert_near(estimated, exact, key_columns: int) -> None:
-    got, wanted = ({tuple(r[:key_columns]): r[key_columns:] for r in rows} for rows in (estimated, exact))
+    got, wanted = (
+        {tuple(r[:key_columns]): r[key_columns:] for r in rows} for rows in (estimated, exact)
+    )
     assert got.keys() == wanted.keys()
     for key, figures in wanted.items():
         assert got[key] == pytest.approx(figures, rel=0.05, abs=2), key

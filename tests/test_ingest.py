@@ -71,7 +71,9 @@ def test_enrichment_reports_its_schema_and_five_rows(spark, awkward_dir, caplog)
 
 
 def test_fact_loads_add_only_missing_trips(spark, trips, zones, awkward_dir, tmp_path):
-    fact.load_fact(trips.where("trip_id between 10 and 500"), zones, fact.fact_table(spark, tmp_path))
+    fact.load_fact(
+        trips.where("trip_id between 10 and 500"), zones, fact.fact_table(spark, tmp_path)
+    )
     for _ in range(2):
         loaded = fact.fact_trips_load(spark, awkward_dir, tmp_path)
         assert_matches_sql(loaded, plain_sql("ingest/fact_trips"), awkward_dir)
@@ -143,7 +145,9 @@ def test_stacked_sources_are_stored_whole_and_replace_an_earlier_table(
 ):
     for _ in range(2):
         archive.trip_sources_union(spark, awkward_dir, tmp_path)
-    timed = [t for t in awkward["taxi_trips"] + awkward["trip_archive"] if t["tpep_pickup_datetime"]]
+    timed = [
+        t for t in awkward["taxi_trips"] + awkward["trip_archive"] if t["tpep_pickup_datetime"]
+    ]
     assert open_table(spark, f"{tmp_path}/all_trips").read().count() == len(timed)
     assert spark.table("card_paid_trips").count() == sum(t["payment_type"] == 1 for t in timed)
 
@@ -171,7 +175,9 @@ def test_saved_answers_land_with_explicit_nulls_and_unescaped_text(spark, tmp_pa
 
     (line,) = "".join(f.read_text("utf-8") for f in tmp_path.glob("landing/*.json")).splitlines()
     assert '"légère pluie"' in line
-    values = ["légère pluie", 2.68, 1, 50, 1000, None, None, 1.5, 90, 0, 0, 20, "11:15:00", "23:59:59"]
+    values = [
+        "légère pluie", 2.68, 1, 50, 1000, None, None, 1.5, 90, 0, 0, 20, "11:15:00", "23:59:59"
+    ]
     assert json.loads(line) == dict(zip(WEATHER_RECORD.names, values))
     assert [row.body for row in quarantine.read().collect()] == [json.dumps(ANSWER)[:-9]]
 

@@ -47,7 +47,9 @@ def bills(spark, sample_dir):
 def test_durations_halve_the_baselines_error(spark, trips, sample_dir, tmp_path):
     readings = read_input(spark, sample_dir, "weather_history")
     scored, figures = duration.predict_durations(trips, readings, str(tmp_path))
-    rides = table(f"SELECT trip_id, duration, pickup < '2023-04-01' AS old FROM {RIDES}", sample_dir)
+    rides = table(
+        f"SELECT trip_id, duration, pickup < '2023-04-01' AS old FROM {RIDES}", sample_dir
+    )
     earlier, later = rides[rides.old], rides[~rides.old]
     assert_rows(scored.drop("predicted_seconds"), later[["trip_id", "duration"]].values.tolist())
 
@@ -57,7 +59,9 @@ def test_durations_halve_the_baselines_error(spark, trips, sample_dir, tmp_path)
     assert error < baseline / 2
     assert list(figures.values()) == pytest.approx([error, baseline])
 
-    known_at_pickup = trips.select("trip_id", PICKUP, "pickup_location_id", "trip_distance", "rate_code")
+    known_at_pickup = trips.select(
+        "trip_id", PICKUP, "pickup_location_id", "trip_distance", "rate_code"
+    )
     features = duration.duration_features(known_at_pickup.distinct(), readings)
     again = duration.with_predicted_seconds(load_model(spark, str(tmp_path)), features)
     again = again.join(scored, "trip_id", "semi").select("trip_id", "predicted_seconds")
@@ -101,7 +105,9 @@ def test_lapses_are_ranked_without_a_look_at_the_future(spark, trips, bills, sam
     stored = with_probability(load_model(spark, str(tmp_path)), history)
     for other in (blind, stored):
         probabilities = dict(other.select("customer_id", "probability").collect())
-        assert probabilities == pytest.approx(dict(zip(rows.customer_id, rows.probability)), abs=1e-6)
+        assert probabilities == pytest.approx(
+            dict(zip(rows.customer_id, rows.probability)), abs=1e-6
+        )
 
 
 def test_the_forecast_beats_the_week_before_from_the_past_alone(spark, trips, sample_dir, tmp_path):

@@ -121,7 +121,9 @@ def test_latest_readings(frame, tolerance):
         if recent := [(at, number) for at, number in offered if 0 <= time - at <= tolerance]:
             expected.append((minutes(time), minutes(max(recent)[0]), max(recent)[1]))
     events = frame([(minutes(time),) for time in asked], "time timestamp_ntz")
-    readings = frame([(minutes(at), n) for at, n in [*offered, (None, 99)]], "at timestamp_ntz, id int")
+    readings = frame(
+        [(minutes(at), n) for at, n in [*offered, (None, 99)]], "at timestamp_ntz, id int"
+    )
     found = latest_readings(events, readings, "time", "at", "id", timedelta(minutes=tolerance))
     assert_rows(found, expected)
 
@@ -161,5 +163,7 @@ def test_sessions(frame, pause):
         "key string, start timestamp_ntz, end timestamp_ntz",
     )
     spans_in_piece = F.count("*").alias("n")
-    pieces = session_pieces(rows, ["key"], ("start", "end"), timedelta(minutes=pause), spans_in_piece)
+    pieces = session_pieces(
+        rows, ["key"], ("start", "end"), timedelta(minutes=pause), spans_in_piece
+    )
     assert_rows(pieces.groupBy("key", "session_no").sum("n"), [(*k, n) for k, n in sizes.items()])

@@ -37,13 +37,17 @@ STREAMS = {
         ["taxi_trips", "customer_data"],
         "trips_billed",
     ),
-    "stream_customer_milestones": ("streaming/milestones", ["customer_data"], "customer_bills_seen"),
+    "stream_customer_milestones": (
+        "streaming/milestones", ["customer_data"], "customer_bills_seen"
+    ),
     "stream_weather_observations": (
         "streaming/weather_observations",
         ["weather_responses"],
         "observation_quarantine",
     ),
-    "stream_weather_sliding_stats": ("streaming/sliding_stats", ["weather_files"], "weather_windows"),
+    "stream_weather_sliding_stats": (
+        "streaming/sliding_stats", ["weather_files"], "weather_windows"
+    ),
 }
 
 
@@ -53,7 +57,9 @@ def test_in_shuffled_deliveries_with_a_failure(spark, awkward, tmp_path, break_w
     data_dir, output_dir = tmp_path / "data", tmp_path / "output"
     for name in {"taxi_trips", "zones"} - set(streamed):
         deliver(data_dir, name, awkward[name])
-    arrivals = {name: random.Random(5).sample(awkward[name], len(awkward[name])) for name in streamed}
+    arrivals = {
+        name: random.Random(5).sample(awkward[name], len(awkward[name])) for name in streamed
+    }
 
     for delivery in range(3):
         for name, rows in arrivals.items():
@@ -104,7 +110,9 @@ class WeatherFeed:
 
     def start(self, progress: str = "progress", **how):
         records = stream_weather_ndjson(self.spark, f"{self.root}/landing")
-        return start_weather_ingest(records, self.table, StreamRun(f"{self.root}/{progress}", **how))
+        return start_weather_ingest(
+            records, self.table, StreamRun(f"{self.root}/{progress}", **how)
+        )
 
     def temperatures_by_id(self) -> list[float]:
         return [row.temperature for row in self.table.read().orderBy("id").collect()]
