@@ -48,14 +48,25 @@ def file_names(trips: DataFrame) -> list[str]:
 
 
 def describe_trip_files(trips: DataFrame) -> DataFrame:
-    """Per file: rows, trips, span of pickups, and rows picked up outside their arrival month."""
+    """Per file: rows, trips, span of pickups, and rows picked up outside their arrival month.
+
+    Ids are ticked off in words of 64 bits. That counts them exactly and, as a file's ids are close
+    together, shuffles one row for dozens of trips.
+    """
     off_month = month_start(F.col(PICKUP)) != month_start(F.col("received_at"))
-    return trips.groupBy("source_file").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("trip_id").alias("trip_count"),
-        F.min(PICKUP).alias("first_pickup"),
-        F.max(PICKUP).alias("last_pickup"),
-        F.count_if(off_month).alias("off_month_rows"),
+    words = trips.groupBy("source_file", F.shiftright("trip_id", 6)).agg(
+        F.count("*").alias("rows"),
+        F.bit_or(F.expr("shiftleft(1L, int(trip_id & 63))")).alias("ticked"),
+        F.min(PICKUP).alias("first"),
+        F.max(PICKUP).alias("last"),
+        F.count_if(off_month).alias("off_month"),
+    )
+    return words.groupBy("source_file").agg(
+        F.sum("rows").alias("row_count"),
+        F.sum(F.bit_count("ticked")).alias("trip_count"),
+        F.min("first").alias("first_pickup"),
+        F.max("last").alias("last_pickup"),
+        F.sum("off_month").alias("off_month_rows"),
     )
 
 

@@ -4,13 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.functions.strict_json import STANDARD_JSON, with_parsed_object
+from hailstone.operators.joins import missing_from
 from hailstone.operators.partitions import spread_over_cores
 from hailstone.schemas import WEATHER_RECORD
+from hailstone.sources.folders import Folder
 from hailstone.sources.inputs import read_input
 from hailstone.sources.ndjson import append_ndjson, with_checked_sun_times
 from hailstone.sources.tables import ParquetTable
 from hailstone.sources.workspace import output_folder, written
 
+_SUBFOLDER = "legacy"
 _FILE_STAMP = r"(\d{8}_\d{6})\.json\z"
 
 
@@ -49,11 +52,18 @@ def parse_legacy_files(files: DataFrame) -> DataFrame:
 
 
 def import_legacy_files(files: DataFrame, landing: str, quarantine: ParquetTable) -> DataFrame:
-    """Land readable files as NDJSON for the weather stream and return them; quarantine the rest."""
+    """Land readable files as NDJSON for the weather stream and return them; quarantine the rest.
+
+    Each line also names its `file_path`, so that a second import lands only what is missing.
+    """
+    spark, folder = files.sparkSession, f"{landing}/{_SUBFOLDER}"
     parsed = written(parse_legacy_files(spread_over_cores(files, "file_path")))
     quarantine.append_missing(parsed.where(~F.col("is_readable")))
     records = parsed.where("is_readable").drop("is_readable", "content")
-    append_ndjson(records.select(*WEATHER_RECORD.names), landing)
+    lines = records.drop("file_time")
+    if Folder(spark, landing).has(_SUBFOLDER):
+        lines = missing_from(lines, spark.read.json(folder, "file_path string"), ["file_path"])
+    append_ndjson(lines, folder)
     return records
 
 

@@ -1,14 +1,16 @@
 """Customer segments by how often, and at what times, customers ride."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.functions.clock import is_weekend
 from hailstone.operators.dedupe import customer_trips
 from hailstone.schemas import PICKUP
 from hailstone.sources.inputs import read_inputs
-from hailstone.sources.tables import store
+from hailstone.sources.tables import open_table, store
 from hailstone.sources.workspace import checkpointed, output_folder, written
 
 HABITS = ("log_trips", "night_share", "weekend_share")
@@ -35,11 +37,7 @@ def segment_customers(
     customers = written(habits.withColumn("log_trips", F.log("trips")))
     deviations = (F.when(F.min(h) < F.max(h), F.stddev_pop(h)).otherwise(0.0) for h in HABITS)
     means, spreads = customers.agg(F.array(*map(F.avg, HABITS)), F.array(*deviations)).first()
-    standardised = (
-        F.coalesce(F.try_divide(F.col(habit) - mean, F.lit(spread)), F.lit(0.0))
-        for habit, mean, spread in zip(HABITS, means, spreads)
-    )
-    placed = customers.withColumn("features", F.array(*standardised))
+    placed = customers.withColumn("features", F.array(*_standardised(means, spreads)))
 
     if any(spreads):
         points = checkpointed(placed.groupBy("features").count().sortWithinPartitions("features"))
@@ -58,6 +56,19 @@ def segment_customers(
     return assigned.select(*habits.columns, "segment")
 
 
+def place_in_segments(habits: DataFrame, path: str) -> DataFrame:
+    """Add the `segment` whose stored centre is nearest, without clustering again."""
+    stored = open_table(habits.sparkSession, path).read().collect()
+
+    def distance_to(segment: Row) -> Column:
+        point = _standardised(segment.means, segment.spreads)
+        squares = sum((value - middle) ** 2 for value, middle in zip(point, segment.centre))
+        return F.struct(squares.alias("squares"), F.lit(segment.segment).alias("segment"))
+
+    nearest = F.array_min(F.array(*map(distance_to, stored)))["segment"].alias("segment")
+    return habits.withColumn("log_trips", F.log("trips")).select(*habits.columns, nearest)
+
+
 def customer_segments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -68,3 +79,11 @@ def customer_segments(
     """
     habits = riding_habits(*read_inputs(spark, data_dir, "taxi_trips", "customer_data"))
     return segment_customers(habits, f"{output_folder(spark, output_dir)}/customer_segments")
+
+
+def _standardised(means: Sequence[float], spreads: Sequence[float]) -> list[Column]:
+    """The habits in standard deviations from their means; 0 for one that never varies."""
+    return [
+        F.coalesce(F.try_divide(F.col(habit) - mean, F.lit(spread)), F.lit(0.0))
+        for habit, mean, spread in zip(HABITS, means, spreads)
+    ]

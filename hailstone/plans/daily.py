@@ -22,8 +22,9 @@ from hailstone.ingest.weather_responses import (
     quarantine_rejected,
     quarantine_table,
 )
+from hailstone.marts.incremental import refresh_trip_metrics
 from hailstone.plans.journal import FINISHED, Journal
-from hailstone.plans.models import MARTS, TABLE, build_models, with_materialization
+from hailstone.plans.models import MARTS, build_models, with_materialization
 from hailstone.schemas import WEATHER_RECORD
 from hailstone.sources.folders import SUCCESS_MARKER, Folder
 from hailstone.sources.inputs import read_inputs
@@ -235,7 +236,5 @@ def _ingest_weather(store: Store) -> None:
 
 
 def _refresh_metrics(store: Store) -> dict[str, float | None]:
-    models = with_materialization({"trip_metrics": TABLE})
-    sources = {FACT_NAME: store.fact.read()}
-    built = build_models(store.spark, sources, store.warehouse, ["trip_metrics"], models)
-    return built["trip_metrics"].select("total_trips", "avg_trip_duration").first().asDict()
+    metrics = refresh_trip_metrics(store.fact, store.warehouse)
+    return metrics.select("total_trips", "avg_trip_duration").first().asDict()

@@ -5,6 +5,9 @@ from pyspark.sql.types import StructType
 
 from hailstone.sources.folders import escape_glob
 
+# By default a file stream passes over any file dated a week before the newest that it has seen.
+ALL_FILES = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 def input_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
@@ -35,5 +38,4 @@ def stream_parquet(
 
     Pass `maxFilesPerTrigger` or `maxBytesPerTrigger` to take a backlog in bounded batches.
     """
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
-    return reader.parquet(location)
+    return spark.readStream.schema(schema).options(**(ALL_FILES | options)).parquet(location)

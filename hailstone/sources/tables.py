@@ -103,6 +103,17 @@ class ParquetTable:
         least, greatest = keys.agg(F.min(name), F.max(name)).first()
         return rows.where(F.col(name).between(least, greatest) | F.col(name).isNull())
 
+    def version(self) -> int:
+        """A number that rises with every completed write; 0 before the first."""
+        return max((write.number for write in self._complete_writes()), default=0)
+
+    def appended_since(self, version: int) -> DataFrame | None:
+        """The rows added after `version`, or None if more has happened since than appends."""
+        later = [write for write in self._complete_writes() if write.number > version]
+        if any(write.kind != _APPEND for write in later):
+            return None
+        return self._scan(later).select(*self.schema.names)
+
     def labels(self) -> set[str]:
         return {write.label for write in self._complete_writes() if write.label}
 
@@ -113,10 +124,10 @@ class ParquetTable:
         self._write(_APPEND, rows.select(*self._columns()), label)
 
     def append_missing(self, rows: DataFrame, label: str | None = None) -> None:
-        """Append those of `rows` whose key the table lacks."""
+        """Append those of `rows` whose key the table lacks, sorted for the sake of `read_near`."""
         if not self.is_unwritten():
             rows = missing_from(rows, self.read_near(rows.select(*self.key)), self.key)
-        self.append(rows, label)
+        self.append(rows.sortWithinPartitions(self.key[0]), label)
 
     def merge(
         self, changes: DataFrame, delete_when: Column | None = None, label: str | None = None

@@ -3,10 +3,13 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from hailstone.ingest.fact import fact_table
+from hailstone.marts.incremental import refresh_trip_metrics
 from hailstone.marts.starter import starter_first
 from hailstone.marts.trip_weather import by_sunrise_hour, hourly_summary, pair_trips_with_readings
-from hailstone.marts.trips import HighValue, customers_above
+from hailstone.marts.trips import HighValue, customers_above, overall_metrics
 from hailstone.plain_sql import plain_sql
 from hailstone.plans import daily, models
 from hailstone.quality.constraints import ColumnChecks, run_checks
@@ -126,3 +129,31 @@ def test_catch_up_takes_each_arrival_once(spark, awkward, awkward_dir, tmp_path,
     assert_matches_sql(store.quarantine.read(), plain_sql("ingest/rejected_responses"), awkward_dir)
     totals = runs.groupBy().sum("readings_added", "responses_rejected")
     assert_rows(totals, [(len(accepted), len(awkward["weather_responses"]) - len(accepted))])
+
+
+def test_a_teams_sql_models_are_built_after_those_they_read(spark, tiny_dir, tmp_path):
+    (tmp_path / "bands.sql").write_text("SELECT DISTINCT distance_category FROM {cash_trips}")
+    (tmp_path / "cash_trips.sql").write_text("SELECT * FROM {stg_taxi} WHERE payment_type = 'Cash'")
+    (tmp_path / "constant.sql").write_text("SELECT 1 AS one")
+    report = models.models_build(spark, tiny_dir, None, {"bands": "table"}, str(tmp_path))
+    cash = f"SELECT * FROM ({plain_sql('ingest/fact_trips')}) WHERE payment_type = 'Cash'"
+    assert_matches_sql(spark.table("cash_trips"), cash, tiny_dir)
+    bands = sql_rows(f"SELECT DISTINCT distance_category FROM ({cash})", tiny_dir)
+    added = report.where("model IN ('bands', 'constant')")
+    assert_rows(added, [("bands", "table", len(bands), 1), ("constant", "view", 1, 1)])
+
+
+def test_metrics_follow_appends_without_a_full_read_and_merges_with_one(
+    spark, sources, tmp_path, monkeypatch
+):
+    fact = fact_table(spark, tmp_path)
+    rows = sources["fact_taxi_trips"].where("coalesce(abs(tip_percentage), 0) < 1e9")
+    for part in ("false", "trip_id < 300", "trip_id >= 300"):
+        fact.append(rows.where(part))
+        with monkeypatch.context() as patch:
+            patch.setattr(fact, "read", None)
+            refreshed = refresh_trip_metrics(fact, tmp_path)
+        assert_rows(refreshed, overall_metrics(fact.read()))
+    fact.merge(rows.where("pickup_location_id = 1"), delete_when=F.lit(True))
+    for _ in range(2):
+        assert_rows(refresh_trip_metrics(fact, tmp_path), overall_metrics(fact.read()))

@@ -1,5 +1,7 @@
 """The command line, run inside the test session."""
 
+from argparse import ArgumentParser
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -7,9 +9,14 @@ import pytest
 from hailstone.cli import main
 from hailstone.ingest.fact import fact_table
 from hailstone.jobs import JOBS
+from hailstone.marts.trips import HighValue
+from hailstone.options import add_job_options, job_arguments
 from hailstone.plain_sql import plain_sql
+from hailstone.sources.jdbc import session_database
+from hailstone.sources.tables import ParquetTable
+from hailstone.streaming.runner import Pace
 from hailstone.streaming.weather_ingest import weather_table
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
 
 
 def test_every_job_is_listed_and_described_in_the_readme(capsys):
@@ -47,3 +54,46 @@ def test_watching_weather_takes_the_waiting_files(spark, tmp_path):
     (tmp_path / "landing/reading.json").write_text('{"temperature": 4.5}\n')
     assert main(["watch-weather", f"{tmp_path}/landing", str(tmp_path)]) == 0
     assert weather_table(spark, tmp_path).read().select("id", "temperature").collect() == [(1, 4.5)]
+
+
+@pytest.mark.parametrize(
+    ("job", "words", "expected"),
+    [
+        ("customer_journeys", "", {}),
+        ("customer_journeys", "--max-stop 90m", {"max_stop": timedelta(minutes=90)}),
+        ("daylight_trip_split", "--utc-offset=-3.5h", {"utc_offset": timedelta(hours=-3.5)}),
+        ("customer_lapse_model", "--cutoff 2023-03-01", {"cutoff": date(2023, 3, 1)}),
+        ("high_value_customers", "--tip-ratio 0.15", {"thresholds": HighValue(tip_ratio=0.15)}),
+        ("stream_fact_trips", "--every 30s", {"pace": Pace(every=timedelta(seconds=30))}),
+        ("archive_trips_assign_ids", "--renames a=b,c=d", {"renames": {"a": "b", "c": "d"}}),
+    ],
+)
+def test_options_become_the_jobs_arguments(job, words, expected):
+    parser = ArgumentParser()
+    add_job_options(parser, JOBS[job])
+    assert job_arguments(JOBS[job], parser.parse_args(words.split())) == expected
+
+
+def test_a_length_of_time_needs_its_unit(tiny_dir, capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "customer_journeys", tiny_dir, "--max-stop", "90"])
+    assert "invalid duration" in capsys.readouterr().err
+
+
+def test_a_result_replaces_its_table_in_the_database(spark, tiny_dir, tmp_path, with_settings):
+    with_settings({"spark.hailstone.jdbc.url": f"jdbc:derby:{tmp_path}/database;create=true"})
+    for places in ("3", "1"):
+        options = ["--places", places, "--save-to-database", "top_zones"]
+        assert main(["run", "top_zones_per_hour", tiny_dir, *options]) == 0
+    winners = f"SELECT * FROM ({plain_sql('reports/busiest_zones')}) WHERE place = 1"
+    assert_matches_sql(session_database(spark).read(spark, "top_zones"), winners, tiny_dir)
+
+
+def test_compacting_lists_the_folders_that_may_go(spark, frame, tmp_path, capsys):
+    table = ParquetTable(spark, str(tmp_path), "id int, amount int", key=["id"])
+    table.append(frame([(1, 10), (2, 20)], "id int, amount int"))
+    table.merge(frame([(1, 11)], "id int, amount int"))
+    earlier_folders = sorted(map(str, tmp_path.iterdir()))
+    assert main(["compact", str(tmp_path), "--key", "id"]) == 0
+    assert capsys.readouterr().out.split() == earlier_folders
+    assert_rows(table.read(), [(1, 11), (2, 20)])

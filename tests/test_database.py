@@ -43,6 +43,21 @@ def test_the_key_is_a_primary_key(database, frame):
         database.append(frame([(1,)], "id bigint"), "keyed")
 
 
+def test_a_failed_replacement_leaves_the_table_as_it_was(spark, database, frame):
+    database.append_missing(frame([(1,)], "id bigint"), "keyed", key="id")
+    with pytest.raises(Exception, match="duplicate key"):
+        database.replace(frame([(2,), (2,)], "id bigint"), "keyed")
+    assert_rows(database.read(spark, "keyed"), [(1,)])
+    database.replace(frame([(2,), (3,)], "id bigint"), "keyed")
+    assert_rows(database.read(spark, "keyed"), [(2,), (3,)])
+
+
+def test_keys_inside_and_outside_the_stored_range_are_added_once(spark, database, frame):
+    for ids in ([], [5, 9], [9], [-3, 5, 7, 12]):
+        database.append_missing(frame(zip(ids), "id bigint"), "keyed", key="id")
+    assert_rows(database.read(spark, "keyed", split_by="id"), zip([-3, 5, 7, 9, 12]))
+
+
 def test_streamed_readings_survive_a_failed_write_and_a_restart_adds_nothing(
     spark, awkward_dir, database, tmp_path, monkeypatch
 ):

@@ -81,6 +81,28 @@ def test_cents_round_halves_away_from_zero(check):
     check(numbers.cents(F.col("value")), "value double", cases)
 
 
+def test_cents_are_exact_next_to_a_half_and_at_the_limits(frame):
+    halves = [number / 200 for number in range(-999, 1000, 2)]
+    amounts = [math.nextafter(half, side) for half in halves for side in (-9, half, 9)]
+    amounts += [0.0, -0.0, 4.5e13, 9.2e16, -9.2e16, 9.3e16, math.nan, None]
+    slowly = F.round(F.col("value") * 100).try_cast("long")
+    compared = frame(zip(amounts), "value double").select(numbers.cents(F.col("value")), slowly)
+    assert [row for row in compared.collect() if row[0] != row[1]] == []
+
+
+def test_microseconds_are_exact_on_both_sides_of_1970(check):
+    times = [
+        datetime(1, 1, 1),
+        datetime(1969, 12, 31, 23, 58, 59, 999_999),
+        datetime(1970, 1, 1, 0, 0, 0, 1),
+        datetime(2023, 3, 12, 2, 30, 59, 999_999),
+        datetime(9999, 12, 31, 23, 59, 59, 999_999),
+    ]
+    cases = [(time, (time - clock.EPOCH) // clock.MICROSECOND) for time in times] + [(None, None)]
+    texts = [(time and time.isoformat(), micros) for time, micros in cases]
+    check(clock.microseconds(F.col("time").cast("timestamp_ntz")), "time string", texts)
+
+
 def test_labels_lose_case_outer_spaces_and_unicode_form(check):
     check(canonical_label(F.col("value")), "value string", [(" Voilé ", "voilé"), (None, None)])
 

@@ -2,13 +2,13 @@
 
 import json
 import logging
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from hailstone.ingest import archive, corrections, fact, history, trip_files
+from hailstone.ingest import archive, corrections, fact, history, partitioned, trip_files
 from hailstone.ingest.enrich import enrich_trips, trip_enrich_batch
 from hailstone.ingest.weather_compaction import compact_weather_files, describe_compacted
 from hailstone.ingest.weather_legacy import (
@@ -215,3 +215,28 @@ def test_compaction_splits_a_heavy_day_and_replaces_earlier_runs(
 
     written = (file.read_bytes().decode() for file in Path(tmp_path).glob("*/part-*"))
     assert lines(written) == lines(file["content"] for file in awkward["weather_files"])
+
+
+def test_a_second_legacy_import_lands_only_the_missing_files(spark, awkward_dir, tmp_path):
+    files = read_input(spark, awkward_dir, "weather_legacy_files")
+    landing, quarantine = f"{tmp_path}/landing", legacy_quarantine_table(spark, tmp_path)
+    import_legacy_files(files.where("file_path < '5'"), landing, quarantine)
+    imported = import_legacy_files(files, landing, quarantine)
+    assert_rows(read_weather_ndjson(spark, landing), imported.select(*WEATHER_RECORD.names))
+    assert imported.count() + quarantine.read().count() == files.count()
+
+
+def test_trips_by_date_take_late_trips_once_and_skip_other_days(
+    spark, trips, awkward_dir, tmp_path
+):
+    path, day = str(tmp_path), date(2023, 3, 12)
+    partitioned.append_by_date(trips.where("trip_id < 400"), path)
+    partitioned.append_by_date(trips, path)
+    every_trip = plain_sql("ingest/dated_trips")
+    assert_matches_sql(partitioned.read_by_date(spark, path), every_trip, awkward_dir)
+
+    # Another day's files are corrupted on purpose, so that reading them would fail.
+    for file in tmp_path.glob("pickup_date=2023-03-11/part-*"):
+        file.write_text("no Parquet")
+    that_day = f"SELECT * FROM ({every_trip}) WHERE pickup_date = '{day}'"
+    assert_matches_sql(partitioned.read_by_date(spark, path, day, day), that_day, awkward_dir)

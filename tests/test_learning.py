@@ -152,6 +152,9 @@ def test_segments_are_tight_and_stored(spark, sample_dir, tmp_path):
     stored = open_table(spark, f"{tmp_path}/customer_segments").read().orderBy("segment").collect()
     assert [row["size"] for row in stored] == np.bincount(rows.segment).tolist()
     assert np.allclose([row.centre for row in stored], centres)
+    placed = segments.place_in_segments(found.drop("segment"), f"{tmp_path}/customer_segments")
+    nearest = zip(rows.customer_id.tolist(), distances.argmin(axis=1).tolist())
+    assert_rows(placed.select("customer_id", "segment"), nearest)
 
 
 def test_suggestions_beat_the_most_popular_zones(spark, trips, bills, sample_dir, tmp_path):

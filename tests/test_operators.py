@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from hailstone.operators import joins
 from hailstone.operators.quantiles import count_values, median, most_frequent, quantile
 from hailstone.operators.running import running_totals, with_serial_numbers
-from hailstone.operators.temporal import latest_readings, overlap_join, session_pieces
+from hailstone.operators.temporal import (
+    latest_readings,
+    overlap_join,
+    session_pieces,
+    with_previous_end,
+)
 from tests.compare import assert_rows
 
 START = datetime(2023, 3, 12, 1)
@@ -64,6 +69,16 @@ def test_a_side_is_broadcast_only_if_it_is_small(spark, as_if_large, capsys):
     assert "Broadcast" not in plan(max_rows=9)
 
 
+@pytest.mark.parametrize("limit", [1, 100])
+def test_missing_rows_are_found_with_and_without_a_broadcast(frame, as_if_large, capsys, limit):
+    arriving = frame([(1, "a"), (2, "b"), (2, "c"), (None, "d")], "key int, name string")
+    stored = frame(zip([1, 1, 3, None]), "key int")
+    missing = joins.missing_from(arriving, stored, ["key"], limit)
+    missing.explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == (limit == 100)
+    assert_rows(missing, [(2, "b"), (2, "c")])
+
+
 def test_salted_join_on_few_keys_equals_the_plain_one(frame):
     large = frame([(n, n % 3 or None) for n in range(60)], "id int, key int")
     other = frame([(1, "a"), (1, "a"), (2, "b"), (None, "c")], "key int, name string")
@@ -167,3 +182,23 @@ def test_sessions(frame, pause):
         rows, ["key"], ("start", "end"), timedelta(minutes=pause), spans_in_piece
     )
     assert_rows(pieces.groupBy("key", "session_no").sum("n"), [(*k, n) for k, n in sizes.items()])
+
+
+def test_the_previous_end_is_carried_across_slots(frame):
+    draw = random.Random(3)
+    starts = [draw.randrange(0, 900, 15) for _ in range(80)]
+    spans = [
+        (draw.choice([1, 1, 2, None]), start, number, start + draw.choice([0, 10, 200]))
+        for number, start in enumerate(starts)
+    ]
+    rows = frame(
+        [(key, minutes(start), number, minutes(end)) for key, start, number, end in spans],
+        "key int, start timestamp_ntz, id int, end timestamp_ntz",
+    )
+
+    def previous_end(key, *position):
+        ends = [end for other, *place, end in spans if other == key and tuple(place) < position]
+        return minutes(max(ends, default=None))
+
+    found = with_previous_end(rows, ["key"], ("start", "end"), "id").select("id", "previous_end")
+    assert_rows(found, [(span[2], previous_end(*span[:3])) for span in spans])

@@ -1,8 +1,10 @@
 """Streams give the batch result, whatever the order, the batches and the failures on the way."""
 
 import json
+import os
 import random
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -139,6 +141,27 @@ def test_weather_ingest_resumes_into_an_existing_table(spark, awkward_dir, feed,
     assert_rows(feed.table.read().join(history, "id", "semi"), history)
 
 
+def test_a_file_dated_long_ago_is_still_taken(feed):
+    feed.land(1)
+    feed.start().awaitTermination()
+    feed.land(2)
+    late_file = feed.root / "landing/2.json"
+    long_ago = late_file.stat().st_mtime - timedelta(days=400).total_seconds()
+    os.utime(late_file, (long_ago, long_ago))
+    feed.start().awaitTermination()
+    assert feed.temperatures_by_id() == [1, 2]
+
+
+def test_a_batch_leaves_nothing_in_the_shared_folder(spark, feed):
+    def scratch_files() -> set[Path]:
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*"))
+
+    before = scratch_files()
+    feed.land(1)
+    feed.start().awaitTermination()
+    assert scratch_files() == before
+
+
 def test_weather_ingest_refuses_to_start_without_its_progress(feed):
     feed.land(1)
     feed.start().awaitTermination()

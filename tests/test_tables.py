@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hailstone.operators.running import with_serial_numbers
 from hailstone.session import ObjectStore, default_settings
 from hailstone.sources.tables import ParquetTable, open_table
-from hailstone.sources.workspace import new_folder, shared_folder
+from hailstone.sources.workspace import new_folder, scratch_scope, shared_folder, written
 from tests.compare import assert_rows
 
 SCHEMA = "id bigint, amount bigint"
@@ -63,6 +63,16 @@ def test_accumulating_adds_to_the_stored_figures(table, frame):
     assert_rows(table.read(), [(1, 1), (None, 5), (2, 4)])
 
 
+def test_appended_rows_are_known_until_something_else_happens(table, frame):
+    table.append(frame([(1, 10)], SCHEMA))
+    version = table.version()
+    assert table.appended_since(version).isEmpty()
+    table.append(frame([(2, 20)], SCHEMA))
+    assert_rows(table.appended_since(version), [(2, 20)])
+    table.merge(frame([(1, 11)], SCHEMA))
+    assert table.appended_since(version) is None
+
+
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, table, frame):
     table.append(frame([(1, 10)], SCHEMA))
     amount = F.when(F.col("id") < 3, 0).otherwise(F.raise_error("made up for the test"))
@@ -98,6 +108,20 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert new_folder(spark, "step").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scope_removes_its_own_steps_and_no_others(spark):
+    def exists(rows) -> bool:
+        return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
+
+    unscoped = written(spark.range(1))
+    with scratch_scope(spark):
+        outer = written(spark.range(1))
+        with pytest.raises(OSError), scratch_scope(spark):
+            inner = written(spark.range(1))
+            raise OSError("failure made up for the test")
+        assert (exists(outer), exists(inner)) == (True, False)
+    assert (exists(unscoped), exists(outer)) == (True, False)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
