@@ -50,7 +50,7 @@ def load_fact(
     """Append the trips that the table lacks, so that loading the same files again is harmless."""
     require_unique(zones, "zone_id")
     fact.create_if_absent()
-    fact.append_missing(fact_rows(trips, zones), label)
+    fact.append_missing(fact_rows(trips, zones), label, source=trips)
 
 
 def load_fact_into_database(trips: DataFrame, database: Database) -> None:

@@ -34,7 +34,8 @@ def append_by_date(trips: DataFrame, path: str) -> None:
     if folder.count("pickup_date=*"):
         days = trips.agg(F.collect_set(F.unix_date(day))).first()[0]
         is_arriving = F.unix_date("pickup_date").isin(days) | F.col("pickup_date").isNull()
-        new = missing_from(new, read_by_date(spark, path).where(is_arriving), ["trip_id"])
+        stored = read_by_date(spark, path).where(is_arriving)
+        new = missing_from(new, stored, ["trip_id"], source=trips)
     laid_out = new.hint("rebalance", "pickup_date").sortWithinPartitions(
         "pickup_date", "pickup_location_id"
     )

@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 MAX_BROADCAST_ROWS = 200_000
-# Rows that hold nothing but a key are a few dozen bytes each.
-MAX_BROADCAST_KEYS = 1_000_000
+# Rows that hold nothing but an id take a few dozen bytes each.
+MAX_BROADCAST_IDS = 1_000_000
 HOT_KEY_ROWS = 50_000
 _SAMPLED_PER_HOT_KEY = 100
 _MAX_HOT_KEYS = 10_000
@@ -95,21 +96,35 @@ def join_on_few_keys(
     return salted.join(repeated, [key, "_salt"]).drop("_salt")
 
 
+def narrow_for_join(
+    stored: DataFrame, batch: DataFrame, key: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """`stored`, less the rows that can be told without a shuffle to share no `key` with `batch`.
+
+    Ids rise with time, so the range of a fresh batch lets Parquet skip most of a table. The keys of
+    a small batch are also broadcast to the scan, which then keeps only them.
+    """
+    if not isinstance(stored.schema[key].dataType, IntegralType):
+        size = batch.count()
+    else:
+        size, least, greatest = batch.agg(F.count("*"), F.min(key), F.max(key)).first()
+        stored = stored.where(F.col(key).between(least, greatest) | F.col(key).isNull())
+    if size > max_broadcast_rows:
+        return stored
+    return join_null_safe(stored, F.broadcast(batch.select(key)), [key], "semi")
+
+
 def missing_from(
-    rows: DataFrame,
-    stored: DataFrame,
-    keys: Sequence[str],
-    max_broadcast_rows: int = MAX_BROADCAST_KEYS,
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], source: DataFrame | None = None
 ) -> DataFrame:
     """Those of `rows` whose `keys` are not in `stored`, which may be far larger. Null equals null.
 
-    An anti join can broadcast only `stored`, so it would shuffle a whole table for the sake of a
-    small batch. The keys of such a batch are broadcast to the scan instead, which keeps only them.
+    An anti join can broadcast only `stored`, so by itself it would shuffle a whole table for the
+    sake of a small batch. If `rows` are costly to compute, pass the `source` that they come from:
+    the table is then narrowed by its keys.
     """
-    wanted, stored = rows.select(*keys), stored.select(*keys)
-    if has_at_most(wanted, max_broadcast_rows):
-        stored = join_null_safe(stored, F.broadcast(wanted), keys, "semi")
-    return join_null_safe(rows, stored, keys, "anti")
+    near = narrow_for_join(stored, rows if source is None else source, keys[0])
+    return join_null_safe(rows, near.select(*keys), keys, "anti")
 
 
 def join_null_safe(

@@ -125,7 +125,7 @@ def with_previous_end(
     keys: Sequence[str],
     span: tuple[str, str],
     tie_breaker: str,
-    width: timedelta = HOUR,
+    width: timedelta = HOUR / 4,
 ) -> DataFrame:
     """Add `previous_end`: the latest end among the key's spans that start before this one.
 

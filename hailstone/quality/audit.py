@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hailstone.functions.numbers import cents_or_zero
 from hailstone.ingest.corrections import is_withdrawal, latest_corrections
 from hailstone.operators.dedupe import one_per_trip
-from hailstone.operators.joins import MAX_BROADCAST_KEYS, broadcast_if_small
+from hailstone.operators.joins import MAX_BROADCAST_IDS, broadcast_if_small
 from hailstone.schemas import METER_VALUES
 from hailstone.sources.inputs import read_inputs
 from hailstone.sources.workspace import written
@@ -19,7 +19,7 @@ def correction_effects(trips: DataFrame, corrections: DataFrame) -> DataFrame:
     trip, `changed_columns` names what differs. Only the trips that have corrections are shuffled.
     """
     winners = written(latest_corrections(corrections, *METER_VALUES))
-    corrected_ids = broadcast_if_small(winners.select("trip_id"), MAX_BROADCAST_KEYS)
+    corrected_ids = broadcast_if_small(winners.select("trip_id"), MAX_BROADCAST_IDS)
     originals = one_per_trip(trips.join(corrected_ids, "trip_id", "semi"), *METER_VALUES)
     compared = winners.join(
         originals.select("trip_id", F.struct(*METER_VALUES).alias("original")), "trip_id", "left"

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from hailstone.functions.clock import HOUR, microseconds, whole_seconds
 from hailstone.functions.numbers import cents, is_positive, sum_or_zero
-from hailstone.functions.trips import has_plausible_duration, payment_label, tip_ratio
+from hailstone.functions.trips import (
+    has_plausible_duration,
+    payment_label,
+    tip_ratio,
+    trip_duration,
+)
 from hailstone.ingest.enrich import with_zone_name
 from hailstone.marts.trips import HighValue, customer_totals
 from hailstone.operators.components import connected_components
@@ -138,20 +143,26 @@ def shared_accounts(trips: DataFrame, bills: DataFrame) -> DataFrame:
     """The customers who were billed for a ride that began while another of theirs was under way.
 
     Only paid rides of a plausible duration count. `overlap_seconds` is the riding time beyond what
-    one person could have spent in cabs.
+    one person could have spent in cabs. Rides with equal times are counted into one row first, so
+    a large account's busiest instant is no burden.
     """
     paid = trips.where(is_positive(F.col("fare_amount")) & has_plausible_duration())
-    rides = written(customer_trips(paid, bills, PICKUP, DROPOFF))
-    overlaps = F.col(PICKUP) < F.col("previous_end")
-    doubled = whole_seconds(F.least(DROPOFF, "previous_end")) - whole_seconds(F.col(PICKUP))
+    rides = customer_trips(paid, bills, PICKUP, DROPOFF)
+    spans = written(count_values(rides, "customer_id", PICKUP, DROPOFF))
+
+    # The first ride of a span may overlap earlier spans; the others overlap that first one wholly.
+    starts_early, others = F.col(PICKUP) < F.col("previous_end"), F.col("n") - 1
+    shared = whole_seconds(F.least(DROPOFF, "previous_end")) - whole_seconds(F.col(PICKUP))
+    overlapping = F.when(starts_early, 1).otherwise(0) + others
+    seconds = F.when(starts_early, shared).otherwise(0) + others * trip_duration()
     return (
-        with_previous_end(rides, ["customer_id"], (PICKUP, DROPOFF), "trip_id")
+        with_previous_end(spans, ["customer_id"], (PICKUP, DROPOFF), tie_breaker=DROPOFF)
         .groupBy("customer_id")
         .agg(
-            F.count("*").alias("rides"),
-            F.count_if(overlaps).alias("overlapping_rides"),
-            F.sum(F.when(overlaps, doubled)).alias("overlap_seconds"),
-            F.min(F.when(overlaps, F.col(PICKUP))).alias("first_overlap_at"),
+            F.sum("n").alias("rides"),
+            F.sum(overlapping).alias("overlapping_rides"),
+            F.sum(seconds).alias("overlap_seconds"),
+            F.min(F.when(overlapping > 0, F.col(PICKUP))).alias("first_overlap_at"),
         )
         .where(F.col("overlapping_rides") > 0)
     )

@@ -17,9 +17,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import StructType
 
-from hailstone.operators.joins import join_null_safe, missing_from
+from hailstone.operators.joins import join_null_safe, missing_from, narrow_for_join
 from hailstone.sources.folders import MARK_SUCCESS, SUCCESS_MARKER, Folder
 from hailstone.sources.workspace import written
 
@@ -86,22 +86,11 @@ class ParquetTable:
         return self._scan(writes).select(*self.schema.names)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The rows that equal some row of `keys` in all of its columns."""
+        """The rows that equal some row of `keys` in all of its columns. Pass them `written`."""
         if self.is_unwritten():
             return self.read()
-        wanted = written(keys.distinct())
-        return join_null_safe(self.read_near(wanted), wanted, keys.columns, "semi")
-
-    def read_near(self, keys: DataFrame, without_label: str | None = None) -> DataFrame:
-        """`read`, narrowed to the range of ids in the first column of `keys`.
-
-        Ids rise with time, so for a fresh batch Parquet's statistics skip most of the table.
-        """
-        rows, name = self.read(without_label), keys.columns[0]
-        if not isinstance(self.schema[name].dataType, IntegralType):
-            return rows
-        least, greatest = keys.agg(F.min(name), F.max(name)).first()
-        return rows.where(F.col(name).between(least, greatest) | F.col(name).isNull())
+        near = narrow_for_join(self.read(), keys, keys.columns[0])
+        return join_null_safe(near, keys.distinct(), keys.columns, "semi")
 
     def version(self) -> int:
         """A number that rises with every completed write; 0 before the first."""
@@ -123,10 +112,15 @@ class ParquetTable:
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         self._write(_APPEND, rows.select(*self._columns()), label)
 
-    def append_missing(self, rows: DataFrame, label: str | None = None) -> None:
-        """Append those of `rows` whose key the table lacks, sorted for the sake of `read_near`."""
+    def append_missing(
+        self, rows: DataFrame, label: str | None = None, source: DataFrame | None = None
+    ) -> None:
+        """Append those of `rows` whose key the table lacks; for `source`, see `missing_from`.
+
+        Each file is sorted by key, so that later searches can skip most of it.
+        """
         if not self.is_unwritten():
-            rows = missing_from(rows, self.read_near(rows.select(*self.key)), self.key)
+            rows = missing_from(rows, self.read(), self.key, source)
         self.append(rows.sortWithinPartitions(self.key[0]), label)
 
     def merge(

@@ -16,7 +16,7 @@ from hailstone.functions.clock import HOUR, microseconds
 from hailstone.functions.numbers import cents, sum_or_zero
 from hailstone.marts.trips import HighValue
 from hailstone.operators.dedupe import dated_bills, one_per_trip
-from hailstone.operators.joins import join_many_to_one
+from hailstone.operators.joins import join_many_to_one, narrow_for_join
 from hailstone.operators.running import running_totals
 from hailstone.schemas import BILLS, DROPOFF, TRIPS
 from hailstone.sources.inputs import stream_input
@@ -90,15 +90,18 @@ def start_billing_match(
     trips_seen, bills_seen, matched, unmatched = tables
 
     def merge_batch(batch: DataFrame, label: str) -> None:
-        is_trip = F.col("is_trip")
-        trips_seen.append_missing(one_per_trip(batch.where(is_trip), DROPOFF), label)
-        bills_seen.append_missing(batch.where(~is_trip).select(*BILLS.names).distinct(), label)
+        raw_trips = batch.where("is_trip")
+        raw_bills = batch.where(~F.col("is_trip")).select(*BILLS.names)
+        trips_seen.append_missing(one_per_trip(raw_trips, DROPOFF), label, source=raw_trips)
+        bills_seen.append_missing(raw_bills.distinct(), label, source=raw_bills)
         new_trips, new_bills = trips_seen.read_label(label), bills_seen.read_label(label)
 
-        pairs = timely_bills(new_trips, bills_seen.read_near(new_trips), within)
+        their_bills = narrow_for_join(bills_seen.read(), new_trips, "trip_id")
+        pairs = timely_bills(new_trips, their_bills, within)
         if trips_seen.labels() != {label}:
-            earlier_trips = trips_seen.read_near(new_bills, without_label=label)
-            pairs = pairs.union(timely_bills(earlier_trips, new_bills, within))
+            earlier_trips = trips_seen.read(without_label=label)
+            their_trips = narrow_for_join(earlier_trips, new_bills, "trip_id")
+            pairs = pairs.union(timely_bills(their_trips, new_bills, within))
         matched.append(pairs, label)
 
         billed = matched.read_label(label).select("trip_id", F.lit(True).alias("is_billed"))
@@ -139,7 +142,7 @@ def start_milestones(
     """Keep each customer's milestone current; a late bill or refund may move or withdraw it."""
 
     def merge_batch(batch: DataFrame, label: str) -> None:
-        tables.bills_seen.append_missing(dated_bills(batch), label)
+        tables.bills_seen.append_missing(dated_bills(batch), label, source=batch)
         if tables.milestones.is_unwritten():
             tables.milestones.replace(milestones(tables.bills_seen.read(), thresholds), label)
             return

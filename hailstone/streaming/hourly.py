@@ -158,5 +158,5 @@ def stream_hourly_summary_refresh(
 
 def _unseen(trips: DataFrame, seen: ParquetTable, label: str) -> DataFrame:
     """Record the batch's new trips and return them; a replay of the batch gets the same ones."""
-    seen.append_missing(one_per_trip(trips.select(*seen.schema.names)), label)
+    seen.append_missing(one_per_trip(trips.select(*seen.schema.names)), label, source=trips)
     return seen.read_label(label)

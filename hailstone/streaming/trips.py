@@ -36,10 +36,12 @@ def start_fact_load(
     Repeats are recognised by the table itself rather than by stream state, so they may come any
     time later, and trips that a batch load put there count too.
     """
+
+    def append_batch(batch: DataFrame, label: str) -> None:
+        fact.append_missing(fact_rows(batch, zones), label, source=batch)
+
     require_unique(zones, "zone_id")
-    return start_stream(
-        trips, lambda batch, label: fact.append_missing(fact_rows(batch, zones), label), [fact], run
-    )
+    return start_stream(trips, append_batch, [fact], run)
 
 
 def start_corrections(

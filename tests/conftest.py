@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hailstone.session import SESSION_DEFAULTS
 from hailstone.sources.tables import ParquetTable
 from tests.awkward_tables import awkward_tables, write_tables
 
@@ -17,14 +18,19 @@ from tests.awkward_tables import awkward_tables, write_tables
 def spark(tmp_path_factory):
     """Its time zone has summer time, so any dependence on that zone shows. Tasks get a retry."""
     scratch = tmp_path_factory.mktemp("spark")
+    # Thousands of plans run once each on a few rows, so the JVM's quick compiler serves best.
+    java_options = (
+        "-XX:TieredStopAtLevel=1",
+        "-XX:ReservedCodeCacheSize=512m",
+        f"-Dderby.stream.error.file={scratch}/derby.log",
+    )
     settings = {
+        **SESSION_DEFAULTS,
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": (
-            f"-Dderby.stream.error.file={scratch}/derby.log -XX:ReservedCodeCacheSize=512m"
-        ),
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.driver.extraJavaOptions": " ".join(java_options),
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.checkpoint.dir": f"{scratch}/shared",
         "spark.sql.warehouse.dir": f"{scratch}/warehouse",
         "spark.sql.shuffle.partitions": "8",

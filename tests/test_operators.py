@@ -69,14 +69,21 @@ def test_a_side_is_broadcast_only_if_it_is_small(spark, as_if_large, capsys):
     assert "Broadcast" not in plan(max_rows=9)
 
 
-@pytest.mark.parametrize("limit", [1, 100])
-def test_missing_rows_are_found_with_and_without_a_broadcast(frame, as_if_large, capsys, limit):
+@pytest.mark.parametrize(("limit", "kept"), [(1, [2, 3, 4, None]), (100, [2, 4])])
+def test_a_table_is_narrowed_to_a_batchs_range_or_keys(frame, as_if_large, capsys, limit, kept):
+    stored, batch = frame(zip([1, 2, 3, 4, 5, None]), "key int"), frame(zip([2, 4, 4]), "key int")
+    near = joins.narrow_for_join(stored, batch, "key", limit)
+    near.explain()
+    plan = capsys.readouterr().out
+    assert ("BroadcastHashJoin" in plan, "hashpartitioning" in plan) == (limit == 100, False)
+    assert_rows(near, zip(kept))
+
+
+@pytest.mark.parametrize("keys", [["key"], ["name", "key"]])
+def test_missing_rows_keep_their_repeats_and_null_equals_null(frame, as_if_large, keys):
     arriving = frame([(1, "a"), (2, "b"), (2, "c"), (None, "d")], "key int, name string")
-    stored = frame(zip([1, 1, 3, None]), "key int")
-    missing = joins.missing_from(arriving, stored, ["key"], limit)
-    missing.explain()
-    assert ("BroadcastHashJoin" in capsys.readouterr().out) == (limit == 100)
-    assert_rows(missing, [(2, "b"), (2, "c")])
+    stored = frame([(1, "a"), (1, "a"), (3, "b"), (None, "d")], "key int, name string")
+    assert_rows(joins.missing_from(arriving, stored, keys), [(2, "b"), (2, "c")])
 
 
 def test_salted_join_on_few_keys_equals_the_plain_one(frame):
