@@ -25,6 +25,11 @@ def clock_time(moment: date | datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def city_time(instant: Column, utc_offset: timedelta = CITY_UTC_OFFSET) -> Column:
+    """What the city's clock reads at an instant (a `timestamp` with time zone)."""
+    return clock_time(EPOCH + utc_offset) + F.lit(MICROSECOND) * F.unix_micros(instant)
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """The exact time from `start` to `end`, as decimal seconds."""
     return (end - start).cast("decimal(18,6)")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hailstone.functions.clock import whole_seconds
+from hailstone.functions.clock import HOUR, whole_seconds
 from hailstone.schemas import DROPOFF, PICKUP
 
 # The meter's payment codes and their labels; any other code is UNKNOWN_PAYMENT.
@@ -18,6 +18,9 @@ SHORTEST_RIDE_SECONDS = 60
 LONGEST_RIDE_SECONDS = 10_800
 LONGEST_RIDE_KM = 200
 
+# A bill is timely up to this long after the dropoff.
+BILLING_DELAY = HOUR
+
 TRIP_TOTALS = "trips bigint, seconds bigint, timed bigint, tip_ratios double, rated bigint"
 
 

@@ -1,3 +1,4 @@
+-- Card-paid rows of the current and the archived trips, in one layout.
 SELECT origin, trip_id, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance,
     pickup_location_id, dropoff_location_id, payment_type, fare_amount, tip_amount, total_amount
 FROM (

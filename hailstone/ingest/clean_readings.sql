@@ -1,3 +1,4 @@
+-- Each polled reading once per date, in Celsius and with one spelling per description.
 WITH readings AS (
     SELECT min(id) AS id, COLUMNS(* EXCLUDE (id, date_insertion)), date_insertion::DATE AS date,
         arg_min(date_insertion, id) AS date_insertion, count(*) AS copies

@@ -1 +1,2 @@
+-- Each raw trip once.
 SELECT DISTINCT * FROM taxi_trips

@@ -1,3 +1,4 @@
+-- Trips without a believable distance, with their route's median.
 WITH trips AS (
     SELECT *, coalesce(trip_distance > 0 AND trip_distance <= 200, false) AS is_believable
     FROM ${ingest/distinct_trips}

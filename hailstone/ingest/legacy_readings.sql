@@ -1,3 +1,4 @@
+-- The reading in every readable file of the older format.
 WITH readable AS MATERIALIZED (
     SELECT * FROM weather_legacy_files
     WHERE json_valid(content) AND regexp_matches(content, '^\s*\{')

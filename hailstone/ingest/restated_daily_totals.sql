@@ -1,3 +1,4 @@
+-- Daily zone totals before and after the corrections, where these touch them.
 WITH both_states AS (
     SELECT DISTINCT *, false AS is_after FROM taxi_trips
     UNION ALL BY NAME

@@ -1,3 +1,4 @@
+-- Every version of every trip, with the period in which it was in force.
 WITH changes AS (
     SELECT * FROM trip_corrections
     QUALIFY row_number() OVER (PARTITION BY trip_id, issued_at ORDER BY correction_id DESC) = 1

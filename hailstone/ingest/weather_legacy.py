@@ -17,12 +17,6 @@ _SUBFOLDER = "legacy"
 _FILE_STAMP = r"(\d{8}_\d{6})\.json\z"
 
 
-def read_legacy_files(spark: SparkSession, location: str) -> DataFrame:
-    """The non-empty files at a path or glob, each as one row of `file_path` and `content`."""
-    files = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
-    return files.select("_metadata.file_path", F.col("value").alias("content"))
-
-
 def legacy_quarantine_table(spark: SparkSession, warehouse: str) -> ParquetTable:
     schema = "file_path string, content string"
     return ParquetTable(spark, f"{warehouse}/legacy_quarantine", schema, key=["file_path"])

@@ -13,6 +13,7 @@ from hailstone.schemas import WEATHER_RECORD, WEATHER_RESPONSES
 from hailstone.sources.inputs import read_input
 from hailstone.sources.ndjson import append_ndjson
 from hailstone.sources.tables import ParquetTable
+from hailstone.sources.whole_files import read_whole_files
 from hailstone.sources.workspace import output_folder, written
 
 log = logging.getLogger(__name__)
@@ -57,11 +58,11 @@ def read_response_files(spark: SparkSession, location: str) -> DataFrame:
 
     The id is a hash of the file's path, so reading a file again gives the same one.
     """
-    return spark.read.text(location, wholetext=True, recursiveFileLookup=True).select(
-        F.xxhash64("_metadata.file_path").alias("fetch_id"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+    return read_whole_files(spark, location).select(
+        F.xxhash64("file_path").alias("fetch_id"),
+        F.col("landed_at").alias("fetched_at"),
         F.lit(HTTP_OK).alias("status_code"),
-        F.col("value").alias("body"),
+        F.col("content").alias("body"),
     )
 
 

@@ -104,6 +104,7 @@ JOBS_BY_AREA = {
         profile.trip_column_profile,
         profile.trip_file_drift,
         reconcile.customer_spend_reconcile,
+        reconcile.stray_bill_matches,
         reconcile.trip_reversal_matches,
         audit.trip_correction_audit,
         payload_drift.weather_payload_drift,
@@ -158,6 +159,7 @@ JOBS_BY_AREA = {
         tariffs.fare_tariff_fit,
         tips.generous_tip_classifier,
         forecast.zone_demand_forecast,
+        forecast.zone_demand_backtest,
         segments.customer_segments,
         lapse.customer_lapse_model,
         destinations.customer_destination_suggestions,

@@ -1,6 +1,7 @@
 """A week's forecast of every zone's hourly pickups."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,10 +13,12 @@ from hailstone.reports.demand import hourly_zone_pickups
 from hailstone.schemas import PICKUP
 from hailstone.sources.inputs import read_inputs
 from hailstone.sources.tables import store
-from hailstone.sources.workspace import checkpointed, output_folder
+from hailstone.sources.workspace import checkpointed, output_folder, written
 
 FORECAST_START = datetime(2023, 4, 24)
 WEEK_HOURS = 168
+WEEK = WEEK_HOURS * HOUR
+BACKTEST_WEEKS = 4
 HISTORY_WEEKS = 16
 # Each week counts this much less than the one after it.
 WEEKLY_DECAY = 0.9
@@ -32,7 +35,12 @@ def forecast_week(
     count for that hour of the week, times the zone's share of the city, corrected by the zone's own
     habit for that time of day as far as its trips support one.
     """
-    cells = checkpointed(_weekly_cells(trips, start))
+    return forecast_from_counts(_recent_pickups(trips, start, start), zones, start)
+
+
+def forecast_from_counts(hourly: DataFrame, zones: DataFrame, start: datetime) -> DataFrame:
+    """`forecast_week` from the `trips` per `pickup_location_id` and `hour_start`."""
+    cells = checkpointed(_weekly_cells(hourly, start))
     history = F.col("history")
     oldest_week, all_history = cells.agg(F.max("oldest_week"), F.sum(history)).first()
     weeks = sum(WEEKLY_DECAY**age for age in range(oldest_week or 1))
@@ -62,13 +70,33 @@ def forecast_week(
 
 def store_forecast(forecast: DataFrame, path: str) -> Judged:
     """Store a forecast, and judge its root mean squared error against repeating the week before."""
+    stored = store(forecast, path)
+    return judged("demand forecast", stored, **stored.agg(*_errors()).first().asDict())
 
-    def error(guess: str) -> Column:
-        return F.sqrt(F.avg((F.col(guess) - F.col("actual_trips")) ** 2))
 
-    stored = store(forecast, path)
-    own, baseline = stored.agg(error("forecast_trips"), error("week_before_trips")).first()
-    return judged("demand forecast", stored, error_trips=own, baseline_error_trips=baseline)
+def backtest(
+    trips: DataFrame,
+    zones: DataFrame,
+    last_start: datetime = FORECAST_START,
+    weeks: int = BACKTEST_WEEKS,
+) -> DataFrame:
+    """Forecast each of several past weeks from the pickups before it, and judge that per borough.
+
+    The trips are read and counted once, however many weeks are tried.
+    """
+    starts = [last_start - age * WEEK for age in range(weeks)]
+    hourly = written(_recent_pickups(trips, min(starts), last_start))
+    forecasts = (
+        forecast_from_counts(hourly, zones, start).withColumn("week_start", clock_time(start))
+        for start in starts
+    )
+    totals = (F.sum(name).alias(name) for name in ("actual_trips", "forecast_trips"))
+    return (
+        reduce(DataFrame.union, forecasts)
+        .join(zones.select("zone_id", "borough"), "zone_id")
+        .groupBy("week_start", "borough")
+        .agg(*totals, *_errors())
+    )
 
 
 def zone_demand_forecast(
@@ -86,16 +114,46 @@ def zone_demand_forecast(
     return store_forecast(forecast, f"{output_folder(spark, output_dir)}/zone_forecast").rows
 
 
-def _weekly_cells(trips: DataFrame, start: datetime) -> DataFrame:
+def zone_demand_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    last_start: datetime = FORECAST_START,
+    weeks: int = BACKTEST_WEEKS,
+) -> DataFrame:
+    """Try the demand forecast on several past weeks, since one good week may be luck.
+
+    One row per week and borough: actual and forecast pickups, and the root mean squared errors of
+    the forecast and of repeating the week before. Run it before and after changing the model.
+    """
+    return backtest(*read_inputs(spark, data_dir, "taxi_trips", "zones"), last_start, weeks)
+
+
+def _errors() -> list[Column]:
+    guesses = {"error_trips": "forecast_trips", "baseline_error_trips": "week_before_trips"}
+    return [
+        F.sqrt(F.avg((F.col(guess) - F.col("actual_trips")) ** 2)).alias(name)
+        for name, guess in guesses.items()
+    ]
+
+
+def _is_needed(time: str, first_start: datetime, last_start: datetime) -> Column:
+    """Whether `time` lies in the weeks that are forecast, or in their history."""
+    first, end = first_start - HISTORY_WEEKS * WEEK, last_start + WEEK
+    return (F.col(time) >= clock_time(first)) & (F.col(time) < clock_time(end))
+
+
+def _recent_pickups(trips: DataFrame, first_start: datetime, last_start: datetime) -> DataFrame:
+    return hourly_zone_pickups(trips.where(_is_needed(PICKUP, first_start, last_start)))
+
+
+def _weekly_cells(hourly: DataFrame, start: datetime) -> DataFrame:
     """Per zone and hour of the week: the decayed sum of earlier pickups, and two true counts."""
-    first, end = start - HISTORY_WEEKS * WEEK_HOURS * HOUR, start + WEEK_HOURS * HOUR
-    recent = trips.where((F.col(PICKUP) >= clock_time(first)) & (F.col(PICKUP) < clock_time(end)))
     hours = (whole_seconds(F.col("hour_start")) - whole_seconds(clock_time(start))) / 3600
     weeks_ago, count = -F.floor(hours / WEEK_HOURS), F.col("trips")
     hour_no = F.pmod(hours.cast("int"), F.lit(WEEK_HOURS)).alias("hour_no")
     decayed = count * F.pow(WEEKLY_DECAY, weeks_ago - 1)
     return (
-        hourly_zone_pickups(recent)
+        hourly.where(_is_needed("hour_start", start, start))
         .groupBy(F.col("pickup_location_id").alias("zone_id"), hour_no)
         .agg(
             sum_or_zero(F.when(weeks_ago == 0, count)).alias("actual_trips"),

@@ -86,6 +86,50 @@ def overlap_join(
     return near.where((span_start < end) & (span_end > start) & first_shared_slot).drop("_slot")
 
 
+def count_recent(
+    questions: DataFrame, events: DataFrame, keys: Sequence[str], within: timedelta
+) -> DataFrame:
+    """For each distinct `keys` and `time` of `questions`: the key's events up to `within` before.
+
+    Events have a `time` and a whole-number `id`. Adds their number `events`, and `sole_id` if that
+    is 1. Unlike a range join this forms no pairs: a running total takes each event in at its time
+    and out again `within` later, and exclusive-or does the same for the ids.
+    """
+    time, width = F.col("time"), max(within, MICROSECOND)
+    slot = time_slot(time, width)
+    enters, asked, leaves = range(3)
+
+    def step(in_slot: Column, at: Column, turn: int, sign: int) -> Column:
+        change = (F.col("n") * sign).alias("change")
+        return F.struct(in_slot.alias("slot"), at.alias("time"), F.lit(turn).alias("turn"), change)
+
+    per_instant = events.groupBy(*keys, time).agg(
+        F.count("*").alias("n"), F.bit_xor("id").alias("ids")
+    )
+    # An event counts for the rest of its own slot, and for a part of the next.
+    steps = F.array(
+        step(slot, time, enters, 1),
+        step(slot + 1, time, enters, 1),
+        step(slot + 1, time + F.lit(within), leaves, -1),
+    )
+    instants = questions.select(*keys, time, slot.alias("slot"), F.lit(asked).alias("turn"))
+    timeline = per_instant.select(*keys, "ids", F.inline(steps)).unionByName(
+        instants.distinct(), allowMissingColumns=True
+    )
+    so_far = (
+        Window.partitionBy(*keys, "slot")
+        .orderBy(time, "turn")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    count = F.coalesce(F.sum("change").over(so_far), F.lit(0))
+    return (
+        timeline.where(time.isNotNull())
+        .withColumns({"events": count, "ids": F.bit_xor("ids").over(so_far)})
+        .where(F.col("turn") == asked)
+        .select(*keys, time, "events", F.when(F.col("events") == 1, F.col("ids")).alias("sole_id"))
+    )
+
+
 def session_pieces(
     spans: DataFrame,
     keys: Sequence[str],

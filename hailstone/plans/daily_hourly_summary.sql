@@ -1,3 +1,4 @@
+-- The hourly summary over each day's first usable response.
 WITH readings AS (
     SELECT description_temps, heure_lever_soleil[:2]::INT AS pickup_hour
     FROM ${ingest/flattened_responses}

@@ -84,6 +84,7 @@ class Run:
                 log.warning("run %d: %s raised %s, retrying", self.number, name, type(error))
             else:
                 self._journal.record(self.number, name, attempt, True, outcome)
+                log.info("run %d: %s done", self.number, name)
                 return outcome
 
     def finish(self, **summary: Any) -> None:

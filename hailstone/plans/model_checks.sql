@@ -1,3 +1,4 @@
+-- The failures of the unique and not-null checks on the models' keys.
 WITH checked (model, column_name, entries) AS (VALUES
     ('starter_first', 'id', [1, NULL]::BIGINT[]),
     ('starter_second', 'id', [1]),

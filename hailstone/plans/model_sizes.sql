@@ -1,3 +1,4 @@
+-- The rows and columns of every model.
 SELECT * FROM (VALUES
     ('stg_taxi', 'view', (SELECT count(*) FROM ${ingest/fact_trips}), 9),
     ('stg_weather', 'view', (SELECT count(*) FROM dim_weather), 16),

@@ -1,3 +1,4 @@
+-- How long after their dropoff each day's records arrived.
 WITH lags AS (
     SELECT dropoff::DATE AS dropoff_date,
         date_diff('second', date_trunc('second', dropoff), date_trunc('second', received_at)) AS lag

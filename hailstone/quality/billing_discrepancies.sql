@@ -1,3 +1,4 @@
+-- Trip ids whose bills and meter do not agree.
 WITH meters AS (
     SELECT DISTINCT trip_id, true AS metered,
         TRY_CAST(round(total_amount * 100) AS BIGINT) AS meter_cents

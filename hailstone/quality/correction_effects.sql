@@ -1,3 +1,4 @@
+-- Each trip's last correction, set against the meter's record.
 WITH winners AS (
     SELECT * FROM trip_corrections
     QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY issued_at DESC, correction_id DESC) = 1

@@ -1,3 +1,4 @@
+-- Each feed's rows per day, against the median of the 14 days before.
 WITH arrivals (feed, day) AS (
     SELECT 'taxi_trips', received_at::DATE FROM taxi_trips
     UNION ALL SELECT 'trip_corrections', issued_at::DATE FROM trip_corrections

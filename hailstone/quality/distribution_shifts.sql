@@ -1,3 +1,4 @@
+-- How each file's measures are spread, against all other files.
 WITH measures AS (
     FROM (
         SELECT source_file, COLUMNS(['passenger_count', 'trip_distance', 'payment_type',

@@ -1,3 +1,4 @@
+-- Each day's weather fetches by their outcome.
 SELECT fetched_at::DATE AS fetch_date, count(*) AS fetches,
     count(*) FILTER (reason = 'http_error') AS failed_calls,
     count(*) FILTER (reason <> 'http_error') AS bad_bodies,

@@ -1,3 +1,4 @@
+-- One row per null in a column that the marts need.
 SELECT 'taxi_trips' AS table_name, column_name, trip_id AS row_id
 FROM (SELECT trip_id, COLUMNS(* EXCLUDE (trip_id)) IS NULL FROM taxi_trips)
 UNPIVOT (is_missing FOR column_name IN (

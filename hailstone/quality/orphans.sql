@@ -1,3 +1,4 @@
+-- Ids that are referred to but do not exist.
 WITH orphans (table_name, column_name, parent_table, key_value) AS (
     SELECT 'customer_data', 'trip_id', 'taxi_trips', trip_id
     FROM customer_data ANTI JOIN taxi_trips USING (trip_id)

@@ -1,3 +1,4 @@
+-- Every path and JSON type in the successful responses.
 WITH RECURSIVE nodes (fetch_id, fetched_at, path, node) AS (
     SELECT fetch_id, fetched_at, NULL::VARCHAR, TRY_CAST(body AS JSON)
     FROM weather_responses

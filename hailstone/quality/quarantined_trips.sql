@@ -1,3 +1,4 @@
+-- The trips that break a rule, with all the rules that they break.
 SELECT trip_id, source_file, concat_ws(',',
     CASE WHEN pickup IS NULL OR dropoff IS NULL THEN 'missing_time' END,
     CASE WHEN dropoff < pickup THEN 'negative_duration' END,

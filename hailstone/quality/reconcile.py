@@ -1,12 +1,21 @@
 """Money that should add up: bills against meters, and refunds against the charges they cancel."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.functions.numbers import cents, is_finite
+from hailstone.functions.trips import BILLING_DELAY
 from hailstone.operators.dedupe import one_per_trip
-from hailstone.operators.joins import broadcast_if_small, hot_keys, partition_unless_hot
+from hailstone.operators.joins import (
+    broadcast_if_small,
+    hot_keys,
+    join_null_safe,
+    partition_unless_hot,
+)
 from hailstone.operators.running import running_totals
+from hailstone.operators.temporal import count_recent
 from hailstone.schemas import DROPOFF, PICKUP, ROUTE
 from hailstone.sources.inputs import read_input, read_inputs
 from hailstone.sources.workspace import written
@@ -43,6 +52,39 @@ def billing_discrepancies(trips: DataFrame, bills: DataFrame) -> DataFrame:
     return compared.where(F.col("status").isNotNull())
 
 
+def match_stray_bills(
+    trips: DataFrame, bills: DataFrame, within: timedelta = BILLING_DELAY
+) -> DataFrame:
+    """Each bill of an unknown trip, with the unbilled trip that it most likely belongs to.
+
+    `candidates` counts the unbilled trips of the same amount and party size that ended up to
+    `within` before the bill. `likely_trip_id` is given only if there is exactly one.
+    """
+    meters = one_per_trip(trips, DROPOFF, "passenger_count", "total_amount")
+    billed = bills.select("trip_id", F.lit(True).alias("is_billed")).distinct()
+    one_sided = written(
+        meters.withColumn("is_known", F.lit(True))
+        .join(billed, "trip_id", "full")
+        .where(F.col("is_known").isNull() | F.col("is_billed").isNull())
+    )
+    unknown_ids = one_sided.where("is_billed").select("trip_id")
+    stray = written(
+        bills.join(broadcast_if_small(unknown_ids), "trip_id", "semi")
+        .distinct()
+        .withColumns({"cents": cents(F.col("total_spent")), "time": F.col("billed_at")})
+    )
+    unbilled = one_sided.where("is_known").withColumns(
+        {"cents": cents(F.col("total_amount")), "time": F.col(DROPOFF), "id": F.col("trip_id")}
+    )
+    alike = ["cents", "passenger_count"]
+    found = count_recent(stray, unbilled.dropna(subset="cents"), alike, within)
+    return join_null_safe(stray, found, [*alike, "time"], "left").select(
+        *bills.columns,
+        F.coalesce("events", F.lit(0)).alias("candidates"),
+        F.col("sole_id").alias("likely_trip_id"),
+    )
+
+
 def match_refunds(trips: DataFrame) -> DataFrame:
     """Each refund with the charge it cancels, or null if none is left.
 
@@ -74,6 +116,17 @@ def customer_spend_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing_discrepancies(*read_inputs(spark, data_dir, "taxi_trips", "customer_data"))
 
 
+def stray_bill_matches(
+    spark: SparkSession, data_dir: str, within: timedelta = BILLING_DELAY
+) -> DataFrame:
+    """Propose the right trip for each bill whose trip id matches no meter record.
+
+    One row per such bill. A wrong id shows up twice in the reconciliation, as a bill without a trip
+    and as a trip never billed; a match settles both, before anyone is charged a second time.
+    """
+    return match_stray_bills(*read_inputs(spark, data_dir, "taxi_trips", "customer_data"), within)
+
+
 def trip_reversal_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each refund record to the trip it cancels.
 

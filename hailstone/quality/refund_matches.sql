@@ -1,3 +1,4 @@
+-- Each refund with the charge that it cancels.
 WITH numbered AS (
     SELECT trip_id, fare_amount, pickup, dropoff, pickup_location_id, dropoff_location_id,
         abs(fare_amount) AS size,

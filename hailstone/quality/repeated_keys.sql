@@ -1,3 +1,4 @@
+-- Key values that occur in more than one row.
 WITH keyed (table_name, column_name, key_value, whole_row) AS (
     SELECT 'taxi_trips', 'trip_id', trip_id, hash(t) FROM taxi_trips AS t
     UNION ALL SELECT 'customer_data', 'trip_id', trip_id, hash(t) FROM customer_data AS t

@@ -1,3 +1,4 @@
+-- Files whose text had landed before under another name.
 SELECT file_path, landed_at,
     first(file_path) OVER same_text AS first_path,
     first(landed_at) OVER same_text AS first_landed_at

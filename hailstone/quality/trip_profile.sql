@@ -1,3 +1,4 @@
+-- Nulls, range and mean of each measure per monthly file.
 SELECT source_file, column_name, count(*) AS row_count, count(*) - count(value) AS null_count,
     count(*) FILTER (NOT isfinite(value)) AS non_finite_count,
     count(DISTINCT value) FILTER (isfinite(value)) AS distinct_count,

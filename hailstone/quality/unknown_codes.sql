@@ -1,3 +1,4 @@
+-- Codes outside the documented ones.
 WITH coded AS (
     SELECT 'taxi_trips' AS table_name, trip_id AS row_id, * FROM taxi_trips
     UNION ALL BY NAME

@@ -1,3 +1,4 @@
+-- Each customer's group of accounts that split fares connect.
 WITH RECURSIVE bills AS (SELECT DISTINCT * FROM customer_data WHERE customer_id IS NOT NULL),
 links AS (
     SELECT DISTINCT one.customer_id, other.customer_id AS partner

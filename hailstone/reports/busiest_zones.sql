@@ -1,3 +1,4 @@
+-- The three busiest pickup zones of every clock hour.
 WITH counts AS (
     SELECT date_trunc('hour', pickup) AS hour_start, pickup_location_id, count(*) AS trips
     FROM ${ingest/distinct_trips}

@@ -1,3 +1,4 @@
+-- Each week's new customers, followed through the later weeks.
 WITH bills AS (
     SELECT *, date_trunc('week', min(billed_at) OVER (PARTITION BY customer_id))::DATE AS cohort_week
     FROM ${reports/dated_bills}

@@ -1,3 +1,4 @@
+-- The most trips under way at once on each day.
 WITH pieces AS (
     SELECT day, greatest(pickup, day) AS since, least(dropoff, day + INTERVAL 1 DAY) AS until
     FROM (

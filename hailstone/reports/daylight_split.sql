@@ -1,3 +1,4 @@
+-- Each date's trips by daylight and darkness.
 WITH sun AS (
     SELECT DISTINCT ON (day) date_insertion::DATE AS day,
         TRY_CAST(heure_lever_soleil AS TIME) - INTERVAL 5 HOUR AS sunrise,

@@ -1,3 +1,4 @@
+-- Trips by hour of the day and the weather of their clock hour.
 WITH votes AS (
     SELECT date_trunc('hour', date_insertion) AS hour_start,
         trim(lower(nfc_normalize(description_temps)), ' ') AS description, count(*) AS n

@@ -1,3 +1,4 @@
+-- Hourly pickups against each weather measure, per hour of the day.
 WITH medians AS (
     SELECT measure, date_trunc('hour', date_insertion) AS hour_start, median(value) AS x
     FROM weather_history UNPIVOT (value FOR measure IN (

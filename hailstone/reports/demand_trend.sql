@@ -1,3 +1,4 @@
+-- Each zone's daily pickups against the weeks before.
 WITH daily AS (
     SELECT pickup_location_id, pickup::DATE AS pickup_date, count(*) AS trips
     FROM ${ingest/distinct_trips}

@@ -1,3 +1,4 @@
+-- Trips whose fare lies far outside their route's quartiles.
 WITH fares AS (
     SELECT DISTINCT trip_id, pickup_location_id, dropoff_location_id,
         TRY_CAST(round(fare_amount * 100) AS BIGINT) AS fare_cents

@@ -1,3 +1,4 @@
+-- The routes with at least half a percent of the raw rows.
 SELECT pickup_location_id, dropoff_location_id, count(*) AS estimated_rows,
     (sum(count(*)) OVER ())::BIGINT AS total_rows
 FROM taxi_trips

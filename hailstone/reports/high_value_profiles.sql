@@ -1,3 +1,4 @@
+-- Customers above the thresholds at a 15 percent tip, with their habits.
 WITH pairs AS (
     SELECT customer_id, bill.passenger_count, pickup_location_id, payment,
         count(pickup_location_id) OVER (PARTITION BY customer_id, pickup_location_id) AS from_there,

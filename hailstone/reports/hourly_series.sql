@@ -1,3 +1,4 @@
+-- Hourly weather figures, carried over outages of up to six hours.
 WITH usable AS (
     SELECT *, date_trunc('hour', date_insertion) AS measured_hour,
         count(description_temps) OVER (PARTITION BY measured_hour, description_temps) AS votes

@@ -1,3 +1,4 @@
+-- Each customer's rides, chained while no stop exceeds an hour.
 WITH legs AS (
     SELECT *, coalesce(pickup > max(dropoff) OVER earlier + INTERVAL 1 HOUR, true)::INT AS starts
     FROM ${reports/customer_trips}

@@ -1,3 +1,4 @@
+-- Each trip with the last reading of the three hours up to its pickup.
 WITH readings AS (
     SELECT DISTINCT ON (date_insertion) id AS weather_id, date_insertion, description_temps,
         temperature, precipitations_1h_mm_per_h

@@ -1,3 +1,4 @@
+-- Each hour's temperature from the most trusted feed that has one.
 WITH readings (rank, feed, time, temperature) AS (
     SELECT 1, 'weather_history', date_insertion, temperature FROM weather_history
     UNION ALL

@@ -1,3 +1,4 @@
+-- Arrivals against departures per zone and clock hour.
 WITH trips AS ${ingest/distinct_trips},
 ends (zone_id, hour_start, flow) AS (
     SELECT pickup_location_id, date_trunc('hour', pickup), -1 FROM trips

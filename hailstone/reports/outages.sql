@@ -1,3 +1,4 @@
+-- Pauses of over an hour between readings, with the trips begun in them.
 WITH gaps AS (
     SELECT lag(date_insertion) OVER (ORDER BY date_insertion) AS gap_start,
         date_insertion AS gap_end

@@ -1,3 +1,4 @@
+-- Wet trips' durations and tips over those of comparable dry trips.
 WITH rides AS (
     SELECT *, trip_distance AS km,
         payment_type = 1 AND fare_amount >= 1 AND tip_amount >= 0

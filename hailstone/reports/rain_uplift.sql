@@ -1,3 +1,4 @@
+-- Each zone's pickups per wet hour over its pickups per dry hour.
 WITH hours AS ${reports/gauged_hours}
 SELECT zone_id,
     (SELECT count(*) FROM hours WHERE is_wet) AS wet_hours,

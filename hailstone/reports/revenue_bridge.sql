@@ -1,3 +1,4 @@
+-- From each day's metered charges to its net revenue, in cents.
 WITH versions AS (
     SELECT *, false AS is_final FROM ${ingest/each_trip_once}
     UNION ALL BY NAME

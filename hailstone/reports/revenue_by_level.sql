@@ -1,3 +1,4 @@
+-- Revenue by month, borough and zone, with subtotals.
 SELECT
     CASE grouping(pickup_month, borough, pickup_location_id)
          WHEN 0 THEN 'zone' WHEN 1 THEN 'borough' WHEN 3 THEN 'month' ELSE 'all' END AS level,

@@ -1,3 +1,4 @@
+-- Customers with rides that overlap in time.
 WITH rides AS (
     SELECT *, count(*) OVER (PARTITION BY customer_id) AS rides,
         max(dropoff) OVER (

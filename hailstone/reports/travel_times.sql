@@ -1,3 +1,4 @@
+-- Durations and speed of the plausible rides on each route.
 SELECT pickup_location_id, dropoff_location_id,
     origin.zone_name AS pickup_zone, destination.zone_name AS dropoff_zone, count(*) AS trips,
     list(duration ORDER BY duration)[(count(*) + 1) // 2] AS median_seconds,

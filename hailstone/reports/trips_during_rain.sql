@@ -1,3 +1,4 @@
+-- Each spell of rain with the trips that overlap it.
 WITH wet AS (
     SELECT *, hour_start - to_hours(row_number() OVER (ORDER BY hour_start)) AS spell
     FROM ${reports/gauged_hours}

@@ -1,3 +1,4 @@
+-- Each customer's fifth by recency, frequency and spending.
 WITH customers AS (
     SELECT customer_id, max(billed_at) AS last_billed_at, count(DISTINCT trip_id) AS trips,
         sum(cents)::BIGINT AS spent_cents

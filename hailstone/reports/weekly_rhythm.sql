@@ -1,3 +1,4 @@
+-- Each zone's pickups by hour of the day and weekday.
 SELECT zone_id, pickup_hour::INT AS pickup_hour, zone_name,
     count(*) FILTER (dayname(pickup) = 'Sunday') AS sunday,
     count(*) FILTER (dayname(pickup) = 'Monday') AS monday,

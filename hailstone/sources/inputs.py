@@ -7,6 +7,8 @@ from hailstone.sources.folders import escape_glob
 
 # By default a file stream passes over any file dated a week before the newest that it has seen.
 ALL_FILES = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+# A large backlog is taken in parts, so that a failure repeats only one of them.
+MAX_BATCH_FILES = 5000
 
 
 def input_path(data_dir: str, table: str) -> str:
@@ -23,19 +25,21 @@ def read_inputs(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 
 
 def stream_input(
-    spark: SparkSession, data_dir: str, table: str, schema: StructType, **options: str | int
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    schema: StructType,
+    batch_files: int = MAX_BATCH_FILES,
 ) -> DataFrame:
     """One input table as a stream of its present and future files."""
     # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
     pattern = escape_glob(input_path(data_dir, table)).removesuffix("parquet") + "{parquet}"
-    return stream_parquet(spark, pattern, schema, **options)
+    return stream_parquet(spark, pattern, schema, batch_files)
 
 
 def stream_parquet(
-    spark: SparkSession, location: str, schema: StructType, **options: str | int
+    spark: SparkSession, location: str, schema: StructType, batch_files: int = MAX_BATCH_FILES
 ) -> DataFrame:
-    """Parquet files arriving anywhere below `location`.
-
-    Pass `maxFilesPerTrigger` or `maxBytesPerTrigger` to take a backlog in bounded batches.
-    """
-    return spark.readStream.schema(schema).options(**(ALL_FILES | options)).parquet(location)
+    """Parquet files arriving anywhere below `location`, at most `batch_files` to a batch."""
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=batch_files, **ALL_FILES)
+    return reader.parquet(location)

@@ -8,10 +8,17 @@ from pyspark.sql.types import StructType
 
 from hailstone.operators.partitions import spread_over_cores
 from hailstone.sources.folders import MARK_SUCCESS, SUCCESS_MARKER, Folder
-from hailstone.sources.inputs import input_path, read_input, stream_input, stream_parquet
+from hailstone.sources.inputs import (
+    MAX_BATCH_FILES,
+    input_path,
+    read_input,
+    stream_input,
+    stream_parquet,
+)
 from hailstone.sources.ndjson import stream_weather_ndjson
 
 BATCHES = 2
+_DEALT = "delivery=*/part-*"
 
 
 def replay_input(
@@ -22,22 +29,20 @@ def replay_input(
     inbox: str,
     batches: int = BATCHES,
 ) -> DataFrame:
-    """The columns `schema` of an input table, as a stream that takes about `batches` batches.
+    """The columns `schema` of an input table, as a stream of `batches` batches or more.
 
     A table of enough files is streamed where it lies. Spark cannot split a file between batches,
     so a table of fewer is first dealt out, unchanged and only once, into the folder `inbox`.
     """
     files = Folder(spark, input_path(data_dir, table)).count("*.parquet")
     if files >= batches:
-        limit = math.ceil(files / batches)
-        return stream_input(spark, data_dir, table, schema, maxFilesPerTrigger=limit)
+        return stream_input(spark, data_dir, table, schema, _files_per_batch(files, batches))
     folder = Folder(spark, inbox)
     if not folder.has(SUCCESS_MARKER):
         rows = read_input(spark, data_dir, table).select(*schema.names)
         dealt = _in_deliveries(rows, schema.names[0], batches)
         dealt.write.mode("append").options(**MARK_SUCCESS).partitionBy("delivery").parquet(inbox)
-    limit = _files_per_batch(folder, batches)
-    return stream_parquet(spark, inbox, schema, maxFilesPerTrigger=limit)
+    return stream_parquet(spark, inbox, schema, _files_per_batch(folder.count(_DEALT), batches))
 
 
 def unpack_weather_files(files: DataFrame, landing: str, deliveries: int = BATCHES) -> None:
@@ -54,12 +59,12 @@ def replay_weather_files(files: DataFrame, landing: str, batches: int = BATCHES)
     folder = Folder(files.sparkSession, landing)
     if not folder.has(SUCCESS_MARKER):
         unpack_weather_files(spread_over_cores(files, "file_path"), landing, batches)
-    limit = _files_per_batch(folder, batches)
+    limit = _files_per_batch(folder.count(_DEALT), batches)
     return stream_weather_ndjson(files.sparkSession, landing, maxFilesPerTrigger=limit)
 
 
-def _files_per_batch(inbox: Folder, batches: int) -> int:
-    return max(1, math.ceil(inbox.count("*/part-*") / batches))
+def _files_per_batch(files: int, batches: int) -> int:
+    return min(max(1, math.ceil(files / batches)), MAX_BATCH_FILES)
 
 
 def _in_deliveries(rows: DataFrame, id_column: str, deliveries: int) -> DataFrame:

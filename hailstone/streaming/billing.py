@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hailstone.functions.clock import HOUR, microseconds
+from hailstone.functions.clock import microseconds
 from hailstone.functions.numbers import cents, sum_or_zero
+from hailstone.functions.trips import BILLING_DELAY
 from hailstone.marts.trips import HighValue
 from hailstone.operators.dedupe import dated_bills, one_per_trip
 from hailstone.operators.joins import join_many_to_one, narrow_for_join
@@ -24,9 +25,6 @@ from hailstone.sources.tables import ParquetTable
 from hailstone.sources.workspace import output_folder, written
 from hailstone.streaming.runner import UNTIL_DONE, Pace, StreamRun, start_stream
 
-# A bill is timely up to this long after the dropoff.
-BILLING_DELAY = HOUR
-
 TRIP_ENDS = f"trip_id bigint, {DROPOFF} timestamp_ntz"
 MATCHED = f"{TRIP_ENDS}, customer_id bigint, total_spent double, billed_at timestamp_ntz"
 MILESTONES = "customer_id bigint, reached_at timestamp_ntz, bills bigint, spent_cents bigint"

@@ -1,3 +1,4 @@
+-- Each trip with its bills of the hour after dropoff, or without any.
 SELECT trip.trip_id, tpep_dropoff_datetime, bill.trip_id IS NOT NULL AS is_matched,
     customer_id, total_spent, billed_at
 FROM ${ingest/distinct_trips} AS trip

@@ -1,3 +1,4 @@
+-- When each customer first had over 10 bills that sum to over 300.
 SELECT DISTINCT ON (customer_id) * FROM (
     SELECT customer_id, billed_at AS reached_at, count(*) OVER so_far AS bills,
         (sum(cents) OVER so_far)::BIGINT AS spent_cents

@@ -1,3 +1,4 @@
+-- Each observation once, from its earliest fetch.
 SELECT observed_epoch, fetch_id, count(*) OVER (PARTITION BY observed_epoch) AS fetches,
     * EXCLUDE (fetch_id, fetched_at, status_code, body, observed_epoch, missing_field, reason)
 FROM ${ingest/flattened_responses}

@@ -2,7 +2,8 @@
 
 import json
 import logging
-from datetime import date, datetime
+import os
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
@@ -11,11 +12,7 @@ from pyspark.sql import functions as F
 from hailstone.ingest import archive, corrections, fact, history, partitioned, trip_files
 from hailstone.ingest.enrich import enrich_trips, trip_enrich_batch
 from hailstone.ingest.weather_compaction import compact_weather_files, describe_compacted
-from hailstone.ingest.weather_legacy import (
-    import_legacy_files,
-    legacy_quarantine_table,
-    read_legacy_files,
-)
+from hailstone.ingest.weather_legacy import import_legacy_files, legacy_quarantine_table
 from hailstone.ingest.weather_responses import (
     land_responses,
     quarantine_table,
@@ -28,6 +25,7 @@ from hailstone.schemas import WEATHER_RECORD, SchemaError
 from hailstone.sources.inputs import read_input, read_inputs
 from hailstone.sources.ndjson import read_weather_ndjson
 from hailstone.sources.tables import open_table
+from hailstone.sources.whole_files import read_whole_files
 from tests.compare import assert_matches_sql, assert_rows, sql_rows
 
 # An answer of the weather service, made up for the test.
@@ -189,7 +187,7 @@ def test_legacy_files_on_disk_land_in_a_form_that_the_stream_reads(spark, tmp_pa
     for second, text in enumerate(texts):
         (tmp_path / f"old/weather_data_20221201_10000{second}.json").write_text(text)
     quarantine = legacy_quarantine_table(spark, tmp_path)
-    files = read_legacy_files(spark, f"{tmp_path}/old")
+    files = read_whole_files(spark, f"{tmp_path}/old")
     imported = import_legacy_files(files, f"{tmp_path}/landing", quarantine)
 
     figures = imported.select("file_time", "temperature", "precipitations_1h_mm_per_h")
@@ -240,3 +238,15 @@ def test_trips_by_date_take_late_trips_once_and_skip_other_days(
         file.write_text("no Parquet")
     that_day = f"SELECT * FROM ({every_trip}) WHERE pickup_date = '{day}'"
     assert_matches_sql(partitioned.read_by_date(spark, path, day, day), that_day, awkward_dir)
+
+
+def test_a_real_landing_folder_is_compacted_by_the_citys_dates(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for utc_hour, text in ((4, '{"a": 1}\r\n\n{"a": 1}'), (5, '{"a": 2}\n')):
+        file = tmp_path / f"landing/{utc_hour}.json"
+        file.write_text(text)
+        landed = datetime(2023, 7, 2, utc_hour, 30, tzinfo=UTC).timestamp()
+        os.utime(file, (landed, landed))
+    compact_weather_files(read_whole_files(spark, f"{tmp_path}/landing"), f"{tmp_path}/compacted")
+    days = describe_compacted(spark, f"{tmp_path}/compacted")
+    assert_rows(days, [(date(2023, 7, 1), 2, 1, 16, 1), (date(2023, 7, 2), 1, 1, 8, 1)])

@@ -132,6 +132,19 @@ def test_the_forecast_beats_the_week_before_from_the_past_alone(spark, trips, sa
     assert_rows(blind.drop("actual_trips"), stored.drop("actual_trips"))
 
 
+def test_a_backtest_week_equals_a_forecast_made_for_that_week(spark, trips, sample_dir):
+    zones = read_input(spark, sample_dir, "zones")
+    expected = []
+    for start in (datetime(2023, 4, 17), datetime(2023, 4, 24)):
+        week = forecast.forecast_week(trips, zones, start).join(zones, "zone_id").toPandas()
+        for _, rows in week.groupby("borough", dropna=False):
+            guesses = rows.forecast_trips, rows.week_before_trips
+            errors = [(guess - rows.actual_trips).pow(2).mean() ** 0.5 for guess in guesses]
+            totals = int(rows.actual_trips.sum()), rows.forecast_trips.sum()
+            expected.append((start, rows.borough.iloc[0], *totals, *errors))
+    assert_rows(forecast.zone_demand_backtest(spark, sample_dir, weeks=2), expected)
+
+
 def test_segments_are_tight_and_stored(spark, sample_dir, tmp_path):
     found = segments.customer_segments(spark, sample_dir, tmp_path)
     habits = f"""
@@ -234,6 +247,7 @@ def test_planted_faults_get_high_anomaly_scores_and_their_cause(trips):
         (tips.generous_tip_classifier, "probability", 0, 1),
         (lapse.customer_lapse_model, "probability", 0, 1),
         (forecast.zone_demand_forecast, "forecast_trips", 0, 1000),
+        (forecast.zone_demand_backtest, "error_trips", 0, 1000),
         (segments.customer_segments, "segment", 0, 4),
         (destinations.customer_destination_suggestions, "place", 1, 3),
         (anomalies.trip_anomaly_scores, "anomaly_score", 0, 1000),

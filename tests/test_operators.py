@@ -13,6 +13,7 @@ from hailstone.operators import joins
 from hailstone.operators.quantiles import count_values, median, most_frequent, quantile
 from hailstone.operators.running import running_totals, with_serial_numbers
 from hailstone.operators.temporal import (
+    count_recent,
     latest_readings,
     overlap_join,
     session_pieces,
@@ -209,3 +210,22 @@ def test_the_previous_end_is_carried_across_slots(frame):
 
     found = with_previous_end(rows, ["key"], ("start", "end"), "id").select("id", "previous_end")
     assert_rows(found, [(span[2], previous_end(*span[:3])) for span in spans])
+
+
+@pytest.mark.parametrize("within", [0, 15, 40])
+def test_recent_events_are_counted_with_both_ends_included(frame, within):
+    draw = random.Random(4)
+    events = [(draw.choice([1, None]), draw.randrange(0, 600, 5), n - 9) for n in range(70)]
+    asked = [(key, at) for key in (1, 2, None) for at in range(0, 660, 5)]
+    schema = "key int, time timestamp_ntz"
+    found = count_recent(
+        frame([(key, minutes(at)) for key, at in [*asked, (1, None)]], schema),
+        frame([(key, minutes(at), n) for key, at, n in events], f"{schema}, id int"),
+        ["key"],
+        timedelta(minutes=within),
+    )
+    expected = []
+    for key, at in asked:
+        ids = [n for other, time, n in events if other == key and at - within <= time <= at]
+        expected.append((key, minutes(at), len(ids), ids[0] if len(ids) == 1 else None))
+    assert_rows(found, expected)

@@ -70,6 +70,7 @@ STATED_BY = {
     "daily_revenue_bridge": "reports/revenue_bridge",
     "rain_trip_effects": "reports/rain_effects",
     "customer_overlapping_rides": "reports/shared_accounts",
+    "stray_bill_matches": "quality/stray_bills",
     "weather_feeds_merge": "reports/merged_feeds",
 }
 
