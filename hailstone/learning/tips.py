@@ -60,16 +60,18 @@ def predict_generous_tips(
     )
     is_generous = (F.round(tip_ratio(), 9) > GENEROUS_TIP_RATIO).alias("label")
     known = PICKUP, "pickup_location_id", "rate_code", "fare_amount"
-    examples = tip_features(written(one_per_trip(by_card, *known, is_generous)))
     is_earlier = F.col(PICKUP) < clock_time(training_end)
+    earlier, later = (
+        tip_features(one_per_trip(by_card.where(period), *known, is_generous))
+        for period in (is_earlier, ~is_earlier)
+    )
     alike = [*_FLAGS, *_CATEGORIES, "label", F.floor(F.col("log_fare") * 2).alias("fare_class")]
-    pooled = pool_examples(examples.where(is_earlier), alike, means=["log_fare"])
+    pooled = pool_examples(earlier, alike, means=["log_fare"])
     hasher = feature_hasher(["log_fare", *_FLAGS], _CATEGORIES, _HASHED_FEATURES)
     model = fit_classifier(pooled, hasher, _PRIOR_ROWS)
 
-    later = examples.where(~is_earlier).withColumnRenamed("label", "is_generous")
-    scored = with_probability(model, later).select("trip_id", "is_generous", "probability")
-    scored = written(scored)
+    scored = with_probability(model, later.withColumnRenamed("label", "is_generous"))
+    scored = written(scored.select("trip_id", "is_generous", "probability"))
     outcome = judged("generous tips", scored, area_under_roc=area_under_roc(scored, "is_generous"))
     save_model(model, model_folder, outcome)
     return outcome

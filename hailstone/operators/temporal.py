@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailstone.functions.clock import DAY, HOUR, MICROSECOND, time_slot
-from hailstone.operators.joins import broadcast_if_small
+from hailstone.operators.joins import broadcast_if_small, join_null_safe
 
 _MAX_SLOTS_PER_TOLERANCE = 12
 
@@ -103,7 +103,11 @@ def count_recent(
         change = (F.col("n") * sign).alias("change")
         return F.struct(in_slot.alias("slot"), at.alias("time"), F.lit(turn).alias("turn"), change)
 
-    per_instant = events.groupBy(*keys, time).agg(
+    in_reach = questions.select(*keys, F.explode(F.array(slot - 1, slot)).alias("slot")).distinct()
+    relevant = join_null_safe(
+        events.withColumn("slot", slot), broadcast_if_small(in_reach), [*keys, "slot"], "semi"
+    )
+    per_instant = relevant.groupBy(*keys, time).agg(
         F.count("*").alias("n"), F.bit_xor("id").alias("ids")
     )
     # An event counts for the rest of its own slot, and for a part of the next.

@@ -17,7 +17,7 @@ from hailstone.ingest.enrich import with_zone_name
 from hailstone.marts.trips import HighValue, customer_totals
 from hailstone.operators.components import connected_components
 from hailstone.operators.dedupe import customer_trips, dated_bills, one_per_trip
-from hailstone.operators.joins import join_many_to_one
+from hailstone.operators.joins import hot_keys, join_many_to_one, partition_unless_hot
 from hailstone.operators.quantiles import count_values, quantile
 from hailstone.operators.running import running_totals
 from hailstone.operators.temporal import session_pieces, with_previous_end
@@ -62,8 +62,9 @@ def value_scores(bills: DataFrame) -> DataFrame:
     Customers are never sorted in one task. A score is 1 plus the number of exact quintile bounds
     that the value exceeds, and ranks come from running counts over the distinct amounts.
     """
+    by_trip = partition_unless_hot(bills, "trip_id", hot_keys(bills, "trip_id"))
     customers = written(
-        dated_bills(bills)
+        dated_bills(by_trip)
         .groupBy("customer_id")
         .agg(
             F.max("billed_at").alias("last_billed_at"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hailstone.sources.folders import escape_glob
+from hailstone.sources.folders import Folder, escape_glob
 
 # By default a file stream passes over any file dated a week before the newest that it has seen.
 ALL_FILES = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
@@ -15,6 +15,10 @@ def input_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
+def has_input(spark: SparkSession, data_dir: str, table: str) -> bool:
+    return Folder(spark, str(data_dir)).has(f"{table}.parquet")
+
+
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One input table, with the schema that its files carry."""
     return spark.read.parquet(input_path(data_dir, table))

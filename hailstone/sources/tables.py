@@ -75,9 +75,9 @@ class ParquetTable:
         if merges:
             number = F.substring_index("write", "-", 1).cast("long")
             merged = self._scan(merges).groupBy(*self.key).agg(F.max(number).alias("_merged_in"))
-            rows = join_null_safe(rows, merged, self.key, "left").where(
-                (number >= F.coalesce("_merged_in", F.lit(0))) & ~F.col(_DELETED).eqNullSafe(True)
-            )
+            is_current = F.col("_merged_in").isNull() | (number >= F.col("_merged_in"))
+            rows = rows.where(~F.col(_DELETED).eqNullSafe(True))
+            rows = join_null_safe(rows, merged, self.key, "left").where(is_current)
         return rows.select(*self.schema.names)
 
     def read_label(self, label: str) -> DataFrame:

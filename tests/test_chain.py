@@ -143,6 +143,13 @@ def test_a_teams_sql_models_are_built_after_those_they_read(spark, tiny_dir, tmp
     assert_rows(added, [("bands", "table", len(bands), 1), ("constant", "view", 1, 1)])
 
 
+def test_a_sql_model_may_read_any_input_table_but_no_unknown_name(spark, tiny_dir, tmp_path):
+    (tmp_path / "depots.sql").write_text("SELECT * FROM {zones} JOIN {garages} USING (zone_id)")
+    with pytest.raises(models.MissingSourceError, match="sources: garages$"):
+        models.models_build(spark, tiny_dir, f"{tmp_path}/store", sql_dir=str(tmp_path))
+    assert not (tmp_path / "store").exists()
+
+
 def test_metrics_follow_appends_without_a_full_read_and_merges_with_one(
     spark, sources, tmp_path, monkeypatch
 ):
