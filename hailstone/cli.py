@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from hailstone.jobs import JOBS, JOBS_BY_AREA
 from hailstone.options import add_job_options, duration, job_arguments, pair
 from hailstone.plans.daily import Store, catch_up, describe_runs
-from hailstone.plans.models import check_models, loaded_sources
+from hailstone.plans.models import CHECKS, check_models, loaded_sources
 from hailstone.session import ObjectStore, build_session
 from hailstone.sources.inputs import read_inputs
 from hailstone.sources.jdbc import session_database
@@ -74,7 +74,9 @@ def _catch_up(spark: SparkSession, options: Namespace) -> int:
 
 def _check(spark: SparkSession, options: Namespace) -> int:
     warehouse = output_folder(spark, options.output_dir)
-    report = check_models(spark, loaded_sources(spark, options.data_dir, warehouse), warehouse)
+    sources = loaded_sources(spark, options.data_dir, warehouse)
+    checks = [declared for declared in CHECKS if declared.model in options.models]
+    report = check_models(spark, sources, warehouse, checks)
     report.results.show(report.results.count(), truncate=False)
     return 0 if report.all_passed else 1
 
@@ -136,6 +138,8 @@ def _parser() -> ArgumentParser:
     check = commands.add_parser("check", parents=[session], help="build and check the models")
     check.add_argument("data_dir")
     check.add_argument("--output-dir")
+    checked = [declared.model for declared in CHECKS]
+    check.add_argument("--models", nargs="+", choices=checked, default=checked, metavar="MODEL")
     check.set_defaults(action=_check)
 
     watch = commands.add_parser("watch-weather", parents=[session], help="ingest landed readings")

@@ -80,7 +80,7 @@ def fact_trips_to_database(
     For tools that read SQL tables only. One row per trip, under the primary key `trip_id`; a second
     load completes a partial one. Without `database`, the session's settings name one.
     """
-    database = database or session_database(spark)
+    database = database or session_database(spark, trial=True)
     trips, zones = read_inputs(spark, data_dir, "taxi_trips", "zones")
     database.append_missing(zones, "zones", key="zone_id")
     load_fact_into_database(trips, database)

@@ -1,10 +1,13 @@
 """Weighted PageRank."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hailstone.functions.numbers import sum_or_zero
 from hailstone.operators.edges import MAX_MATRIX_NODES, small_matrix
 from hailstone.sources.workspace import written
 
@@ -37,17 +40,38 @@ def pagerank(
 
 
 def _iterate(nodes: DataFrame, edges: DataFrame, follow: float, tolerance: float) -> DataFrame:
-    totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
+    """Power iteration, with one join and one aggregation per step."""
+    outgoing = edges.withColumnRenamed("src", "node")
+    totals = outgoing.groupBy("node").agg(F.sum("weight").alias("total"))
     chance = (follow * F.col("weight") / F.col("total")).alias("chance")
-    moves = written(edges.join(totals, "src").select(F.col("src").alias("node"), "dst", chance))
-    starts = nodes.select("node", F.lit(1.0).alias("visits"))
-
-    visits, total, gained = starts, 0.0, 1.0
-    # Visits only grow, and each step adds at most `follow` times what the one before added.
-    while 2 * gained * follow / (1 - follow) >= tolerance * total:
-        passed_on = visits.join(moves, "node").select("dst", F.col("visits") * F.col("chance"))
-        arriving = starts.union(passed_on).groupBy("node")
-        visits = written(arriving.agg(F.sum("visits").alias("visits")))
-        new_total = visits.agg(F.sum("visits")).first()[0]
-        total, gained = new_total, new_total - total
-    return visits.select("node", (F.col("visits") / total).alias("score"))
+    moves = written(outgoing.join(totals, "node").select("node", "dst", chance))
+    marked = nodes.join(totals, "node", "left").select("node", F.isnull("total").alias("is_stuck"))
+    size, stuck_share = marked.agg(F.count("*"), F.avg(F.col("is_stuck").cast("int"))).first()
+
+    scores, error = marked.withColumn("score", F.lit(1 / size)), math.inf
+    while error >= tolerance:
+        restart = (1 - follow + follow * stuck_share) / size
+        scores = written(_step(scores, moves, restart))
+        change, stuck_share = scores.agg(
+            F.sum(F.abs(F.col("score") - F.col("before"))),
+            sum_or_zero(F.when(F.col("is_stuck"), F.col("score"))),
+        ).first()
+        # Each later step changes the scores by at most `follow` times as much as the one before.
+        error = change * follow / (1 - follow)
+    return scores.select("node", "score")
+
+
+def _step(scores: DataFrame, moves: DataFrame, restart: float) -> DataFrame:
+    """Each node's next `score`, beside the one `before`."""
+    arriving = scores.join(moves, "node").select(
+        F.col("dst").alias("node"), (F.col("score") * F.col("chance")).alias("inflow")
+    )
+    return (
+        scores.unionByName(arriving, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(
+            F.max("is_stuck").alias("is_stuck"),
+            F.max("score").alias("before"),
+            (sum_or_zero("inflow") + restart).alias("score"),
+        )
+    )

@@ -178,11 +178,12 @@ class Database:
             connection.close()
 
 
-def session_database(spark: SparkSession) -> Database:
+def session_database(spark: SparkSession, trial: bool = False) -> Database:
     """The database that the settings `spark.hailstone.jdbc.url`, `.user` and `.password` name.
 
     `.maxConnections` limits how many tasks use it at once; the others go to the JDBC connector.
-    Without them, a single-process session gets a new embedded database of its own, for trials.
+    Without them, a `trial` in a single-process session gets a new embedded database, which no later
+    run will find again.
     """
     settings = {
         name.removeprefix(SETTINGS_PREFIX): value
@@ -192,7 +193,7 @@ def session_database(spark: SparkSession) -> Database:
     if "url" in settings:
         connections = int(settings.pop("maxConnections", Database.max_connections))
         return Database(settings.pop("url"), settings, connections)
-    if not runs_in_one_process(spark):
+    if not (trial and runs_in_one_process(spark)):
         raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that every executor can reach")
     # An embedded database has one latch per page, so more connections only wait for each other.
     folder = tempfile.mkdtemp(prefix="hailstone-")

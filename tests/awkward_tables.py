@@ -89,9 +89,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "weather_files": [draw.landed_file(number) for number in range(100)] + draw.resent_files(),
         "weather_legacy_files": [draw.legacy_file(number) for number in range(100)],
         "dim_weather": [draw.reading(number) for number in range(40)],
-        "weather_history": [draw.reading(number) for number in range(-3, 300)] + draw.stored_again(
-            
-        ),
+        "weather_history": [*map(draw.reading, range(-3, 300)), *draw.stored_again()],
     }
 
 

@@ -44,6 +44,10 @@ def test_failed_checks_give_a_failing_exit_status(spark, tiny_dir, capsys):
     assert "starter_first" in capsys.readouterr().out
 
 
+def test_checks_of_sound_models_give_a_good_exit_status(spark, tiny_dir):
+    assert main(["check", tiny_dir, "--models", "stg_taxi", "stg_weather"]) == 0
+
+
 def test_catch_up_reports_its_run(spark, tiny_dir, tmp_path, capsys):
     assert main(["catch-up", tiny_dir, str(tmp_path), "--cutoff", "2023-02-01"]) == 0
     assert str(fact_table(spark, tmp_path).read().count()) in capsys.readouterr().out

@@ -80,9 +80,9 @@ def test_streamed_readings_survive_a_failed_write_and_a_restart_adds_nothing(
 def test_marts_are_built_from_a_warehouse_with_time_columns(spark, tiny_dir, database, tmp_path):
     fact_trips_to_database(spark, tiny_dir, database)
     columns = [
-        f'"{field.name}" TIME' if field.name in (SUNRISE, SUNSET) else database.dialect.column(
-            field
-        )
+        f'"{field.name}" TIME'
+        if field.name in (SUNRISE, SUNSET)
+        else database.dialect.column(field)
         for field in WEATHER_TABLE
     ]
     database.create_if_absent(spark, "weather_data", columns)
@@ -118,4 +118,10 @@ def test_a_cluster_must_name_its_database():
         sparkContext=SimpleNamespace(master="yarn"), conf=SimpleNamespace(getAll={})
     )
     with pytest.raises(RuntimeError, match="spark.hailstone.jdbc.url"):
-        session_database(cluster)
+        session_database(cluster, trial=True)
+
+
+def test_lasting_progress_is_never_paired_with_a_trial_database(spark, tiny_dir, tmp_path):
+    with pytest.raises(RuntimeError, match="spark.hailstone.jdbc.url"):
+        weather_stream_to_database(spark, tiny_dir, tmp_path)
+    assert not list(tmp_path.iterdir())
