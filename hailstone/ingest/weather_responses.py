@@ -146,7 +146,8 @@ def weather_land_ndjson(
     """Append the usable weather responses to the landing folder, and return what it holds.
 
     Each becomes one line with the 14 weather fields, which is what the weather stream reads. The
-    others go to the quarantine, so one bad answer never stops a run.
+    others go to the quarantine, so one bad answer never stops a run. A second run appends the same
+    readings again; `catch_up` takes only new ones.
     """
     root = output_folder(spark, output_dir)
     landing = f"{root}/raw/weather"

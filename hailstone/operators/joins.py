@@ -99,7 +99,7 @@ def join_on_few_keys(
 def narrow_for_join(
     stored: DataFrame, batch: DataFrame, key: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
-    """`stored`, less the rows that can be told without a shuffle to share no `key` with `batch`.
+    """Drop rows of `stored` that cannot match `batch` on `key`, without shuffling `stored`.
 
     Ids rise with time, so the range of a fresh batch lets Parquet skip most of a table. The keys of
     a small batch are also broadcast to the scan, which then keeps only them.

@@ -156,10 +156,11 @@ def test_a_batch_leaves_nothing_in_the_shared_folder(spark, feed):
     def scratch_files() -> set[Path]:
         return set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*"))
 
+    # Spark may meanwhile remove the checkpoints of earlier tests, so only new files count.
     before = scratch_files()
     feed.land(1)
     feed.start().awaitTermination()
-    assert scratch_files() == before
+    assert scratch_files() - before == set()
 
 
 def test_weather_ingest_refuses_to_start_without_its_progress(feed):
