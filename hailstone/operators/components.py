@@ -1,55 +1,41 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailstone.operators.edges import both_ways
-from hailstone.operators.joins import has_at_most, hot_keys, join_many_to_one
-from hailstone.sources.workspace import written
+from hailstone.operators.joins import hot_keys, join_many_to_one
+from hailstone.sources.workspace import materialised, written
 
-LAST_EDGES = 10_000
 
-
-def connected_components(edges: DataFrame, last_edges: int = LAST_EDGES) -> DataFrame:
+@materialised
+def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component` for every node linked to another; `component` is one of its nodes.
 
     In each step every node takes the name of the neighbour, or itself, that ranks first. A random
     ranking shrinks the graph by a constant share even along a chain, so the number of steps grows
     only with the logarithm of its size. Each ranking is used twice, which folds up any star, and
-    a hub's neighbours are aggregated, never gathered. Once only `last_edges` are left, further
-    steps would be all overhead, and they are joined up directly.
+    a hub's neighbours are aggregated, never gathered.
     """
     remaining = written(_without_repeats(edges))
     renamings = []
-    while not has_at_most(remaining, last_edges):
+    while not remaining.isEmpty():
         names = written(_new_names(remaining, seed=len(renamings) // 2))
-        renamings.append(names)
         hubs = hot_keys(both_ways(remaining), "src")
+        renamings.append((names, hubs))
         for end in ("src", "dst"):
             named = join_many_to_one(remaining, names.toDF(end, "name"), end, hot=hubs)
             remaining = named.drop(end).withColumnRenamed("name", end)
         remaining = written(_without_repeats(remaining))
 
-    components = _join_up(remaining)
-    for names in reversed(renamings):
-        named = join_many_to_one(names, components.toDF("component", "final"), "component", "left")
+    components = renamings.pop()[0] if renamings else remaining
+    for names, hubs in reversed(renamings):
+        later = components.toDF("component", "final")
+        named = join_many_to_one(names, later, "component", "left", hubs)
         components = written(named.select("node", F.coalesce("final", "component").alias("final")))
     return components.toDF("node", "component")
 
 
-def _join_up(few_edges: DataFrame) -> DataFrame:
-    groups: dict[int, list[int]] = {}
-    for ends in few_edges.collect():
-        smaller, larger = sorted((groups.setdefault(node, [node]) for node in ends), key=len)
-        if smaller is not larger:
-            larger.extend(smaller)
-            groups.update(dict.fromkeys(smaller, larger))
-    columns = {"node": list(groups), "component": [group[0] for group in groups.values()]}
-    table = pa.table(columns, pa.schema(dict.fromkeys(columns, pa.int64())))
-    return few_edges.sparkSession.createDataFrame(table)
-
-
 def _without_repeats(edges: DataFrame) -> DataFrame:
     ordered = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
     return edges.where(F.col("src") != F.col("dst")).select(*ordered).distinct()

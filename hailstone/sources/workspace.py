@@ -5,15 +5,24 @@ Intermediate results are kept there and not on executors, so losing an executor
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hailstone.session import default_settings
 from hailstone.sources.folders import ScratchFolder
 
 _SETTING = "spark.checkpoint.dir"
+_STEP_SETTINGS = {
+    # Once a step is written down, nothing reads its shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Splits a join's hot keys even where the next operation then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 _open_scope: ContextVar[ScratchFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -73,7 +82,31 @@ def written(rows: DataFrame) -> DataFrame:
     tells the planner the real size, whereas a checkpoint keeps an estimate that every join of a
     loop multiplies until planning itself stalls.
     """
-    spark, scope = rows.sparkSession, _open_scope.get()
-    folder = f"{scope.path}/step-{uuid.uuid4().hex}" if scope else new_folder(spark, "step")
+    return _write_to(_step_folder(rows.sparkSession), rows)
+
+
+def materialised(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator of many steps run when it is called, and leave only its result behind.
+
+    Its first argument is a DataFrame. What it has `written` on the way is removed, and so are the
+    shuffle files of each step, so a chain of such operators needs the disk of its largest link.
+    """
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        spark = rows.sparkSession
+        folder = _step_folder(spark)
+        with scratch_scope(spark), default_settings(spark, _STEP_SETTINGS):
+            return _write_to(folder, operator(rows, *arguments, **options))
+
+    return run
+
+
+def _step_folder(spark: SparkSession) -> str:
+    scope = _open_scope.get()
+    return f"{scope.path}/step-{uuid.uuid4().hex}" if scope else new_folder(spark, "step")
+
+
+def _write_to(folder: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

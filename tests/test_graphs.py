@@ -64,14 +64,13 @@ def assert_no_change_helps(edges, area):
     assert all(name == min(n for n in area if area[n] == name) for name in names)
 
 
-@pytest.mark.parametrize("last_edges", [10_000, 3])
-def test_components_of_a_chain_a_star_and_pairs(frame, last_edges):
+def test_components_of_a_chain_a_star_and_pairs(frame):
     chain, star = list(range(-10, 15)), [500, *range(400, 440)]
     random.Random(3).shuffle(chain)
     edges = [
         *zip(chain, chain[1:]), *((500, leaf) for leaf in star), (700, 701), (701, 700), (9, 9)
     ]
-    found = connected_components(frame(edges, "src bigint, dst bigint"), last_edges).collect()
+    found = connected_components(frame(edges, "src bigint, dst bigint")).collect()
     groups = {name: sorted(node for node, own in found if own == name) for _, name in found}
     assert sorted(groups.values()) == [sorted(chain), sorted(star), [700, 701]]
     assert all(name in members for name, members in groups.items())
