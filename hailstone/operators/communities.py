@@ -1,142 +1,127 @@
 """Communities of an undirected, weighted graph, by local search on modularity."""
 
-from collections.abc import Iterator
 from itertools import count
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailstone.functions.numbers import sum_or_zero
-from hailstone.operators.edges import MAX_MATRIX_NODES, both_ways, small_matrix
-from hailstone.sources.workspace import checkpointed, written
+from hailstone.operators.edges import both_ways
+from hailstone.sources.workspace import materialised, written
 
 # A change must raise modularity by more than this, so that rounding cannot keep a search going.
 MIN_GAIN = 1e-10
+RESTARTS = 8
 
 
-def find_communities(edges: DataFrame, max_matrix_nodes: int = MAX_MATRIX_NODES) -> DataFrame:
-    """Each `node` with its weighted `degree` and its `community`, named by its least node.
+class _Division(NamedTuple):
+    """Each unit with its `degree`, its `group`, and the `gain` of its best move, to `target`."""
 
-    Direction is ignored; weights are whole numbers and no edge is a loop. The search ends when
-    neither moving one node nor merging two communities raises modularity, and it is deterministic.
-    A small graph is searched as a matrix, a large one with joins.
-    """
-    links = both_ways(edges).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-    links = checkpointed(links)
-    nodes = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-    small = small_matrix(nodes, links, max_matrix_nodes)
-    if small is None:
-        members = _search_with_joins(nodes, links)
-    else:
-        ids, weights = small
-        degrees = weights.sum(axis=1).astype("int64")
-        table = pa.table({"node": ids, "degree": degrees, "group": _search_matrix(weights)})
-        members = edges.sparkSession.createDataFrame(table)
-    names = members.groupBy("group").agg(F.min("node").alias("community"))
-    return members.join(names, "group").select("node", "degree", "community")
-
-
-def _search_matrix(weights: np.ndarray) -> np.ndarray:
-    degrees = weights.sum(axis=1)
-    # What each pair of nodes adds to modularity if they share a group.
-    surplus = (weights - np.outer(degrees, degrees) / degrees.sum()) / degrees.sum()
-    for start in _starting_points(surplus):
-        groups = _climb(surplus, start)
-        if surplus[groups[:, None] == groups].sum() > MIN_GAIN:
-            return groups
-    return np.zeros(len(weights), dtype="int64")
-
-
-def _starting_points(surplus: np.ndarray) -> Iterator[np.ndarray]:
-    """Every node alone; then, should that end in a single group, splits along eigenvectors."""
-    if len(surplus):
-        yield np.arange(len(surplus))
-        values, vectors = np.linalg.eigh(surplus)
-        for vector in vectors.T[values > MIN_GAIN][::-1]:
-            order = np.argsort(vector, kind="stable")
-            inside = surplus[np.ix_(order, order)].cumsum(axis=0).cumsum(axis=1).diagonal()
-            yield np.isin(np.arange(len(order)), order[: inside.argmax() + 1]).astype("int64")
-
-
-def _climb(surplus: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """Move nodes while that helps, then merge the best two groups, until nothing helps."""
-    between = surplus - np.diag(surplus.diagonal())
-    while True:
-        moved = False
-        for node, row in enumerate(between):
-            pull = np.bincount(groups, weights=row)
-            if pull.max() - pull[groups[node]] > MIN_GAIN:
-                groups[node], moved = pull.argmax(), True
-        if moved:
-            continue
-        groups = np.unique(groups, return_inverse=True)[1]
-        members = np.eye(groups.max() + 1)[groups]
-        gains = np.triu(members.T @ between @ members, k=1)
-        if gains.max() <= MIN_GAIN:
-            return groups
-        kept, absorbed = np.unravel_index(gains.argmax(), gains.shape)
-        groups[groups == absorbed] = kept
+    units: DataFrame
+    modularity: float
+    movers: int
+    best_mover: int | None
 
 
-def _search_with_joins(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Make many changes at once. They may undo each other's gain; then fewer are tried, down to
+@materialised
+def find_communities(edges: DataFrame, restarts: int = RESTARTS) -> DataFrame:
+    """Each `node` with its weighted `degree` and its `community`, named by its least node.
+
+    Direction is ignored; weights are whole numbers and no edge is a loop. The search starts with
+    every node alone, ends when neither moving one node nor merging two communities raises
+    modularity, and is deterministic. Should it end no better than a single community, it starts
+    again from each of up to `restarts` random halvings.
+    """
+    links = written(both_ways(edges).groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+    nodes = written(links.groupBy(F.col("src").alias("unit")).agg(F.sum("weight").alias("degree")))
+    ends = nodes.agg(F.sum("degree")).first()[0]
+    members = nodes.withColumn("group", F.col("unit"))
+    for seed in range(restarts + 1 if ends else 0):
+        members, modularity, *_ = _climb(members, links, ends)
+        if modularity > MIN_GAIN or seed == restarts:
+            break
+        members = nodes.withColumn("group", _lot(seed, 2))
+    names = written(members.groupBy("group").agg(F.min("unit").alias("community")))
+    return members.join(names, "group").select(F.col("unit").alias("node"), "degree", "community")
+
+
+def _climb(members: DataFrame, links: DataFrame, ends: int) -> _Division:
+    """Move nodes while that helps, then merge groups, until neither does.
+
+    Many nodes move at once. Their moves may undo each other's gain; then fewer are tried, down to
     the single best one, which is sure to help.
     """
-    members = written(nodes.withColumn("group", F.col("node")))
-    ends = members.agg(F.sum("degree")).first()[0]
-    modularity = _modularity(members, links, ends)
+    division, lots = _assessed(members, links, ends), 2
     for step in count():
-        for unit in ("node", "group"):
-            changes = written(_best_changes(members, links, unit, ends))
-            if best := changes.orderBy(F.desc("gain"), unit).first():
-                break
+        if not division.movers:
+            merged = _merged(division.units, links, ends)
+            if merged is None:
+                return division
+            division = _assessed(merged, links, ends)
+            continue
+        is_drawn = (_lot(-step - 1, lots) == 0) | (F.col("unit") == division.best_mover)
+        group = F.when(is_drawn & _gains(), F.col("target")).otherwise(F.col("group"))
+        trial = _assessed(division.units.withColumn("group", group), links, ends)
+        if trial.modularity > division.modularity + MIN_GAIN:
+            division, lots = trial, max(lots // 2, 1)
         else:
-            return members
-        for halvings in count(1):
-            is_drawn = F.pmod(F.xxhash64(F.lit(step), unit), F.lit(2**halvings)) == 0
-            drawn = changes.where(is_drawn | (F.col(unit) == best[unit]))
-            group = F.coalesce("target", "group").alias("group")
-            trial = written(members.join(drawn, unit, "left").select("node", "degree", group))
-            if (reached := _modularity(trial, links, ends)) > modularity:
-                members, modularity = trial, reached
-                break
-
-
-def _best_changes(members: DataFrame, links: DataFrame, unit: str, ends: int) -> DataFrame:
-    """For each node or group, as `unit` says: the other group that it gains most by joining."""
-    units = members.groupBy(F.col(unit).alias("unit")).agg(
-        F.sum("degree").alias("size"), F.min("group").alias("home")
-    )
-    sizes = members.groupBy("group").agg(F.sum("degree"))
+            lots *= 4
+
+
+def _assessed(members: DataFrame, links: DataFrame, ends: int) -> _Division:
+    """One pass over the links gives both the division's modularity and every unit's best move."""
+    groups = members.select("unit", "group").toDF("dst", "target")
+    outward = links.join(groups, "dst").select(F.col("src").alias("unit"), "target", "weight")
+    sizes = members.groupBy(F.col("group").alias("target")).agg(F.sum("degree").alias("size"))
     ties = (
-        links.join(members.select("node", unit).toDF("src", "unit"), "src")
-        .join(members.select("node", "group").toDF("dst", "target"), "dst")
-        .select("unit", "target", "weight")
-        .union(units.select("unit", "home", F.lit(0)))
+        outward.union(members.select("unit", "group", F.lit(0)))
         .groupBy("unit", "target")
         .agg(F.sum("weight").alias("weight"))
-        .join(units, "unit")
-        .join(sizes.toDF("target", "target_size"), "target")
+        .join(members.select("unit", "degree", "group"), "unit")
+        .join(sizes, "target")
+    )
+    is_home, degree = F.col("target") == F.col("group"), F.col("degree")
+    others = F.col("size") - F.when(is_home, degree).otherwise(0)
+    pulls = ties.withColumn("pull", (F.col("weight") - degree / ends * others) / ends)
+    held = F.max(F.when(is_home, F.col("pull")))
+    best = F.max(F.when(~is_home, F.struct("pull", "target")))
+    units = written(
+        pulls.groupBy("unit", "degree", "group").agg(
+            held.alias("held"), best["target"].alias("target"), (best["pull"] - held).alias("gain")
+        )
     )
-    is_home, size = F.col("target") == F.col("home"), F.col("size")
-    others = F.col("target_size") - F.when(is_home, size).otherwise(0)
-    pull = (F.col("weight") - size / ends * others) / ends
-    # A node gives up its place at home; a group takes its inner links along.
-    held = F.max(F.when(is_home, pull)) if unit == "node" else F.lit(0.0)
-    best = F.max(F.when(~is_home, F.struct(pull.alias("pull"), "target")))
-    changes = ties.groupBy(F.col("unit").alias(unit)).agg(
-        best["target"].alias("target"), (best["pull"] - held).alias("gain")
+    figures = units.agg(
+        F.sum(F.col("held") - (degree / ends) ** 2),
+        F.count_if(_gains()),
+        F.max_by("unit", F.struct("gain", "unit")),
     )
-    return changes.where(F.col("gain") > MIN_GAIN)
+    return _Division(units, *figures.first())
 
 
-def _modularity(members: DataFrame, links: DataFrame, ends: int) -> float:
-    groups = members.select("node", "group")
-    inner = links.join(groups.toDF("src", "group"), "src").join(
-        groups.toDF("dst", "group"), ["dst", "group"]
-    )
-    shares = members.groupBy("group").agg((F.sum("degree") / ends).alias("share"))
-    expected = shares.agg(F.sum(F.col("share") ** 2)).first()[0]
-    return inner.agg(sum_or_zero("weight")).first()[0] / ends - expected
+def _merged(members: DataFrame, links: DataFrame, ends: int) -> DataFrame | None:
+    """Merge all pairs of groups that gain most by each other; such mergers do not interfere.
+
+    None if no merger helps.
+    """
+    members = members.select("unit", "degree", "group")
+    for end in ("src", "dst"):
+        named = links.join(members.select("unit", "group").toDF(end, "group"), end)
+        links = named.drop(end).withColumnRenamed("group", end)
+    groups = members.groupBy("group").agg(F.sum("degree").alias("degree"))
+    between = links.where(F.col("src") != F.col("dst"))
+    wishes = _assessed(groups.withColumn("unit", F.col("group")), between, ends)
+    if not wishes.movers:
+        return None
+    pair = F.greatest("unit", "target").alias("group"), F.least("unit", "target").alias("to")
+    is_agreed = (F.count("*") == 2) | F.bool_or(F.col("unit") == wishes.best_mover)
+    pairs = wishes.units.where(_gains()).groupBy(*pair).agg(is_agreed.alias("is_agreed"))
+    mergers = pairs.where("is_agreed").groupBy("group").agg(F.min("to").alias("to"))
+    return written(members.join(mergers, "group", "left").withColumn("group", F.nvl("to", "group")))
+
+
+def _gains() -> Column:
+    return F.col("gain") > MIN_GAIN
+
+
+def _lot(seed: int, lots: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), "unit"), F.lit(lots))

@@ -1,32 +1,11 @@
 """Helpers for graphs held as rows of `src`, `dst` and, where edges are weighted, `weight`."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Up to this many nodes a graph's matrix takes 8 MB at most, and is solved in one step.
-MAX_MATRIX_NODES = 1000
-
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Every edge once in each direction, from one pass."""
     reverse = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
     ends = F.inline(F.array(F.struct("src", "dst"), reverse))
     return edges.select(ends, *edges.drop("src", "dst").columns)
-
-
-def small_matrix(
-    nodes: DataFrame, edges: DataFrame, max_nodes: int
-) -> tuple[np.ndarray, np.ndarray] | None:
-    """The sorted node ids and the weight matrix, or None if there are more than `max_nodes`.
-
-    `edges` must hold each ordered pair of `nodes` at most once, which bounds what is fetched.
-    """
-    ids = np.sort(nodes.select("node").limit(max_nodes + 1).toArrow()["node"].to_numpy())
-    if len(ids) > max_nodes:
-        return None
-    fetched = edges.select("src", "dst", "weight").toArrow()
-    src, dst, weight = (column.to_numpy() for column in fetched.columns)
-    matrix = np.zeros((len(ids), len(ids)))
-    matrix[np.searchsorted(ids, src), np.searchsorted(ids, dst)] = weight
-    return ids, matrix

@@ -1,77 +1,67 @@
-"""Weighted PageRank."""
+"""Weighted PageRank by power iteration, with one join and one aggregation per step."""
 
 import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailstone.functions.numbers import sum_or_zero
-from hailstone.operators.edges import MAX_MATRIX_NODES, small_matrix
-from hailstone.sources.workspace import written
+from hailstone.operators.joins import hot_keys, join_many_to_one
+from hailstone.sources.workspace import materialised, written
 
+_STEPS_PER_WRITE = 5
 
+
+@materialised
 def pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    follow: float = 0.85,
-    tolerance: float = 1e-10,
-    max_matrix_nodes: int = MAX_MATRIX_NODES,
+    nodes: DataFrame, edges: DataFrame, follow: float = 0.85, tolerance: float = 1e-10
 ) -> DataFrame:
     """Each `node` with its `score`, the long-run share of a random walk's visits.
 
     With probability `follow` the walk takes an edge, by weight. Otherwise, and always at a node
-    without edges, it starts anew anywhere. So the scores are in proportion to the expected visits
-    of one walk from each node until its restart. For a small graph those are solved for exactly;
-    a large one is iterated with joins until the scores are off by less than `tolerance` in total.
+    without edges, it starts anew anywhere. Together the scores are off by less than `tolerance`.
     """
     if not 0 <= follow < 1:
         raise ValueError("follow must be at least 0 and below 1")
-    small = small_matrix(nodes, edges, max_matrix_nodes)
-    if small is None:
-        return _iterate(nodes, edges, follow, tolerance)
-    ids, weights = small
-    totals = weights.sum(axis=1, keepdims=True)
-    chances = follow * np.divide(weights, totals, out=np.zeros_like(weights), where=totals > 0)
-    visits = np.linalg.solve(np.eye(len(ids)) - chances.T, np.ones(len(ids)))
-    scores = pa.table({"node": ids, "score": visits / visits.sum()})
-    return nodes.sparkSession.createDataFrame(scores)
+    size, least = nodes.agg(F.count("*"), F.min("node")).first()
+    scores = nodes.select("node", F.lit(1 / max(size, 1)).alias("score"))
+    if not size:
+        return scores
+    relay = least - 1
+    moves = written(_moves(nodes, edges, relay, size))
+    restarts = nodes.select("node", F.lit((1 - follow) / size))
+    hubs = hot_keys(moves, "node")
+    # The join for hubs reads the scores twice, so its plan would double with every step.
+    steps = 1 if hubs else _STEPS_PER_WRITE
+
+    error = math.inf
+    while error >= tolerance / 2:
+        before = scores
+        for _ in range(steps):
+            leaving = join_many_to_one(moves, scores, "node", hot=hubs)
+            arriving = leaving.select("dst", follow * F.col("score") * F.col("chance"))
+            scores = _summed(arriving.union(restarts))
+        scores = written(scores)
+        changes = _summed(scores.union(before.select("node", -F.col("score"))))
+        # Each later step changes the scores by at most `follow` times as much as the one before.
+        error = changes.agg(F.sum(F.abs("score"))).first()[0] * follow**steps / (1 - follow**steps)
+
+    real = scores.where(F.col("node") != relay)
+    return real.withColumn("score", F.col("score") / real.agg(F.sum("score")).first()[0])
 
 
-def _iterate(nodes: DataFrame, edges: DataFrame, follow: float, tolerance: float) -> DataFrame:
-    """Power iteration, with one join and one aggregation per step."""
+def _moves(nodes: DataFrame, edges: DataFrame, relay: int, size: int) -> DataFrame:
+    """The `chance` of each move from a `node` to a `dst`.
+
+    Nodes without edges lead to one more node, the `relay`, and that to all others. This keeps the
+    real nodes' scores in proportion, and no step has to wait for the sum of those that are stuck.
+    """
     outgoing = edges.withColumnRenamed("src", "node")
     totals = outgoing.groupBy("node").agg(F.sum("weight").alias("total"))
-    chance = (follow * F.col("weight") / F.col("total")).alias("chance")
-    moves = written(outgoing.join(totals, "node").select("node", "dst", chance))
-    marked = nodes.join(totals, "node", "left").select("node", F.isnull("total").alias("is_stuck"))
-    size, stuck_share = marked.agg(F.count("*"), F.avg(F.col("is_stuck").cast("int"))).first()
-
-    scores, error = marked.withColumn("score", F.lit(1 / size)), math.inf
-    while error >= tolerance:
-        restart = (1 - follow + follow * stuck_share) / size
-        scores = written(_step(scores, moves, restart))
-        change, stuck_share = scores.agg(
-            F.sum(F.abs(F.col("score") - F.col("before"))),
-            sum_or_zero(F.when(F.col("is_stuck"), F.col("score"))),
-        ).first()
-        # Each later step changes the scores by at most `follow` times as much as the one before.
-        error = change * follow / (1 - follow)
-    return scores.select("node", "score")
+    chance = (F.col("weight") / F.col("total")).alias("chance")
+    along_edges = join_many_to_one(outgoing, totals, "node").select("node", "dst", chance)
+    stuck = nodes.join(totals, "node", "anti").select("node", F.lit(relay), F.lit(1.0))
+    return along_edges.union(stuck).union(nodes.select(F.lit(relay), "node", F.lit(1 / size)))
 
 
-def _step(scores: DataFrame, moves: DataFrame, restart: float) -> DataFrame:
-    """Each node's next `score`, beside the one `before`."""
-    arriving = scores.join(moves, "node").select(
-        F.col("dst").alias("node"), (F.col("score") * F.col("chance")).alias("inflow")
-    )
-    return (
-        scores.unionByName(arriving, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(
-            F.max("is_stuck").alias("is_stuck"),
-            F.max("score").alias("before"),
-            (sum_or_zero("inflow") + restart).alias("score"),
-        )
-    )
+def _summed(parts: DataFrame) -> DataFrame:
+    return parts.toDF("node", "score").groupBy("node").agg(F.sum("score").alias("score"))

@@ -76,32 +76,38 @@ def test_components_of_a_chain_a_star_and_pairs(frame):
     assert all(name in members for name, members in groups.items())
 
 
-@pytest.mark.parametrize("max_matrix_nodes", [1000, 0])
-def test_pagerank_with_a_loop_a_dead_end_and_an_island(frame, max_matrix_nodes):
+def test_pagerank_with_a_loop_a_dead_end_and_an_island(frame):
     nodes, edges = [1, 2, 3, 4, 5], [(1, 1, 2), (1, 2, 5), (2, 3, 1), (2, 1, 1), (4, 1, 9)]
-    scores = pagerank(
-        frame(zip(nodes), "node bigint"), frame(edges, EDGES), 0.3, 1e-6, max_matrix_nodes
-    )
+    scores = pagerank(frame(zip(nodes), "node bigint"), frame(edges, EDGES), 0.3, 1e-6)
     assert dict(scores.collect()) == pytest.approx(walked_shares(nodes, edges, 0.3), abs=1e-6)
 
 
-@pytest.mark.parametrize("max_matrix_nodes", [1000, 0])
-def test_communities_of_two_triangles_and_a_bridge(frame, max_matrix_nodes):
+def test_communities_of_two_triangles_and_a_bridge(frame):
     edges = [(1, 2, 5), (2, 3, 4), (3, 1, 5), (4, 5, 6), (5, 6, 5), (6, 4, 3), (3, 4, 1)]
-    found = find_communities(frame(edges, EDGES), max_matrix_nodes).select("node", "community")
+    found = find_communities(frame(edges, EDGES)).select("node", "community")
     assert dict(found.collect()) == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 4}
 
 
-def test_zone_flow_rank(spark, awkward, awkward_dir):
-    zones = [zone["zone_id"] for zone in awkward["zones"]]
-    edges = [edge for edge in sql_rows(TRIPS_PER_ROUTE, awkward_dir) if set(edge[:2]) <= set(zones)]
+def test_a_ring_is_divided_and_a_single_edge_is_not(frame):
+    ring = [(node, (node + 1) % 9, 1) for node in range(9)]
+    area = dict(find_communities(frame(ring, EDGES)).drop("degree").collect())
+    assert modularity(ring, area) > 0
+    assert_no_change_helps(ring, area)
+    assert_rows(find_communities(frame([(1, 2, 3)], EDGES), restarts=1), [(1, 3, 1), (2, 3, 1)])
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"])
+def test_zone_flow_rank(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    zones = {zone for (zone,) in sql_rows("SELECT zone_id FROM zones", data_dir)}
+    edges = [edge for edge in sql_rows(TRIPS_PER_ROUTE, data_dir) if set(edge[:2]) <= zones]
     shares = walked_shares(zones, edges, 0.85)
 
     def trips_at(end, zone):
         return sum(edge[2] for edge in edges if edge[end] == zone)
 
     expected = [(zone, trips_at(0, zone), trips_at(1, zone), shares[zone]) for zone in zones]
-    assert_rows(zone_flow_rank(spark, awkward_dir), expected)
+    assert_rows(zone_flow_rank(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"])
