@@ -19,7 +19,6 @@ FORECAST_START = datetime(2023, 4, 24)
 WEEK_HOURS = 168
 WEEK = WEEK_HOURS * HOUR
 BACKTEST_WEEKS = 4
-HISTORY_WEEKS = 16
 # Each week counts this much less than the one after it.
 WEEKLY_DECAY = 0.9
 # A zone's own habit for a time of day weighs as much as the city's once it rests on so many trips.
@@ -35,15 +34,14 @@ def forecast_week(
     count for that hour of the week, times the zone's share of the city, corrected by the zone's own
     habit for that time of day as far as its trips support one.
     """
-    return forecast_from_counts(_recent_pickups(trips, start, start), zones, start)
+    return forecast_from_counts(written(_pickups_until(trips, start)), zones, start)
 
 
 def forecast_from_counts(hourly: DataFrame, zones: DataFrame, start: datetime) -> DataFrame:
     """`forecast_week` from the `trips` per `pickup_location_id` and `hour_start`."""
-    cells = checkpointed(_weekly_cells(hourly, start))
-    history = F.col("history")
-    oldest_week, all_history = cells.agg(F.max("oldest_week"), F.sum(history)).first()
-    weeks = sum(WEEKLY_DECAY**age for age in range(oldest_week or 1))
+    dated = _in_weeks_before(hourly, start)
+    cells, history = checkpointed(_weekly_cells(dated)), F.col("history")
+    all_history, weeks = _length_of_history(dated)
     city = cells.groupBy("hour_no").agg(F.sum(history).alias("city_history"))
 
     hour_no = F.explode(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1))).alias("hour_no")
@@ -85,7 +83,7 @@ def backtest(
     The trips are read and counted once, however many weeks are tried.
     """
     starts = [last_start - age * WEEK for age in range(weeks)]
-    hourly = written(_recent_pickups(trips, min(starts), last_start))
+    hourly = written(_pickups_until(trips, last_start))
     forecasts = (
         forecast_from_counts(hourly, zones, start).withColumn("week_start", clock_time(start))
         for start in starts
@@ -136,29 +134,41 @@ def _errors() -> list[Column]:
     ]
 
 
-def _is_needed(time: str, first_start: datetime, last_start: datetime) -> Column:
-    """Whether `time` lies in the weeks that are forecast, or in their history."""
-    first, end = first_start - HISTORY_WEEKS * WEEK, last_start + WEEK
-    return (F.col(time) >= clock_time(first)) & (F.col(time) < clock_time(end))
+def _pickups_until(trips: DataFrame, last_start: datetime) -> DataFrame:
+    """Hourly counts of all pickups up to the end of the last week that is forecast."""
+    return hourly_zone_pickups(trips.where(F.col(PICKUP) < clock_time(last_start + WEEK)))
 
 
-def _recent_pickups(trips: DataFrame, first_start: datetime, last_start: datetime) -> DataFrame:
-    return hourly_zone_pickups(trips.where(_is_needed(PICKUP, first_start, last_start)))
+def _in_weeks_before(hourly: DataFrame, start: datetime) -> DataFrame:
+    """Add `weeks_ago`, `hour_no` within that week, and the `weight` that it has as history."""
+    hours = (whole_seconds(F.col("hour_start")) - whole_seconds(clock_time(start))) / 3600
+    weeks_ago = -F.floor(hours / WEEK_HOURS)
+    return hourly.withColumns(
+        {
+            "weeks_ago": weeks_ago,
+            "hour_no": F.pmod(hours.cast("int"), F.lit(WEEK_HOURS)),
+            "weight": F.when(weeks_ago > 0, F.pow(WEEKLY_DECAY, weeks_ago - 1)).otherwise(0),
+        }
+    )
 
 
-def _weekly_cells(hourly: DataFrame, start: datetime) -> DataFrame:
+def _weekly_cells(dated: DataFrame) -> DataFrame:
     """Per zone and hour of the week: the decayed sum of earlier pickups, and two true counts."""
-    hours = (whole_seconds(F.col("hour_start")) - whole_seconds(clock_time(start))) / 3600
-    weeks_ago, count = -F.floor(hours / WEEK_HOURS), F.col("trips")
-    hour_no = F.pmod(hours.cast("int"), F.lit(WEEK_HOURS)).alias("hour_no")
-    decayed = count * F.pow(WEEKLY_DECAY, weeks_ago - 1)
-    return (
-        hourly.where(_is_needed("hour_start", start, start))
-        .groupBy(F.col("pickup_location_id").alias("zone_id"), hour_no)
-        .agg(
-            sum_or_zero(F.when(weeks_ago == 0, count)).alias("actual_trips"),
-            sum_or_zero(F.when(weeks_ago == 1, count)).alias("week_before_trips"),
-            sum_or_zero(F.when(weeks_ago > 0, decayed)).alias("history"),
-            F.max(weeks_ago).alias("oldest_week"),
-        )
+    weeks_ago, count = F.col("weeks_ago"), F.col("trips")
+    return dated.groupBy(F.col("pickup_location_id").alias("zone_id"), "hour_no").agg(
+        sum_or_zero(F.when(weeks_ago == 0, count)).alias("actual_trips"),
+        sum_or_zero(F.when(weeks_ago == 1, count)).alias("week_before_trips"),
+        F.sum(count * F.col("weight")).alias("history"),
     )
+
+
+def _length_of_history(dated: DataFrame) -> tuple[float, float]:
+    """The decayed sum of all earlier pickups, and how many usual weeks that is, at least one.
+
+    A usual week is the one that the average trip lies in. So the weeks that hold only a few stray
+    dates, and the empty years between them, do not stretch the history.
+    """
+    weekly = dated.groupBy("weeks_ago", "weight").agg(F.sum("trips").alias("trips"))
+    decayed = F.col("weight") * F.col("trips")
+    history, by_week_size = weekly.agg(F.sum(decayed), F.sum(decayed * F.col("trips"))).first()
+    return (history, max(history**2 / by_week_size, 1)) if history else (0, 1)

@@ -40,7 +40,7 @@ def customer_history(rides: DataFrame, cutoff: date) -> DataFrame:
         F.datediff(F.max(earlier), F.min(earlier)).alias("days_active"),
         (~F.bool_or((pickup >= start) & (pickup < clock_time(cutoff + HORIZON)))).alias("lapsed"),
     )
-    rides_per_day = F.col("trips_before") / (F.least("days_active", F.lit(365)) + 14)
+    rides_per_day = F.col("trips_before") / (F.col("days_active") + 14)
     return history.where(F.col("trips_before") > 0).withColumns(
         {
             "log_trips": F.log("trips_before"),

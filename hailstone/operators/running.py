@@ -9,10 +9,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hailstone.operators.joins import broadcast_if_small, join_null_safe
 from hailstone.sources.workspace import written
 
 MAX_WINDOW_ROWS = 100_000
-_MAX_SLICED_GROUPS = 10_000
 _MAX_SLICES = 20_000
 _FILE_STARTS = pa.schema({"_file": pa.string(), "_first": pa.int64()})
 
@@ -31,16 +31,16 @@ def running_totals(
     are summed side by side. All other groups take a plain window.
     """
     rows = written(rows)
-    group = F.xxhash64(*keys)
-    large = rows.groupBy(group).count().where(F.col("count") > max_window_rows)
-    sizes = dict(large.orderBy(F.desc("count")).take(_MAX_SLICED_GROUPS))
-    if not sizes:
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    large = sizes.where(F.col("_rows") > max_window_rows)
+    rows_in_large = large.agg(F.sum("_rows")).first()[0]
+    if not rows_in_large:
         return window_totals(rows, keys, order, columns)
 
-    is_large = group.isin(list(sizes))
-    slices = min(math.ceil(sum(sizes.values()) / max_window_rows), _MAX_SLICES)
-    sliced = _with_slice(rows.where(is_large), order, slices)
-    of_small_groups = window_totals(rows.where(~is_large), keys, order, columns)
+    large = broadcast_if_small(written(large.drop("_rows")))
+    slices = min(math.ceil(rows_in_large / max_window_rows), _MAX_SLICES)
+    sliced = _with_slice(join_null_safe(rows, large, keys, "semi"), order, slices)
+    of_small_groups = window_totals(join_null_safe(rows, large, keys, "anti"), keys, order, columns)
     return of_small_groups.unionByName(_totals_by_slice(sliced, keys, order, columns))
 
 
@@ -61,7 +61,7 @@ def with_serial_numbers(rows: DataFrame, name: str, first: int) -> DataFrame:
     """Number the rows from `first` without gaps, in no particular order and without a shuffle.
 
     The rows are written down, and a number follows from a row's file and its position there. So a
-    task that is run again hands out the same numbers. Only one row per file is broadcast.
+    task that is run again hands out the same numbers. Only one row per file is collected.
     """
     placed = written(rows).select(
         "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
@@ -69,7 +69,7 @@ def with_serial_numbers(rows: DataFrame, name: str, first: int) -> DataFrame:
     sizes = dict(placed.groupBy("_file").count().collect())
     firsts = list(accumulate(sizes.values(), initial=first))[:-1]
     starts = pa.table([list(sizes), firsts], schema=_FILE_STARTS)
-    numbered = placed.join(F.broadcast(rows.sparkSession.createDataFrame(starts)), "_file")
+    numbered = placed.join(broadcast_if_small(rows.sparkSession.createDataFrame(starts)), "_file")
     return numbered.select(*rows.columns, (F.col("_first") + F.col("_row")).alias(name))
 
 
