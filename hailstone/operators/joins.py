@@ -1,6 +1,9 @@
 """Equi-joins with a checked broadcast, special care for hot keys, or null keys that match."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +16,8 @@ HOT_KEY_ROWS = 50_000
 _SAMPLED_PER_HOT_KEY = 100
 _MAX_HOT_KEYS = 10_000
 _MAX_SALTS = 1024
+_MAX_CELLS = 10_000
+_MAX_RANGES = 16
 
 
 def has_at_most(rows: DataFrame, limit: int) -> bool:
@@ -96,22 +101,36 @@ def join_on_few_keys(
     return salted.join(repeated, [key, "_salt"]).drop("_salt")
 
 
+class Reach:
+    """Where in a large table the partners of a `batch` can lie, going by its values of `key`.
+
+    Ids rise with time, so a batch's keys fall in a few narrow ranges: one of fresh rows, and one
+    for each that is late or sent again. `condition` names these, which lets Parquet skip the rest
+    of the table. The keys of a small batch are also broadcast to the scan, which keeps only them.
+    """
+
+    def __init__(self, batch: DataFrame, key: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS):
+        if isinstance(batch.schema[key].dataType, IntegralType):
+            size, ranges = _key_ranges(batch, key)
+            within = (F.col(key).between(*ends) for ends in ranges)
+            self.condition = reduce(or_, within, F.col(key).isNull())
+        else:
+            size, self.condition = batch.count(), F.lit(True)
+        self._few_keys = batch.select(key) if size <= max_broadcast_rows else None
+
+    def narrowed(self, stored: DataFrame) -> DataFrame:
+        """Drop rows of `stored` that cannot match the batch, without shuffling `stored`."""
+        stored = stored.where(self.condition)
+        if self._few_keys is None:
+            return stored
+        return join_null_safe(stored, F.broadcast(self._few_keys), self._few_keys.columns, "semi")
+
+
 def narrow_for_join(
     stored: DataFrame, batch: DataFrame, key: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
-    """Drop rows of `stored` that cannot match `batch` on `key`, without shuffling `stored`.
-
-    Ids rise with time, so the range of a fresh batch lets Parquet skip most of a table. The keys of
-    a small batch are also broadcast to the scan, which then keeps only them.
-    """
-    if not isinstance(stored.schema[key].dataType, IntegralType):
-        size = batch.count()
-    else:
-        size, least, greatest = batch.agg(F.count("*"), F.min(key), F.max(key)).first()
-        stored = stored.where(F.col(key).between(least, greatest) | F.col(key).isNull())
-    if size > max_broadcast_rows:
-        return stored
-    return join_null_safe(stored, F.broadcast(batch.select(key)), [key], "semi")
+    """The rows of `stored` within the `Reach` of `batch`."""
+    return Reach(batch, key, max_broadcast_rows).narrowed(stored)
 
 
 def missing_from(
@@ -134,3 +153,21 @@ def join_null_safe(
     renamed = {key: f"_right_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
+def _key_ranges(batch: DataFrame, key: str) -> tuple[int, list[tuple[int, int]]]:
+    """The batch's number of rows, and the ends of a few ranges that hold all its keys.
+
+    Keys are counted in cells, made coarser until they are few, and cut apart at the widest gaps.
+    """
+    ends = F.min(key).alias("low"), F.max(key).alias("high")
+    for bits in range(8, 64, 12):
+        by_cell = batch.groupBy(F.shiftright(F.col(key).cast("long"), bits).alias("cell"))
+        cells = by_cell.agg(F.count("*").alias("n"), *ends).orderBy("cell").take(_MAX_CELLS + 1)
+        if len(cells) <= _MAX_CELLS:
+            break
+    keyed = [cell for cell in cells if cell.cell is not None]
+    by_gap = sorted(range(1, len(keyed)), key=lambda at: keyed[at - 1].cell - keyed[at].cell)
+    cuts = sorted({0, *by_gap[: _MAX_RANGES - 1], len(keyed)})
+    ranges = [(keyed[first].low, keyed[end - 1].high) for first, end in pairwise(cuts)]
+    return sum(cell.n for cell in cells), ranges

@@ -37,6 +37,10 @@ class Folder:
         """How many paths match a glob pattern."""
         return len(self._matches(pattern))
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a file or subfolder."""
+        return self._files.getContentSummary(self._to_path(f"{self.path}/{name}")).getLength()
+
     def write_new_file(self, name: str, text: str) -> None:
         """Write a small file; fails if it exists."""
         stream = self._files.create(self._to_path(f"{self.path}/{name}"), False)

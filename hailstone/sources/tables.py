@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hailstone.operators.joins import join_null_safe, missing_from, narrow_for_join
-from hailstone.sources.folders import MARK_SUCCESS, SUCCESS_MARKER, Folder
+from hailstone.operators.joins import Reach, join_null_safe
+from hailstone.sources.folders import MARK_SUCCESS, SUCCESS_MARKER, Folder, escape_glob
 from hailstone.sources.workspace import written
 
 _APPEND, _MERGE, _REPLACE = "append", "merge", "replace"
@@ -70,15 +70,19 @@ class ParquetTable:
         Later writes do not change the returned frame.
         """
         writes = [w for w in self._current_writes() if not w.label or w.label != without_label]
-        merges = [write for write in writes if write.kind == _MERGE]
-        rows = self._scan(writes)
-        if merges:
-            number = F.substring_index("write", "-", 1).cast("long")
-            merged = self._scan(merges).groupBy(*self.key).agg(F.max(number).alias("_merged_in"))
-            is_current = F.col("_merged_in").isNull() | (number >= F.col("_merged_in"))
-            rows = rows.where(~F.col(_DELETED).eqNullSafe(True))
-            rows = join_null_safe(rows, merged, self.key, "left").where(is_current)
-        return rows.select(*self.schema.names)
+        return self._resolved(writes, self._scan)
+
+    def read_near(self, batch: DataFrame, column: str) -> DataFrame:
+        """The rows within the `Reach` of a batch by one key column; no others are resolved."""
+        reach = Reach(batch, column)
+        return self._resolved(self._current_writes(), lambda w: reach.narrowed(self._scan(w)))
+
+    def plain_files(self) -> str:
+        """A pattern by which any Parquet reader finds the present rows; merges are compacted."""
+        if self.is_unwritten() or any(write.kind == _MERGE for write in self._current_writes()):
+            self.compact(more_than=-1)
+        folders = ",".join(write.folder for write in self._current_writes())
+        return f"{escape_glob(self.path)}/{{{folders}}}"
 
     def read_label(self, label: str) -> DataFrame:
         """The rows that the append with this label added."""
@@ -89,7 +93,7 @@ class ParquetTable:
         """The rows that equal some row of `keys` in all of its columns. Pass them `written`."""
         if self.is_unwritten():
             return self.read()
-        near = narrow_for_join(self.read(), keys, keys.columns[0])
+        near = self.read_near(keys, keys.columns[0])
         return join_null_safe(near, keys.distinct(), keys.columns, "semi")
 
     def version(self) -> int:
@@ -120,14 +124,16 @@ class ParquetTable:
         Each file is sorted by key, so that later searches can skip most of it.
         """
         if not self.is_unwritten():
-            rows = missing_from(rows, self.read(), self.key, source)
-        self.append(rows.sortWithinPartitions(self.key[0]), label)
+            near = self.read_near(rows if source is None else source, self.key[0])
+            rows = join_null_safe(rows, near.select(*self.key), self.key, "anti")
+        self.append(self._in_key_order(rows), label)
 
     def merge(
         self, changes: DataFrame, delete_when: Column | None = None, label: str | None = None
     ) -> None:
         """Replace all rows of each key in `changes` by its rows there that are no deletions."""
         deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
+        changes = self._in_key_order(changes)
         if self.is_unwritten():
             self._write(_REPLACE, changes.where(~deleted).select(*self._columns()), label)
         else:
@@ -155,7 +161,15 @@ class ParquetTable:
     def compact(self, more_than: int = 1) -> None:
         """Rewrite the table as one folder if reading it takes more than so many."""
         if len(self._current_writes()) > more_than:
-            self.replace(self.read())
+            self.replace(self._in_key_order(self.read()))
+
+    def compact_if_doubled(self, look_every: int) -> None:
+        """Compact once the later folders outweigh the first, so the cost per row stays constant."""
+        writes = self._current_writes()
+        if writes and len(writes) % look_every == 0:
+            first, *later = (self._folder.size_of(write.folder) for write in writes)
+            if sum(later) >= first:
+                self.compact()
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs.
@@ -170,6 +184,22 @@ class ParquetTable:
             if write.number < first_needed and write not in labelled[-1:]
         ]
 
+    def _in_key_order(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.key[0]) if self.key else rows
+
+    def _resolved(
+        self, writes: list[_Write], scan: Callable[[list[_Write]], DataFrame]
+    ) -> DataFrame:
+        merges = [write for write in writes if write.kind == _MERGE]
+        rows = scan(writes)
+        if merges:
+            number = F.substring_index("write", "-", 1).cast("long")
+            merged = scan(merges).groupBy(*self.key).agg(F.max(number).alias("_merged_in"))
+            is_current = F.col("_merged_in").isNull() | (number >= F.col("_merged_in"))
+            rows = rows.where(~F.col(_DELETED).eqNullSafe(True))
+            rows = join_null_safe(rows, merged, self.key, "left").where(is_current)
+        return rows.select(*self.schema.names)
+
     def _columns(self) -> list[Column]:
         return [F.col(field.name).cast(field.dataType) for field in self.schema]
 

@@ -17,7 +17,7 @@ from hailstone.functions.numbers import cents, sum_or_zero
 from hailstone.functions.trips import BILLING_DELAY
 from hailstone.marts.trips import HighValue
 from hailstone.operators.dedupe import dated_bills, one_per_trip
-from hailstone.operators.joins import join_many_to_one, narrow_for_join
+from hailstone.operators.joins import join_many_to_one, missing_from, narrow_for_join
 from hailstone.operators.running import running_totals
 from hailstone.schemas import BILLS, DROPOFF, TRIPS
 from hailstone.sources.inputs import stream_input
@@ -140,7 +140,11 @@ def start_milestones(
     """Keep each customer's milestone current; a late bill or refund may move or withdraw it."""
 
     def merge_batch(batch: DataFrame, label: str) -> None:
-        tables.bills_seen.append_missing(dated_bills(batch), label, source=batch)
+        unseen = dated_bills(batch)
+        if not tables.bills_seen.is_unwritten():
+            unseen = missing_from(unseen, tables.bills_seen.read(), BILLS.names, source=batch)
+        # A file holds one batch's narrow range of trips, and within it each customer's few pages.
+        tables.bills_seen.append(unseen.sortWithinPartitions("customer_id"), label)
         if tables.milestones.is_unwritten():
             tables.milestones.replace(milestones(tables.bills_seen.read(), thresholds), label)
             return
@@ -152,7 +156,8 @@ def start_milestones(
             .where(F.col("reached_at").isNull() | (F.col("billed_at") <= F.col("reached_at")))
             .select("customer_id")
         )
-        history = join_many_to_one(tables.bills_seen.read(), unsettled, "customer_id", "semi")
+        near = tables.bills_seen.read_near(unsettled, "customer_id")
+        history = near.join(unsettled, "customer_id", "semi")
         tables.milestones.replace_keys(unsettled, milestones(history, thresholds), label)
 
     return start_stream(bills, merge_batch, tables, run)

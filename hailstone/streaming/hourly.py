@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hailstone.functions.clock import HOUR, clock_hour
+from hailstone.functions.clock import HOUR, clock_hour, time_slot
 from hailstone.functions.numbers import sum_or_zero
 from hailstone.functions.trips import TRIP_TOTALS, trip_totals
 from hailstone.ingest.enrich import enrich_trips
@@ -25,8 +25,9 @@ from hailstone.streaming.runner import UNTIL_DONE, Pace, StreamRun, start_stream
 
 LATE_AFTER = 2 * HOUR
 
+# Parquet cannot skip rows by a `timestamp_ntz`, so the hour is also stored as a number.
 ZONE_DEMAND = """
-    hour_start timestamp_ntz, pickup_location_id bigint,
+    hour_no bigint, hour_start timestamp_ntz, pickup_location_id bigint,
     trips bigint, revenue double, late_trips bigint
 """
 HOURLY_COUNTS = f"pickup_hour int, description_temps string, readings bigint, {TRIP_TOTALS}"
@@ -34,7 +35,7 @@ HOURLY_SUMMARY = """
     pickup_hour int, description_temps string,
     number_of_trips bigint, avg_trip_duration double, avg_tip_percentage double
 """
-_ZONE_HOUR = ["hour_start", "pickup_location_id"]
+_ZONE_HOUR = ["hour_no", "hour_start", "pickup_location_id"]
 _HOUR_AND_SKY = ["pickup_hour", "description_temps"]
 
 
@@ -79,6 +80,7 @@ def start_zone_demand(
     def add_batch(batch: DataFrame, label: str) -> None:
         added = (
             _unseen(batch, tables.trips_seen, label)
+            .withColumn("hour_no", time_slot(F.col(PICKUP), HOUR))
             .withColumn("hour_start", clock_hour(F.col(PICKUP)))
             .groupBy(*_ZONE_HOUR)
             .agg(
@@ -138,7 +140,7 @@ def stream_zone_hourly_demand(
     trips = stream_input(spark, data_dir, "taxi_trips", TRIPS)
     tables, run = DemandTables.at(spark, root), pace.run_for(root, "zone_demand")
     start_zone_demand(trips, tables, run, late_after).awaitTermination()
-    return tables.demand.read()
+    return tables.demand.read().drop("hour_no")
 
 
 def stream_hourly_summary_refresh(

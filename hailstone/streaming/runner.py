@@ -25,6 +25,7 @@ STATE_SETTINGS = {
 }
 
 _LABEL_PREFIX = "batch_"
+_FOLDERS_BETWEEN_LOOKS = 32
 
 
 @dataclass(frozen=True)
@@ -32,8 +33,8 @@ class StreamRun:
     """How a stream is run.
 
     `checkpoint` is the durable folder for its progress. With `every` it looks for new files at that
-    interval until stopped; without, it finishes the waiting files and ends. With `compact_after` it
-    rewrites a table that has grown to more than so many folders.
+    interval until stopped; without, it finishes the waiting files and ends. A table is compacted
+    whenever it has doubled, or with `compact_after` whenever it has more than so many folders.
     """
 
     checkpoint: str
@@ -90,9 +91,11 @@ def start_stream(
             with scratch_scope(batch.sparkSession):
                 write_batch(batch, label)
             log.info("%s: batch %d written", run.checkpoint, batch_id)
-        if run.compact_after:
-            for table in tables:
+        for table in tables:
+            if run.compact_after:
                 table.compact(more_than=run.compact_after)
+            else:
+                table.compact_if_doubled(look_every=_FOLDERS_BETWEEN_LOOKS)
 
     writer = rows.writeStream.foreachBatch(handle).outputMode(output_mode)
     if run.every is None:

@@ -141,3 +141,20 @@ def test_object_store_keys_reach_spark_but_no_log():
     assert store.spark_settings()["spark.hadoop.fs.s3a.secret.key"] == "made-up-secret"
     assert "made-up" not in repr(store)
     assert not any("key" in name for name in ObjectStore("https://store.example").spark_settings())
+
+
+def test_rows_read_for_a_batch_with_an_old_key_do_not_grow(spark, tmp_path, with_settings):
+    with_settings({"spark.sql.adaptive.enabled": "false"})
+
+    def keys(first, end):
+        return spark.range(first, end, numPartitions=1).toDF("key")
+
+    table, rows_read = ParquetTable(spark, str(tmp_path), keys(0, 0).schema, ["key"]), []
+    for end in range(1000, 21_000, 1000):
+        table.append(keys(end - 1000, end))
+        if end in (2000, 10_000, 20_000):
+            near = table.read_near(keys(5, 6).union(keys(end, end + 1000)), "key")
+            assert len(near.collect()) == 1
+            scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+            rows_read.append(scan.metrics().apply("numOutputRows").value())
+    assert rows_read == [1000] * 3
