@@ -1,4 +1,4 @@
-"""Backfill: feed rows that are already stored to a streaming job, in a chosen number of batches."""
+"""Feeding a stream from tables whose files are larger, or of another form, than it should take."""
 
 import math
 
@@ -6,19 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hailstone.operators.partitions import spread_over_cores
-from hailstone.sources.folders import MARK_SUCCESS, SUCCESS_MARKER, Folder
-from hailstone.sources.inputs import (
-    MAX_BATCH_FILES,
-    input_path,
-    read_input,
-    stream_input,
-    stream_parquet,
-)
-from hailstone.sources.ndjson import stream_weather_ndjson
+from hailstone.sources.folders import Folder
+from hailstone.sources.inputs import MAX_BATCH_FILES, stream_input, stream_parquet
 
 BATCHES = 2
-_DEALT = "delivery=*/part-*"
 
 
 def replay_input(
@@ -29,43 +20,26 @@ def replay_input(
     inbox: str,
     batches: int = BATCHES,
 ) -> DataFrame:
-    """The columns `schema` of an input table, as a stream of `batches` batches or more.
+    """The columns `schema` of an input table, as a stream that takes what is new in `batches`.
 
-    A table of enough files is streamed where it lies. Spark cannot split a file between batches,
-    so a table of fewer is first dealt out, unchanged and only once, into the folder `inbox`.
+    Spark cannot split a file between batches. So a first stream, with its own progress, deals the
+    rows of every file that it has not seen out into the folder `inbox`, exactly once.
     """
-    files = Folder(spark, input_path(data_dir, table)).count("*.parquet")
-    if files >= batches:
-        return stream_input(spark, data_dir, table, schema, _files_per_batch(files, batches))
-    folder = Folder(spark, inbox)
-    if not folder.has(SUCCESS_MARKER):
-        rows = read_input(spark, data_dir, table).select(*schema.names)
-        dealt = _in_deliveries(rows, schema.names[0], batches)
-        dealt.write.mode("append").options(**MARK_SUCCESS).partitionBy("delivery").parquet(inbox)
-    return stream_parquet(spark, inbox, schema, _files_per_batch(folder.count(_DEALT), batches))
+    dealt = Folder(spark, f"{inbox}/rows")
+    files_before = dealt.count("share=*/part-*")
+    share = F.pmod(F.xxhash64(schema.names[0]), F.lit(batches))
+    writer = stream_input(spark, data_dir, table, schema).withColumn("share", share).writeStream
+    writer.trigger(availableNow=True).start(
+        dealt.path, "parquet", partitionBy="share", checkpointLocation=f"{inbox}/progress"
+    ).awaitTermination()
+    new_files = dealt.count("share=*/part-*") - files_before
+    batch_files = min(math.ceil(new_files / batches) or MAX_BATCH_FILES, MAX_BATCH_FILES)
+    return stream_parquet(spark, dealt.path, schema, batch_files)
 
 
-def unpack_weather_files(files: DataFrame, landing: str, deliveries: int = BATCHES) -> None:
-    """Add the text of archived weather files (`file_path`, `content`) to a landing folder.
+def unpack_weather_files(files: DataFrame, landing: str) -> None:
+    """Add the `content` of archived weather files to a landing folder.
 
     Many small files become a few large ones. Every text gets a line end, so none run together.
     """
-    texts = _in_deliveries(files, "file_path", deliveries).select("content", "delivery")
-    texts.write.mode("append").options(**MARK_SUCCESS).partitionBy("delivery").text(landing)
-
-
-def replay_weather_files(files: DataFrame, landing: str, batches: int = BATCHES) -> DataFrame:
-    """Unpack archived weather files into `landing`, only once, and stream the readings there."""
-    folder = Folder(files.sparkSession, landing)
-    if not folder.has(SUCCESS_MARKER):
-        unpack_weather_files(spread_over_cores(files, "file_path"), landing, batches)
-    limit = _files_per_batch(folder.count(_DEALT), batches)
-    return stream_weather_ndjson(files.sparkSession, landing, maxFilesPerTrigger=limit)
-
-
-def _files_per_batch(files: int, batches: int) -> int:
-    return min(max(1, math.ceil(files / batches)), MAX_BATCH_FILES)
-
-
-def _in_deliveries(rows: DataFrame, id_column: str, deliveries: int) -> DataFrame:
-    return rows.withColumn("delivery", F.pmod(F.xxhash64(id_column), F.lit(deliveries)))
+    files.select("content").write.mode("append").text(landing)

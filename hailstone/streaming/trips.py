@@ -11,7 +11,7 @@ from hailstone.operators.dedupe import one_per_trip
 from hailstone.quality.constraints import require_unique
 from hailstone.schemas import CORRECTIONS, TRIPS, narrowed
 from hailstone.sources.inputs import read_input, stream_input
-from hailstone.sources.replay import replay_input
+from hailstone.sources.replay import BATCHES, replay_input
 from hailstone.sources.tables import ParquetTable
 from hailstone.sources.workspace import output_folder
 from hailstone.streaming.runner import UNTIL_DONE, Pace, StreamRun, start_stream
@@ -61,28 +61,37 @@ def start_corrections(
 
 
 def stream_fact_trips(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_DONE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = UNTIL_DONE,
+    batches: int = BATCHES,
 ) -> DataFrame:
     """Stream the raw trips, in several batches, into the fact table and return its rows.
 
     Keeps the marts current between daily runs. The table has one row per trip, however long after
-    the first a copy arrives.
+    the first a copy arrives. A run takes what is new in so many `batches`; with 1, or when it keeps
+    running, it takes the files where they lie and spares their copy.
     """
     root = output_folder(spark, output_dir)
-    schema = narrowed(TRIPS, "trip_id", *FACT_INPUTS)
-    arriving = _arrivals(spark, data_dir, "taxi_trips", schema, f"{root}/inbox/trips", pace)
+    schema, inbox = narrowed(TRIPS, "trip_id", *FACT_INPUTS), f"{root}/inbox/trips"
+    arriving = _arrivals(spark, data_dir, "taxi_trips", schema, inbox, pace, batches)
     zones, fact = read_input(spark, data_dir, "zones"), fact_table(spark, root)
     start_fact_load(arriving, zones, fact, pace.run_for(root, FACT_NAME)).awaitTermination()
     return fact.read()
 
 
 def stream_corrections_apply(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_DONE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = UNTIL_DONE,
+    batches: int = BATCHES,
 ) -> DataFrame:
     """Store the trips, stream the corrections into them in several batches, and return them.
 
     One row per remaining trip, with the id of the correction that decided it. The result is the
-    same in whatever order the corrections arrive.
+    same in whatever order the corrections arrive. For `batches`, see `stream_fact_trips`.
     """
     root = output_folder(spark, output_dir)
     table = current_trips_table(spark, root)
@@ -90,15 +99,20 @@ def stream_corrections_apply(
         table.replace(uncorrected(read_input(spark, data_dir, "taxi_trips")))
     needed = "correction_id", "trip_id", "issued_at", "change_kind", *CURRENT_VALUES
     schema, inbox = narrowed(CORRECTIONS, *needed), f"{root}/inbox/corrections"
-    arriving = _arrivals(spark, data_dir, "trip_corrections", schema, inbox, pace)
+    arriving = _arrivals(spark, data_dir, "trip_corrections", schema, inbox, pace, batches)
     start_corrections(arriving, table, pace.run_for(root, "current_trips")).awaitTermination()
     return table.read()
 
 
 def _arrivals(
-    spark: SparkSession, data_dir: str, table: str, schema: StructType, inbox: str, pace: Pace
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    schema: StructType,
+    inbox: str,
+    pace: Pace,
+    batches: int,
 ) -> DataFrame:
-    """A lasting stream watches the table itself; a single run takes it in several batches."""
-    if pace.every is None:
-        return replay_input(spark, data_dir, table, schema, inbox)
+    if pace.every is None and batches > 1:
+        return replay_input(spark, data_dir, table, schema, inbox, batches)
     return stream_input(spark, data_dir, table, schema)

@@ -6,10 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from hailstone.ingest.weather_responses import QUARANTINE, flatten_responses, is_accepted
-from hailstone.operators.partitions import has_few_splits
-from hailstone.schemas import PRECIPITATION, WEATHER_FILES, WEATHER_RECORD, WEATHER_RESPONSES
-from hailstone.sources.inputs import read_input, stream_input
-from hailstone.sources.ndjson import landed_readings
+from hailstone.schemas import PRECIPITATION, WEATHER_RECORD, WEATHER_RESPONSES
+from hailstone.sources.inputs import stream_input
+from hailstone.sources.ndjson import landed_readings, stream_weather_files
 from hailstone.sources.tables import ParquetTable
 from hailstone.sources.workspace import output_folder, written
 from hailstone.streaming.runner import UNTIL_DONE, Pace, StreamRun, start_stream, start_upserts
@@ -95,10 +94,7 @@ def stream_weather_sliding_stats(
     late file revises the windows that it falls in.
     """
     root = output_folder(spark, output_dir)
-    files = stream_input(spark, data_dir, "weather_files", WEATHER_FILES)
-    if has_few_splits(read_input(spark, data_dir, "weather_files")):
-        files = files.repartition("file_path")
-    table = sliding_stats_table(spark, root)
+    files, table = stream_weather_files(spark, data_dir), sliding_stats_table(spark, root)
     run = pace.run_for(root, "weather_windows")
     start_upserts(sliding_stats(files), table, run).awaitTermination()
     return table.read()

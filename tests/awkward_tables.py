@@ -63,9 +63,9 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     return str(folder)
 
 
-def deliver(folder: Path, name: str, rows: list[dict]) -> None:
+def deliver(folder: Path, name: str, rows: list[dict], subfolder: str = "") -> None:
     """Add a file to a table that is kept as a folder."""
-    table = folder / f"{name}.parquet"
+    table = folder / f"{name}.parquet" / subfolder
     table.mkdir(parents=True, exist_ok=True)
     file = table / f"delivery-{len(list(table.iterdir()))}.parquet"
     pq.write_table(pa.Table.from_pylist(rows, ARROW_SCHEMAS[name]), file)

@@ -3,16 +3,18 @@
 import json
 import os
 import random
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from hailstone.functions.clock import CITY_UTC_OFFSET
 from hailstone.jobs import JOBS
 from hailstone.plain_sql import plain_sql
 from hailstone.sources.inputs import read_input
+from hailstone.sources.jdbc import Database
 from hailstone.sources.ndjson import stream_weather_ndjson
 from hailstone.streaming.runner import LostProgressError, StreamRun
 from hailstone.streaming.weather_figures import stream_weather_observations, unobserved_table
@@ -81,6 +83,34 @@ def test_on_realistic_tables_and_again_without_new_files(spark, tiny_dir, tmp_pa
     assert_matches_sql(JOBS[job](spark, tiny_dir, tmp_path), plain_sql(STREAMS[job][0]), tiny_dir)
 
 
+@pytest.mark.parametrize("subfolders", [("", ""), ("month=1", "month=2")])
+@pytest.mark.parametrize(
+    "job, table, sql",
+    [
+        ("stream_fact_trips", "taxi_trips", "ingest/fact_trips"),
+        ("stream_corrections_apply", "trip_corrections", "streaming/current_trips"),
+        ("weather_stream_ingest", "weather_files", "streaming/streamed_readings"),
+        ("weather_stream_to_database", "weather_files", "streaming/streamed_readings"),
+    ],
+)
+def test_a_second_run_takes_what_joined_a_single_file(
+    spark, awkward, awkward_dir, tmp_path, job, table, sql, subfolders
+):
+    data_dir, database = tmp_path / "data", Database(f"jdbc:derby:{tmp_path}/db;create=true")
+    options = {"database": database} if job.endswith("database") else {}
+    for name in {"taxi_trips", "zones"} - {table}:
+        deliver(data_dir, name, awkward[name])
+    for delivery, subfolder in enumerate(subfolders):
+        deliver(data_dir, table, awkward[table][delivery::2], subfolder)
+        result = JOBS[job](spark, data_dir, tmp_path / "output", **options)
+    assert_matches_sql(result.drop("id", "date_insertion"), plain_sql(sql), awkward_dir)
+
+
+def test_one_file_of_trips_is_taken_in_several_batches(spark, tiny_dir, tmp_path):
+    JOBS["stream_fact_trips"](spark, tiny_dir, tmp_path)
+    assert len(list(tmp_path.glob("fact_taxi_trips/write=*"))) == 2
+
+
 def test_every_response_is_observed_or_quarantined(spark, awkward, awkward_dir, tmp_path):
     fetches = stream_weather_observations(spark, awkward_dir, tmp_path).agg(F.sum("fetches"))
     quarantined = unobserved_table(spark, tmp_path).read().count()
@@ -94,10 +124,22 @@ def test_weather_ingest_keeps_every_line_under_its_own_id(spark, request, folder
     readings = stored.drop("id", "date_insertion")
     assert_matches_sql(readings, plain_sql("streaming/streamed_readings"), data_dir)
     rows = stored.collect()
-    assert sorted(row.id for row in rows) == list(range(1, len(rows) + 1))
+    assert len({row.id for row in rows} - {None}) == len(rows)
     assert all(row.date_insertion for row in rows)
 
 
+def test_weather_ingest_from_a_landing_folder_is_stamped_by_the_citys_clock(
+    spark, tmp_path, with_settings
+):
+    with_settings({"spark.sql.session.timeZone": "Asia/Tokyo"})
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing/a.json").write_text(json.dumps({"temperature": 4}))
+    stored = weather_stream_ingest(spark, "unused", landing=f"{tmp_path}/landing").first()
+    city_now = datetime.now(UTC).replace(tzinfo=None) + CITY_UTC_OFFSET
+    assert stored.temperature == 4
+    assert timedelta(0) <= city_now - stored.date_insertion < timedelta(minutes=10)
+
+
 class WeatherFeed:
     """A landing folder of one-reading files, and the table that they are streamed into."""
 
