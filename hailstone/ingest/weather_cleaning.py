@@ -17,31 +17,33 @@ ZERO_CELSIUS = 273.15
 _TEMPERATURES = ("temperature", "temperature_ressentie_c")
 
 
+def in_celsius(temperature: Column) -> Column:
+    """A temperature that may have been stored in kelvin."""
+    converted = round_hundredths(temperature - ZERO_CELSIUS)
+    return F.when(temperature > KELVIN_ABOVE, converted).otherwise(temperature)
+
+
 def clean_readings(readings: DataFrame) -> DataFrame:
     """Each reading once, in degrees Celsius and with one spelling per description.
 
-    Rows without any value are dropped. Rows of one date with the same 14 values are one reading:
-    the least id stands for it, and `copies` counts them. Values that cannot be used become null.
+    Values that cannot be used become null, and rows left without any are dropped. Rows of one date
+    whose 14 values then agree are one reading: the least id stands for it; `copies` counts them.
     """
     fields = WEATHER_RECORD.names
-    distinct = (
-        readings.dropna("all", subset=fields)
-        .groupBy(F.col("date_insertion").cast("date").alias("date"), *fields)
-        .agg(
-            F.min("id").alias("id"),
-            F.min_by("date_insertion", "id").alias("date_insertion"),
-            F.count("*").alias("copies"),
-        )
-    )
-    numbers = [name for name, kind in distinct.dtypes if kind == "double"]
+    numbers = [name for name, kind in readings.dtypes if kind == "double"]
     cleaned = (
-        with_checked_sun_times(distinct)
+        with_checked_sun_times(readings)
         .withColumns({name: F.when(is_finite(F.col(name)), F.col(name)) for name in numbers})
-        .withColumns({name: _in_celsius(F.col(name)) for name in _TEMPERATURES})
+        .withColumns({name: in_celsius(F.col(name)) for name in _TEMPERATURES})
         .withColumn("description_temps", canonical_label(F.col("description_temps")))
         .replace("", None, subset="description_temps")
     )
-    return cleaned.select(*WEATHER_TABLE.names, "copies")
+    distinct = cleaned.groupBy(F.col("date_insertion").cast("date").alias("date"), *fields).agg(
+        F.min("id").alias("id"),
+        F.min_by("date_insertion", "id").alias("date_insertion"),
+        F.count("*").alias("copies"),
+    )
+    return distinct.dropna("all", subset=fields).select(*WEATHER_TABLE.names, "copies")
 
 
 def weather_history_clean(
@@ -54,8 +56,3 @@ def weather_history_clean(
     """
     cleaned = clean_readings(read_input(spark, data_dir, "weather_history"))
     return store(cleaned, f"{output_folder(spark, output_dir)}/clean_weather")
-
-
-def _in_celsius(temperature: Column) -> Column:
-    converted = round_hundredths(temperature - ZERO_CELSIUS)
-    return F.when(temperature > KELVIN_ABOVE, converted).otherwise(temperature)

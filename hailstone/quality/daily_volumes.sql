@@ -1,4 +1,4 @@
--- Each feed's rows per day, against the median of the 14 days before.
+-- Each feed's rows per day up to the last day of any feed, against the median of the 14 days before.
 WITH arrivals (feed, day) AS (
     SELECT 'taxi_trips', received_at::DATE FROM taxi_trips
     UNION ALL SELECT 'trip_corrections', issued_at::DATE FROM trip_corrections
@@ -8,8 +8,8 @@ WITH arrivals (feed, day) AS (
     UNION ALL SELECT 'weather_history', date_insertion::DATE FROM weather_history
 ),
 calendar AS (
-    SELECT feed, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS arrival_date
-    FROM arrivals
+    SELECT feed, unnest(generate_series(min(day), max(as_of), INTERVAL 1 DAY))::DATE AS arrival_date
+    FROM arrivals, (SELECT max(day) AS as_of FROM arrivals)
     GROUP BY feed
 ),
 counts AS (

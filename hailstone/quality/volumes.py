@@ -5,12 +5,14 @@ volume gives it away.
 """
 
 from collections.abc import Mapping
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hailstone.sources.inputs import read_input
+from hailstone.sources.workspace import checkpointed
 
 # The column that tells when a row of each feed arrived.
 ARRIVAL_TIMES = {
@@ -25,9 +27,12 @@ USUAL_DAYS = 14
 ALERT_FACTOR = 2.0
 
 
-def daily_volumes(arrivals: DataFrame, factor: float = ALERT_FACTOR) -> DataFrame:
-    """Per `feed` and day from its first `arrival_date` to its last: the rows, and a `status`.
+def daily_volumes(
+    arrivals: DataFrame, factor: float = ALERT_FACTOR, as_of: date | None = None
+) -> DataFrame:
+    """Per `feed` and day from its first `arrival_date` to `as_of`: the rows, and a `status`.
 
+    By default `as_of` is the latest arrival of any feed, so one that has stopped is seen to.
     `usual_rows` is the median of up to 14 days before, which one bad day does not move. A day is
     `missing` without rows, `low` or `high` if off by more than `factor`, and otherwise `ok`. The
     windows see one row per day.
@@ -35,10 +40,13 @@ def daily_volumes(arrivals: DataFrame, factor: float = ALERT_FACTOR) -> DataFram
     day, rows, usual = F.col("arrival_date"), F.col("row_count"), F.col("usual_rows")
     in_order = Window.partitionBy("feed").orderBy(day)
     counts = arrivals.dropna().groupBy("feed", day).agg(F.count("*").alias("row_count"))
-    # Each day with rows also brings the empty days between it and the next.
-    empty_days = F.coalesce(F.datediff(F.lead(day).over(in_order), day) - 1, F.lit(0))
+    counts = checkpointed(counts)
+    last_day = F.lit(as_of or counts.agg(F.max(day)).first()[0]).cast("date")
+    # Each day with rows also brings the empty days between it and the next, or the end.
+    until = F.coalesce(F.date_sub(F.lead(day).over(in_order), 1), last_day)
     calendar = (
-        counts.withColumn("empty_days", empty_days)
+        counts.where(day <= last_day)
+        .withColumn("empty_days", F.datediff(until, day))
         .withColumn("days_on", F.explode(F.sequence(F.lit(0), "empty_days")))
         .select(
             "feed",
@@ -62,10 +70,12 @@ def feed_volume_alerts(
     data_dir: str,
     factor: float = ALERT_FACTOR,
     arrival_times: Mapping[str, str] = ARRIVAL_TIMES,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Flag the days on which a feed delivered nothing, or far less or more than usual.
 
-    One row per feed and day, empty days included. A feed's last row tells how fresh it is.
+    One row per feed and day up to `as_of`, by default the latest day of any feed. Give today's
+    date to notice also that all feeds have stopped.
     """
     feeds = (
         read_input(spark, data_dir, table).select(
@@ -73,4 +83,4 @@ def feed_volume_alerts(
         )
         for table, time in arrival_times.items()
     )
-    return daily_volumes(reduce(DataFrame.union, feeds), factor)
+    return daily_volumes(reduce(DataFrame.union, feeds), factor, as_of)

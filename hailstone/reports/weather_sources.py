@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailstone.functions.clock import clock_hour
+from hailstone.functions.clock import city_time, clock_hour
 from hailstone.functions.numbers import is_finite
+from hailstone.ingest.weather_cleaning import in_celsius
 from hailstone.ingest.weather_responses import flatten_responses, is_accepted
 from hailstone.operators.partitions import spread_over_cores
 from hailstone.operators.quantiles import count_values, median
@@ -15,12 +16,16 @@ from hailstone.operators.running import running_totals
 from hailstone.sources.inputs import read_inputs
 from hailstone.sources.ndjson import landed_readings
 
+# The last epoch second of the year 9999.
+_LAST_EPOCH = 253_402_300_799
+
 
 def merge_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Per clock hour: the median temperature of the first of `feeds` that has readings in it.
 
-    Each feed has two columns, a time and a temperature. `feeds_present` counts those with readings
-    in the hour, and `disagreement` is the span of their medians.
+    Each feed has two columns, a time and a temperature, which is brought to Celsius if in kelvin.
+    `feeds_present` counts those with readings in the hour, and `disagreement` is the span of their
+    medians.
     """
     ranked = (
         rows.toDF("time", "temperature").withColumns({"rank": F.lit(rank), "feed": F.lit(name)})
@@ -30,6 +35,7 @@ def merge_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
         reduce(DataFrame.union, ranked)
         .where(F.col("time").isNotNull() & is_finite(F.col("temperature")))
         .withColumn("hour_start", clock_hour(F.col("time")))
+        .withColumn("temperature", in_celsius(F.col("temperature")))
     )
     keys = ["hour_start", "rank", "feed"]
     medians = (
@@ -47,17 +53,20 @@ def merge_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
 def weather_feeds_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the outages of the polled readings from the other feeds, and show where they disagree.
 
-    One row per clock hour that some feed covers. The service's answers stand in first. Landed files
-    come last, since their only time is that of landing, which may be days late.
+    One row per clock hour that some feed covers. The service's answers stand in first, each for the
+    hour of its observation, or of its fetch if it names none. Landed files come last, since their
+    only time is that of landing, which may be days late.
     """
     history, responses, files = read_inputs(
         spark, data_dir, "weather_history", "weather_responses", "weather_files"
     )
     answers = flatten_responses(responses).where(is_accepted())
+    epoch = F.col("observed_epoch")
+    observed_at = city_time(F.timestamp_seconds(F.when(epoch.between(0, _LAST_EPOCH), epoch)))
     landed = landed_readings(spread_over_cores(files, "file_path"))
     feeds = {
         "weather_history": history.select("date_insertion", "temperature"),
-        "weather_responses": answers.select("fetched_at", "temperature"),
+        "weather_responses": answers.select(F.coalesce(observed_at, "fetched_at"), "temperature"),
         "weather_files": landed.select("landed_at", "temperature"),
     }
     return merge_feeds(feeds)
