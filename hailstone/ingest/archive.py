@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,7 +16,7 @@ from hailstone.quality.constraints import require_unique
 from hailstone.schemas import PICKUP, require_columns
 from hailstone.sources.inputs import read_inputs
 from hailstone.sources.tables import ParquetTable, publish, store
-from hailstone.sources.workspace import output_folder
+from hailstone.sources.workspace import output_folder, written
 
 # Column names of the older layout, and their present names.
 ARCHIVE_RENAMES = {"pulocationid": "pickup_location_id", "dolocationid": "dropoff_location_id"}
@@ -47,21 +47,21 @@ def load_archive(
 
     A row's id is its position in its file plus the start of the file's block. Blocks are stored
     before any trip is, so a second load, also after a failed one, arrives at the same ids and adds
-    only what is missing. Files are known by their path and must not change once loaded.
+    only what is missing. Files are known by name and content, so they may be moved.
     """
     rows = archive.select(
         "*",
-        F.col("_metadata.file_path").alias("archive_file"),
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.row_index").alias("position"),
     ).withColumnsRenamed(dict(renames))
     require_columns(rows, FACT_INPUTS)
     require_unique(zones, "zone_id")
 
     ids_in_use = current_trips.select("trip_id").union(fact.read().select("trip_id"))
-    _reserve_blocks(rows.groupBy("archive_file").count(), ids_in_use, id_blocks)
-    numbered = rows.join(broadcast_if_small(id_blocks.read()), "archive_file").withColumn(
-        "trip_id", F.col("first_id") + F.col("position")
-    )
+    files = written(_identified_files(rows))
+    _reserve_blocks(files, ids_in_use, id_blocks)
+    starts = broadcast_if_small(files.join(id_blocks.read(), "archive_file"))
+    numbered = rows.join(starts, "path").withColumn("trip_id", F.expr("first_id + position"))
     fact.append_missing(with_zone_name(enrich_trips(numbered), zones))
 
 
@@ -114,6 +114,18 @@ def trip_sources_union(
     return publish(stored.where(F.col("payment_type") == CARD_PAYMENT), "card_paid_trips")
 
 
+def _identified_files(rows: DataFrame) -> DataFrame:
+    """Each `path` with its row `count`, and as `archive_file` its name and a digest of its rows.
+
+    Files that agree in both are numbered, since equal rows are separate trips.
+    """
+    digest = F.bit_xor(F.xxhash64("position", *FACT_INPUTS)).alias("digest")
+    files = rows.groupBy("path").agg(F.count("*").alias("count"), digest)
+    known_as = F.concat_ws("/", F.substring_index("path", "/", -1), "count", F.hex("digest"))
+    number = F.row_number().over(Window.partitionBy(known_as).orderBy("path"))
+    return files.select("path", "count", F.concat_ws("/", known_as, number).alias("archive_file"))
+
+
 def _reserve_blocks(file_sizes: DataFrame, ids_in_use: DataFrame, id_blocks: ParquetTable) -> None:
     """Give each new file a block below zero and below all ids in use, as meters count upwards."""
     reserved = id_blocks.read()

@@ -26,11 +26,12 @@ def land_trip_files(trips: DataFrame, raw_folder: str) -> None:
 
 
 def read_trip_files(spark: SparkSession, location: str, **options: str) -> DataFrame:
-    """All Parquet files at a path or glob as one table, with the schema they carry.
+    """All Parquet files at a path or glob as one table, with every column that any of them has.
 
     `options` go to the reader and on to Hadoop, so they may hold `fs.s3a.*` settings.
     """
-    return spark.read.options(**options).parquet(location).drop(_SUBFOLDER)
+    reader = spark.read.option("mergeSchema", True).options(**options)
+    return reader.parquet(location).drop(_SUBFOLDER)
 
 
 def read_landed_files(

@@ -3,9 +3,11 @@
 import json
 import logging
 import os
+import shutil
 from datetime import UTC, date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,7 +129,17 @@ def test_archived_trips_get_new_ids_that_last(spark, awkward, awkward_dir, tmp_p
     ids = {row.trip_id for row in loaded.collect()}
     assert len(ids) == len(awkward["trip_archive"])
     assert ids.isdisjoint([None, *(trip["trip_id"] for trip in awkward["taxi_trips"])])
-    assert_rows(archive.archive_trips_assign_ids(spark, awkward_dir, tmp_path), loaded)
+    moved = shutil.copytree(awkward_dir, tmp_path / "moved")
+    for data_dir in (awkward_dir, moved):
+        assert_rows(archive.archive_trips_assign_ids(spark, data_dir, tmp_path), loaded)
+
+
+def test_a_column_that_only_a_later_file_has_is_kept(spark, awkward_dir, tmp_path):
+    trips = pq.read_table(f"{awkward_dir}/taxi_trips.parquet")[:1]
+    (tmp_path / "taxi_trips.parquet").mkdir()
+    for name, rows in {"a": trips, "b": trips.append_column("airport_fee", [[1.25]])}.items():
+        pq.write_table(rows, tmp_path / f"taxi_trips.parquet/{name}.parquet")
+    assert_rows(trip_enrich_batch(spark, str(tmp_path)).select("airport_fee"), [(None,), (1.25,)])
 
 
 def test_an_archive_without_a_needed_column_writes_nothing(spark, awkward_dir, tmp_path):
