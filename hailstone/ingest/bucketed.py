@@ -5,39 +5,21 @@ steps shuffle all trips, unless Spark knows that each id lies in one bucket. Giv
 table in place of the raw files and that shuffle is paid once, not once per report.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from hailstone.sources.inputs import read_input
+from hailstone.sources.inputs import bucketed_trips, input_path
 from hailstone.sources.tables import publish
 from hailstone.sources.workspace import output_folder
 
 
-def store_bucketed(
-    trips: DataFrame, table: str, path: str, buckets: int | None = None
-) -> DataFrame:
-    """Create the catalog table `table` in the new folder `path`, and return it.
-
-    A bucket is read by one task, so choose enough of them. With the default, the session's number
-    of shuffle partitions, one shuffle both removes the copies and forms the buckets.
-    """
-    spark = trips.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    distinct = trips.dropDuplicates(["trip_id"]).repartition(buckets, "trip_id")
-    writer = distinct.write.bucketBy(buckets, "trip_id").sortBy("trip_id")
-    writer.saveAsTable(table, format="parquet", path=path)
-    return spark.table(table)
-
-
 def trips_bucket_by_id(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
 ) -> DataFrame:
-    """Store each trip once in a new bucketed table, and publish it as `bucketed_trips`.
+    """Add the trips that the bucketed table lacks, and publish it as `bucketed_trips`.
 
-    Reports that are given this table remove copies and join bills without shuffling the trips.
+    Reports read that table in place of the raw trips if the setting `spark.hailstone.bucketedTrips`
+    names `output_dir`. They then remove copies and join bills without shuffling the trips.
     """
-    table = f"bucketed_trips_{uuid.uuid4().hex}"
-    path = f"{output_folder(spark, output_dir)}/{table}"
-    stored = store_bucketed(read_input(spark, data_dir, "taxi_trips"), table, path, buckets)
-    return publish(stored, "bucketed_trips")
+    table = bucketed_trips(spark, output_folder(spark, output_dir))
+    table.append_missing(spark.read.parquet(input_path(data_dir, "taxi_trips")), buckets)
+    return publish(table.read(), "bucketed_trips")

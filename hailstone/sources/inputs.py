@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hailstone.sources.bucketed import BucketedTable
 from hailstone.sources.folders import Folder, escape_glob
 
 # By default a file stream passes over any file dated a week before the newest that it has seen.
 ALL_FILES = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 # A large backlog is taken in parts, so that a failure repeats only one of them.
 MAX_BATCH_FILES = 5000
+BUCKETED_TRIPS_SETTING = "spark.hailstone.bucketedTrips"
 
 
 def input_path(data_dir: str, table: str) -> str:
@@ -19,8 +21,17 @@ def has_input(spark: SparkSession, data_dir: str, table: str) -> bool:
     return Folder(spark, str(data_dir)).has(f"{table}.parquet")
 
 
+def bucketed_trips(spark: SparkSession, store: str) -> BucketedTable:
+    return BucketedTable(spark, f"{store}/bucketed_trips", "trip_id")
+
+
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One input table, with the schema that its files carry."""
+    """One input table, with the schema that its files carry.
+
+    The trips come from the bucketed table instead if the session names the folder of one.
+    """
+    if table == "taxi_trips" and (store := spark.conf.get(BUCKETED_TRIPS_SETTING, None)):
+        return bucketed_trips(spark, store).read()
     return spark.read.parquet(input_path(data_dir, table))
 
 

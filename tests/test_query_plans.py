@@ -4,12 +4,12 @@ import re
 
 import pytest
 
-from hailstone.ingest.bucketed import store_bucketed
+from hailstone.ingest.bucketed import trips_bucket_by_id
 from hailstone.ingest.enrich import trip_enrich_batch
 from hailstone.marts import publish
 from hailstone.quality.constraints import not_null_violations
-from hailstone.reports.revenue import revenue_by_level
-from hailstone.sources.inputs import read_inputs
+from hailstone.reports.revenue import revenue_rollup
+from hailstone.sources.inputs import BUCKETED_TRIPS_SETTING
 from tests.compare import assert_rows
 
 
@@ -54,10 +54,16 @@ def test_the_search_for_nulls_reaches_the_scan(spark, tiny_dir, plan):
     assert "Exchange" not in text
 
 
-def test_bucketed_trips_spare_reports_their_large_shuffle(spark, tiny_dir, tmp_path, plan):
-    raw, zones = read_inputs(spark, tiny_dir, "taxi_trips", "zones")
-    bucketed = store_bucketed(raw, "trips_in_buckets", f"{tmp_path}/trips", buckets=5)
-    assert "hashpartitioning(trip_id" in plan(revenue_by_level(raw, zones))
-    assert "hashpartitioning(trip_id" not in plan(revenue_by_level(bucketed, zones))
-    assert_rows(revenue_by_level(bucketed, zones), revenue_by_level(raw, zones))
-    assert len(list(tmp_path.glob("trips/part-*"))) == 5
+def test_bucketed_trips_are_stored_once_and_spare_a_report_its_large_shuffle(
+    spark, tiny_dir, tmp_path, plan, with_settings
+):
+    sizes = [trips_bucket_by_id(spark, tiny_dir, tmp_path, buckets).count() for buckets in (5, 7)]
+    assert sizes[0] == sizes[1]
+    assert len(list(tmp_path.rglob("part-*"))) == 5
+
+    from_raw = revenue_rollup(spark, tiny_dir)
+    with_settings({BUCKETED_TRIPS_SETTING: str(tmp_path)})
+    from_buckets = revenue_rollup(spark, tiny_dir)
+    assert "hashpartitioning(trip_id" in plan(from_raw)
+    assert "hashpartitioning(trip_id" not in plan(from_buckets)
+    assert_rows(from_buckets, from_raw)
