@@ -13,13 +13,13 @@ from hailstone.options import add_job_options, duration, job_arguments, pair
 from hailstone.plans.daily import Store, catch_up, describe_runs
 from hailstone.plans.models import CHECKS, check_models, loaded_sources
 from hailstone.session import ObjectStore, build_session
-from hailstone.sources.inputs import read_inputs
 from hailstone.sources.jdbc import session_database
 from hailstone.sources.ndjson import stream_weather_ndjson
 from hailstone.sources.tables import open_table
 from hailstone.sources.workspace import output_folder, scratch_scope
 from hailstone.streaming.runner import Pace
 from hailstone.streaming.weather_ingest import (
+    MAX_LANDED_FILES,
     WEATHER_NAME,
     start_weather_ingest,
     start_weather_ingest_to_database,
@@ -66,8 +66,7 @@ def _run(spark: SparkSession, options: Namespace) -> int:
 
 def _catch_up(spark: SparkSession, options: Namespace) -> int:
     store = Store(spark, options.output_dir)
-    feeds = read_inputs(spark, options.data_dir, "taxi_trips", "zones", "weather_responses")
-    catch_up(store, *feeds, cutoff=options.cutoff)
+    catch_up(store, options.data_dir, options.cutoff)
     describe_runs(store.journal).orderBy("run_no", ascending=False).show(5)
     return 0
 
@@ -146,7 +145,7 @@ def _parser() -> ArgumentParser:
     watch.add_argument("landing", help="the folder where NDJSON files land")
     watch.add_argument("output_dir", help="the folder for the stream's progress and the table")
     watch.add_argument("--every", type=duration, help="go on looking for new files, e.g. 60s")
-    watch.add_argument("--max-files", type=int, default=100_000, help="the most files in one batch")
+    watch.add_argument("--max-files", type=int, default=MAX_LANDED_FILES, help="per batch")
     watch.add_argument("--compact-after", type=int, metavar="BATCHES", help="rewrite the table")
     watch.add_argument("--to-database", action="store_true", help="write over JDBC, not to Parquet")
     watch.set_defaults(action=_watch_weather)

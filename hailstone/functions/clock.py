@@ -17,7 +17,7 @@ SECONDS_PER_DAY = 86_400
 # The tables' clock runs this far from UTC, all year.
 CITY_UTC_OFFSET = -5 * HOUR
 
-_TIME_OF_DAY = r"\A([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+TIME_OF_DAY = r"\A([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 
 def clock_time(moment: date | datetime) -> Column:
@@ -84,7 +84,7 @@ def is_weekend(time: Column) -> Column:
 
 def valid_time_of_day(text: Column) -> Column:
     """`text` if it is exactly `HH:mm:ss` between 00:00:00 and 23:59:59, else null."""
-    return F.when(text.rlike(_TIME_OF_DAY), text)
+    return F.when(text.rlike(TIME_OF_DAY), text)
 
 
 def hour_of_day(text: Column) -> Column:

@@ -25,8 +25,8 @@ from hailstone.learning import (
     tariffs,
     tips,
 )
-from hailstone.marts import publish
-from hailstone.plans import daily, models
+from hailstone.marts import catalog, publish
+from hailstone.plans import daily, models, warehouse
 from hailstone.quality import (
     audit,
     constraints,
@@ -43,6 +43,7 @@ from hailstone.reports import (
     estimates,
     fleet,
     network,
+    pooling,
     rain_effects,
     revenue,
     routes,
@@ -57,6 +58,8 @@ JOBS_BY_AREA = {
         daily.daily_run,
         models.models_build,
         models.models_test,
+        catalog.marts_publish_catalog,
+        warehouse.warehouse_marts_build,
         publish.trip_weather_join,
         publish.trip_metrics,
         publish.trip_summary_per_hour,
@@ -68,6 +71,7 @@ JOBS_BY_AREA = {
         fact.fact_trips_load,
         fact.fact_trips_to_database,
         corrections.fact_trips_upsert,
+        warehouse.warehouse_fact_sync,
         corrections.daily_totals_restate,
         history.trip_version_history,
         archive.archive_trips_assign_ids,
@@ -136,6 +140,7 @@ JOBS_BY_AREA = {
         fleet.peak_concurrent_trips,
         routes.route_travel_times,
         routes.route_fare_outliers,
+        pooling.route_pooling_potential,
         network.zone_flow_rank,
         network.zone_fastest_paths,
         network.zone_communities,

@@ -33,7 +33,7 @@ def pairs(text: str) -> dict[str, str]:
 
 # Per type of parameter: how its value is read, and how the help shows it.
 _FORMS = {
-    str: (str, "PATH"),
+    str: (str, "TEXT"),
     int: (int, "N"),
     float: (float, "NUMBER"),
     date: (date.fromisoformat, "YYYY-MM-DD"),

@@ -1,20 +1,24 @@
 """The whole chain, from raw trips and weather answers to published marts.
 
-`run_daily` takes whole trip files and keeps one reading a day. `catch_up` takes only what has
-arrived since its last run, and keeps every reading. Use one of the two on a store. In both, every
-stage can be repeated without doubling anything, which is what makes a retry safe.
+`run_daily` lands whole trip files and keeps one reading a day. `catch_up` takes rows up to a
+cut-off, and keeps every reading. Use one of the two on a store. Both open only the input files that
+are new or changed, and every stage can be repeated without doubling anything, which is what makes
+a retry safe.
 """
 
 from collections.abc import Mapping
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailstone.functions.clock import clock_time
 from hailstone.ingest.fact import FACT_NAME, fact_table, load_fact
-from hailstone.ingest.trip_files import file_names, land_trip_files, read_landed_files
+from hailstone.ingest.trip_files import (
+    file_names,
+    land_trip_files,
+    read_landed_files,
+    read_trip_files,
+)
 from hailstone.ingest.weather_responses import (
     first_reading_per_day,
     flatten_responses,
@@ -22,14 +26,16 @@ from hailstone.ingest.weather_responses import (
     quarantine_rejected,
     quarantine_table,
 )
+from hailstone.marts.catalog import NAMESPACE, Catalog, publish_marts
 from hailstone.marts.incremental import refresh_trip_metrics
 from hailstone.plans.journal import FINISHED, Journal
-from hailstone.plans.models import MARTS, build_models, with_materialization
+from hailstone.plans.models import MARTS, TABLE
 from hailstone.schemas import WEATHER_RECORD
 from hailstone.sources.folders import SUCCESS_MARKER, Folder
-from hailstone.sources.inputs import read_inputs
+from hailstone.sources.inputs import input_path, read_input
+from hailstone.sources.intake import Intake
 from hailstone.sources.ndjson import append_ndjson, stream_weather_ndjson
-from hailstone.sources.tables import publish
+from hailstone.sources.tables import ParquetTable, publish
 from hailstone.sources.workspace import output_folder, scratch_scope, written
 from hailstone.streaming.runner import StreamRun, progress_folder
 from hailstone.streaming.weather_ingest import WEATHER_NAME, start_weather_ingest, weather_table
@@ -40,33 +46,6 @@ _RUN_SUMMARY = """
 """
 
 
-class _Feed(NamedTuple):
-    """An input of `catch_up`, with the names of its arrival time and its id."""
-
-    rows: DataFrame
-    time: str
-    id: str
-
-    def find_arrivals(self, since: str | None, cutoff: date | None) -> dict:
-        """Pin down the rows that arrived after `since` and before `cutoff`."""
-        waiting = self._after(since)
-        if cutoff:
-            waiting = waiting.where(F.col(self.time) < clock_time(cutoff))
-        bounds = F.max(self.time).cast("string"), F.min(self.id), F.max(self.id)
-        until, *ids = waiting.agg(*bounds).first()
-        return {"since": since, "until": until or since, "ids": ids}
-
-    def take(self, arrivals: dict) -> DataFrame:
-        """Those rows. The range of ids changes nothing, but lets Parquet skip the history."""
-        in_time = F.col(self.time) <= F.lit(arrivals["until"]).cast("timestamp_ntz")
-        in_range = F.col(self.id).between(*arrivals["ids"])
-        return self._after(arrivals["since"]).where(in_time & in_range)
-
-    def _after(self, since: str | None) -> DataFrame:
-        is_later = F.col(self.time) > F.lit(since).cast("timestamp_ntz")
-        return self.rows.where(is_later) if since else self.rows
-
-
 class Store:
     """Everything that the chain keeps between runs, below `root` unless placed elsewhere."""
 
@@ -85,92 +64,106 @@ class Store:
         self.fact = fact_table(spark, self.warehouse)
         self.weather = weather_table(spark, self.warehouse)
         self.quarantine = quarantine_table(spark, self.warehouse)
+        self.fetches = ParquetTable(spark, f"{root}/taken/fetches", "fetch_id bigint", ["fetch_id"])
         self.journal = Journal(spark, f"{root}/journal")
         Folder(spark, self.weather_landing).create()
 
+    def intakes(self, data_dir: str) -> list[Intake]:
+        """The trips and the responses of a data folder, each with its record of the files taken."""
+        return [
+            Intake(self.spark, input_path(data_dir, table), time, f"{self.warehouse}/taken/{table}")
+            for table, time in (("taxi_trips", "received_at"), ("weather_responses", "fetched_at"))
+        ]
+
 
 def run_daily(
     store: Store,
-    trips: DataFrame,
-    zones: DataFrame,
-    responses: DataFrame,
-    bills: DataFrame,
+    data_dir: str,
+    namespace: str = NAMESPACE,
     materialized: Mapping[str, str] | None = None,
-) -> dict[str, DataFrame]:
-    """Land trips and weather, ingest the weather, load the fact and return the published models."""
+) -> None:
+    """Land what is new of trips and weather, ingest the weather, load the fact and publish.
+
+    The staging models and marts go to the catalog's `namespace`, and are also views of the session.
+    """
+    spark, run = store.spark, store.journal.open_run()
+    label = f"run_{run.number}"
+    trips, responses = store.intakes(data_dir)
 
     def land_trips() -> list[str]:
-        land_trip_files(trips, store.raw_trips)
-        return file_names(trips)
+        trips.claim(label)
+        arrived = trips.claimed_rows(label)
+        if names := file_names(arrived) if arrived else []:
+            # A monthly file is replaced whole, so its rows in older input files come along.
+            given = read_trip_files(spark, trips.location)
+            land_trip_files(given.where(F.col("source_file").isin(names)), store.raw_trips)
+        return names
 
     def land_weather() -> dict[str, int]:
-        with scratch_scope(store.spark):
-            return _land_daily_readings(store, responses)
+        responses.claim(label)
+        with scratch_scope(spark):
+            unseen = _unseen_responses(store, responses.claimed_rows(label), label)
+            return _land_daily_readings(store, unseen) if unseen else {}
 
     def load_landed_trips() -> None:
-        landed = read_landed_files(store.spark, store.raw_trips, delivered, trips.schema)
-        load_fact(landed, zones, store.fact)
+        if delivered:
+            schema = trips.claimed_rows(label).schema
+            landed = read_landed_files(spark, store.raw_trips, delivered, schema)
+            load_fact(landed, read_input(spark, data_dir, "zones"), store.fact)
 
     def publish_models() -> None:
-        weather = store.weather.read()
-        sources = {FACT_NAME: store.fact.read(), WEATHER_NAME: weather, "dim_weather": weather}
-        for name, rows in sources.items():
-            publish(rows, name)
-        sources["customer_data"] = bills
-        models = with_materialization(materialized or {})
-        published.update(build_models(store.spark, sources, store.warehouse, MARTS, models))
-
-    published: dict[str, DataFrame] = {}
-    run = store.journal.open_run()
+        catalog = Catalog(spark, namespace, store.warehouse)
+        stored = [name for name, kind in (materialized or {}).items() if kind == TABLE]
+        bills = read_input(spark, data_dir, "customer_data")
+        publish_marts(catalog, store.fact, store.weather, bills, stored)
+        for name in ("stg_taxi", "stg_weather", *MARTS):
+            publish(spark.table(f"{namespace}.{name}"), name)
+        publish(store.fact.read(), FACT_NAME)
+        for name in (WEATHER_NAME, "dim_weather"):
+            publish(store.weather.read(), name)
+
     delivered = run.stage("land_trips", land_trips)
     run.stage("land_weather", land_weather)
     run.stage("ingest_weather", lambda: _ingest_weather(store))
     run.stage("load_fact", load_landed_trips)
-    # Views end with their session, so a resumed run publishes them anew.
+    # The session's own views end with it, so a resumed run publishes anew.
     run.stage("publish_models", publish_models, always=True)
     run.finish()
-    return published
 
 
-def catch_up(
-    store: Store,
-    trips: DataFrame,
-    zones: DataFrame,
-    responses: DataFrame,
-    cutoff: date | None = None,
-) -> None:
-    """Take the trips and responses that arrived after the last completed run and before `cutoff`.
+def catch_up(store: Store, data_dir: str, cutoff: date | None = None) -> None:
+    """Take the trips and responses from before `cutoff` that no completed run took.
 
-    Each run records the latest arrival time it took, and the next one goes on from there. Rows
-    must therefore become visible in the order of their arrival.
+    A file may appear in any order and hold rows of any age. A run that is resumed after a failure
+    keeps the cut-off that it began with.
     """
     run = store.journal.open_run()
-    label = f"run_{run.number}"
-    since = run.previous.get("taken_until", {})
-    feeds = {
-        "trips": _Feed(trips, "received_at", "trip_id"),
-        "responses": _Feed(responses, "fetched_at", "fetch_id"),
-    }
+    label, intakes = f"run_{run.number}", store.intakes(data_dir)
 
-    def find_arrivals() -> dict[str, dict]:
-        return {name: feed.find_arrivals(since.get(name), cutoff) for name, feed in feeds.items()}
+    def find_arrivals() -> None:
+        for intake in intakes:
+            intake.claim(label, cutoff)
 
     def land_weather() -> dict[str, int]:
         with scratch_scope(store.spark):
-            return _land_readings(store, new["responses"], label)
+            if unseen := _unseen_responses(store, responses, label):
+                return _land_readings(store, unseen, label)
+        return {"readings_added": 0, "responses_rejected": 0}
 
     def load_new_trips() -> dict[str, int]:
-        load_fact(new["trips"], zones, store.fact, label)
+        if trips:
+            load_fact(trips, read_input(store.spark, data_dir, "zones"), store.fact, label)
         return {"trips_added": store.fact.read_label(label).count()}
 
-    arrivals = run.stage("find_arrivals", find_arrivals)
-    new = {name: feed.take(arrivals[name]) for name, feed in feeds.items()}
+    first_cutoff = run.stage("set_cutoff", lambda: cutoff and cutoff.isoformat())
+    cutoff = first_cutoff and date.fromisoformat(first_cutoff)
+    run.stage("find_arrivals", find_arrivals)
+    trips, responses = (intake.claimed_rows(label, cutoff) for intake in intakes)
     weather = run.stage("land_weather", land_weather)
     run.stage("ingest_weather", lambda: _ingest_weather(store))
     loaded = run.stage("load_fact", load_new_trips)
     metrics = run.stage("refresh_metrics", lambda: _refresh_metrics(store))
-    taken_until = {name: arrivals[name]["until"] for name in feeds}
-    run.finish(taken_until=taken_until, **weather, **loaded, **metrics)
+    run.finish(**weather, **loaded, **metrics)
 
 
 def describe_runs(journal: Journal) -> DataFrame:
@@ -190,19 +183,30 @@ def daily_run(
     output_dir: str | None = None,
     raw_trips: str | None = None,
     weather_landing: str | None = None,
+    namespace: str = NAMESPACE,
     materialized: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Run the whole chain, from landing to published marts, and return the hourly summary.
 
-    This is the job to schedule. It lands the trip files and each day's first usable reading,
-    streams the readings into `weather_data`, loads the fact and publishes the models, as views
-    unless `materialized` says `table`. A failed stage is retried once, and running again changes
-    nothing.
+    This is the job to schedule. It lands the new trip files and each new day's first usable
+    reading, streams the readings into `weather_data`, loads the fact and publishes the models in
+    the catalog's `namespace`, where they last as long as `output_dir`. The staging models and the
+    pairs are views unless `materialized` says `table`. A failed stage is retried once, and running
+    again changes nothing.
     """
     store = Store(spark, output_folder(spark, output_dir), raw_trips, weather_landing)
-    tables = "taxi_trips", "zones", "weather_responses", "customer_data"
-    models = run_daily(store, *read_inputs(spark, data_dir, *tables), materialized)
-    return models["trip_summary_per_hour"]
+    run_daily(store, data_dir, namespace, materialized)
+    return spark.table("trip_summary_per_hour")
+
+
+def _unseen_responses(store: Store, responses: DataFrame | None, label: str) -> DataFrame | None:
+    """Record the ids that no other run took, and return their responses; the rest is not parsed."""
+    if responses is None:
+        return None
+    store.fetches.append_missing(responses.select("fetch_id"), label)
+    if store.fetches.labels() == {label}:
+        return responses
+    return written(responses.join(store.fetches.read_label(label), "fetch_id", "semi"))
 
 
 def _land_daily_readings(store: Store, responses: DataFrame) -> dict[str, int]:

@@ -125,6 +125,9 @@ WEATHER_TABLE = StructType(
     _fields(id=LongType()) + WEATHER_RECORD.fields + _fields(date_insertion=TimestampNTZType())
 )
 
+# The short texts that reports group by.
+LABELS = {"distance_category", "payment_type", "zone_name", "borough", "description_temps"}
+
 
 def narrowed(schema: StructType, *names: str) -> StructType:
     """The named fields of a layout, in that order."""

@@ -1,5 +1,6 @@
 """A relational warehouse, read and written by the executors over JDBC."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -8,27 +9,42 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StringType, StructField
 
 from hailstone.functions.numbers import is_finite
+from hailstone.schemas import LABELS, SUNRISE, SUNSET
 from hailstone.sources.workspace import runs_in_one_process
 
+log = logging.getLogger(__name__)
+
 SETTINGS_PREFIX = "spark.hailstone.jdbc."
 _INSERT_BATCH_ROWS = 10_000
+_PRIMARY_KEY = "NOT NULL PRIMARY KEY"
 
 
 @dataclass(frozen=True)
 class Dialect:
-    """The spellings in which the supported databases' `CREATE TABLE` statements differ."""
+    """What the supported databases spell, or can do, differently.
+
+    A `label` is text of up to `label_length` characters, which unlike unbounded `text` every
+    database can group, compare and index. With `stages_text`, Spark can write a null text only to
+    an unbounded column, so rows reach other columns through a staging table.
+    """
 
     text: str
+    label: str = "VARCHAR"
+    label_length: int = 32_672
     timestamp: str = "TIMESTAMP"
     boolean: str = "BOOLEAN"
     identity: str = "GENERATED ALWAYS AS IDENTITY"
+    holds_nan: bool = False
+    stages_text: bool = False
+    write_properties: Mapping[str, str] = field(default_factory=dict)
 
-    def column(self, column: StructField, constraint: str = "") -> str:
+    def type_of(self, column: StructField, loose: bool = False) -> str:
+        """Labels are bounded and sun times are times of day, unless all text is to be `loose`."""
         types = {
             "string": self.text,
             "timestamp_ntz": self.timestamp,
@@ -38,15 +54,33 @@ class Dialect:
             "bigint": "BIGINT",
             "int": "INTEGER",
         }
-        return f'"{column.name}" {types[column.dataType.simpleString()]} {constraint}'.strip()
+        if isinstance(column.dataType, StringType) and not loose:
+            if column.name in LABELS:
+                return f"{self.label}({self.label_length})"
+            if column.name in (SUNRISE, SUNSET):
+                return "TIME"
+        return types[column.dataType.simpleString()]
 
+    def column(self, column: StructField, constraint: str = "", loose: bool = False) -> str:
+        return f'"{column.name}" {self.type_of(column, loose)} {constraint}'.strip()
 
-# Keyed by the word after "jdbc:" in a URL. Text columns are unbounded, so no value is cut.
+    def columns(self, rows: DataFrame, key: str | None = None, loose: bool = False) -> list[str]:
+        return [self.column(c, _PRIMARY_KEY if c.name == key else "", loose) for c in rows.schema]
+
+
+# Keyed by the word after "jdbc:" in a URL.
 DIALECTS = {
-    "derby": Dialect(text="CLOB"),
-    "postgresql": Dialect(text="TEXT"),
+    "derby": Dialect(text="CLOB", stages_text=True),
+    "postgresql": Dialect(
+        text="TEXT", holds_nan=True, write_properties={"stringtype": "unspecified"}
+    ),
     "sqlserver": Dialect(
-        text="NVARCHAR(MAX)", timestamp="DATETIME2", boolean="BIT", identity="IDENTITY(1,1)"
+        text="NVARCHAR(MAX)",
+        label="NVARCHAR",
+        label_length=4000,
+        timestamp="DATETIME2",
+        boolean="BIT",
+        identity="IDENTITY(1,1)",
     ),
 }
 
@@ -66,36 +100,51 @@ class Database:
             raise ValueError(f"cannot create tables in {product}; known: {', '.join(DIALECTS)}")
         return DIALECTS[product]
 
+    def has_table(self, spark: SparkSession, table: str) -> bool:
+        with self._statement(spark) as statement:
+            try:
+                statement.executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0").close()
+            except Py4JJavaError:
+                return False
+        return True
+
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
-        """A table's rows; read over several connections if `split_by` names an integer column."""
+        """A table's rows; read over several connections if `split_by` names an integer column.
+
+        Column names come in lower case, and times of day as `HH:mm:ss`.
+        """
+        source = self._readable(spark, table)
         if split_by:
-            query = f'SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {table}'
+            query = f'SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {source}'
             low, high = self._reader(spark).option("query", query).load().first()
             if low is not None:
-                return self._read_split(spark, table, split_by, low, high)
-        return self._reader(spark).load(dbtable=table)
-
-    def append(self, rows: DataFrame, table: str) -> None:
-        """Insert rows in batches, one transaction per connection.
+                return self._read_split(spark, source, split_by, low, high)
+        return self._reader(spark).load(dbtable=source)
 
-        SQL's floating-point columns hold neither NaN nor infinity; both are stored as null.
-        """
-        doubles = [name for name, data_type in rows.dtypes if data_type == "double"]
-        storable = rows.withColumns(
-            {name: F.when(is_finite(F.col(name)), F.col(name)) for name in doubles}
+    def storable(self, rows: DataFrame) -> DataFrame:
+        """The rows as they would be stored: NaN and infinity are null where they have to be."""
+        return rows.withColumns(
+            {name: F.when(is_finite(F.col(name)), F.col(name)) for name in self._finite_only(rows)}
         )
-        writer = storable.write.options(
-            batchsize=_INSERT_BATCH_ROWS, numPartitions=self.max_connections
-        )
-        writer.jdbc(self.url, table, "append", dict(self.properties))
+
+    def append(self, rows: DataFrame, table: str) -> None:
+        """Insert rows in batches, one transaction per connection. No label is ever cut to fit."""
+        if not self.dialect.stages_text:
+            self._write(rows, table)
+            return
+        with self._staged(rows, table) as staging:
+            self._in_transaction(rows.sparkSession, self._copy(rows, staging, table))
 
     def create_if_absent(self, spark: SparkSession, table: str, columns: Sequence[str]) -> None:
         """Create a table from column definitions, which Spark's writer could give no key."""
-        with self._statement(spark) as statement:
-            try:
-                statement.executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0").close()
-            except Py4JJavaError:
-                statement.executeUpdate(f"CREATE TABLE {table} ({', '.join(columns)})")
+        if not self.has_table(spark, table):
+            self._in_transaction(spark, _create(table, columns))
+
+    def create_from(self, rows: DataFrame, table: str, key: str | None = None) -> None:
+        """Create a table and fill it in one transaction, so that it never exists half filled."""
+        with self._staged(rows, table) as staging:
+            create = _create(table, self.dialect.columns(rows, key))
+            self._in_transaction(rows.sparkSession, create, self._copy(rows, staging, table))
 
     def append_missing(self, rows: DataFrame, table: str, key: str) -> None:
         """Insert the rows whose `key` the table lacks; create it with that primary key if absent.
@@ -103,11 +152,7 @@ class Database:
         The database is asked only for the keys in the range of `rows`, which its index can serve.
         """
         spark = rows.sparkSession
-        columns = [
-            self.dialect.column(column, "NOT NULL PRIMARY KEY" if column.name == key else "")
-            for column in rows.schema
-        ]
-        self.create_if_absent(spark, table, columns)
+        self.create_if_absent(spark, table, self.dialect.columns(rows, key))
         low, high = rows.agg(F.min(key), F.max(key)).first()
         if low is None:
             return
@@ -124,18 +169,79 @@ class Database:
         The executors fill a new staging table, and one transaction then copies it over. So readers
         never see half a result, a failure changes nothing, and grants and indexes stay in place.
         """
-        spark, staging = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:12]}"
-        columns = [self.dialect.column(column) for column in rows.schema]
-        names = ", ".join(f'"{name}"' for name in rows.columns)
-        self.create_if_absent(spark, table, columns)
-        self._in_transaction(spark, f"CREATE TABLE {staging} ({', '.join(columns)})")
+        spark = rows.sparkSession
+        self.create_if_absent(spark, table, self.dialect.columns(rows))
+        with self._staged(rows, table) as staging:
+            self._in_transaction(spark, f"DELETE FROM {table}", self._copy(rows, staging, table))
+
+    def merge(self, rows: DataFrame, deleted_keys: DataFrame, table: str, key: str) -> None:
+        """Update or insert `rows` by `key` and delete `deleted_keys`, all in one transaction."""
+        with self._staged(rows, table, key) as new, self._staged(deleted_keys, table, key) as gone:
+            partner = f'FROM {new} WHERE {new}."{key}" = {table}."{key}"'
+            values = (c for c in rows.schema if c.name != key)
+            settings = ", ".join(f'"{c.name}" = (SELECT {self._cast(c)} {partner})' for c in values)
+            stored = f'SELECT 1 FROM {table} WHERE {table}."{key}" = {new}."{key}"'
+            self._in_transaction(
+                rows.sparkSession,
+                f'DELETE FROM {table} WHERE "{key}" IN (SELECT "{key}" FROM {gone})',
+                f'UPDATE {table} SET {settings} WHERE "{key}" IN (SELECT "{key}" FROM {new})',
+                f"{self._copy(rows, new, table)} WHERE NOT EXISTS ({stored})",
+            )
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, beside: str, key: str | None = None) -> Iterator[str]:
+        """A new table that the executors have filled with `rows`, dropped when the block ends."""
+        spark, staging = rows.sparkSession, f"{beside}_{uuid.uuid4().hex[:12]}"
+        self._in_transaction(spark, _create(staging, self.dialect.columns(rows, key, loose=True)))
         try:
-            self.append(rows, staging)
-            copy = f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}"
-            self._in_transaction(spark, f"DELETE FROM {table}", copy)
+            self._write(rows, staging)
+            yield staging
         finally:
             self._in_transaction(spark, f"DROP TABLE {staging}")
 
+    def _cast(self, column: StructField) -> str:
+        """A staged column in its final type. Only bounded text can become a time."""
+        final = self.dialect.type_of(column)
+        staged = f'CAST("{column.name}" AS VARCHAR(16))' if final == "TIME" else f'"{column.name}"'
+        return f"CAST({staged} AS {final})"
+
+    def _copy(self, rows: DataFrame, staging: str, table: str) -> str:
+        names = ", ".join(f'"{name}"' for name in rows.columns)
+        values = ", ".join(map(self._cast, rows.schema))
+        return f"INSERT INTO {table} ({names}) SELECT {values} FROM {staging}"
+
+    def _finite_only(self, rows: DataFrame) -> list[str]:
+        return [] if self.dialect.holds_nan else [n for n, kind in rows.dtypes if kind == "double"]
+
+    def _write(self, rows: DataFrame, table: str) -> None:
+        def uncut(name: str) -> Column:
+            limit = self.dialect.label_length
+            too_long = F.raise_error(f"{name} exceeds {limit} characters")
+            return F.when(F.length(name) > limit, too_long).otherwise(F.col(name))
+
+        if names := self._finite_only(rows):
+            counts = rows.agg(*(F.count_if(~is_finite(F.col(name))) for name in names)).first()
+            if lost := {name: count for name, count in zip(names, counts) if count}:
+                log.warning("%s cannot hold NaN or infinity; stored as null: %s", table, lost)
+        checked = rows.withColumns({name: uncut(name) for name in LABELS & set(rows.columns)})
+        writer = self.storable(checked).write.options(
+            batchsize=_INSERT_BATCH_ROWS, numPartitions=self.max_connections
+        )
+        writer.jdbc(self.url, table, "append", {**self.dialect.write_properties, **self.properties})
+
+    def _readable(self, spark: SparkSession, table: str) -> str:
+        """The table as a subquery. Spark would read a time of day as an instant in 1970."""
+        with self._statement(spark) as statement:
+            layout = statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+            places = range(1, layout.getColumnCount() + 1)
+            types = {layout.getColumnName(at): layout.getColumnTypeName(at) for at in places}
+        values = (
+            (f'CAST("{name}" AS VARCHAR(8))' if kind.upper() == "TIME" else f'"{name}"')
+            + f' AS "{name.lower()}"'
+            for name, kind in types.items()
+        )
+        return f"(SELECT {', '.join(values)} FROM {table}) readable"
+
     def _read_split(
         self, spark: SparkSession, table: str, column: str, low: int, high: int
     ) -> DataFrame:
@@ -198,3 +304,7 @@ def session_database(spark: SparkSession, trial: bool = False) -> Database:
     # An embedded database has one latch per page, so more connections only wait for each other.
     folder = tempfile.mkdtemp(prefix="hailstone-")
     return Database(f"jdbc:derby:{folder}/warehouse;create=true", max_connections=4)
+
+
+def _create(table: str, columns: Sequence[str]) -> str:
+    return f"CREATE TABLE {table} ({', '.join(columns)})"

@@ -13,8 +13,9 @@ from hailstone.marts.trips import HighValue, customers_above, overall_metrics
 from hailstone.plain_sql import plain_sql
 from hailstone.plans import daily, models
 from hailstone.quality.constraints import ColumnChecks, run_checks
-from hailstone.sources.inputs import read_input, read_inputs
+from hailstone.sources.inputs import read_input
 from hailstone.sources.tables import open_table
+from tests.awkward_tables import deliver
 from tests.compare import assert_matches_sql, assert_rows, sql_rows
 
 
@@ -109,12 +110,11 @@ def test_daily_run_retries_once_then_stops_and_resumes(spark, awkward_dir, tmp_p
 
 def test_catch_up_takes_each_arrival_once(spark, awkward, awkward_dir, tmp_path, break_writes):
     store = daily.Store(spark, str(tmp_path))
-    feeds = read_inputs(spark, awkward_dir, "taxi_trips", "zones", "weather_responses")
-    daily.catch_up(store, *feeds, cutoff=date(2023, 3, 12))
+    daily.catch_up(store, awkward_dir, cutoff=date(2023, 3, 12))
     break_writes("weather_quarantine")
     break_writes("fact_taxi_trips")
-    daily.catch_up(store, *feeds)
-    daily.catch_up(store, *feeds)
+    daily.catch_up(store, awkward_dir)
+    daily.catch_up(store, awkward_dir)
 
     arrived = {trip["trip_id"]: trip["received_at"] for trip in awkward["taxi_trips"]}
     early = sum(time < datetime(2023, 3, 12) for time in arrived.values())
@@ -131,6 +131,55 @@ def test_catch_up_takes_each_arrival_once(spark, awkward, awkward_dir, tmp_path,
     assert_rows(totals, [(len(accepted), len(awkward["weather_responses"]) - len(accepted))])
 
 
+def test_catch_up_takes_a_late_file_and_a_tied_row_exactly_once(spark, tmp_path):
+    march, data_dir = datetime(2023, 3, 31), tmp_path / "data"
+    store = daily.Store(spark, f"{tmp_path}/store")
+    deliver(data_dir, "zones", [])
+    for arrivals in ({1: march}, {1: march, 2: march, 3: datetime(2023, 2, 1)}):
+        rows = [
+            {"trip_id": number, "received_at": time, "fetch_id": number, "fetched_at": time}
+            for number, time in arrivals.items()
+        ]
+        for table in ("taxi_trips", "weather_responses"):
+            deliver(data_dir, table, rows)
+        daily.catch_up(store, data_dir)
+    runs = daily.describe_runs(store.journal)
+    figures = runs.select("run_no", "trips_added", "responses_rejected", "total_trips")
+    assert_rows(figures, [(1, 1, 1, 1), (2, 2, 2, 3)])
+
+
+def test_daily_run_takes_only_new_files_and_leaves_marts_for_other_sessions(
+    spark, awkward, awkward_dir, tmp_path, monkeypatch
+):
+    data_dir, store = tmp_path / "data", tmp_path / "store"
+    for name in ("zones", "customer_data", "weather_responses"):
+        deliver(data_dir, name, awkward[name])
+    for half in range(2):
+        deliver(data_dir, "taxi_trips", awkward["taxi_trips"][half::2])
+        daily.daily_run(spark, data_dir, store)
+    assert spark.read.parquet(f"{store}/raw/trips").count() == len(awkward["taxi_trips"])
+
+    for step in ("land_trip_files", "flatten_responses", "load_fact"):
+        monkeypatch.setattr(daily, step, None)
+    daily.daily_run(spark, data_dir, store, materialized={"trip_weather_join": "table"})
+    marts = {name: spark.newSession().table(f"hailstone.{name}") for name in models.MARTS}
+    stated_by = {
+        "trip_metrics": "marts/overall_metrics",
+        "trip_summary_per_hour": "plans/daily_hourly_summary",
+        "high_value_customers": "marts/high_value_customers",
+    }
+    for name, sql in stated_by.items():
+        assert_matches_sql(marts[name], plain_sql(sql), awkward_dir)
+    pairs = pair_trips_with_readings(spark.table("fact_taxi_trips"), spark.table("dim_weather"))
+    assert_rows(marts["trip_weather_join"], pairs)
+
+    renamed = {"fact_taxi_trips": "hailstone.stg_taxi", "dim_weather": "hailstone.stg_weather"}
+    session = spark.newSession()
+    read_input(session, awkward_dir, "customer_data").createTempView("customer_data")
+    sizes = models.models_build(session, "unused", sources_in="catalog", tables=renamed)
+    assert sizes.where("model = 'trip_weather_join'").first().row_count == pairs.count()
+
+
 def test_a_teams_sql_models_are_built_after_those_they_read(spark, tiny_dir, tmp_path):
     (tmp_path / "bands.sql").write_text("SELECT DISTINCT distance_category FROM {cash_trips}")
     (tmp_path / "cash_trips.sql").write_text("SELECT * FROM {stg_taxi} WHERE payment_type = 'Cash'")

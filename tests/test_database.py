@@ -1,5 +1,6 @@
 """The relational warehouse, as an embedded database inside the test's own process."""
 
+import math
 from types import SimpleNamespace
 
 import pytest
@@ -7,8 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from hailstone.ingest.fact import fact_trips_to_database, load_fact_into_database
 from hailstone.plain_sql import plain_sql
-from hailstone.plans.models import build_models, database_sources
-from hailstone.schemas import SUNRISE, SUNSET, WEATHER_TABLE
+from hailstone.plans.warehouse import warehouse_fact_sync, warehouse_marts_build
+from hailstone.schemas import SUNRISE, WEATHER_TABLE
 from hailstone.sources.inputs import read_inputs
 from hailstone.sources.jdbc import Database, session_database
 from hailstone.streaming.weather_ingest import weather_stream_to_database
@@ -77,25 +78,57 @@ def test_streamed_readings_survive_a_failed_write_and_a_restart_adds_nothing(
     assert stored.dropna(subset="date_insertion").select("id").distinct().count() == stored.count()
 
 
-def test_marts_are_built_from_a_warehouse_with_time_columns(spark, tiny_dir, database, tmp_path):
-    fact_trips_to_database(spark, tiny_dir, database)
-    columns = [
-        f'"{field.name}" TIME'
-        if field.name in (SUNRISE, SUNSET)
-        else database.dialect.column(field)
-        for field in WEATHER_TABLE
-    ]
-    database.create_if_absent(spark, "weather_data", columns)
-    reading = spark.sql(f"SELECT 1L AS id, 'clear' AS description_temps, '11:30:00' AS {SUNRISE}")
-    database.append(reading, "weather_data")
-
-    mart = "trip_summary_per_hour"
-    summary = build_models(spark, database_sources(spark, database), tmp_path, [mart])[mart]
-    at_eleven = """
-        SELECT 11, 'clear', count(DISTINCT trip_id)
-        FROM taxi_trips WHERE hour(tpep_pickup_datetime) = 11
-    """
-    assert_rows(summary.select(*summary.columns[:3]), sql_rows(at_eleven, tiny_dir))
+def test_only_a_database_that_cannot_hold_them_loses_nan_and_infinity(database, frame, caplog):
+    rows = frame(zip([math.nan, math.inf, 1.0]), "ratio double")
+    assert_rows(Database("jdbc:postgresql://db.example/trips").storable(rows), rows)
+    database.replace(rows, "ratios")
+    assert_rows(database.read(rows.sparkSession, "ratios"), zip([None, None, 1.0]))
+    assert "{'ratio': 2}" in caplog.text
+
+
+def test_labels_and_sun_times_get_types_that_the_database_can_group(spark, database, frame):
+    rows = [("Voilé ", "23:59:59"), ("x" * 9000, "00:00:00"), (None, None)]
+    schema = f"description_temps string, {SUNRISE} string"
+    database.create_from(frame(rows, schema), "skies")
+    assert_rows(database.read(spark, "skies"), rows)
+    hours = f'(SELECT MAX(HOUR("{SUNRISE}")) AS h FROM skies GROUP BY "description_temps") grouped'
+    assert_rows(database.read(spark, hours), zip([23, 0, None]))
+    with pytest.raises(Exception, match="exceeds"):
+        database.append(frame([("x" * 40_000, None)], schema), "skies")
+
+
+def test_marts_are_built_from_the_warehouse_and_published_there(spark, tiny_dir, database):
+    stated_by = {
+        "trip_weather_join": "marts/trip_reading_pairs",
+        "trip_metrics": "marts/overall_metrics",
+        "trip_summary_per_hour": "marts/hourly_summary",
+        "high_value_customers": "marts/high_value_customers",
+    }
+    expected = []
+    for mart, sql in stated_by.items():
+        for name, kind, *_ in sql_rows(f"DESCRIBE {plain_sql(sql)}", tiny_dir):
+            is_text = kind == "VARCHAR"
+            last = f"count(DISTINCT {name}), NULL" if is_text else f"NULL, sum({name})::DOUBLE"
+            totals = f"SELECT '{mart}', '{name}', count(*), count({name}), {last}"
+            expected += sql_rows(f"{totals} FROM ({plain_sql(sql)})", tiny_dir)
+    assert len(expected) == 34
+    # The second build finds its sources in the database, and so needs no data folder.
+    for data_dir in (tiny_dir, "unused"):
+        built = warehouse_marts_build(spark, data_dir, database, "marts", {"dim_weather": "sky"})
+        assert_rows(built, expected)
+
+
+def test_a_sync_repairs_the_fact_after_an_interruption_and_then_finds_nothing(
+    spark, awkward_dir, database, monkeypatch
+):
+    with monkeypatch.context() as patch:
+        patch.setattr(Database, "merge", None)
+        with pytest.raises(TypeError):
+            warehouse_fact_sync(spark, awkward_dir, database)
+    found = warehouse_fact_sync(spark, awkward_dir, database)
+    assert_matches_sql(found, plain_sql("plans/fact_differences"), awkward_dir)
+    assert found.select("action").distinct().count() == 3
+    assert warehouse_fact_sync(spark, awkward_dir, database).isEmpty()
 
 
 def test_connection_settings_come_from_the_session_and_stay_out_of_logs(spark, with_settings):

@@ -10,6 +10,8 @@ STATED_BY = {
     "daily_run": "plans/daily_hourly_summary",
     "models_build": "plans/model_sizes",
     "models_test": "plans/model_checks",
+    "marts_publish_catalog": "marts/published_editions",
+    "route_pooling_potential": "reports/pooling_potential",
     "trip_weather_join": "marts/trip_reading_pairs",
     "trip_metrics": "marts/overall_metrics",
     "trip_summary_per_hour": "marts/hourly_summary",
