@@ -26,7 +26,8 @@ def expected_classes(docs):
         for shingle in bags[doc_id]:
             holders[shingle].append(doc_id)
     name, size = {doc_id: doc_id for doc_id in bags}, {i: bag.total() for i, bag in bags.items()}
-    for pair in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
+    overlapping = set(map(tuple, holders.values()))
+    for pair in {pair for ids in overlapping for pair in combinations(ids, 2)}:
         (low, high), (less, more) = sorted(name[i] for i in pair), sorted(size[i] for i in pair)
         if low != high and less >= 0.79 * more and similarity(*(bags[i] for i in pair)) >= 0.8:
             name = {doc_id: low if own == high else own for doc_id, own in name.items()}

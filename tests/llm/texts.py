@@ -9,7 +9,8 @@ DOCS = "doc_id bigint, text string"
 def prose(seed: int, words: int) -> list[str]:
     """Random words, of which two different seeds share no run."""
     draw = random.Random(seed)
-    return ["".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 9))) for _ in range(words)]
+    lengths = (draw.randint(2, 9) for _ in range(words))
+    return ["".join(draw.choices(string.ascii_lowercase, k=length)) for length in lengths]
 
 
 def text_of(seed: int, words: int) -> str:
