@@ -1,9 +1,9 @@
 """From raw documents to a training mix, in five stages built on `hailstone.llm`.
 
-Each stage takes the session, all that its predecessor kept, and the data folder that holds the
-tables `labels` and `benchmark`. An empty input gives an empty output, further columns pass through,
-and null counts as the empty text. The stages that compare documents know them by `doc_id`: they
-leave out rows without one, and keep one row of those that share one.
+Each stage takes the session, all that its predecessor kept, and the data folder with the tables
+`documents`, `labels` and `benchmark`. An empty input gives an empty output, further columns pass
+through, and null counts as the empty text. The stages that compare documents know them by `doc_id`:
+they leave out rows without one, and keep one row of those that share one.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUT
 """
@@ -19,13 +19,13 @@ from hailstone.llm.quality import good_documents
 from hailstone.llm.queries import quality_model, surrogate_key, weighted_mix
 from hailstone.llm.surrogates import with_surrogates
 from hailstone.session import build_session
-from hailstone.sources.inputs import read_input
+from hailstone.sources.inputs import read_input, read_inputs
 from hailstone.sources.workspace import materialised, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
-    return good_documents(docs, quality_model(docs, read_input(spark, sf_dir, "labels")))
+    """Drop the documents rejected by a classifier that the folder's labelled ones have taught."""
+    return good_documents(docs, quality_model(*read_inputs(spark, sf_dir, "documents", "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
