@@ -13,7 +13,7 @@ from hailstone.operators.joins import broadcast_if_small, join_null_safe
 _MAX_SLOTS_PER_TOLERANCE = 12
 
 
-def latest_readings(
+def as_of_join(
     events: DataFrame,
     readings: DataFrame,
     event_time: str,
@@ -21,11 +21,11 @@ def latest_readings(
     tie_breaker: str,
     tolerance: timedelta,
 ) -> DataFrame:
-    """For each distinct `event_time`, the columns of the latest reading at or before it, if any.
+    """Each event with the columns of the latest reading at or before it, null if there is none.
 
-    Joining the events with this result makes an as-of join. A reading older than `tolerance` does
-    not count; of simultaneous ones, the greatest `tie_breaker` wins. Both sides may be large: they
-    are reduced to one row per instant, and each time slot is then scanned by itself.
+    A reading older than `tolerance` does not count; of simultaneous ones, the greatest
+    `tie_breaker` wins. Both sides may be large, as each time slot is scanned by itself. Where a
+    crowd of events shares one instant, pass the distinct instants and join the events afterwards.
     """
     rest = [name for name in readings.columns if name not in (reading_time, tie_breaker)]
     instant, reading = F.col("_instant"), F.col("_reading")
@@ -44,7 +44,7 @@ def latest_readings(
         .agg(F.max(instant).alias("_instant"), F.max(reading).alias("_reading"))
         .withColumn("_slot", F.explode(F.sequence(F.col("_slot") + 1, F.col("_slot") + reach)))
     )
-    asked = events.select(F.col(event_time).alias("_instant")).dropna().distinct().select("*", slot)
+    asked = events.withColumn("_instant", F.col(event_time)).select("*", slot)
 
     timeline = offered.unionByName(carried).unionByName(asked, allowMissingColumns=True)
     so_far = (
@@ -52,11 +52,12 @@ def latest_readings(
         .orderBy(instant, reading.isNull())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    is_recent = F.col("_latest")[reading_time] >= instant - F.lit(tolerance)
+    latest = F.col("_latest")
+    recent = F.when(latest[reading_time] >= instant - F.lit(tolerance), latest)
     return (
         timeline.withColumn("_latest", F.last(reading, ignorenulls=True).over(so_far))
-        .where(reading.isNull() & is_recent)
-        .select(instant.alias(event_time), *(f"_latest.{name}" for name in readings.columns))
+        .where(reading.isNull())
+        .select(*events.columns, *(recent[name].alias(name) for name in readings.columns))
     )
 
 

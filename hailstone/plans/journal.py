@@ -52,15 +52,12 @@ class Journal:
 
 
 class Run:
-    """One run. `previous` is the summary with which the run before it finished, if any."""
+    """One run, with the attempts that were made before it was resumed."""
 
     def __init__(self, journal: Journal, number: int):
         self.number = number
         self._journal = journal
-        recent = journal.entries().where(F.col("run_no") >= number - 1).collect()
-        self._earlier_attempts = [entry for entry in recent if entry.run_no == number]
-        summaries = [json.loads(entry.outcome) for entry in recent if entry.stage == FINISHED]
-        self.previous: dict[str, Any] = summaries[0] if summaries else {}
+        self._earlier_attempts = journal.entries().where(F.col("run_no") == number).collect()
 
     def stage(self, name: str, work: Callable[[], Any], always: bool = False) -> Any:
         """Do `work`, which must be safe to repeat, with one retry, and return its result.

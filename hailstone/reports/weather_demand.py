@@ -19,15 +19,10 @@ from hailstone.functions.numbers import is_finite, sum_or_zero
 from hailstone.functions.trips import mean_duration, mean_tip_ratio, trip_duration, trip_totals
 from hailstone.ingest.fact import enriched_once
 from hailstone.operators.dedupe import one_per_trip
-from hailstone.operators.joins import (
-    broadcast_if_small,
-    hot_keys,
-    join_many_to_one,
-    partition_unless_hot,
-)
+from hailstone.operators.joins import broadcast_if_small, hot_keys, join_many_to_one
 from hailstone.operators.quantiles import count_values, median
 from hailstone.operators.running import running_totals
-from hailstone.operators.temporal import latest_readings, overlap_join
+from hailstone.operators.temporal import as_of_join, overlap_join
 from hailstone.reports.demand import hourly_zone_pickups
 from hailstone.reports.weather_feed import (
     DESCRIPTION,
@@ -58,9 +53,11 @@ def with_latest_weather(
     candidates = readings.where(F.col("temperature").isNotNull()).select(
         F.col("id").alias("weather_id"), "date_insertion", DESCRIPTION, "temperature", PRECIPITATION
     )
-    latest = latest_readings(trips, candidates, PICKUP, "date_insertion", "weather_id", max_age)
-    crowded = hot_keys(trips, PICKUP)
-    pickups = partition_unless_hot(trips.select("trip_id", PICKUP), PICKUP, crowded).distinct()
+    matching = candidates, PICKUP, "date_insertion", "weather_id", max_age
+    pickups = one_per_trip(trips, PICKUP)
+    if not (crowded := hot_keys(trips, PICKUP)):
+        return as_of_join(pickups, *matching)
+    latest = as_of_join(trips.select(PICKUP).distinct(), *matching)
     attached = join_many_to_one(pickups, latest, PICKUP, "left", hot=crowded)
     return attached.select(*pickups.columns, *candidates.columns)
 

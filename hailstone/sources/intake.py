@@ -52,6 +52,6 @@ class Intake:
         return reader.load(self.location).select("path", *(f"_metadata.{n}" for n in _VERSION))
 
     def _rows_in(self, files: DataFrame) -> DataFrame | None:
-        """Spark's reader lists its files on the driver too, so their names are no new burden."""
+        """Spark's reader holds the list of its files anyway, so collecting it is no new burden."""
         paths = [escape_glob(file.path) for file in files.select("path").collect()]
         return self._spark.read.parquet(*paths, mergeSchema=True) if paths else None

@@ -13,8 +13,8 @@ from hailstone.operators import joins
 from hailstone.operators.quantiles import count_values, median, most_frequent, quantile
 from hailstone.operators.running import running_totals, with_serial_numbers
 from hailstone.operators.temporal import (
+    as_of_join,
     count_recent,
-    latest_readings,
     overlap_join,
     session_pieces,
     with_previous_end,
@@ -135,19 +135,20 @@ def test_serial_numbers_have_no_gaps_despite_empty_partitions(spark):
 
 
 @pytest.mark.parametrize("tolerance", [0, 7, 180])
-def test_latest_readings(frame, tolerance):
+def test_as_of_join(frame, tolerance):
     draw = random.Random(tolerance)
     asked = [draw.randrange(-20, 700) for _ in range(300)] + [None]
     offered = [(draw.randrange(400), number) for number in range(80)]
-    expected = []
-    for time in set(asked) - {None}:
-        if recent := [(at, number) for at, number in offered if 0 <= time - at <= tolerance]:
-            expected.append((minutes(time), minutes(max(recent)[0]), max(recent)[1]))
+    expected = [(None, None, None)]
+    for time in asked[:-1]:
+        recent = [(at, number) for at, number in offered if 0 <= time - at <= tolerance]
+        at, number = max(recent, default=(None, None))
+        expected.append((minutes(time), minutes(at), number))
     events = frame([(minutes(time),) for time in asked], "time timestamp_ntz")
     readings = frame(
         [(minutes(at), n) for at, n in [*offered, (None, 99)]], "at timestamp_ntz, id int"
     )
-    found = latest_readings(events, readings, "time", "at", "id", timedelta(minutes=tolerance))
+    found = as_of_join(events, readings, "time", "at", "id", timedelta(minutes=tolerance))
     assert_rows(found, expected)
 
 

@@ -1,9 +1,13 @@
 """Every job whose result plain SQL can state, held to that SQL."""
 
+from functools import partial
+
 import pytest
 
 from hailstone.jobs import JOBS
+from hailstone.operators.joins import hot_keys
 from hailstone.plain_sql import plain_sql
+from hailstone.reports import weather_demand
 from tests.compare import assert_matches_sql
 
 STATED_BY = {
@@ -106,3 +110,9 @@ def test_on_realistic_tables(spark, tiny_dir, job):
 @pytest.mark.parametrize("job", LOOKING_AHEAD)
 def test_on_empty_tables(spark, empty_dir, job):
     assert_matches_sql(JOBS[job](spark, empty_dir), plain_sql(STATED_BY[job]), empty_dir)
+
+
+def test_latest_weather_with_crowded_instants(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(weather_demand, "hot_keys", partial(hot_keys, min_rows=20))
+    result = JOBS["trips_with_latest_weather"](spark, awkward_dir)
+    assert_matches_sql(result, plain_sql("reports/latest_weather"), awkward_dir)
