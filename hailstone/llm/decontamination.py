@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hailstone.llm.arrays import list_column, offsets_of, portions, ranges
 from hailstone.llm.bloom import BloomFilter
-from hailstone.llm.rows import identified_texts, one_row_per_id
+from hailstone.llm.rows import by_shuffle, identified_texts, one_row_per_id
 from hailstone.llm.scans import merged_spans, total_length
 from hailstone.llm.words import NOT_ALPHANUMERIC, Words, text_portions
 from hailstone.operators.joins import broadcast_if_small
@@ -97,7 +97,7 @@ def without_contaminated(
     """The documents that `benchmark_overlap` judges and finds clean, with all their columns."""
     spoiled = benchmark_overlap(docs, benchmark, rule).where("contaminated").select("doc_id")
     unique = one_row_per_id(docs, "doc_id", "text")
-    return unique.join(spoiled, unique["doc_id"] == spoiled["doc_id"], "anti")
+    return unique.join(by_shuffle(spoiled), unique["doc_id"] == spoiled["doc_id"], "anti")
 
 
 def window_prefixes(shingles: DataFrame, frequencies: DataFrame, rule: Contamination) -> DataFrame:

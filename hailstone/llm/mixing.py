@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailstone.llm.rows import one_row_per_id
+from hailstone.llm.rows import by_shuffle, one_row_per_id
 from hailstone.llm.scans import with_prefixes
 from hailstone.operators.joins import broadcast_if_small, join_null_safe
 from hailstone.sources.workspace import materialised, written
@@ -84,7 +84,8 @@ class Mix:
 
         # Passed through a one-element array, a text is split into words once for all its pieces.
         pieces = F.transform(F.array(words), with_text)[0]
-        return packed.join(cuts, "doc_id").select(F.inline(pieces)).select("row.*", "piece.*")
+        joined = packed.join(by_shuffle(cuts), "doc_id")
+        return joined.select(F.inline(pieces)).select("row.*", "piece.*")
 
 
 @materialised

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hailstone.llm.arrays import GOLDEN, list_column, matrix_column, owners_of, ranges
 from hailstone.llm.bag_minhash import bag_signatures, band_keys
-from hailstone.llm.rows import identified_texts, one_row_per_id, text_digest
+from hailstone.llm.rows import by_shuffle, identified_texts, one_row_per_id, text_digest
 from hailstone.llm.tiles import TILE, in_tiles, link_classes, united
 from hailstone.llm.words import WHITE_SPACE, Words, tallied, text_portions
 from hailstone.sources.workspace import materialised, written
@@ -78,7 +78,7 @@ def without_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resembla
     """The one document of each of the `duplicate_classes` that is kept, with all its columns."""
     kept = duplicate_classes(docs, resemblance).where("kept").select("doc_id")
     unique = one_row_per_id(docs, "doc_id", "text")
-    return unique.join(kept, unique["doc_id"] == kept["doc_id"], "semi")
+    return unique.join(by_shuffle(kept), unique["doc_id"] == kept["doc_id"], "semi")
 
 
 def _band_keys(text: Column, resemblance: Resemblance) -> Column:

@@ -1,4 +1,4 @@
-"""What operators first do with their input rows: settle identities, and draw fitting samples."""
+"""What operators do with their input rows: settle identities, draw samples, attach findings."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,3 +38,12 @@ def bounded_sample(rows: DataFrame, id_column: str, max_rows: int) -> DataFrame:
     # Thinning first keeps each task from sending `max_rows` rows of its own.
     share = min(1.0, (1.2 * max_rows + 100) / max(rows.count(), 1))
     return rows.where(draw < int(share * 2**_DRAW_BITS)).orderBy(draw).limit(max_rows)
+
+
+def by_shuffle(findings: DataFrame) -> DataFrame:
+    """Mark what was found per document for its join with the texts.
+
+    It grows with the corpus, and its compressed size says little about its size in memory, so it is
+    never broadcast. Each partition of it is hashed, which spares the texts a sort.
+    """
+    return findings.hint("shuffle_hash")
