@@ -56,7 +56,7 @@ def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
     pooling: float = 0.8,
-    ridge: float = 0.02,
+    ridge: float = 0.15,
     max_labels: int = MAX_TRAINING_LABELS,
 ) -> QualityModel:
     """Learn from the `docs` that `labels` (`doc_id`, `quality`) mark as 1, good, or 0, poor.

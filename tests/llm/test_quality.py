@@ -74,6 +74,14 @@ def test_odd_texts_get_a_score_and_the_whole_text_counts(corpus, frame):
     assert found[-1] < 0.01
 
 
+def test_one_kind_of_damage_is_enough_to_spoil_a_good_text(corpus, frame):
+    good = corpus[0].join(corpus[1], "doc_id").where("quality = 1 AND n_chars > 1000")
+    text = good.orderBy("doc_id").first().text
+    spoilt = [text.upper().replace(" ", "!! "), text.replace(" ", " | "), f"{text[:60]}\n" * 30]
+    found = scores(fit_quality_model(*corpus), frame(enumerate([text, *spoilt]), DOCS))
+    assert [score >= 0.5 for score in found] == [True, False, False, False]
+
+
 def test_with_one_class_or_none_only_the_numbers_of_examples_decide(frame):
     rows = [(1, "a b c", "x"), (1, "a b c", "x"), (2, "$$$", None), (None, None, "y")]
     docs = frame(rows, f"{DOCS}, quality string")
