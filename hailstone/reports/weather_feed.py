@@ -5,12 +5,20 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailstone.functions.clock import HOUR, clock_hour, plus_hours, seconds_between
+from hailstone.functions.clock import (
+    DAY,
+    HOUR,
+    MICROSECOND,
+    clock_hour,
+    plus_hours,
+    seconds_between,
+    time_slot,
+)
 from hailstone.functions.numbers import is_finite
 from hailstone.functions.text import canonical_label
 from hailstone.operators.quantiles import count_values, median, most_frequent
 from hailstone.operators.running import running_totals
-from hailstone.operators.temporal import overlap_join, session_pieces
+from hailstone.operators.temporal import overlap_join, session_pieces, with_previous_end
 from hailstone.schemas import PICKUP, PRECIPITATION
 from hailstone.sources.inputs import read_input, read_inputs
 from hailstone.sources.workspace import checkpointed
@@ -101,11 +109,19 @@ def rain_spells(readings: DataFrame) -> DataFrame:
 
 
 def outages(readings: DataFrame, longer_than: timedelta = MAX_PAUSE) -> DataFrame:
-    """The long pauses between neighbouring readings that have a temperature."""
-    times = readings.where(F.col("temperature").isNotNull())
-    pieces = session_pieces(times, [], ("date_insertion", "date_insertion"), longer_than)
-    start, end = F.col("previous_end"), F.col("piece_start")
-    return pieces.where(F.col("opens_session") & start.isNotNull()).select(
+    """The long pauses between neighbouring readings that have a temperature.
+
+    None lies within a time slot as short as `longer_than`, so only each slot's ends are compared.
+    """
+    time = F.col("date_insertion")
+    slots = (
+        readings.where(F.col("temperature").isNotNull())
+        .groupBy(time_slot(time, max(longer_than, MICROSECOND)).alias("slot"))
+        .agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    )
+    chained = with_previous_end(slots, [], ("first", "last"), "slot", width=DAY)
+    start, end = F.col("previous_end"), F.col("first")
+    return chained.where(end > start + F.lit(longer_than)).select(
         start.alias("gap_start"),
         end.alias("gap_end"),
         seconds_between(start, end).cast("double").alias("gap_seconds"),
