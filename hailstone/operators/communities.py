@@ -3,7 +3,7 @@
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hailstone.operators.edges import both_ways
@@ -46,19 +46,21 @@ def find_communities(edges: DataFrame, restarts: int = RESTARTS) -> DataFrame:
 
 
 def _climb(members: DataFrame, links: DataFrame, ends: int) -> _Division:
-    """Move nodes while that helps, then merge groups, until neither does.
+    """Move nodes, and merge groups once few nodes still want to move, until neither helps.
 
     Many nodes move at once. Their moves may undo each other's gain; then fewer are tried, down to
     the single best one, which is sure to help.
     """
     division, lots = _assessed(members, links, ends), 2
+    few_movers = division.movers // 4
     for step in count():
-        if not division.movers:
-            merged = _merged(division.units, links, ends)
-            if merged is None:
+        if division.movers <= few_movers:
+            if merged := _merged(division.units, links, ends):
+                division = _assessed(merged, links, ends)
+                continue
+            if not division.movers:
                 return division
-            division = _assessed(merged, links, ends)
-            continue
+            few_movers = 0
         is_drawn = (_lot(-step - 1, lots) == 0) | (F.col("unit") == division.best_mover)
         group = F.when(is_drawn & _gains(), F.col("target")).otherwise(F.col("group"))
         trial = _assessed(division.units.withColumn("group", group), links, ends)
@@ -85,17 +87,17 @@ def _assessed(members: DataFrame, links: DataFrame, ends: int) -> _Division:
     pulls = ties.withColumn("pull", (F.col("weight") - degree / ends * others) / ends)
     held = F.max(F.when(is_home, F.col("pull")))
     best = F.max(F.when(~is_home, F.struct("pull", "target")))
-    units = written(
-        pulls.groupBy("unit", "degree", "group").agg(
-            held.alias("held"), best["target"].alias("target"), (best["pull"] - held).alias("gain")
-        )
+    units = pulls.groupBy("unit", "degree", "group").agg(
+        held.alias("held"), best["target"].alias("target"), (best["pull"] - held).alias("gain")
     )
-    figures = units.agg(
-        F.sum(F.col("held") - (degree / ends) ** 2),
-        F.count_if(_gains()),
-        F.max_by("unit", F.struct("gain", "unit")),
+    figures = Observation()
+    observed = units.observe(
+        figures,
+        F.sum(F.col("held") - (degree / ends) ** 2).alias("modularity"),
+        F.count_if(_gains()).alias("movers"),
+        F.max_by("unit", F.struct("gain", "unit")).alias("best_mover"),
     )
-    return _Division(units, *figures.first())
+    return _Division(written(observed), **figures.get)
 
 
 def _merged(members: DataFrame, links: DataFrame, ends: int) -> DataFrame | None:
