@@ -190,12 +190,12 @@ def daily_run(
 
     This is the job to schedule. It lands the new trip files and each new day's first usable
     reading, streams the readings into `weather_data`, loads the fact and publishes the models in
-    the catalog's `namespace`, where they last as long as `output_dir`. The staging models and the
-    pairs are views unless `materialized` says `table`. A failed stage is retried once, and running
-    again changes nothing.
+    the catalog's `namespace`, where they last as long as `output_dir`. A trial without that folder
+    publishes in `<namespace>_trial`. The staging models and the pairs are views unless
+    `materialized` says `table`. A failed stage is retried once, and running again changes nothing.
     """
     store = Store(spark, output_folder(spark, output_dir), raw_trips, weather_landing)
-    run_daily(store, data_dir, namespace, materialized)
+    run_daily(store, data_dir, namespace if output_dir else f"{namespace}_trial", materialized)
     return spark.table("trip_summary_per_hour")
 
 

@@ -24,6 +24,9 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._to_path(self.path))
 
+    def is_folder(self) -> bool:
+        return self._files.isDirectory(self._to_path(self.path))
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._to_path(f"{self.path}/{name}"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.functions.clock import clock_time
-from hailstone.sources.folders import escape_glob
+from hailstone.sources.folders import Folder, escape_glob
 from hailstone.sources.tables import ParquetTable
 
 _VERSION = ["file_path", "file_size", "file_modification_time"]
@@ -54,4 +54,8 @@ class Intake:
     def _rows_in(self, files: DataFrame) -> DataFrame | None:
         """Spark's reader holds the list of its files anyway, so collecting it is no new burden."""
         paths = [escape_glob(file.path) for file in files.select("path").collect()]
-        return self._spark.read.parquet(*paths, mergeSchema=True) if paths else None
+        reader = self._spark.read.option("mergeSchema", True)
+        if Folder(self._spark, self.location).is_folder():
+            # Keeps the columns that the names of partition subfolders hold.
+            reader = reader.option("basePath", self.location)
+        return reader.parquet(*paths) if paths else None

@@ -6,6 +6,8 @@ import random
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from hailstone.streaming.weather_ingest import (
     weather_stream_ingest,
     weather_table,
 )
-from tests.awkward_tables import deliver
+from tests.awkward_tables import ARROW_SCHEMAS, deliver
 from tests.compare import assert_matches_sql, assert_rows
 
 # Per job: its SQL, the inputs that it streams, and the table whose write is made to fail.
@@ -83,7 +85,7 @@ def test_on_realistic_tables_and_again_without_new_files(spark, tiny_dir, tmp_pa
     assert_matches_sql(JOBS[job](spark, tiny_dir, tmp_path), plain_sql(STREAMS[job][0]), tiny_dir)
 
 
-@pytest.mark.parametrize("subfolders", [("", ""), ("month=1", "month=2")])
+@pytest.mark.parametrize("layout", ["single file", "flat folder", "partitions"])
 @pytest.mark.parametrize(
     "job, table, sql",
     [
@@ -93,16 +95,22 @@ def test_on_realistic_tables_and_again_without_new_files(spark, tiny_dir, tmp_pa
         ("weather_stream_to_database", "weather_files", "streaming/streamed_readings"),
     ],
 )
-def test_a_second_run_takes_what_joined_a_single_file(
-    spark, awkward, awkward_dir, tmp_path, job, table, sql, subfolders
+def test_a_second_run_takes_the_second_delivery(
+    spark, awkward, awkward_dir, tmp_path, job, table, sql, layout
 ):
     data_dir, database = tmp_path / "data", Database(f"jdbc:derby:{tmp_path}/db;create=true")
     options = {"database": database} if job.endswith("database") else {}
     for name in {"taxi_trips", "zones"} - {table}:
         deliver(data_dir, name, awkward[name])
-    for delivery, subfolder in enumerate(subfolders):
-        deliver(data_dir, table, awkward[table][delivery::2], subfolder)
+    for delivery in range(2):
+        rows, source = awkward[table][delivery::2], data_dir / f"{table}.parquet"
+        if layout == "single file" and delivery == 0:
+            pq.write_table(pa.Table.from_pylist(rows, ARROW_SCHEMAS[table]), source)
+        else:
+            deliver(data_dir, table, rows, f"month={delivery}" if layout == "partitions" else "")
         result = JOBS[job](spark, data_dir, tmp_path / "output", **options)
+        if source.is_file():
+            source.unlink()
     assert_matches_sql(result.drop("id", "date_insertion"), plain_sql(sql), awkward_dir)
 
 
