@@ -39,13 +39,18 @@ def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], counts)
 
 
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row differs in some column from the one before it; the first does."""
+    is_start = np.zeros(len(columns[0]), bool)
+    is_start[:1] = True
+    for column in columns:
+        is_start[1:] |= column[1:] != column[:-1]
+    return is_start
+
+
 def run_bounds(*columns: np.ndarray) -> np.ndarray:
     """The offsets of the runs of rows that are equal in all columns."""
-    is_bound = np.zeros(len(columns[0]) + 1, bool)
-    is_bound[[0, -1]] = True
-    for column in columns:
-        is_bound[1:-1] |= column[1:] != column[:-1]
-    return np.flatnonzero(is_bound)
+    return np.flatnonzero(np.append(run_starts(*columns), True))
 
 
 def portions(weights: np.ndarray, budget: int) -> Iterator[slice]:

@@ -1,4 +1,4 @@
-"""One round of a distributed suffix sort: order all pairs of ranks, and rerank the equal ones.
+"""One pass of a distributed suffix sort: order all pairs of ranks, and rerank the equal ones.
 
 A corpus has as many positions as bytes, too many to shuffle as a row each. So the text is held in
 blocks, and pairs travel in arrays: each block sends its distinct pairs to the buckets that their
@@ -14,9 +14,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hailstone.llm.arrays import GOLDEN, binary_column, flat_bytes, mixed, owners_of, run_bounds
+from hailstone.llm.arrays import GOLDEN, binary_column, flat_bytes, run_bounds, run_starts
 from hailstone.sources.workspace import materialised, written
 
 # The rank of a pair that no other value shares. Values themselves may be any other bigint.
@@ -24,7 +23,7 @@ UNIQUE = np.iinfo(np.int64).max
 
 _PAIRS = "bucket long, block long, left binary, right binary, least binary"
 _ANSWERS = "bucket long, block long, lowered binary, is_shared binary"
-_BLOCKS_PER_TASK = 4
+_BLOCKS_PER_TASK = 6
 
 
 class Pairs(NamedTuple):
@@ -37,27 +36,15 @@ class Pairs(NamedTuple):
 
 
 class _Classes:
-    """Pairs in sort order, cut into classes of equal ones."""
+    """Classes of equal pairs, in sort order: an `example` and the `least` value of each."""
 
     def __init__(self, left: np.ndarray, right: np.ndarray, value: np.ndarray):
-        keys = _sort_keys(left, right)
-        self._order = np.argsort(keys)
-        bounds = run_bounds(keys[self._order])
-        if len(run_bounds(left[self._order], right[self._order])) != len(bounds):
-            # Different pairs share a sort key, so the pairs themselves have to break the tie.
-            self._order = np.lexsort((right, left, keys))
-            bounds = run_bounds(left[self._order], right[self._order])
-        firsts, values = self._order[bounds[:-1]], value[self._order]
-        self.key, self.left, self.right = keys[firsts], left[firsts], right[firsts]
-        self.sizes = np.diff(bounds)
-        self.least = np.minimum.reduceat(values, bounds[:-1])
-        self.greatest = np.maximum.reduceat(values, bounds[:-1])
-
-    def spread(self, per_class: np.ndarray) -> np.ndarray:
-        """Give every pair, in the order in which they came, the entry of its class."""
-        per_pair = np.empty(len(self._order), per_class.dtype)
-        per_pair[self._order] = per_class[owners_of(self.sizes)]
-        return per_pair
+        order, is_start = _sorted(_sort_keys(left, right), left, right)
+        self.example = order[is_start]
+        self.of_pair = np.empty_like(order)
+        self.of_pair[order] = np.cumsum(is_start) - 1
+        self.least = np.full(len(self.example), UNIQUE)
+        np.minimum.at(self.least, self.of_pair, value)
 
 
 @materialised
@@ -67,16 +54,16 @@ def reranked(
     finish: Callable[[pa.Table, Pairs, np.ndarray], pa.Table],
     schema: str,
     waves: int = 1,
+    blocks_per_bucket: int = 1,
 ) -> DataFrame:
     """Rank each pair by the least value among all pairs equal to it, or as UNIQUE.
 
     `pairs_of` reads the pairs from the pieces of one `block`, whatever their order, and `finish`
-    turns a block, its pairs and their new ranks into rows of `schema`. There are as many buckets
-    as blocks. They are sorted in `waves`, one after the other, which divides the shuffle's disk.
+    turns a block, its pairs and their new ranks into rows of `schema`. The buckets are sorted in
+    `waves`, one after the other, which divides the disk that the shuffle needs.
     """
     blocks = pieces.select("block").distinct().count()
-    buckets = max(blocks, 1)
-    tasks = -(-buckets // _BLOCKS_PER_TASK)
+    buckets, tasks = blocks // blocks_per_bucket + 1, blocks // _BLOCKS_PER_TASK + 1
     by_block = pieces.repartition(tasks, "block").groupBy("block")
 
     def answered(wave: range) -> DataFrame:
@@ -98,7 +85,31 @@ def reranked(
 
 def _sort_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Any order brings equal pairs together; a scrambled one also fills the buckets evenly."""
-    return mixed(mixed(left.view(np.uint64)) + right.view(np.uint64) * GOLDEN)
+    keys = left.view(np.uint64) * GOLDEN
+    keys ^= keys >> 32
+    keys *= GOLDEN
+    keys += right.view(np.uint64)
+    keys ^= keys >> 32
+    keys *= GOLDEN
+    return keys
+
+
+def _sorted(keys: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the pairs by key and then by themselves, and where in it a new pair starts.
+
+    Sorting keys that carry their row in their low bits is several times faster than sorting rows.
+    That is exact unless different pairs agree in the remaining bits, which is checked.
+    """
+    row_bits = len(keys).bit_length()
+    packed = np.sort(keys >> row_bits << row_bits | np.arange(len(keys), dtype=np.uint64))
+    order, prefixes = packed.view(np.int64) & (2**row_bits - 1), packed >> row_bits
+    is_start = run_starts(left[order], right[order])
+    if (is_muddled := is_start & ~run_starts(prefixes)).any():
+        places = np.flatnonzero(np.isin(prefixes, prefixes[is_muddled]))
+        rows = order[places]
+        order[places] = rows[np.lexsort((right[rows], left[rows], keys[rows]))]
+        is_start = run_starts(left[order], right[order])
+    return order, is_start
 
 
 def _bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -109,14 +120,14 @@ def _sent_pairs(block: int, pairs: Pairs, buckets: int, wave: range) -> pa.Table
     bucket = _bucket_of(_sort_keys(pairs.left, pairs.right), buckets)
     due = np.flatnonzero((bucket >= wave.start) & (bucket < wave.stop))
     classes = _Classes(pairs.left[due], pairs.right[due], pairs.value[due])
-    bucket = _bucket_of(classes.key, buckets)
-    bounds = run_bounds(bucket)
+    distinct = due[classes.example]
+    bounds = run_bounds(bucket[distinct])
     return pa.table(
         {
-            "bucket": bucket[bounds[:-1]],
+            "bucket": bucket[distinct[bounds[:-1]]],
             "block": np.full(len(bounds) - 1, block),
-            "left": binary_column(classes.left, bounds),
-            "right": binary_column(classes.right, bounds),
+            "left": binary_column(pairs.left[distinct], bounds),
+            "right": binary_column(pairs.right[distinct], bounds),
             "least": binary_column(classes.least, bounds),
         }
     )
@@ -127,12 +138,13 @@ def _sort_bucket(sent: pa.Table) -> pa.Table:
     left, right, least = (_numbers(sent[name]) for name in ("left", "right", "least"))
     bounds = flat_bytes(sent["least"])[1] // least.itemsize
     classes = _Classes(left, right, least)
+    is_shared = np.bincount(classes.of_pair) > 1
     return pa.table(
         {
             "bucket": sent["bucket"],
             "block": sent["block"],
-            "lowered": binary_column(least - classes.spread(classes.least), bounds),
-            "is_shared": binary_column(classes.spread(classes.sizes > 1).view(np.uint8), bounds),
+            "lowered": binary_column(least - classes.least[classes.of_pair], bounds),
+            "is_shared": binary_column(is_shared[classes.of_pair].view(np.uint8), bounds),
         }
     )
 
@@ -141,8 +153,10 @@ def _new_ranks(pairs: Pairs, answers: pa.Table) -> np.ndarray:
     """In bucket order, the answers line up with the block's own classes."""
     answers = answers.sort_by("bucket")
     classes = _Classes(pairs.left, pairs.right, pairs.value)
-    is_shared = flat_bytes(answers["is_shared"])[0].view(bool) | (classes.least < classes.greatest)
-    return classes.spread(np.where(is_shared, classes.least - _numbers(answers["lowered"]), UNIQUE))
+    is_shared = flat_bytes(answers["is_shared"])[0].astype(bool)
+    is_shared[classes.of_pair[pairs.value > classes.least[classes.of_pair]]] = True
+    ranks = np.where(is_shared, classes.least - _numbers(answers["lowered"]), UNIQUE)
+    return ranks[classes.of_pair]
 
 
 def _numbers(column: pa.ChunkedArray) -> np.ndarray:

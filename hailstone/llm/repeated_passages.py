@@ -1,9 +1,11 @@
 """Removing passages that an earlier document already holds, by sorting suffixes.
 
 Suffixes are ranked by prefix doubling (Manber and Myers, 1993) with discarding (Dementiev and
-others, 2008). The first eight bytes are their own rank. Each round pairs the rank of a position
+others, 2008). The first eight bytes are their own rank. Each pass pairs the rank of a position
 with that of the position an offset further on, sorts the pairs and reranks them, which doubles the
 length that ranks stand for: 16, 32 and so on up to the threshold. A suffix drops out once unique.
+Documents are addressed end to end by id, and a string's rank is the address at which it first
+occurs. So in the end a string is a repeat if its rank lies before its own document.
 
 Two steps spare the sort what is already certain, and lose nothing. A later copy of a whole
 document is removed outright. And a sieve drops the stretches of text in which no string of the
@@ -11,6 +13,7 @@ threshold's length can occur in another document, because a part of it does not.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -26,12 +29,14 @@ from hailstone.llm.arrays import (
     flat_bytes,
     mixed,
     offsets_of,
+    owners_of,
     ranges,
     run_bounds,
 )
 from hailstone.llm.pair_ranks import UNIQUE, Pairs, reranked
-from hailstone.llm.rows import identified_texts, text_digest
+from hailstone.llm.rows import by_shuffle, identified_texts, text_digest
 from hailstone.llm.scans import merged_spans, total_length
+from hailstone.operators.running import running_totals
 from hailstone.sources.workspace import materialised, written
 
 MIN_BYTES = 50
@@ -39,7 +44,9 @@ BLOCK_BYTES = 1 << 20
 
 _PIECE_BYTES = 4096
 _WORD_BYTES = 8
-_PARTITION_BITS = 38
+_BLOCK_BITS = 32
+# Only every tenth position or so has an anchor of its own.
+_BLOCKS_PER_ANCHOR_BUCKET = 4
 _STRETCHES = "family long, doc_id long, start long, bytes binary"
 # `behind` holds for each position how far its rank lies below its own address. That is constant
 # along a repeat, so it takes next to no room once compressed.
@@ -56,8 +63,9 @@ def without_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES, **opt
     `repeated_spans` for what is removed, and for the `options`.
     """
     texts = identified_texts(docs)
+    found = by_shuffle(repeated_spans(texts, min_bytes, **options))
     spans = F.coalesce("spans", F.array())
-    marked = texts.join(repeated_spans(texts, min_bytes, **options), "doc_id", "left").select(
+    marked = texts.join(found, "doc_id", "left").select(
         "doc_id", F.col("text").cast("binary").alias("bytes"), spans.alias("spans")
     )
     cut = marked.select(
@@ -78,75 +86,113 @@ def repeated_spans(
     of `min_bytes` bytes which also occur in a document with a smaller `doc_id`.
 
     Strings are judged on the input and never cross documents. A task holds one block of about
-    `block_bytes` positions at a time, and each round is shuffled in `waves` parts.
+    `block_bytes` positions at a time, and the first, largest pass is shuffled in `waves` parts.
     """
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2")
     texts = texts.where(F.octet_length("text") >= min_bytes)
-    copies = _later_copies(texts)
-    pieces = _sieved(texts.join(copies, "doc_id", "anti"), min_bytes, block_bytes)
+    layout = _laid_out(texts)
+    copies = layout.where("is_copy").select("doc_id", F.lit(0), "size")
+    originals = texts.join(by_shuffle(copies), "doc_id", "anti")
+    pieces = _sieved(originals, layout.select("doc_id", "base"), min_bytes, block_bytes)
 
     width = min(_WORD_BYTES, (min_bytes + 1) // 2)
     while 2 * width < min_bytes:
-        pairs_of = partial(_rank_pairs, width=width, offset=width, by_document=False)
-        pieces = reranked(pieces, pairs_of, _with_ranks, _RANKED, waves)
-        width *= 2
-    # The last halves overlap, and are ranked by the first document that holds them.
-    pairs_of = partial(_rank_pairs, width=width, offset=min_bytes - width, by_document=True)
-    spans = reranked(pieces, pairs_of, partial(_seen_before, length=min_bytes), _SPANS, waves)
-    return merged_spans(spans.unionByName(copies))
-
-
-def _rank_pairs(block: pa.Table, width: int, offset: int, by_document: bool) -> Pairs:
-    """Pair the ranks of `width` bytes that lie `offset` apart, unless either has dropped out."""
-    sizes = block["size"].to_numpy()
-    addresses = ranges(block["address"].to_numpy(), sizes)
-    position = ranges(offsets_of(sizes)[:-1], sizes - width - offset + 1)
-    if "bytes" in block.column_names:
-        ranks = (eight_bytes_at(flat_bytes(block["bytes"])[0]) & BYTE_MASKS[width]).view(np.int64)
-    else:
-        behind = flat_bytes(block["behind"])[0].view(np.int64)
-        is_in = behind != _DROPPED_OUT
-        position = position[is_in[position] & is_in[position + offset]]
-        ranks = addresses - behind
-    values = np.repeat(block["doc_id"].to_numpy(), sizes) if by_document else addresses
-    return Pairs(position, ranks[position], ranks[position + offset], values[position])
-
-
-def _with_ranks(block: pa.Table, pairs: Pairs, ranks: np.ndarray) -> pa.Table:
-    offsets = offsets_of(block["size"].to_numpy())
-    behind = np.full(offsets[-1], _DROPPED_OUT)
-    behind[pairs.position] = np.where(ranks == UNIQUE, _DROPPED_OUT, pairs.value - ranks)
-    placed = block.select(["block", "address", "doc_id", "start", "size"])
-    return placed.append_column("behind", binary_column(behind, offsets))
-
-
-def _seen_before(block: pa.Table, pairs: Pairs, first_docs: np.ndarray, length: int) -> pa.Table:
-    """The spans of the runs of strings whose first document is not their own."""
-    repeated = pairs.position[first_docs < pairs.value]
-    bounds = run_bounds(repeated - np.arange(len(repeated)))
-    doc_ids, starts = _located(block, repeated[bounds[:-1]])
-    ends = starts + np.diff(bounds) + length - 1
-    return pa.table({"doc_id": doc_ids, "start": starts, "end": ends})
+        doubling = _Doubling(width, offset=width)
+        pieces = reranked(pieces, doubling.pairs, doubling.with_ranks, _RANKED, waves)
+        width, waves = 2 * width, max(waves // 2, 1)
+    last = _Doubling(width, offset=min_bytes - width)
+    return merged_spans(reranked(pieces, last.pairs, last.repeats, _SPANS, waves).union(copies))
+
+
+@dataclass(frozen=True)
+class _Doubling:
+    """Ranks for `width` + `offset` bytes, from two ranks for `width` bytes that lie `offset` apart.
+
+    Where those two ranks lie just as far apart, the whole string first occurs where its left part
+    does. So along a repeat the rank is simply kept, and only the other pairs have to be sorted.
+    """
+
+    width: int
+    offset: int
+
+    def pairs(self, block: pa.Table) -> Pairs:
+        sizes = block["size"].to_numpy()
+        if "bytes" in block.column_names:
+            counts = sizes - self.width - self.offset + 1
+            position = ranges(offsets_of(sizes)[:-1], counts)
+            words = eight_bytes_at(flat_bytes(block["bytes"])[0]) & BYTE_MASKS[self.width]
+            halves = (words[skipped:][position].view(np.int64) for skipped in (0, self.offset))
+            return Pairs(position, *halves, ranges(block["address"].to_numpy(), counts))
+        left, right = self._halves(block)
+        position = np.flatnonzero((left != right) & (np.minimum(left, right) != _DROPPED_OUT))
+        shifts = block["address"].to_numpy() - offsets_of(sizes)[:-1]
+        address = position + shifts[_piece_of(block, position)]
+        ranks = address - left[position], address + self.offset - right[position]
+        return Pairs(position, *ranks, address)
+
+    def with_ranks(self, block: pa.Table, pairs: Pairs, ranks: np.ndarray) -> pa.Table:
+        offsets = offsets_of(block["size"].to_numpy())
+        behind = binary_column(self._behind(block, pairs, ranks), offsets)
+        placed = block.select(["block", "address", "doc_id", "start", "size"])
+        return placed.append_column("behind", behind)
+
+    def repeats(self, block: pa.Table, pairs: Pairs, ranks: np.ndarray) -> pa.Table:
+        """The spans of the runs of strings that first occur before their own document begins."""
+        places = ranges(block["start"].to_numpy(), block["size"].to_numpy())
+        is_repeat = self._behind(block, pairs, ranks) > places
+        firsts, ends = np.flatnonzero(np.diff(is_repeat, prepend=False)).reshape(-1, 2).T
+        return pa.table(
+            {
+                "doc_id": block["doc_id"].take(_piece_of(block, firsts)),
+                "start": places[firsts],
+                "end": places[ends - 1] + self.width + self.offset,
+            }
+        )
+
+    def _halves(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """How far behind each pair's two ranks are. No pair reaches into the next piece."""
+        behind, offsets = flat_bytes(block["behind"])
+        left = behind.view(np.int64)
+        right = np.roll(left, -self.offset)
+        right[offsets[1:] // left.itemsize - self.width] = _DROPPED_OUT
+        return left, right
+
+    def _behind(self, block: pa.Table, pairs: Pairs, ranks: np.ndarray) -> np.ndarray:
+        if "bytes" in block.column_names:
+            behind = np.full(block["size"].to_numpy().sum(), _DROPPED_OUT)
+        else:
+            left, right = self._halves(block)
+            behind = np.where(left == right, left, _DROPPED_OUT)
+        behind[pairs.position] = np.where(ranks == UNIQUE, _DROPPED_OUT, pairs.value - ranks)
+        return behind
 
 
 @materialised
-def _later_copies(texts: DataFrame) -> DataFrame:
-    """A span over the whole of each text that a document with a smaller id has too."""
-    size = F.octet_length("text").cast("long").alias("end")
+def _laid_out(texts: DataFrame) -> DataFrame:
+    """Each text's `size`, its `base` address, and whether it `is_copy` of one with a smaller id.
+
+    One address is left free after each text, so that no string runs on into the next.
+    """
+    size = F.octet_length("text").cast("long").alias("size")
     digests = written(texts.select("doc_id", size, text_digest("text").alias("digest")))
-    groups = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    copied = digests.join(written(groups.where(F.col("n") > 1)), "digest")
-    start = F.lit(0).cast("long").alias("start")
-    return copied.where(F.col("doc_id") > F.col("first")).select("doc_id", start, "end")
+    firsts = written(digests.groupBy("digest").agg(F.min("doc_id").alias("first")))
+    judged = digests.join(firsts, "digest").select(
+        "doc_id",
+        "size",
+        (F.col("doc_id") > F.col("first")).alias("is_copy"),
+        (F.col("size") + 1).alias("room"),
+    )
+    laid = running_totals(judged, ["is_copy"], "doc_id", ["room"])
+    return laid.select("doc_id", "size", "is_copy", F.expr("running_room - room AS base"))
 
 
 @materialised
-def _sieved(texts: DataFrame, length: int, block_bytes: int) -> DataFrame:
+def _sieved(texts: DataFrame, bases: DataFrame, length: int, block_bytes: int) -> DataFrame:
     """The stretches that hold every string of `length` bytes that another document may share.
 
-    Each string has an anchor, a substring of half its length that its own bytes single out (a
-    minimizer). Equal strings have equal anchors, and neighbours mostly the same one, so there are
+    Each string has an anchor, the three fifths of it that its own bytes single out (a minimizer).
+    Equal strings have equal anchors, and neighbouring strings mostly the same one, so there are
     few to sort. Stretches of one `family` are put in one block, which then sends their pairs once.
     """
     step = max(_PIECE_BYTES, 4 * length)
@@ -163,16 +209,18 @@ def _sieved(texts: DataFrame, length: int, block_bytes: int) -> DataFrame:
         partial(_anchors, length=length),
         partial(_shared_stretches, length=length),
         _STRETCHES,
+        blocks_per_bucket=_BLOCKS_PER_ANCHOR_BUCKET,
     )
-    order = "family", "doc_id", "start"
-    clustered = stretches.repartitionByRange(*order).sortWithinPartitions(*order)
-    return _in_blocks(clustered.drop("family"), block_bytes)
+    addressed = stretches.join(bases, "doc_id").withColumn("address", F.expr("base + start"))
+    order = "family", "address"
+    clustered = addressed.repartitionByRange(*order).sortWithinPartitions(*order)
+    return _in_blocks(clustered.drop("family", "base"), block_bytes)
 
 
 def _anchors(block: pa.Table, length: int) -> Pairs:
     """For each run of strings with one anchor: the first one's position, and the anchor's hash."""
     data, offsets = flat_bytes(block["bytes"])
-    anchor_bytes = length // 2 + 1
+    anchor_bytes = 3 * length // 5
     word_bytes = min(_WORD_BYTES, anchor_bytes)
     words = eight_bytes_at(data) & BYTE_MASKS[word_bytes]
 
@@ -190,12 +238,13 @@ def _anchors(block: pa.Table, length: int) -> Pairs:
     hashes = np.zeros(len(places), np.uint64)
     for skipped in range(0, anchor_bytes, word_bytes):
         hashes = mixed(hashes + words[places + min(skipped, anchor_bytes - word_bytes)])
-    return Pairs(firsts, hashes.view(np.int64), np.zeros_like(firsts), _located(block, firsts)[0])
+    doc_ids = block["doc_id"].to_numpy()[_piece_of(block, firsts)]
+    return Pairs(firsts, hashes.view(np.int64), np.zeros_like(firsts), doc_ids)
 
 
 def _shared_stretches(block: pa.Table, anchors: Pairs, ranks: np.ndarray, length: int) -> pa.Table:
     data, offsets = flat_bytes(block["bytes"])
-    piece_ends = offsets[np.searchsorted(offsets, anchors.position, "right")]
+    piece_ends = offsets[1:][_piece_of(block, anchors.position)]
     is_shared = ranks != UNIQUE
     bounds = run_bounds(is_shared, piece_ends)[:-1]
     firsts, families = anchors.position[bounds], np.minimum.reduceat(anchors.left, bounds)
@@ -203,34 +252,32 @@ def _shared_stretches(block: pa.Table, anchors: Pairs, ranks: np.ndarray, length
 
     taken = is_shared[bounds]
     firsts, sizes = firsts[taken], (ends - firsts)[taken]
-    doc_ids, starts = _located(block, firsts)
+    piece = _piece_of(block, firsts)
+    doc_ids = block["doc_id"].take(piece)
+    starts = block["start"].to_numpy()[piece] + firsts - offsets[piece]
     texts = binary_column(data[ranges(firsts, sizes)], offsets_of(sizes))
     return pa.table({"family": families[taken], "doc_id": doc_ids, "start": starts, "bytes": texts})
 
 
 def _in_blocks(pieces: DataFrame, block_bytes: int) -> DataFrame:
-    """Give the pieces' bytes unique, consecutive addresses, and cut those into blocks."""
+    """Add each piece's `size`, and a `block` that it shares with the rows next to it."""
 
-    def addressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used = 0
         for batch in batches:
             offsets = used + offsets_of(batch["size"].to_numpy())
-            addresses = pa.array(batch["address"].to_numpy() + offsets[:-1])
-            yield batch.set_column(0, "address", addresses)
+            blocks = pa.array(batch["block"].to_numpy() + offsets[:-1] // block_bytes)
+            yield batch.set_column(0, "block", blocks)
             used = offsets[-1]
 
-    first = F.shiftleft(F.spark_partition_id().cast("long"), _PARTITION_BITS)
-    based = pieces.select(first.alias("address"), F.length("bytes").cast("long").alias("size"), "*")
-    placed = based.mapInArrow(addressed, based.schema)
-    return placed.withColumn("block", F.expr(f"address div {block_bytes}"))
+    first = F.shiftleft(F.spark_partition_id().cast("long"), _BLOCK_BITS)
+    sized = pieces.select(first.alias("block"), F.length("bytes").cast("long").alias("size"), "*")
+    return sized.mapInArrow(numbered, sized.schema)
 
 
-def _located(block: pa.Table, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The document of each of a block's positions, and the position within that document."""
-    offsets = offsets_of(block["size"].to_numpy())
-    piece = np.searchsorted(offsets, positions, "right") - 1
-    starts = block["start"].to_numpy()[piece] + positions - offsets[piece]
-    return block["doc_id"].to_numpy()[piece], starts
+def _piece_of(block: pa.Table, positions: np.ndarray) -> np.ndarray:
+    """The piece that holds each of a block's ascending positions."""
+    return owners_of(np.diff(np.searchsorted(positions, offsets_of(block["size"].to_numpy()))))
 
 
 def _outside(data: Column, spans: Column) -> Column:

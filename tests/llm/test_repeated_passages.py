@@ -76,8 +76,15 @@ def test_pairs_whose_sort_keys_collide_are_still_told_apart(monkeypatch):
     monkeypatch.setattr(pair_ranks, "_sort_keys", lambda left, _: np.zeros(len(left), np.uint64))
     left, right, value = np.array([[1, 2, 1, 2, 1], [5, 5, 5, 5, 6], [9, 8, 7, 6, 5]])
     classes = pair_ranks._Classes(left, right, value)
-    assert classes.spread(classes.least).tolist() == [7, 6, 7, 6, 5]
+    assert classes.least[classes.of_pair].tolist() == [7, 6, 7, 6, 5]
 
 
 def test_no_documents(frame):
     assert without_repeated_passages(frame([], DOCS)).isEmpty()
+
+
+def test_the_end_of_one_document_and_the_start_of_the_next_are_no_string(frame):
+    one, other = text_of(1, 30), text_of(2, 30)
+    texts = [one, other, one[-60:] + other[:40] + "!", "?" + one[-32:] + other[:60]]
+    docs = list(enumerate(texts))
+    assert_cut_as_expected(without_repeated_passages(frame(docs, DOCS), waves=1), docs, 50)
