@@ -22,6 +22,7 @@ from hailstone.llm.entities import (
     names_in,
 )
 from hailstone.llm.lookalikes import lookalike, written_like
+from hailstone.llm.rows import by_shuffle
 from hailstone.sources.workspace import materialised, written
 
 _MAX_ATTEMPTS = 40
@@ -46,7 +47,8 @@ def with_surrogates(
     text = F.col("row.text")
     identity = F.struct(F.col("row.doc_id"), F.xxhash64(text).alias("variant"))
     rows = docs.select(F.struct("*").alias("row")).withColumn("identity", identity)
-    joined = rows.join(_replacements(rows.select("identity", text), key), "identity", "left")
+    replacements = _replacements(rows.select("identity", text), key)
+    joined = rows.join(by_shuffle(replacements), "identity", "left")
 
     between = F.split(text, mention_pattern(F.col("names")), -1)
     woven = F.zip_with(between, "replaced.surrogate", lambda kept, new: F.concat_ws("", kept, new))
