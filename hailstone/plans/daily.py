@@ -29,7 +29,7 @@ from hailstone.ingest.weather_responses import (
 from hailstone.marts.catalog import NAMESPACE, Catalog, publish_marts
 from hailstone.marts.incremental import refresh_trip_metrics
 from hailstone.plans.journal import FINISHED, Journal
-from hailstone.plans.models import MARTS, TABLE
+from hailstone.plans.models import MARTS, TABLE, with_materialization
 from hailstone.schemas import WEATHER_RECORD
 from hailstone.sources.folders import SUCCESS_MARKER, Folder
 from hailstone.sources.inputs import input_path, read_input
@@ -86,6 +86,8 @@ def run_daily(
 
     The staging models and marts go to the catalog's `namespace`, and are also views of the session.
     """
+    models = with_materialization(materialized or {})
+    stored = [name for name in materialized or () if models[name].materialized == TABLE]
     spark, run = store.spark, store.journal.open_run()
     label = f"run_{run.number}"
     trips, responses = store.intakes(data_dir)
@@ -113,7 +115,6 @@ def run_daily(
 
     def publish_models() -> None:
         catalog = Catalog(spark, namespace, store.warehouse)
-        stored = [name for name, kind in (materialized or {}).items() if kind == TABLE]
         bills = read_input(spark, data_dir, "customer_data")
         publish_marts(catalog, store.fact, store.weather, bills, stored)
         for name in ("stg_taxi", "stg_weather", *MARTS):

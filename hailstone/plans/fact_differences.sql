@@ -13,12 +13,14 @@ compared AS (
             if(a.tip_percentage IS DISTINCT FROM b.tip_percentage, 'tip_percentage', NULL),
             if(a.pickup_hour IS DISTINCT FROM b.pickup_hour, 'pickup_hour', NULL),
             if(a.pickup_dayofweek IS DISTINCT FROM b.pickup_dayofweek, 'pickup_dayofweek', NULL),
-            if(a.pickup_location_id IS DISTINCT FROM b.pickup_location_id, 'pickup_location_id', NULL),
+            if(a.pickup_location_id IS DISTINCT FROM b.pickup_location_id,
+                'pickup_location_id', NULL),
             if(a.zone_name IS DISTINCT FROM b.zone_name, 'zone_name', NULL)) AS changed
     FROM (SELECT * FROM versions WHERE NOT is_new) a
     FULL JOIN (SELECT * FROM versions WHERE is_new) b USING (trip_id)
 )
-SELECT trip_id, CASE WHEN is_added THEN 'insert' WHEN is_gone THEN 'delete' ELSE 'update' END AS action,
+SELECT trip_id,
+    CASE WHEN is_added THEN 'insert' WHEN is_gone THEN 'delete' ELSE 'update' END AS action,
     if(is_added OR is_gone, NULL, changed) AS changed_columns
 FROM compared
 WHERE is_added OR is_gone OR changed <> ''

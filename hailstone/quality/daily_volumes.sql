@@ -1,4 +1,4 @@
--- Each feed's rows per day up to the last day of any feed, against the median of the 14 days before.
+-- Each feed's rows per day up to the last of any feed, against the median of the 14 days before.
 WITH arrivals (feed, day) AS (
     SELECT 'taxi_trips', received_at::DATE FROM taxi_trips
     UNION ALL SELECT 'trip_corrections', issued_at::DATE FROM trip_corrections
