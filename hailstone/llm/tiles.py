@@ -50,6 +50,8 @@ def in_tiles(members: DataFrame, slice_cost: int) -> DataFrame:
             F.least("slice", "met").alias("low"),
             F.greatest("slice", "met").alias("high"),
         )
+        # Left to itself, Spark would keep a group's tiles in the one task where the join put them.
+        .repartition(*TILE)
     )
 
 
