@@ -138,7 +138,7 @@ def _flocks(originals: DataFrame) -> DataFrame:
 def _compared_with_leaders(flocks: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """Each member's `size`, and the shingles that it has `added` to or `lost` of its leader's."""
     involved = flocks.select(F.explode(F.array("leader", "id")).alias("doc_id")).distinct()
-    needed = texts.join(involved, "doc_id", "semi")
+    needed = texts.join(by_shuffle(involved), "doc_id", "semi")
     bags = written(needed.select("doc_id", _numbered_shingles(F.col("text"), width).alias("bag")))
     paired = flocks.join(bags.toDF("id", "own"), "id").join(bags.toDF("leader", "led"), "leader")
     return paired.select(
