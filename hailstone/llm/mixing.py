@@ -7,6 +7,7 @@ run of slots, and so each shard, holds whole quotas close to the targets' propor
 then decides which block of a source fills which of its slots.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +20,7 @@ from hailstone.sources.workspace import materialised, written
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SPACED_WORD = r"\s*+\S++\s*+"
-# What one task of a scan takes on at a time.
-_SECTION_ROWS = 20_000
+_NUMBERS_PER_RUN = 100
 _JUDGED = "source", "text"
 
 
@@ -58,7 +58,7 @@ class Mix:
     def per_document(self) -> DataFrame:
         """Every document with its source's figures and the words `taken` of it, repeats counted."""
         taken = self.pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
-        joined = _with_sources(self.sizes, self.targets).join(taken, "doc_id", "left")
+        joined = _with_sources(self.sizes, self.targets).join(by_shuffle(taken), "doc_id", "left")
         return joined.fillna({"taken": 0}).select(
             "doc_id", "size", "source_size", "target", "taken", "source"
         )
@@ -154,8 +154,8 @@ def _apportioned(targets: DataFrame, recipe: Recipe) -> DataFrame:
     seats = _numbered(targets, F.ceil(F.col("due") / recipe.block_words), "seat")
     quotient = F.col("target") / (2 * F.col("seat") + 1)
     # About total / (2 × quotient) quotients are higher, so this cuts the ranking evenly.
-    total = targets.agg(F.sum("target")).first()[0]
-    section = F.floor(F.lit(total) / (2 * quotient) / _SECTION_ROWS)
+    total = targets.agg(F.sum("target")).first()[0] or 0.0
+    section = F.floor(total / (2 * quotient) / math.sqrt(1 + total / recipe.block_words))
     counted = seats.select("source", "seat", "target", F.lit(1).alias("slots"))
     ranked = with_prefixes(counted, [], section, [quotient.desc(), "source"], ["slots"])
     slot = F.col("slots_before")
@@ -177,7 +177,7 @@ def _drawn_blocks(targets: DataFrame, recipe: Recipe) -> DataFrame:
     turn = F.struct(
         (start + length > stream).alias("is_short"),
         F.floor(start / F.col("source_size")).alias("epoch"),
-        F.pmod(draw, F.ceil(F.col("source_size") / length / _SECTION_ROWS)).alias("lot"),
+        _lot(draw, F.col("source_size") / length).alias("lot"),
     )
     counted = blocks.select("source", "block", "source_size", "due", F.lit(1).alias("seats"))
     drawn = with_prefixes(counted, ["source"], turn, [draw, "block"], ["seats"])
@@ -189,10 +189,10 @@ def _drawn_blocks(targets: DataFrame, recipe: Recipe) -> DataFrame:
 
 @materialised
 def _pieces(sizes: DataFrame, targets: DataFrame, slots: DataFrame, recipe: Recipe) -> DataFrame:
-    chosen = join_null_safe(slots, _drawn_blocks(targets, recipe), ["source", "seat"])
+    chosen = join_null_safe(_drawn_blocks(targets, recipe), by_shuffle(slots), ["source", "seat"])
     docs = _with_sources(sizes.where(F.col("size") > 0), targets.where(F.col("due") > 0))
     draw = F.xxhash64(F.lit(recipe.seed), "doc_id")
-    lot = F.pmod(draw, F.ceil(F.col("documents") / _SECTION_ROWS))
+    lot = _lot(draw, F.col("documents"))
     laid = with_prefixes(docs, ["source"], lot, [draw, "doc_id"], ["size"])
 
     first = F.col("epoch") * F.col("source_size") + F.col("size_before")
@@ -200,7 +200,7 @@ def _pieces(sizes: DataFrame, targets: DataFrame, slots: DataFrame, recipe: Reci
     touched = F.sequence(F.floor(first / recipe.block_words), F.floor(last / recipe.block_words))
     passes = laid.withColumn("epoch", F.explode(F.sequence(F.lit(0), _epochs() - 1)))
     by_block = passes.withColumn("block", F.explode(touched))
-    meeting = join_null_safe(by_block, chosen, ["source", "block"])
+    meeting = join_null_safe(by_block, by_shuffle(chosen), ["source", "block"])
     start, end = F.greatest("start", first), F.least("end", last + 1)
     return meeting.where(start < end).select(
         "doc_id",
@@ -214,6 +214,11 @@ def _pieces(sizes: DataFrame, targets: DataFrame, slots: DataFrame, recipe: Reci
     )
 
 
+def _lot(draw: Column, rows: Column) -> Column:
+    """A random section for one of so many `rows`: there are as many sections as rows in each."""
+    return F.pmod(draw, F.ceil(F.sqrt(rows)))
+
+
 def _epochs() -> Column:
     return F.ceil(F.try_divide("due", "source_size"))
 
@@ -224,8 +229,8 @@ def _with_sources(sizes: DataFrame, targets: DataFrame) -> DataFrame:
 
 def _numbered(rows: DataFrame, count: Column, name: str) -> DataFrame:
     """Repeat each row `count` times, numbered from 0. A large count is spread over many tasks."""
-    firsts = F.sequence(F.lit(0), count - 1, F.lit(_SECTION_ROWS))
+    firsts = F.sequence(F.lit(0), count - 1, F.lit(_NUMBERS_PER_RUN))
     runs = rows.where(count > 0).withColumn("_first", F.explode(firsts))
-    numbers = F.sequence("_first", F.least(F.col("_first") + _SECTION_ROWS, count) - 1)
+    numbers = F.sequence("_first", F.least(F.col("_first") + _NUMBERS_PER_RUN, count) - 1)
     spread = runs.repartition("source", "_first")
     return spread.withColumn(name, F.explode(numbers)).drop("_first")

@@ -41,9 +41,9 @@ def bounded_sample(rows: DataFrame, id_column: str, max_rows: int) -> DataFrame:
 
 
 def by_shuffle(findings: DataFrame) -> DataFrame:
-    """Mark what was found per document for its join with the texts.
+    """Mark the lesser side of a join, such as what was found per document, as never to broadcast.
 
-    It grows with the corpus, and its compressed size says little about its size in memory, so it is
-    never broadcast. Each partition of it is hashed, which spares the texts a sort.
+    It grows with the corpus, and its compressed size says little about its size in memory. Each
+    partition of it is hashed, which spares the other side a sort.
     """
     return findings.hint("shuffle_hash")
