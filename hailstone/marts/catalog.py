@@ -5,6 +5,7 @@ view, so a new edition replaces the old one at a stroke and a running reader is
 """
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import reduce
 
@@ -59,9 +60,14 @@ def publish_marts(
     models named in `also_stored` get a copy of their own.
     """
     trips = fact.read()
-    catalog.store("trip_metrics", overall_metrics(trips))
-    catalog.store("trip_summary_per_hour", hourly_summary(trips, weather.read()))
-    catalog.store("high_value_customers", customers_above(trips, bills))
+    summaries = {
+        "trip_metrics": overall_metrics(trips),
+        "trip_summary_per_hour": hourly_summary(trips, weather.read()),
+        "high_value_customers": customers_above(trips, bills),
+    }
+    # Side by side, each one's narrow last stages leave the cores to the others.
+    with ThreadPoolExecutor(len(summaries)) as pool:
+        list(pool.map(catalog.store, summaries, summaries.values()))
     catalog.expose("stg_taxi", fact)
     catalog.expose("stg_weather", weather)
     catalog.define(
