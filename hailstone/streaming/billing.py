@@ -8,12 +8,12 @@ be split.
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hailstone.functions.clock import microseconds
-from hailstone.functions.numbers import cents, sum_or_zero
+from hailstone.functions.numbers import cents_or_zero
 from hailstone.functions.trips import BILLING_DELAY
 from hailstone.marts.trips import HighValue
 from hailstone.operators.dedupe import dated_bills, one_per_trip
@@ -28,6 +28,8 @@ from hailstone.streaming.runner import UNTIL_DONE, Pace, StreamRun, start_stream
 TRIP_ENDS = f"trip_id bigint, {DROPOFF} timestamp_ntz"
 MATCHED = f"{TRIP_ENDS}, customer_id bigint, total_spent double, billed_at timestamp_ntz"
 MILESTONES = "customer_id bigint, reached_at timestamp_ntz, bills bigint, spent_cents bigint"
+# The number and sum of all of a customer's bills, and the time of the latest.
+BALANCES = "customer_id bigint, billed_at timestamp_ntz, bills bigint, cents bigint"
 
 
 class MatchTables(NamedTuple):
@@ -56,12 +58,14 @@ class MatchTables(NamedTuple):
 class MilestoneTables(NamedTuple):
     bills_seen: ParquetTable
     milestones: ParquetTable
+    balances: ParquetTable
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "MilestoneTables":
         return cls(
             ParquetTable(spark, f"{folder}/customer_bills_seen", BILLS, key=BILLS.names),
             ParquetTable(spark, f"{folder}/customer_milestones", MILESTONES, key=["customer_id"]),
+            ParquetTable(spark, f"{folder}/customer_balances", BALANCES, key=["customer_id"]),
         )
 
 
@@ -119,9 +123,25 @@ def milestones(bills: DataFrame, thresholds: HighValue = HighValue()) -> DataFra
 
     `bills` must be distinct and have a customer and a time.
     """
-    instants = bills.groupBy("customer_id", "billed_at").agg(
-        F.count("*").alias("bills"), sum_or_zero(cents(F.col("total_spent"))).alias("cents")
-    )
+    return _first_passed(_as_entries(bills), thresholds)
+
+
+def _as_entries(bills: DataFrame) -> DataFrame:
+    """Bills in the columns of BALANCES, so that a balance can stand in for the bills behind it."""
+    amount = cents_or_zero(F.col("total_spent")).alias("cents")
+    return bills.select("customer_id", "billed_at", F.lit(1).alias("bills"), amount)
+
+
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("bills", "cents")]
+
+
+def _balances(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("customer_id").agg(F.max("billed_at").alias("billed_at"), *_sums())
+
+
+def _first_passed(entries: DataFrame, thresholds: HighValue) -> DataFrame:
+    instants = entries.groupBy("customer_id", "billed_at").agg(*_sums())
     ordered = instants.withColumn("position", microseconds(F.col("billed_at")))
     passed = running_totals(ordered, ["customer_id"], "position", ["bills", "cents"]).where(
         (F.col("running_bills") > thresholds.trips)
@@ -137,7 +157,11 @@ def milestones(bills: DataFrame, thresholds: HighValue = HighValue()) -> DataFra
 def start_milestones(
     bills: DataFrame, tables: MilestoneTables, run: StreamRun, thresholds: HighValue = HighValue()
 ) -> StreamingQuery:
-    """Keep each customer's milestone current; a late bill or refund may move or withdraw it."""
+    """Keep each customer's milestone current; a late bill or refund may move or withdraw it.
+
+    New bills are added to the customer's stored balance. Earlier bills are read again only for a
+    customer with a bill out of order, and only if that can make a difference.
+    """
 
     def merge_batch(batch: DataFrame, label: str) -> None:
         unseen = dated_bills(batch)
@@ -145,24 +169,50 @@ def start_milestones(
             unseen = missing_from(unseen, tables.bills_seen.read(), BILLS.names, source=batch)
         # A file holds one batch's narrow range of trips, and within it each customer's few pages.
         tables.bills_seen.append(unseen.sortWithinPartitions("customer_id"), label)
-        if tables.milestones.is_unwritten():
-            tables.milestones.replace(milestones(tables.bills_seen.read(), thresholds), label)
+        # Balances are written last, so a batch that is repeated finds them as they were before it.
+        if tables.balances.is_unwritten():
+            seen = tables.bills_seen.read()
+            tables.milestones.replace(milestones(seen, thresholds), label)
+            tables.balances.merge(_balances(_as_entries(seen)), label=label)
             return
-        arrived = tables.bills_seen.read_label(label)
-        # Bills dated after a milestone cannot change it, so busy accounts are rarely recomputed.
-        earliest = arrived.groupBy("customer_id").agg(F.min("billed_at").alias("billed_at"))
-        unsettled = written(
-            earliest.join(tables.milestones.read(), "customer_id", "left")
-            .where(F.col("reached_at").isNull() | (F.col("billed_at") <= F.col("reached_at")))
-            .select("customer_id")
-        )
-        near = tables.bills_seen.read_near(unsettled, "customer_id")
-        history = near.join(unsettled, "customer_id", "semi")
-        tables.milestones.replace_keys(unsettled, milestones(history, thresholds), label)
+        arrived = _as_entries(tables.bills_seen.read_label(label))
+        opening = written(tables.balances.lookup(arrived.select("customer_id")))
+        _revise_milestones(tables, arrived, opening, thresholds, label)
+        tables.balances.merge(_balances(opening.union(arrived)), label=label)
 
     return start_stream(bills, merge_batch, tables, run)
 
 
+def _revise_milestones(
+    tables: MilestoneTables,
+    arrived: DataFrame,
+    opening: DataFrame,
+    thresholds: HighValue,
+    label: str,
+) -> None:
+    """Work out anew the milestones that the `arrived` bills can change."""
+    news = arrived.groupBy("customer_id").agg(
+        F.min("billed_at").alias("earliest"), F.count("*").alias("added")
+    )
+    reached = tables.milestones.read_near(arrived, "customer_id")
+    # Bills dated after a milestone cannot change it, so busy accounts are rarely recomputed.
+    unsettled = written(
+        news.join(opening, "customer_id", "left")
+        .where(F.col("added") + F.coalesce("bills", F.lit(0)) > thresholds.trips)
+        .join(reached.select("customer_id", "reached_at"), "customer_id", "left")
+        .where(F.col("reached_at").isNull() | (F.col("earliest") <= F.col("reached_at")))
+        .select("customer_id", (F.col("earliest") < F.col("billed_at")).alias("is_late"))
+    )
+    late = unsettled.where("is_late")
+    in_order = unsettled.where(~F.col("is_late").eqNullSafe(True))
+    entries = opening.union(arrived).join(in_order, "customer_id", "semi")
+    if not late.isEmpty():
+        history = tables.bills_seen.lookup(late.select("customer_id"))
+        entries = entries.union(_as_entries(history))
+    revised = _first_passed(entries, thresholds)
+    tables.milestones.replace_keys(unsettled.select("customer_id"), revised, label)
+
+
 def stream_trip_billing_match(
     spark: SparkSession,
     data_dir: str,

@@ -18,6 +18,8 @@ from hailstone.plain_sql import plain_sql
 from hailstone.sources.inputs import read_input
 from hailstone.sources.jdbc import Database
 from hailstone.sources.ndjson import stream_weather_ndjson
+from hailstone.sources.tables import ParquetTable
+from hailstone.streaming.billing import stream_customer_milestones
 from hailstone.streaming.runner import LostProgressError, StreamRun
 from hailstone.streaming.weather_figures import stream_weather_observations, unobserved_table
 from hailstone.streaming.weather_ingest import (
@@ -114,6 +116,42 @@ def test_a_second_run_takes_the_second_delivery(
     assert_matches_sql(result.drop("id", "date_insertion"), plain_sql(sql), awkward_dir)
 
 
+def test_earlier_bills_are_read_only_for_a_late_bill_that_matters(
+    spark, tmp_path, monkeypatch, break_writes
+):
+    lookup, looked_up = ParquetTable.lookup, set()
+
+    def noting_lookup(table, keys):
+        if table.path.endswith("/customer_bills_seen"):
+            looked_up.update(key.customer_id for key in keys.collect())
+        return lookup(table, keys)
+
+    def day(number: int) -> datetime:
+        return datetime(2023, 1, number)
+
+    def bill(customer: int, on: int, spent: float) -> dict:
+        return {"trip_id": on, "customer_id": customer, "total_spent": spent, "billed_at": day(on)}
+
+    def after(*bills: dict):
+        deliver(tmp_path / "data", "customer_data", bills)
+        return stream_customer_milestones(spark, tmp_path / "data", tmp_path, trips=2, spent=10)
+
+    monkeypatch.setattr(ParquetTable, "lookup", noting_lookup)
+    first = [bill(customer, on, 4.0) for customer in (1, 2, 3) for on in (2, 4)]
+    assert_rows(after(*first, bill(2, 6, 4.0), bill(4, 9, 50.0)), [(2, day(6), 3, 1200)])
+
+    # In order, a refund at the very instant of a milestone, and late but one of too few.
+    break_writes("customer_milestones")
+    with pytest.raises(StreamingQueryException, match="made up for the test"):
+        after(bill(1, 7, 3.0), bill(2, 6, -4.0), bill(4, 1, 50.0))
+    assert_rows(after(bill(1, 7, 3.0)), [(1, day(7), 3, 1100)])
+    assert not looked_up
+
+    late = after(bill(1, 3, 9.0), bill(2, 8, 2.5), bill(3, 1, 1.0))
+    assert_rows(late, [(1, day(4), 3, 1700), (2, day(8), 5, 1050)])
+    assert looked_up == {1, 3}
+
+
 def test_one_file_of_trips_is_taken_in_several_batches(spark, tiny_dir, tmp_path):
     JOBS["stream_fact_trips"](spark, tiny_dir, tmp_path)
     assert len(list(tmp_path.glob("fact_taxi_trips/write=*"))) == 2
