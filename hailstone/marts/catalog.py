@@ -4,10 +4,10 @@ Any later session of that catalog reads them by name, with no code of this libra
 view, so a new edition replaces the old one at a stroke and a running reader is not disturbed.
 """
 
+import zlib
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +18,14 @@ from hailstone.ingest.fact import fact_rows
 from hailstone.marts.trip_weather import REPORTED_WEATHER, hourly_summary
 from hailstone.marts.trips import customers_above, overall_metrics
 from hailstone.schemas import FACT_TRIPS, SUNRISE, WEATHER_TABLE
-from hailstone.sources.inputs import read_inputs
+from hailstone.session import side_by_side
+from hailstone.sources.inputs import input_path, read_input, read_inputs
+from hailstone.sources.intake import files_fingerprint
 from hailstone.sources.tables import ParquetTable
 
 NAMESPACE = "hailstone"
 EDITIONS = date(2023, 3, 1), None
+_DEFINED_ONLY = "stg_taxi", "stg_weather", "trip_weather_join"
 
 
 class Catalog:
@@ -35,49 +38,65 @@ class Catalog:
     def define(self, name: str, query: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.namespace}.{name} AS {query}")
 
-    def expose(self, name: str, table: ParquetTable) -> None:
-        """Name a stored table's present rows, without copying them."""
+    def expose(self, name: str, table: ParquetTable) -> DataFrame:
+        """Name a stored table's present rows, without copying them, and return them."""
         files = table.plain_files().replace("`", "``")
         self.define(name, f"SELECT {', '.join(table.schema.names)} FROM parquet.`{files}`")
+        return table.read()
 
-    def store(self, name: str, rows: DataFrame) -> None:
+    def store(self, name: str, rows: DataFrame, made_of: str) -> DataFrame:
+        """Keep and name `rows`, unless the present edition is `made_of` the same inputs."""
         table = ParquetTable(self.spark, f"{self.location}/{name}", rows.schema)
-        table.replace(rows)
-        self.expose(name, table)
+        edition = table.version()
+        if f"edition_{edition}_of_{made_of}" not in table.labels():
+            table.replace(rows, f"edition_{edition + 1}_of_{made_of}")
+        return self.expose(name, table)
 
 
 def publish_marts(
     catalog: Catalog,
     fact: ParquetTable,
     weather: ParquetTable,
-    bills: DataFrame,
+    data_dir: str,
     also_stored: Sequence[str] = (),
-) -> None:
-    """Publish both staging models and the four marts, in place of any earlier ones.
+) -> dict[str, DataFrame]:
+    """Publish both staging models and the four marts, in place of any earlier ones; return them.
 
-    The three summaries are stored. The pairs of trips and readings are many times the fact, so they
-    are only defined, over the staging models, and a reader pays for those that they ask for. The
-    models named in `also_stored` get a copy of their own.
+    The three summaries are stored, each anew only if a table that it reads has changed; the bills
+    are those in `data_dir`. The pairs of trips and readings are many times the fact, so they are
+    only defined, over the staging models, and a reader pays for those that they ask for. The models
+    named in `also_stored` get a copy of their own.
     """
-    trips = fact.read()
-    summaries = {
-        "trip_metrics": overall_metrics(trips),
-        "trip_summary_per_hour": hourly_summary(trips, weather.read()),
-        "high_value_customers": customers_above(trips, bills),
+    spark, trips, readings = catalog.spark, fact.read(), weather.read()
+    of_trips, of_both = _state_of(fact), _state_of(fact, weather)
+
+    def customers(name: str) -> DataFrame:
+        files = files_fingerprint(spark, input_path(data_dir, "customer_data"))
+        rows = customers_above(trips, read_input(spark, data_dir, "customer_data"))
+        return catalog.store(name, rows, f"{of_trips}_bills_{files}")
+
+    steps = {
+        "stg_taxi": lambda name: catalog.expose(name, fact),
+        "stg_weather": lambda name: catalog.expose(name, weather),
+        "trip_metrics": lambda name: catalog.store(name, overall_metrics(trips), of_trips),
+        "trip_summary_per_hour": (
+            lambda name: catalog.store(name, hourly_summary(trips, readings), of_both)
+        ),
+        "high_value_customers": customers,
     }
-    # Side by side, each one's narrow last stages leave the cores to the others.
-    with ThreadPoolExecutor(len(summaries)) as pool:
-        list(pool.map(catalog.store, summaries, summaries.values()))
-    catalog.expose("stg_taxi", fact)
-    catalog.expose("stg_weather", weather)
+    done = side_by_side(spark, *(partial(step, name) for name, step in steps.items()))
     catalog.define(
         "trip_weather_join",
         f"""SELECT trip.*, {", ".join(REPORTED_WEATHER)}
         FROM {catalog.namespace}.stg_taxi trip JOIN {catalog.namespace}.stg_weather
         ON pickup_hour = int(left(regexp_substr({SUNRISE}, r'{TIME_OF_DAY}'), 2))""",
     )
+    published = dict(zip(steps, done))
+    published["trip_weather_join"] = spark.table(f"{catalog.namespace}.trip_weather_join")
     for name in also_stored:
-        catalog.store(name, catalog.spark.table(f"{catalog.namespace}.{name}"))
+        if name in _DEFINED_ONLY:
+            published[name] = catalog.store(name, published[name], of_both)
+    return published
 
 
 def describe_marts(spark: SparkSession, namespace: str) -> DataFrame:
@@ -114,18 +133,22 @@ def marts_publish_catalog(
     catalog = Catalog(spark, namespace, location)
     fact = ParquetTable(spark, f"{location}/stg_taxi", FACT_TRIPS)
     weather = ParquetTable(spark, f"{location}/stg_weather", WEATHER_TABLE)
-    tables = "taxi_trips", "zones", "dim_weather", "customer_data"
-    trips, zones, readings, bills = read_inputs(spark, data_dir, *tables)
+    trips, zones, readings = read_inputs(spark, data_dir, "taxi_trips", "zones", "dim_weather")
 
     seen = []
     for number, as_of in enumerate(editions, 1):
         fact.replace(fact_rows(_arrived(trips, "received_at", as_of), zones))
         weather.replace(_arrived(readings, "date_insertion", as_of))
-        publish_marts(catalog, fact, weather, bills)
+        publish_marts(catalog, fact, weather, data_dir)
         figures = describe_marts(spark.newSession(), namespace).toArrow()
         seen.append(spark.createDataFrame(figures).select(F.lit(number).alias("edition"), "*"))
     return reduce(DataFrame.union, seen)
 
 
+def _state_of(*tables: ParquetTable) -> str:
+    """Tells these tables from others, and changes with every write to one of them."""
+    return "_".join(f"{zlib.crc32(table.path.encode()):x}v{table.version()}" for table in tables)
+
+
 def _arrived(rows: DataFrame, time: str, as_of: date | None) -> DataFrame:
     return rows.where(F.col(time) < clock_time(as_of)) if as_of else rows

@@ -8,6 +8,7 @@ a retry safe.
 
 from collections.abc import Mapping
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +30,9 @@ from hailstone.ingest.weather_responses import (
 from hailstone.marts.catalog import NAMESPACE, Catalog, publish_marts
 from hailstone.marts.incremental import refresh_trip_metrics
 from hailstone.plans.journal import FINISHED, Journal
-from hailstone.plans.models import MARTS, TABLE, with_materialization
+from hailstone.plans.models import TABLE, with_materialization
 from hailstone.schemas import WEATHER_RECORD
+from hailstone.session import side_by_side
 from hailstone.sources.folders import SUCCESS_MARKER, Folder
 from hailstone.sources.inputs import input_path, read_input
 from hailstone.sources.intake import Intake
@@ -84,17 +86,19 @@ def run_daily(
 ) -> None:
     """Land what is new of trips and weather, ingest the weather, load the fact and publish.
 
-    The staging models and marts go to the catalog's `namespace`, and are also views of the session.
+    Trips and weather are landed side by side, and nothing further starts unless both succeed. The
+    staging models and marts go to the catalog's `namespace`, and are also views of the session.
     """
     models = with_materialization(materialized or {})
     stored = [name for name in materialized or () if models[name].materialized == TABLE]
     spark, run = store.spark, store.journal.open_run()
     label = f"run_{run.number}"
     trips, responses = store.intakes(data_dir)
+    claimed_trips = cache(lambda: trips.claimed_rows(label))
 
     def land_trips() -> list[str]:
         trips.claim(label)
-        arrived = trips.claimed_rows(label)
+        arrived = claimed_trips()
         if names := file_names(arrived) if arrived else []:
             # A monthly file is replaced whole, so its rows in older input files come along.
             given = read_trip_files(spark, trips.location)
@@ -109,22 +113,23 @@ def run_daily(
 
     def load_landed_trips() -> None:
         if delivered:
-            schema = trips.claimed_rows(label).schema
-            landed = read_landed_files(spark, store.raw_trips, delivered, schema)
+            landed = read_landed_files(spark, store.raw_trips, delivered, claimed_trips().schema)
             load_fact(landed, read_input(spark, data_dir, "zones"), store.fact)
 
     def publish_models() -> None:
         catalog = Catalog(spark, namespace, store.warehouse)
-        bills = read_input(spark, data_dir, "customer_data")
-        publish_marts(catalog, store.fact, store.weather, bills, stored)
-        for name in ("stg_taxi", "stg_weather", *MARTS):
-            publish(spark.table(f"{namespace}.{name}"), name)
-        publish(store.fact.read(), FACT_NAME)
+        published = publish_marts(catalog, store.fact, store.weather, data_dir, stored)
+        for name, rows in published.items():
+            publish(rows, name)
+        publish(published["stg_taxi"], FACT_NAME)
         for name in (WEATHER_NAME, "dim_weather"):
-            publish(store.weather.read(), name)
+            publish(published["stg_weather"], name)
 
-    delivered = run.stage("land_trips", land_trips)
-    run.stage("land_weather", land_weather)
+    delivered, _ = side_by_side(
+        spark,
+        lambda: run.stage("land_trips", land_trips),
+        lambda: run.stage("land_weather", land_weather),
+    )
     run.stage("ingest_weather", lambda: _ingest_weather(store))
     run.stage("load_fact", load_landed_trips)
     # The session's own views end with it, so a resumed run publishes anew.

@@ -1,9 +1,13 @@
 """Session set-up for the command line. Library functions work in any session they are given."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from dataclasses import dataclass, field
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
@@ -68,3 +72,15 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that each one's narrow stages leave the cores to the rest.
+
+    They keep the caller's job group and scratch scope. All have ended when the results are
+    returned, or when the error of the first that failed is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        inheriting = (inheritable_thread_target(spark)(step) for step in steps)
+        outcomes = [pool.submit(copy_context().run, step) for step in inheriting]
+    return [outcome.result() for outcome in outcomes]

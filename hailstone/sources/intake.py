@@ -13,6 +13,12 @@ _VERSION = ["file_path", "file_size", "file_modification_time"]
 _LEDGER = "file_path string, file_size bigint, file_modification_time timestamp, is_whole boolean"
 
 
+def files_fingerprint(spark: SparkSession, location: str) -> str:
+    """Changes when a file of the table is added, removed or rewritten. No file is opened."""
+    digest = F.hex(F.bit_xor(F.xxhash64(*_VERSION)))
+    return _listing(spark, location).agg(digest).first()[0] or "none"
+
+
 class Intake:
     """The table at `location`, and a ledger of the files that each run took from it.
 
@@ -30,8 +36,8 @@ class Intake:
 
         A file with rows that arrived from `cutoff` on stays due. Claiming again changes nothing.
         """
-        taken = self._ledger.read().where("is_whole")
-        due = self._listing().join(taken, _VERSION, "anti").withColumn("is_whole", F.lit(True))
+        present, taken = _listing(self._spark, self.location), self._ledger.read().where("is_whole")
+        due = present.join(taken, _VERSION, "anti").withColumn("is_whole", F.lit(True))
         if cutoff and (rows := self._rows_in(due)):
             held_back = rows.where(F.col(self._arrival_time) >= clock_time(cutoff))
             unfinished = held_back.groupBy(F.col("_metadata.file_path")).count()
@@ -41,16 +47,12 @@ class Intake:
 
     def claimed_rows(self, run: str, cutoff: date | None = None) -> DataFrame | None:
         """The rows before `cutoff` of the files that `run` claimed; None if it claimed none."""
-        claimed = self._ledger.read_label(run)
-        rows = self._rows_in(self._listing().join(claimed, "file_path", "semi"))
+        present, claimed = _listing(self._spark, self.location), self._ledger.read_label(run)
+        rows = self._rows_in(present.join(claimed, "file_path", "semi"))
         if rows and cutoff:
             return rows.where(F.col(self._arrival_time) < clock_time(cutoff))
         return rows
 
-    def _listing(self) -> DataFrame:
-        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return reader.load(self.location).select("path", *(f"_metadata.{n}" for n in _VERSION))
-
     def _rows_in(self, files: DataFrame) -> DataFrame | None:
         """Spark's reader holds the list of its files anyway, so collecting it is no new burden."""
         paths = [escape_glob(file.path) for file in files.select("path").collect()]
@@ -59,3 +61,8 @@ class Intake:
             # Keeps the columns that the names of partition subfolders hold.
             reader = reader.option("basePath", self.location)
         return reader.parquet(*paths) if paths else None
+
+
+def _listing(spark: SparkSession, location: str) -> DataFrame:
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(location).select("path", *(f"_metadata.{name}" for name in _VERSION))

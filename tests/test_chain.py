@@ -180,6 +180,31 @@ def test_daily_run_takes_only_new_files_and_leaves_marts_for_other_sessions(
     assert sizes.where("model = 'trip_weather_join'").first().row_count == pairs.count()
 
 
+def test_a_mart_is_stored_anew_only_if_a_table_that_it_reads_has_changed(
+    spark, awkward, awkward_dir, tmp_path
+):
+    data_dir, store = tmp_path / "data", tmp_path / "store"
+    for name in ("zones", "taxi_trips", "weather_responses"):
+        deliver(data_dir, name, awkward[name])
+    for half in range(2):
+        deliver(data_dir, "customer_data", awkward["customer_data"][half::2])
+        daily.daily_run(spark, data_dir, store)
+    daily.daily_run(spark, data_dir, store)
+
+    editions = {"trip_metrics": 1, "trip_summary_per_hour": 1, "high_value_customers": 2}
+    assert {name: open_table(spark, f"{store}/{name}").version() for name in editions} == editions
+    customers = spark.newSession().table("hailstone.high_value_customers")
+    assert_matches_sql(customers, plain_sql("marts/high_value_customers"), awkward_dir)
+
+
+def test_nothing_is_ingested_or_loaded_if_landing_fails(spark, awkward_dir, tmp_path, break_writes):
+    break_writes("taxi_trips", times=2)
+    with pytest.raises(OSError, match="made up for the test"):
+        daily.daily_run(spark, awkward_dir, tmp_path)
+    entries = daily.Store(spark, str(tmp_path)).journal.entries().select("stage", "succeeded")
+    assert_rows(entries, [("land_trips", False), ("land_trips", False), ("land_weather", True)])
+
+
 def test_a_teams_sql_models_are_built_after_those_they_read(spark, tiny_dir, tmp_path):
     (tmp_path / "bands.sql").write_text("SELECT DISTINCT distance_category FROM {cash_trips}")
     (tmp_path / "cash_trips.sql").write_text("SELECT * FROM {stg_taxi} WHERE payment_type = 'Cash'")
