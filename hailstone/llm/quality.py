@@ -1,7 +1,8 @@
 """A quality classifier: regularised quadratic discriminant analysis (Friedman, JASA 1989)."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +12,32 @@ from pyspark.sql import functions as F
 from hailstone.llm.arrays import as_matrix
 from hailstone.llm.rows import bounded_sample
 from hailstone.llm.text_statistics import STATISTICS, text_statistics
+from hailstone.sources.workspace import scratch_scope, written
 
 MAX_TRAINING_LABELS = 200_000
+FOLDS = 5
 # No statistic is taken to vary by less, so that one which is constant in training does no harm.
 _LEAST_SPREAD = 0.01
 
 
+@dataclass(frozen=True)
+class Shrinkage:
+    """Each class's covariance moves by `pooling` towards that of both classes, and then by `ridge`
+    towards the statistics' overall variances.
+    """
+
+    pooling: float
+    ridge: float
+
+    def __post_init__(self):
+        if not (0 <= self.pooling <= 1 and 0 < self.ridge <= 1):
+            raise ValueError("pooling must lie in [0, 1] and ridge in (0, 1]")
+
+
+# The strongest come first, so that they win where the labels are too few to tell a difference.
+SHRINKAGES = tuple(starmap(Shrinkage, product((0.9, 0.75, 0.5, 0.25, 0), (0.3, 0.1, 0.03, 0.01))))
+
+
 @dataclass(frozen=True)
 class ClassDensity:
     """One class as a normal distribution, with the Cholesky factor of its covariance."""
@@ -36,6 +57,12 @@ class ClassDensity:
 class QualityModel:
     poor: ClassDensity
     good: ClassDensity
+    shrinkage: Shrinkage
+
+    def posterior(self, statistics: np.ndarray) -> np.ndarray:
+        """For each row of statistics, the probability that its text is good."""
+        log_odds = self.good.log_density(statistics) - self.poor.log_density(statistics)
+        return np.exp(-np.logaddexp(0, -log_odds))
 
     def score(self, text: Column) -> Column:
         """The probability that a text is good, from the whole text and nothing else.
@@ -45,9 +72,7 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def posterior(statistics: pa.Array) -> pa.Array:
-            rows = as_matrix(statistics)
-            log_odds = self.good.log_density(rows) - self.poor.log_density(rows)
-            return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
+            return pa.array(self.posterior(as_matrix(statistics)))
 
         return posterior(text_statistics(text))
 
@@ -55,25 +80,42 @@ class QualityModel:
 def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
-    pooling: float = 0.8,
-    ridge: float = 0.15,
+    shrinkages: Sequence[Shrinkage] = SHRINKAGES,
     max_labels: int = MAX_TRAINING_LABELS,
 ) -> QualityModel:
     """Learn from the `docs` that `labels` (`doc_id`, `quality`) mark as 1, good, or 0, poor.
 
-    At most `max_labels` labels are drawn. They are broadcast, so no text is shuffled. Each class's
-    covariance is shrunk by `pooling` towards that of both, then by `ridge` towards the statistics'
-    overall variances. Other labels, null included, are ignored, and a repeated row counts again.
-    A class without examples is taken to look like the other, so that only their numbers decide;
-    without any example every score is 0.5.
+    At most `max_labels` labels are drawn. They are broadcast, so no text is shuffled. Of the
+    `shrinkages`, the one with the least squared error in cross-validation on these labels is used,
+    and of equally good ones the first. Copies of a text share a fold, so none vouches for another.
+
+    Other labels, null included, are ignored, and a repeated row counts again. A class without
+    examples is taken to look like the other, so that only their numbers decide; without any example
+    every score is 0.5.
     """
-    if not (0 <= pooling <= 1 and 0 < ridge <= 1):
-        raise ValueError("pooling must lie in [0, 1] and ridge in (0, 1]")
     usable = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
     drawn = F.broadcast(bounded_sample(usable, "doc_id", max_labels))
-    examples = docs.select("doc_id", "text").join(drawn, "doc_id")
-    moments = _class_moments(examples.select("quality", text_statistics(F.col("text"))))
+    labelled = docs.select("doc_id", "text").join(drawn, "doc_id")
+    measured = labelled.select(
+        F.pmod(F.xxhash64("text"), F.lit(FOLDS)).alias("fold"),
+        "quality",
+        text_statistics(F.col("text")).alias("statistics"),
+    )
+    with scratch_scope(docs.sparkSession):
+        examples = written(measured)
+        moments = _class_moments(examples)
+        errors = _validation_errors(examples, moments, shrinkages)
+    # Rounded to a hundredth of one mistake, since less than that is no evidence.
+    return _model(moments.sum(axis=0), shrinkages[errors.round(2).argmin()])
+
 
+def good_documents(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -> DataFrame:
+    """The rows whose `text` scores `min_score` or more, each judged by itself and unchanged."""
+    return docs.where(model.score(docs["text"]) >= min_score)
+
+
+def _model(moments: np.ndarray, shrinkage: Shrinkage) -> QualityModel:
+    pooling, ridge = shrinkage.pooling, shrinkage.ridge
     total, overall_mean, overall = _summary(moments.sum(axis=0))
     summaries = [_summary(own) for own in moments]
     pooled = sum(count * covariance for count, _, covariance in summaries) / max(total, 1)
@@ -85,33 +127,50 @@ def fit_quality_model(
         shrunk = (1 - ridge) * ((1 - pooling) * covariance + pooling * pooled) + ridge * floor
         return ClassDensity(np.log((count + 1) / (total + 2)), mean, np.linalg.cholesky(shrunk))
 
-    return QualityModel(*(density(*summary) for summary in summaries))
+    return QualityModel(*(density(*summary) for summary in summaries), shrinkage)
 
 
-def good_documents(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -> DataFrame:
-    """The rows whose `text` scores `min_score` or more, each judged by itself and unchanged."""
-    return docs.where(model.score(docs["text"]) >= min_score)
+def _class_moments(examples: DataFrame) -> np.ndarray:
+    """For each fold and class the sum of x·xᵀ, where x is 1 followed by an example's statistics."""
+    shape = FOLDS, 2, len(STATISTICS) + 1, len(STATISTICS) + 1
 
+    def add(sums: np.ndarray, fold: int, label: int, statistics: np.ndarray) -> None:
+        rows = np.insert(statistics, 0, 1, axis=1)
+        sums[fold, label] += rows.T @ rows
 
-def _class_moments(examples: DataFrame) -> np.ndarray:
-    """For each class the sum of x·xᵀ, where x is 1 followed by an example's statistics."""
-    side = len(STATISTICS) + 1
+    return _summed(examples, add, shape)
+
+
+def _validation_errors(
+    examples: DataFrame, moments: np.ndarray, shrinkages: Sequence[Shrinkage]
+) -> np.ndarray:
+    """For each shrinkage the squared error of scoring every fold by a model of all the others."""
+    others = (np.delete(moments, fold, axis=0).sum(axis=0) for fold in range(FOLDS))
+    models = [[_model(known, shrinkage) for shrinkage in shrinkages] for known in others]
+
+    def add(sums: np.ndarray, fold: int, label: int, statistics: np.ndarray) -> None:
+        sums += [((model.posterior(statistics) - label) ** 2).sum() for model in models[fold]]
+
+    return _summed(examples, add, (len(shrinkages),))
+
+
+def _summed(examples: DataFrame, add: Callable[..., None], shape: tuple[int, ...]) -> np.ndarray:
+    """The sum of one array per task, to which it `add`s its examples of each fold and class."""
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, side, side))
+        sums = np.zeros(shape)
         for batch in batches:
-            quality, statistics = batch.columns
-            rows = np.insert(as_matrix(statistics), 0, 1, axis=1)
-            for label in (0, 1):
-                own = rows[quality.to_numpy() == label]
-                sums[label] += own.T @ own
+            folds, labels = batch["fold"].to_numpy(), batch["quality"].to_numpy()
+            statistics = as_matrix(batch["statistics"])
+            for fold, label in product(range(FOLDS), (0, 1)):
+                add(sums, fold, label, statistics[(folds == fold) & (labels == label)])
         yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
 
     partial = examples.mapInArrow(of_partition, "cell long, value double")
-    moments = np.zeros((2, side, side))
+    total = np.zeros(shape)
     for cell, value in partial.groupBy("cell").sum("value").collect():
-        moments.flat[cell] = value
-    return moments
+        total.flat[cell] = value
+    return total
 
 
 def _summary(moments: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:

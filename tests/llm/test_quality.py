@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hailstone.llm.quality import fit_quality_model, good_documents
+from hailstone.llm.quality import FOLDS, Shrinkage, fit_quality_model, good_documents
 from hailstone.llm.queries import quality_model, quality_scores
 from hailstone.llm.text_statistics import text_statistics
 from hailstone.sources.inputs import read_inputs
@@ -25,6 +25,21 @@ def scores(model, docs) -> list[float]:
     return [row[0] for row in docs.orderBy("doc_id").select(model.score(F.col("text"))).collect()]
 
 
+def posteriors(points, labels, shrinkage: Shrinkage, scored) -> np.ndarray:
+    """The textbook formula, with inverses and determinants instead of factors."""
+    pooling, ridge = shrinkage.pooling, shrinkage.ridge
+    classes = [points[labels == label] for label in (0, 1)]
+    pooled = sum(len(own) * np.cov(own.T, bias=True) for own in classes) / len(points)
+    logs = []
+    for own in classes:
+        mixed = (1 - pooling) * np.cov(own.T, bias=True) + pooling * pooled
+        covariance = (1 - ridge) * mixed + ridge * np.diag(points.var(axis=0) + 1e-4)
+        off = scored - own.mean(axis=0)
+        distances = np.einsum("ij,jk,ik->i", off, np.linalg.inv(covariance), off)
+        logs.append(np.log(len(own) + 1) - (np.linalg.slogdet(covariance)[1] + distances) / 2)
+    return np.exp(logs[1] - np.logaddexp(*logs))
+
+
 def test_accuracy_on_the_held_out_labels(spark, sample_dir, corpus):
     scored = quality_scores(spark, sample_dir).join(corpus[1], "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in scored)
@@ -44,20 +59,30 @@ def test_scores_are_the_posterior_of_two_shrunk_normal_distributions(corpus):
     examples = corpus[0].join(corpus[1], "doc_id")
     measured = examples.orderBy("doc_id").select("quality", text_statistics(F.col("text")))
     labels, points = map(np.array, zip(*measured.collect()))
-    classes = [points[labels == label] for label in (0, 1)]
-    pooled = sum(len(own) * np.cov(own.T, bias=True) for own in classes) / len(points)
-    logs = []
-    for own in classes:
-        mixed = 0.7 * np.cov(own.T, bias=True) + 0.3 * pooled
-        covariance = 0.5 * mixed + 0.5 * np.diag(points.var(axis=0) + 1e-4)
-        off = points - own.mean(axis=0)
-        distances = np.einsum("ij,jk,ik->i", off, np.linalg.inv(covariance), off)
-        logs.append(np.log(len(own) + 1) - (np.linalg.slogdet(covariance)[1] + distances) / 2)
-    model = fit_quality_model(*corpus, pooling=0.3, ridge=0.5)
-    expected = np.exp(logs[1] - np.logaddexp(*logs))
+    model = fit_quality_model(*corpus, [Shrinkage(pooling=0.3, ridge=0.5)])
+    expected = posteriors(points, labels, model.shrinkage, points)
     assert np.allclose(scores(model, examples), expected, rtol=1e-6, atol=0)
 
 
+def test_the_shrinkage_is_the_one_that_does_best_on_folds_left_out(spark, tiny_dir):
+    docs, labels = read_inputs(spark, tiny_dir, "documents", "labels")
+    fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS))
+    measured = docs.join(labels, "doc_id").select(fold, "quality", text_statistics(F.col("text")))
+    folds, marks, points = map(np.array, zip(*measured.collect()))
+
+    def error(shrinkage: Shrinkage) -> float:
+        misses = (
+            posteriors(points[~out], marks[~out], shrinkage, points[out]) - marks[out]
+            for out in folds == np.arange(FOLDS)[:, None]
+        )
+        return sum(miss @ miss for miss in misses)
+
+    best, worst = sorted([Shrinkage(0, 0.001), Shrinkage(0.75, 0.1)], key=error)
+    assert error(worst) > error(best) + 0.1
+    for options in ([best, worst], [worst, best]):
+        assert fit_quality_model(docs, labels, options).shrinkage == best
+
+
 def test_the_sample_of_labels_is_bounded(corpus):
     model = fit_quality_model(*corpus, max_labels=48)
     examples_of_good = np.exp(model.good.log_prior) * 50 - 1
