@@ -13,16 +13,22 @@ _ROTATION_BITS = 64
 _ROTATION_STEPS = 20
 _MAX_ROTATIONS = 128
 _MAX_KEY_BITS = 31
+_HEAD_BITS = 192
 _PROBES = 2000
 
 
 @dataclass(frozen=True)
 class Quantiser:
-    """Turns unit vectors into codes. Near neighbours' codes differ in at most `radius` bits."""
+    """Turns unit vectors into codes.
+
+    Codes grow with the population. Their head, the first `head_keys` keys, does not, and is enough
+    to tell most strangers apart: near neighbours' heads differ in at most `radius` bits.
+    """
 
     mean: np.ndarray
     projection: np.ndarray
     tables: int
+    head_keys: int
     radius: int
 
     def keys(self, units: np.ndarray) -> np.ndarray:
@@ -60,9 +66,11 @@ def fit_quantiser(
         differs = np.hstack([differs, (near @ projection > 0) != (far @ projection > 0)])
 
     tables = differs.shape[1] // key_bits if key_bits else 1
-    distances = differs[:, : tables * key_bits].sum(axis=1)
+    head_keys = min(tables, _HEAD_BITS // max(key_bits, 1))
+    distances = differs[:, : head_keys * key_bits].sum(axis=1)
     radius = int(distances.max() + 2 * distances.std())
-    return Quantiser(mean, np.hstack(projections)[:, : tables * key_bits], tables, radius)
+    projection = np.hstack(projections)[:, : tables * key_bits]
+    return Quantiser(mean, projection, tables, head_keys, radius)
 
 
 def learn_rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarray:

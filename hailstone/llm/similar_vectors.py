@@ -1,15 +1,15 @@
 """Near-duplicate embeddings: binary codes retrieve candidates, the original vectors decide.
 
 Equal vectors are searched once. Each table of the multi-index groups the others by one substring of
-their code. Within a bucket the whole codes are compared first, and only vectors that then still
-have a candidate are fetched and reranked. Pairs never leave a task: a tile reports each vector's
-number of links and enough links to connect them.
+their code. Within a bucket the heads of the codes are compared first, and only vectors that then
+still have a candidate are fetched and reranked. Pairs never leave a task: a tile reports each
+vector's number of links and enough links to connect them.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hailstone.llm.arrays import as_matrix, matrix_column, owners_of, portions, ranges, run_bounds
 from hailstone.llm.quantisation import Quantiser, fit_quantiser, unit_rows
-from hailstone.llm.rows import bounded_sample, one_row_per_id
+from hailstone.llm.rows import bounded_sample, by_shuffle, one_row_per_id
 from hailstone.llm.tiles import TILE, in_tiles, link_classes, united
 from hailstone.sources.workspace import materialised, written
 
@@ -27,6 +27,7 @@ _ROWS_PER_STEP = 1024
 _MAX_CROWDS = 64
 _CROWD_SAMPLE = 2048
 _LEAST_CROWD = 8
+_TABLE_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -35,16 +36,20 @@ class VectorSearch:
 
     `recall` is the share of links to find among those at exactly the cosine `threshold`; closer
     ones are found more surely. Codes are fitted on at most `sample_rows` vectors and given to all.
+    More vectors need more tables; searching `tables_per_pass` at a time bounds the disk per vector.
     """
 
     threshold: float = 0.93
     recall: float = 0.997
     sample_rows: int = 4096
     slice_rows: int = 1024
+    tables_per_pass: int = 20
 
     def __post_init__(self):
         if not 0 < self.threshold < 1:
             raise ValueError("threshold must lie between 0 and 1")
+        if self.tables_per_pass < 1:
+            raise ValueError("tables_per_pass must be 1 or more")
 
 
 @materialised
@@ -97,17 +102,37 @@ def _search(distinct: DataFrame, search: VectorSearch) -> DataFrame:
     encoded = _encoded(F.col("embedding"), quantiser, centres, search.threshold).alias("encoded")
     coded = spaced.select("id", "copies", "space", encoded)
     coded = written(coded.select("id", "copies", "space", "encoded.*"))
-    entries = coded.select("*", F.posexplode("code").alias("table", "key")).select(
-        F.struct("space", "table", "key").alias("group"), "id", F.lit(1).alias("cost"), "clique"
-    )
-    tiles = in_tiles(entries, search.slice_rows).join(coded.select("id", "code"), "id")
-    retrieved = _map_tiles(tiles, partial(_retrieve, radius=quantiser.radius), tiles.schema)
-    rerank = partial(_rerank, radius=quantiser.radius, threshold=search.threshold)
-    with_vectors = retrieved.join(distinct.drop("label"), "id")
+    passes = [
+        _retrieved(coded, first_table, quantiser, search)
+        for first_table in range(0, quantiser.tables, search.tables_per_pass)
+    ]
+    with_codes = reduce(DataFrame.union, passes).join(coded.select("id", "code"), "id")
+    with_vectors = with_codes.join(distinct, "id")
+    rerank = partial(_rerank, quantiser=quantiser, threshold=search.threshold)
     reranked = _map_tiles(with_vectors, rerank, "id long, links long, root long")
     return reranked.union(_links_within_cliques(coded))
 
 
+@materialised
+def _retrieved(
+    coded: DataFrame, first_table: int, quantiser: Quantiser, search: VectorSearch
+) -> DataFrame:
+    """The rows of one pass's tiles that have a candidate there.
+
+    A bucket is known by one number, whose low bits tell its table. Should two buckets get the same
+    number, they only share a tile: keys, lengths and labels are compared before any link is made.
+    """
+    keys = F.slice("code", first_table + 1, search.tables_per_pass)
+    bucket = F.shiftleft(F.xxhash64("space").bitwiseXOR(F.col("key")), _TABLE_BITS)
+    group = bucket.bitwiseOR(F.col("table") + first_table)
+    entries = coded.select("*", F.posexplode(keys).alias("table", "key")).select(
+        group.alias("group"), "id", F.lit(1).alias("cost"), "clique"
+    )
+    heads = coded.select("id", F.slice("code", 1, quantiser.head_keys).alias("code"))
+    tiles = in_tiles(entries, search.slice_rows).join(by_shuffle(heads), "id")
+    return _map_tiles(tiles, partial(_retrieve, quantiser=quantiser), tiles.schema).drop("code")
+
+
 def _units(vectors: pa.Array, length: int) -> np.ndarray:
     """Vectors as unit rows of one length, for coding; a longer one is wrapped around."""
     sizes = vectors.value_lengths().to_numpy()
@@ -184,9 +209,14 @@ def _map_tiles(tiles: DataFrame, work: Callable, schema) -> DataFrame:
     return ordered.mapInArrow(run, schema)
 
 
-def _candidates(tiles: pa.RecordBatch, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows of one tile whose codes lie within `radius` and share no key of an earlier table."""
-    codes, table = as_matrix(tiles["code"]), tiles["group"].field("table").to_numpy()
+def _candidates(
+    tiles: pa.RecordBatch, quantiser: Quantiser
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of one tile whose heads lie within the radius, and that share no key of an earlier table
+    as far as `code` tells. Given whole codes, each pair is therefore found in just one table.
+    """
+    codes, table = as_matrix(tiles["code"]), tiles["group"].to_numpy() % 2**_TABLE_BITS
+    earlier_keys = np.minimum(table, codes.shape[1])
     clique = tiles["clique"].fill_null(-1).to_numpy()
     tile, rows = np.cumsum(tiles["place"].to_numpy() == 1), np.arange(len(tiles))
 
@@ -201,28 +231,33 @@ def _candidates(tiles: pa.RecordBatch, radius: int) -> Iterator[tuple[np.ndarray
         left = np.repeat(rows[part], partners[part])
         right = ranges(first_partner[part], partners[part])
         differing = codes[left] ^ codes[right]
-        is_due = (differing == 0).argmax(axis=1) == table[left]
-        is_due &= np.bitwise_count(differing).sum(axis=1) <= radius
+        is_due = np.logical_and.accumulate(differing != 0, axis=1).sum(axis=1) == earlier_keys[left]
+        distances = np.bitwise_count(differing[:, : quantiser.head_keys]).sum(axis=1)
+        is_due &= distances <= quantiser.radius
         is_due &= (clique[left] != clique[right]) | (clique[left] < 0)
         yield left[is_due], right[is_due]
 
 
-def _retrieve(tiles: pa.RecordBatch, radius: int) -> Iterator[pa.RecordBatch]:
+def _retrieve(tiles: pa.RecordBatch, quantiser: Quantiser) -> Iterator[pa.RecordBatch]:
     has_candidate = np.zeros(len(tiles), bool)
-    for left, right in _candidates(tiles, radius):
+    for left, right in _candidates(tiles, quantiser):
         has_candidate[left] = has_candidate[right] = True
     yield tiles.filter(has_candidate).drop_columns("place")
 
 
-def _rerank(tiles: pa.RecordBatch, radius: int, threshold: float) -> Iterator[pa.RecordBatch]:
+def _rerank(
+    tiles: pa.RecordBatch, quantiser: Quantiser, threshold: float
+) -> Iterator[pa.RecordBatch]:
     lengths = tiles["embedding"].value_lengths().to_numpy()
     for length in np.unique(lengths):
         rows = tiles.filter(lengths == length)
         units = _units(rows["embedding"], length)
         ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
+        labels = rows["label"].dictionary_encode().indices.to_numpy()
         links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
-        for left, right in _candidates(rows, radius):
+        for left, right in _candidates(rows, quantiser):
             is_linked = np.einsum("ij,ij->i", units[left], units[right]) >= threshold
+            is_linked &= labels[left] == labels[right]
             left, right = left[is_linked], right[is_linked]
             np.add.at(links, left, copies[right])
             np.add.at(links, right, copies[left])

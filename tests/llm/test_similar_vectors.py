@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 
+from hailstone.llm import similar_vectors
 from hailstone.llm.quantisation import fit_quantiser, learn_rotation, unit_rows
 from hailstone.llm.queries import embedding_duplicates
 from hailstone.llm.similar_vectors import VectorSearch, vector_classes
@@ -81,6 +82,26 @@ def test_crowds_copies_and_a_chain_in_many_tiles(frame):
     assert_rows(found, expected_classes(rows))
 
 
+def test_neither_passes_nor_buckets_under_one_number_change_the_links(frame, monkeypatch):
+    # Leaves four bits to tell buckets apart, so each is mixed up with other keys and labels.
+    monkeypatch.setattr(similar_vectors, "_TABLE_BITS", 60)
+    random = np.random.default_rng(5)
+    starts = unit_rows(random.standard_normal((15, 64)))
+    vectors = np.vstack([starts, turned(starts, 0.97, random)]).tolist()
+    rows = [(n, vectors[n % 30], n // 30) for n in range(30 * 20)]
+    found = vector_classes(frame(rows, EMBEDDINGS), VectorSearch(recall=1, tables_per_pass=7))
+    assert_rows(found, expected_classes(rows))
+
+
+def test_the_head_of_a_code_does_not_grow_with_the_population():
+    units = unit_rows(np.random.default_rng(6).standard_normal((500, 64)))
+    few, many = (fit_quantiser(units, 0.93, size, recall=0.99) for size in (10**4, 10**9))
+    assert many.tables > 3 * few.tables
+    assert many.head_keys <= few.head_keys
+    heads = many.keys(units)[:, : many.head_keys]
+    assert (np.bitwise_count(heads[:250] ^ heads[250:]).sum(axis=1) > many.radius).all()
+
+
 def test_the_sample_embeddings(spark, tiny_dir):
     rows = sql_rows("SELECT vec_id, embedding, label FROM embeddings", tiny_dir)
     assert_rows(embedding_duplicates(spark, tiny_dir), expected_classes(rows))
