@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailstone.sources.workspace import checkpointed
+from hailstone.sources.folders import ScratchFolder
+from hailstone.sources.workspace import checkpointed, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +66,8 @@ def fit_classifier(examples: DataFrame, encoder: Transformer, prior_rows: float)
     regression = LogisticRegression(
         weightCol="weight", regParam=prior_rows / total, standardization=False, tol=1e-4
     )
-    return PipelineModel([encoder, regression.fit(encoder.transform(examples))])
+    fitted = regression.fit(encoder.transform(examples))
+    return PipelineModel([encoder, _without_summary(examples.sparkSession, fitted)])
 
 
 def with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -87,3 +89,19 @@ def area_under_roc(scored: DataFrame, outcome: str) -> float | None:
         in_order += true * (negatives + false / 2)
         positives, negatives = positives + true, negatives + false
     return in_order / (positives * negatives) if positives and negatives else None
+
+
+def _without_summary(
+    spark: SparkSession, fitted: LogisticRegressionModel
+) -> LogisticRegressionModel:
+    """The model as it comes back from storage, which leaves its training summary behind.
+
+    That summary holds the session and would take it along to every scoring task. This fails once
+    any job of the session has used an `Observation`.
+    """
+    folder = ScratchFolder(spark, f"{shared_folder(spark)}/hailstone")
+    try:
+        fitted.write().session(spark).save(folder.path)
+        return LogisticRegressionModel.read().session(spark).load(folder.path)
+    finally:
+        folder.remove()

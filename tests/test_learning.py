@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from hailstone.learning import anomalies, destinations, duration, forecast, lapse, segments, tips
@@ -44,6 +45,13 @@ def bills(spark, sample_dir):
     return read_input(spark, sample_dir, "customer_data")
 
 
+@pytest.fixture
+def observing_spark(spark):
+    """A session that has observed a query, after which it can no longer be sent to a task."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    return spark
+
+
 def test_durations_halve_the_baselines_error(spark, trips, sample_dir, tmp_path):
     readings = read_input(spark, sample_dir, "weather_history")
     scored, figures = duration.predict_durations(trips, readings, str(tmp_path))
@@ -259,6 +267,20 @@ def test_odd_inputs_give_ordinary_numbers(spark, request, folder, job, column, l
     assert all(least <= value <= most for value in values)
 
 
+def test_tips_are_scored_in_a_session_that_has_observed_a_query(observing_spark, frame, tmp_path):
+    # In March and in April, only the rides at night bring a generous tip.
+    pickups = [datetime(2023, m, day, h) for m in (3, 4) for day in range(1, 21) for h in (9, 23)]
+    rides = [(n, at, 1, 1, 1, 10.0, 3.0 if at.hour == 23 else 1.0) for n, at in enumerate(pickups)]
+    schema = f"""
+        trip_id bigint, {PICKUP} timestamp_ntz, pickup_location_id bigint, rate_code int,
+        payment_type bigint, fare_amount double, tip_amount double
+    """
+    scored, figures = tips.predict_generous_tips(frame(rides, schema), str(tmp_path))
+    expected = [(n, n % 2 == 1, n % 2 == 1) for n in range(40, 80)]
+    assert_rows(scored.withColumn("probability", F.col("probability") > 0.5), expected)
+    assert figures == {"area_under_roc": 1.0}
+
+
 def test_a_missing_model_is_reported(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         load_model(spark, str(tmp_path))
