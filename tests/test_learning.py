@@ -281,6 +281,18 @@ def test_tips_are_scored_in_a_session_that_has_observed_a_query(observing_spark,
     assert figures == {"area_under_roc": 1.0}
 
 
+def test_lapses_are_scored_in_a_session_that_has_observed_a_query(observing_spark, frame, tmp_path):
+    # Even customers ride every week until May; odd ones stop after two weeks.
+    weeks = [(c, week) for c in range(20) for week in range(2 if c % 2 else 18)]
+    rides = [(n, datetime(2023, 1, 2) + timedelta(weeks=week)) for n, (_, week) in enumerate(weeks)]
+    trips = frame(rides, f"trip_id bigint, {PICKUP} timestamp_ntz")
+    bills = frame(enumerate(c for c, _ in weeks), "trip_id bigint, customer_id bigint")
+    scored, figures = lapse.predict_lapses(trips, bills, str(tmp_path))
+    expected = [(c, c % 2 == 1, c % 2 == 1) for c in range(20)]
+    assert_rows(scored.select("customer_id", "lapsed", F.col("probability") > 0.5), expected)
+    assert figures == {"area_under_roc": 1.0}
+
+
 def test_a_missing_model_is_reported(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         load_model(spark, str(tmp_path))
