@@ -19,6 +19,7 @@ from hailstone.operators.temporal import (
     session_pieces,
     with_previous_end,
 )
+from hailstone.quality.constraints import repeated_keys
 from tests.compare import assert_rows
 
 START = datetime(2023, 3, 12, 1)
@@ -61,6 +62,25 @@ def test_a_hot_key_is_not_gathered_in_one_task(spark, as_if_large, hot_value):
     assert largest_share(joins.join_many_to_one(many, one, "key", "left")) < 0.15
 
 
+@pytest.mark.parametrize("size", [1_500_000, 4_000_000])
+def test_more_rows_get_more_tasks_and_not_larger_ones(spark, with_settings, size):
+    with_settings({"spark.sql.shuffle.partitions": "2"})
+    partitioned = joins.partition_unless_hot(spark.range(size), "id", hot=[])
+    assert largest_share(partitioned) * size < 510_000
+
+
+@pytest.mark.parametrize("hot_rows", [0, 600_000])
+def test_repeated_keys_are_counted_in_small_tasks(spark, with_settings, hot_rows):
+    with_settings({"spark.sql.shuffle.partitions": "2"})
+    # Every key comes twice, and the rows of every fifth one conflict.
+    pairs = spark.range(2_000_000).selectExpr("id DIV 2 AS key", "int(id % 10 = 0) AS value")
+    crowd = spark.range(hot_rows).selectExpr("-1L AS key", "int(id % 7) AS value")
+    found = repeated_keys(pairs.union(crowd), "key")
+    expected = [(2, 1, 800_000), (2, 2, 200_000), *([(hot_rows, 7, 1)] if hot_rows else [])]
+    assert_rows(count_values(found, "row_count", "distinct_rows"), expected)
+    assert largest_share(found) < 0.26
+
+
 def test_a_side_is_broadcast_only_if_it_is_small(spark, as_if_large, capsys):
     def plan(max_rows: int) -> str:
         spark.range(99).join(joins.broadcast_if_small(spark.range(10), max_rows), "id").explain()
