repeated_passages: keep text blocks in place between passes

Symptom: Cutting repeated passages from 0.51 GB of documents wrote 6,018 MB of shuffle and read 6,179 MB.
Evidence: Every pass shuffled its stored blocks again for each wave and for the answers (1,840 MB), and addresses came from a join of their own (161 MB, read twice).
Fix: Blocks are dealt out once, in the join that drops copies and brings the addresses, and stored in buckets that each pass reads where they lie.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1282 -> 1259 s, shuffle 10.84 -> 7.58 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 4.68 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 172 -> 139 MB; at 6 GB of input CPU 11392 -> 11166 s, shuffle 149.70 -> 102.99 GB, spill 7.62 -> 0.00 GB, read 55.44 -> 58.10 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 889 -> 570 MB; with hot keys, at 0.6 GB of input CPU 603 -> 570 s, shuffle 2.11 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.11 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -3,9 +3,11 @@
 A corpus has as many positions as bytes, too many to shuffle as a row each. So the text is held in
 blocks, and pairs travel in arrays: each block sends its distinct pairs to the buckets that their
 sort keys fall in, every bucket is sorted by one task, and its answers go back the same way. A pair
-that fills a third of the corpus thus reaches its bucket once per block.
+that fills a third of the corpus thus reaches its bucket once per block. The blocks themselves do
+not travel: they are stored by task, and every pass reads them where they lie.
 """
 
+import math
 from collections.abc import Callable
 from functools import reduce
 from itertools import pairwise
@@ -16,14 +18,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hailstone.llm.arrays import GOLDEN, binary_column, flat_bytes, run_bounds, run_starts
-from hailstone.sources.workspace import materialised, written
+from hailstone.llm.rows import by_shuffle
+from hailstone.sources.workspace import written, written_in_buckets
 
 # The rank of a pair that no other value shares. Values themselves may be any other bigint.
 UNIQUE = np.iinfo(np.int64).max
 
 _PAIRS = "bucket long, block long, left binary, right binary, least binary"
 _ANSWERS = "bucket long, block long, lowered binary, is_shared binary"
-_BLOCKS_PER_TASK = 6
+_BLOCKS_PER_TASK = 5
+# Spark allows a table no more buckets than this.
+_MAX_TASKS = 100_000
 
 
 class Pairs(NamedTuple):
@@ -47,9 +52,30 @@ class _Classes:
         np.minimum.at(self.least, self.of_pair, value)
 
 
-@materialised
+def dealt_by_block(rows: DataFrame, blocks: int) -> DataFrame:
+    """Send each row to the task that holds its `block`, of which there are about `blocks`."""
+    return rows.repartition(_tasks_for(rows, blocks), "block")
+
+
+def joined_by_block(pieces: DataFrame, notes: DataFrame, keys: list[str], blocks: int) -> DataFrame:
+    """Join on `block` and further `keys`, within the shuffle that brings each block together."""
+    tasks = _tasks_for(pieces, blocks)
+    usual = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A join would deal fewer partitions than usual anew. In a multiple of the tasks, each partition
+    # still holds the blocks of one task only.
+    parts = tasks * math.ceil(usual / tasks)
+    notes = by_shuffle(notes.repartition(parts, "block"))
+    return pieces.repartition(parts, "block").join(notes, ["block", *keys])
+
+
+def stored_by_block(pieces: DataFrame, blocks: int) -> DataFrame:
+    """Write down pieces that were dealt, joined or reranked by block, so that they stay so."""
+    return written_in_buckets(pieces, "block", _tasks_for(pieces, blocks))
+
+
 def reranked(
     pieces: DataFrame,
+    blocks: int,
     pairs_of: Callable[[pa.Table], Pairs],
     finish: Callable[[pa.Table, Pairs, np.ndarray], pa.Table],
     schema: str,
@@ -60,11 +86,11 @@ def reranked(
 
     `pairs_of` reads the pairs from the pieces of one `block`, whatever their order, and `finish`
     turns a block, its pairs and their new ranks into rows of `schema`. The buckets are sorted in
-    `waves`, one after the other, which divides the disk that the shuffle needs.
+    `waves`, one after the other, which divides the disk that the shuffle needs. The `pieces` are
+    read for every wave and for the answers, so they should be `stored_by_block`.
     """
-    blocks = pieces.select("block").distinct().count()
-    buckets, tasks = blocks // blocks_per_bucket + 1, blocks // _BLOCKS_PER_TASK + 1
-    by_block = pieces.repartition(tasks, "block").groupBy("block")
+    buckets, tasks = blocks // blocks_per_bucket + 1, _tasks_for(pieces, blocks)
+    by_block = pieces.groupBy("block")
 
     def answered(wave: range) -> DataFrame:
         def send(block: pa.Table) -> pa.Table:
@@ -79,10 +105,16 @@ def reranked(
 
     edges = sorted({buckets * wave // waves for wave in range(waves + 1)})
     answers = reduce(DataFrame.union, [answered(range(*ends)) for ends in pairwise(edges)])
-    returned = answers.repartition(tasks, "block").groupBy("block")
+    returned = dealt_by_block(answers, blocks).groupBy("block")
     return by_block.cogroup(returned).applyInArrow(receive, schema)
 
 
+def _tasks_for(rows: DataFrame, blocks: int) -> int:
+    """A task gets several blocks only once every core has one."""
+    busy_cores = min(blocks, rows.sparkSession.sparkContext.defaultParallelism)
+    return min(max(blocks // _BLOCKS_PER_TASK + 1, busy_cores), _MAX_TASKS)
+
+
 def _sort_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Any order brings equal pairs together; a scrambled one also fills the buckets evenly."""
     keys = left.view(np.uint64) * GOLDEN

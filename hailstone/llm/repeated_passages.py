@@ -33,7 +33,14 @@ from hailstone.llm.arrays import (
     ranges,
     run_bounds,
 )
-from hailstone.llm.pair_ranks import UNIQUE, Pairs, reranked
+from hailstone.llm.pair_ranks import (
+    UNIQUE,
+    Pairs,
+    dealt_by_block,
+    joined_by_block,
+    reranked,
+    stored_by_block,
+)
 from hailstone.llm.rows import by_shuffle, identified_texts, text_digest
 from hailstone.llm.scans import merged_spans, total_length
 from hailstone.operators.running import running_totals
@@ -47,7 +54,9 @@ _WORD_BYTES = 8
 _BLOCK_BITS = 32
 # Only every tenth position or so has an anchor of its own.
 _BLOCKS_PER_ANCHOR_BUCKET = 4
-_STRETCHES = "family long, doc_id long, start long, bytes binary"
+# A long text is dealt out in sections, which are small enough to fill the blocks evenly.
+_SECTIONS_PER_BLOCK = 32
+_STRETCHES = "family long, address long, doc_id long, start long, size long, bytes binary"
 # `behind` holds for each position how far its rank lies below its own address. That is constant
 # along a repeat, so it takes next to no room once compressed.
 _RANKED = "block long, address long, doc_id long, start long, size long, behind binary"
@@ -93,16 +102,19 @@ def repeated_spans(
     texts = texts.where(F.octet_length("text") >= min_bytes)
     layout = _laid_out(texts)
     copies = layout.where("is_copy").select("doc_id", F.lit(0), "size")
-    originals = texts.join(by_shuffle(copies), "doc_id", "anti")
-    pieces = _sieved(originals, layout.select("doc_id", "base"), min_bytes, block_bytes)
+    stretches = _sieved(texts, layout.where("NOT is_copy"), min_bytes, block_bytes)
+    blocks = _blocks_for(stretches, block_bytes)
+    pieces = stored_by_block(dealt_by_block(_by_family(stretches, block_bytes), blocks), blocks)
 
     width = min(_WORD_BYTES, (min_bytes + 1) // 2)
     while 2 * width < min_bytes:
         doubling = _Doubling(width, offset=width)
-        pieces = reranked(pieces, doubling.pairs, doubling.with_ranks, _RANKED, waves)
+        ranked = reranked(pieces, blocks, doubling.pairs, doubling.with_ranks, _RANKED, waves)
+        pieces = stored_by_block(ranked, blocks)
         width, waves = 2 * width, max(waves // 2, 1)
     last = _Doubling(width, offset=min_bytes - width)
-    return merged_spans(reranked(pieces, last.pairs, last.repeats, _SPANS, waves).union(copies))
+    repeats = reranked(pieces, blocks, last.pairs, last.repeats, _SPANS, waves)
+    return merged_spans(repeats.union(copies))
 
 
 @dataclass(frozen=True)
@@ -188,12 +200,13 @@ def _laid_out(texts: DataFrame) -> DataFrame:
 
 
 @materialised
-def _sieved(texts: DataFrame, bases: DataFrame, length: int, block_bytes: int) -> DataFrame:
+def _sieved(texts: DataFrame, layout: DataFrame, length: int, block_bytes: int) -> DataFrame:
     """The stretches that hold every string of `length` bytes that another document may share.
 
     Each string has an anchor, the three fifths of it that its own bytes single out (a minimizer).
     Equal strings have equal anchors, and neighbouring strings mostly the same one, so there are
-    few to sort. Stretches of one `family` are put in one block, which then sends their pairs once.
+    few to sort. Only the texts in `layout` count. A piece's block follows from its id and start, so
+    the one shuffle that forms the blocks also serves the join with the layout.
     """
     step = max(_PIECE_BYTES, 4 * length)
     whole = texts.select("doc_id", F.col("text").cast("binary").alias("bytes"))
@@ -204,17 +217,33 @@ def _sieved(texts: DataFrame, bases: DataFrame, length: int, block_bytes: int) -
             F.substring("bytes", start + 1, step + length - 1).alias("bytes"),
         ),
     )
-    stretches = reranked(
-        written(_in_blocks(whole.select("doc_id", F.inline(cuts)), block_bytes)),
+    starts = F.explode(F.sequence(F.lit(0), F.col("size") - length, F.lit(step))).alias("start")
+    blocks = _blocks_for(layout, block_bytes)
+    section = F.floor(F.col("start") * _SECTIONS_PER_BLOCK / block_bytes)
+    block = F.pmod(F.xxhash64("doc_id", section), F.lit(blocks))
+    pieces = whole.select("doc_id", F.inline(cuts)).withColumn("block", block)
+    bases = layout.select("doc_id", starts, "base").withColumn("block", block)
+    placed = joined_by_block(pieces, bases, ["doc_id", "start"], blocks)
+    return reranked(
+        stored_by_block(placed.withColumn("size", F.length("bytes").cast("long")), blocks),
+        blocks,
         partial(_anchors, length=length),
         partial(_shared_stretches, length=length),
         _STRETCHES,
         blocks_per_bucket=_BLOCKS_PER_ANCHOR_BUCKET,
     )
-    addressed = stretches.join(bases, "doc_id").withColumn("address", F.expr("base + start"))
+
+
+def _by_family(stretches: DataFrame, block_bytes: int) -> DataFrame:
+    """Put the stretches of one `family` in one block, which then sends their pairs once."""
     order = "family", "address"
-    clustered = addressed.repartitionByRange(*order).sortWithinPartitions(*order)
-    return _in_blocks(clustered.drop("family", "base"), block_bytes)
+    clustered = stretches.drop("size").repartitionByRange(*order).sortWithinPartitions(*order)
+    return _in_blocks(clustered.drop("family"), block_bytes)
+
+
+def _blocks_for(rows: DataFrame, block_bytes: int) -> int:
+    """How many blocks rows of these `size`s fill."""
+    return (rows.agg(F.sum("size")).first()[0] or 0) // block_bytes + 1
 
 
 def _anchors(block: pa.Table, length: int) -> Pairs:
@@ -253,10 +282,17 @@ def _shared_stretches(block: pa.Table, anchors: Pairs, ranks: np.ndarray, length
     taken = is_shared[bounds]
     firsts, sizes = firsts[taken], (ends - firsts)[taken]
     piece = _piece_of(block, firsts)
-    doc_ids = block["doc_id"].take(piece)
     starts = block["start"].to_numpy()[piece] + firsts - offsets[piece]
-    texts = binary_column(data[ranges(firsts, sizes)], offsets_of(sizes))
-    return pa.table({"family": families[taken], "doc_id": doc_ids, "start": starts, "bytes": texts})
+    return pa.table(
+        {
+            "family": families[taken],
+            "address": block["base"].to_numpy()[piece] + starts,
+            "doc_id": block["doc_id"].take(piece),
+            "start": starts,
+            "size": sizes,
+            "bytes": binary_column(data[ranges(firsts, sizes)], offsets_of(sizes)),
+        }
+    )
 
 
 def _in_blocks(pieces: DataFrame, block_bytes: int) -> DataFrame:

@@ -23,6 +23,12 @@ _STEP_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+_BUCKET_SETTINGS = {
+    # A task that holds one bucket has no need to sort its rows by bucket first.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
+    # Sides that are partitioned by the bucket's key stay so in a join on further keys.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+}
 _open_scope: ContextVar[ScratchFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -85,6 +91,21 @@ def written(rows: DataFrame) -> DataFrame:
     return _write_to(_step_folder(rows.sparkSession), rows)
 
 
+def written_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like `written`, but later steps group the rows by `key` without shuffling them.
+
+    Rows that are already partitioned by `key` into as many parts make one file per bucket. Only
+    the catalog can tell Spark of buckets, so it holds an entry until the files have been opened.
+    """
+    spark, name = rows.sparkSession, f"hailstone_step_{uuid.uuid4().hex}"
+    with default_settings(spark, _BUCKET_SETTINGS):
+        rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=_step_folder(spark))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def materialised(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make an operator of many steps run when it is called, and leave only its result behind.
 

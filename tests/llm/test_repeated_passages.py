@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hailstone.llm import pair_ranks
 from hailstone.llm.queries import repeated_passages
@@ -34,6 +35,22 @@ def assert_cut_as_expected(result, docs, length):
     assert found == {doc_id: cut[1:] for doc_id, cut in expected_cuts(docs, length).items()}
 
 
+@pytest.fixture
+def written_plans(monkeypatch, capsys):
+    """Gives the physical plans of the steps that were written down so far."""
+
+    def explaining(write):
+        def explain_and_write(writer, *arguments, **options):
+            writer._df.explain("formatted")
+            write(writer, *arguments, **options)
+
+        return explain_and_write
+
+    for name in ("parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, name, explaining(getattr(DataFrameWriter, name)))
+    return lambda: capsys.readouterr().out.split("== Physical Plan ==")
+
+
 def test_the_sample_documents(spark, sample_dir):
     cuts = expected_cuts(sql_rows("SELECT doc_id, text FROM documents", sample_dir), 50)
     expected = [
@@ -79,6 +96,22 @@ def test_pairs_whose_sort_keys_collide_are_still_told_apart(monkeypatch):
     assert classes.least[classes.of_pair].tolist() == [7, 6, 7, 6, 5]
 
 
+def test_blocks_are_shuffled_when_formed_and_in_no_pass(spark, frame, as_if_large, written_plans):
+    docs = [(n, f"{text_of(n, 300)} {text_of(n // 3 + 100, 300)}") for n in range(40)]
+    docs += [(40, None), (41, ""), (2**63 - 1, docs[0][1][:500])]
+    given = frame([*docs, *docs[:5], (None, docs[1][1])], DOCS)
+    tables = spark.catalog.listTables()
+    assert_cut_as_expected(without_repeated_passages(given, block_bytes=8192), docs, 50)
+
+    plans = written_plans()
+    moves_blocks = re.compile(r"\) Exchange\nInput.*\b(bytes|behind)#")
+    passes = [plan for plan in plans if "GroupsInArrow" in plan]
+    assert passes and not any(map(moves_blocks.search, passes))
+    assert sum(bool(moves_blocks.search(plan)) for plan in plans) == 2
+    assert not any(re.search(r"hashpartitioning\(block#\w+, doc_id", plan) for plan in plans)
+    assert spark.catalog.listTables() == tables
+
+
 def test_no_documents(frame):
     assert without_repeated_passages(frame([], DOCS)).isEmpty()
 
