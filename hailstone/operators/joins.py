route_pooling_potential: hold fewer rows in each task

Symptom: The pooling report spilled 2,346 MB to disk over 20 million trips, by Spark's event log of a run on 6 cores with 4,800 MB.
Evidence: Each trip became three wide events that were aggregated and sorted in tasks sized by compressed bytes; 2 million trips already made 5.7 million rows and a task of 185 MB.
Fix: Keep one row per route and pickup time, count partners with a moving total, and size the tasks by rows. Only very busy routes are still expanded, in slices.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 822 -> 412 s, shuffle 2.49 -> 1.05 GB, spill 0.97 -> 0.00 GB, read 2.44 -> 1.19 GB, longest task 22 -> 4 s, peak JVM execution memory of a task 839 -> 201 MB; at 6 GB of input CPU 3862 -> 1745 s, shuffle 15.92 -> 8.57 GB, spill 6.09 -> 3.10 GB, read 14.25 -> 5.09 GB, longest task 36 -> 15 s, peak JVM execution memory of a task 1007 -> 940 MB; with hot keys, at 1 GB of input CPU 729 -> 493 s, shuffle 2.48 -> 1.19 GB, spill 0.96 -> 0.00 GB, read 2.42 -> 1.19 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 839 -> 201 MB.

@@ -56,23 +56,32 @@ def has_hot_key(rows: DataFrame, key: str, hot: Sequence[str | None]) -> Column:
     return F.col(key).isin([F.lit(text).cast(key_type) for text in hot if text is not None])
 
 
-def partition_unless_hot(rows: DataFrame, key: str, hot: Sequence[str | None]) -> DataFrame:
+def partition_unless_hot(
+    rows: DataFrame, key: str, hot: Sequence[str | None], size: int | None = None
+) -> DataFrame:
     """Partition by `key` at once, so that all steps which group or join by it share one shuffle.
 
     If there are `hot_keys`, the rows are left alone. The first step, such as `distinct`, then
-    shuffles by more than the key, and combines rows before it does.
+    shuffles by more than the key, and combines rows before it does. If the rows are costly to
+    count, pass a `size` that is about their number.
+    """
+    if hot:
+        return rows
+    return partition_by_size(rows, [key], rows.count() if size is None else size)
+
+
+def partition_by_size(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Partition about `size` rows by `keys`.
 
     More rows get more tasks, not larger ones. Spark would size them by compressed bytes, of which
     narrow rows have so few that millions would fill the hash tables of one task.
     """
-    if hot:
-        return rows
-    needed = math.ceil(rows.count() / _ROWS_PER_TASK)
+    needed = math.ceil(size / _ROWS_PER_TASK)
     if needed <= 1:
-        return rows.repartition(key)
+        return rows.repartition(*keys)
     # With fewer partitions than the other side of a join, the rows would be shuffled again.
     usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(needed, usual), key)
+    return rows.repartition(max(needed, usual), *keys)
 
 
 def join_many_to_one(

@@ -6,10 +6,10 @@ from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hailstone.operators.joins import broadcast_if_small, join_null_safe
+from hailstone.operators.joins import broadcast_if_small, join_null_safe, partition_by_size
 from hailstone.sources.workspace import written
 
 MAX_WINDOW_ROWS = 100_000
@@ -23,36 +23,63 @@ def running_totals(
     order: str,
     columns: Sequence[str],
     max_window_rows: int = MAX_WINDOW_ROWS,
+    reach: int | None = None,
 ) -> DataFrame:
     """Add `running_<c>` (the sum up to and including the row) and `total_<c>` per group.
 
     `order` is a numeric column that is never null and differs between the rows of a group. Groups
     of more than `max_window_rows` are cut into slices at the quantiles of `order`, and the slices
     are summed side by side. All other groups take a plain window.
+
+    With a `reach` the sum is a moving one: of the rows whose `order`, then a whole number, is at
+    most that far below or above the row's own. It needs `keys`, and `columns` without nulls. Such
+    rows are events, far more than value counts, so their number decides that of the tasks.
     """
     rows = written(rows)
+
+    def in_one_window(small: DataFrame) -> DataFrame:
+        dealt = small if reach is None else partition_by_size(small, keys, rows.count())
+        return window_totals(dealt, keys, order, columns, reach)
+
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     large = sizes.where(F.col("_rows") > max_window_rows)
     rows_in_large = large.agg(F.sum("_rows")).first()[0]
     if not rows_in_large:
-        return window_totals(rows, keys, order, columns)
+        return in_one_window(rows)
 
     large = broadcast_if_small(written(large.drop("_rows")))
-    slices = min(math.ceil(rows_in_large / max_window_rows), _MAX_SLICES)
-    sliced = _with_slice(join_null_safe(rows, large, keys, "semi"), order, slices)
-    of_small_groups = window_totals(join_null_safe(rows, large, keys, "anti"), keys, order, columns)
-    return of_small_groups.unionByName(_totals_by_slice(sliced, keys, order, columns))
+    in_large, in_small = (join_null_safe(rows, large, keys, how) for how in ("semi", "anti"))
+    slices = math.ceil(rows_in_large / max_window_rows)
+    if reach is None:
+        of_large = _totals_by_slice(_with_slice(in_large, order, slices), keys, order, columns)
+    else:
+        of_large = _moving_by_slice(in_large, keys, order, columns, reach, slices, rows_in_large)
+    return in_one_window(in_small).unionByName(of_large)
 
 
 def window_totals(
-    rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    columns: Sequence[str],
+    reach: int | None = None,
 ) -> DataFrame:
     """`running_totals` as one plain window, for groups that are known to be small."""
     so_far = _so_far(keys, order)
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def up_to(name: str, offset: int) -> Column:
+        return F.sum(name).over(so_far.rangeBetween(Window.unboundedPreceding, offset))
+
+    def running(name: str) -> Column:
+        if reach is None:
+            return F.sum(name).over(so_far)
+        # Spark would add up a frame with two moving ends anew for every row.
+        return F.zeroifnull(up_to(name, reach)) - F.zeroifnull(up_to(name, -reach - 1))
+
     return rows.select(
         "*",
-        *(F.sum(name).over(so_far).alias(f"running_{name}") for name in columns),
+        *(running(name).alias(f"running_{name}") for name in columns),
         *(F.sum(name).over(whole).alias(f"total_{name}") for name in columns),
     )
 
@@ -80,6 +107,7 @@ def _so_far(keys: Sequence[str], order: str) -> WindowSpec:
 
 def _with_slice(rows: DataFrame, order: str, slices: int) -> DataFrame:
     """Add `_slice`, which rises with `order` and splits the rows into about equal parts."""
+    slices = min(slices, _MAX_SLICES)
     # Adding 0.0 turns -0.0 into 0.0, which the search among the edges would tell apart.
     positioned = rows.withColumn("_position", F.col(order).cast("double") + 0.0)
     shares = [step / slices for step in range(1, slices)]
@@ -91,7 +119,7 @@ def _with_slice(rows: DataFrame, order: str, slices: int) -> DataFrame:
 
 
 def _totals_by_slice(
-    sliced: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]
+    sliced: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], size: int = 0
 ) -> DataFrame:
     """Open every slice with a row that brings forward the sums of the slices before it."""
     slice_keys = [*keys, "_slice"]
@@ -105,4 +133,38 @@ def _totals_by_slice(
     totals = {f"running_{name}": F.sum(name).over(so_far) for name in columns}
     totals |= {f"total_{name}": F.first(f"total_{name}").over(so_far) for name in columns}
     opened = sliced.unionByName(openings, allowMissingColumns=True)
+    if size:
+        opened = partition_by_size(opened, slice_keys, size)
     return opened.withColumns(totals).where(F.col(order).isNotNull()).drop("_slice")
+
+
+def _moving_by_slice(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    columns: Sequence[str],
+    reach: int,
+    slices: int,
+    size: int,
+) -> DataFrame:
+    """Each row enters a running total `reach` before its place, and leaves it `reach` after.
+
+    So no slice needs the rows of another, however many lie within reach.
+    """
+
+    def step(sign: int) -> Column:
+        # Rows take the even places, which leaves the odd ones for entering and leaving.
+        place = 2 * F.col(order).cast("long") - sign * (2 * reach + 1)
+        return F.struct(place.alias("_place"), F.lit(sign).alias("_sign"))
+
+    signs, changes = (1, 0, -1), {f"_{name}": F.col(name) * F.col("_sign") for name in columns}
+    steps = rows.select("*", F.inline(F.array(*map(step, signs)))).withColumns(changes)
+    is_row = F.col("_sign") == 0
+    blanked = {name: F.when(is_row, F.col(name)) for name in rows.columns if name not in keys}
+    sliced = _with_slice(steps.withColumns(blanked), "_place", len(signs) * slices)
+    totals = _totals_by_slice(sliced, keys, "_place", [*columns, *changes], len(signs) * size)
+    return totals.where(is_row).select(
+        *rows.columns,
+        *(F.col(f"running__{name}").alias(f"running_{name}") for name in columns),
+        *(f"total_{name}" for name in columns),
+    )

@@ -2,13 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.functions.clock import MICROSECOND, microseconds
 from hailstone.functions.numbers import is_finite
 from hailstone.functions.trips import has_route
 from hailstone.operators.dedupe import one_per_trip
+from hailstone.operators.joins import hot_keys, partition_unless_hot
 from hailstone.operators.running import running_totals
 from hailstone.schemas import PICKUP, ROUTE
 from hailstone.sources.inputs import read_input
@@ -23,31 +24,27 @@ def pooling_potential(
     """Per route: its paid `trips`, those that could share with another, and the pairs that could.
 
     Two trips could share if their pickups are at most `max_wait` apart and both parties fit into
-    `seats`. Each trip is on offer from that long before its pickup until that long after. A running
-    total per party size tells how many are on offer at any pickup, so a busy route costs its trips
-    and not their square.
+    `seats`. A moving total per party size tells how many trips leave within that time of any
+    pickup, so a busy route costs its trips and not their square.
     """
     fare, party = F.col("fare_amount"), F.col("passenger_count")
     is_used = has_route() & F.col(PICKUP).isNotNull() & is_finite(fare) & (fare > 0) & (party >= 1)
     time = microseconds(F.col(PICKUP)).alias("time")
     used = one_per_trip(trips.where(is_used), *ROUTE, "passenger_count", time)
 
-    def event(shift: int, change: int) -> Column:
-        return F.struct((F.col("time") + shift).alias("instant"), F.lit(change).alias("change"))
-
-    wait, sizes = max_wait // MICROSECOND, range(1, seats)
-    events = used.select("*", F.inline(F.array(event(-wait, 1), event(0, 0), event(wait + 1, -1))))
-    change = F.col("change")
-    instants = events.groupBy(*ROUTE, "instant").agg(
-        F.count_if(change == 0).alias("trips"),
-        *(F.count_if((change == 0) & (party == size)).alias(f"leaving_{size}") for size in sizes),
-        *(F.sum(change * (party <= size).cast("int")).alias(f"fit_{size}") for size in sizes),
+    sizes = range(1, seats)
+    leaving = {f"leaving_{size}": F.count_if(party == size) for size in sizes}
+    by_time = partition_unless_hot(used, "time", hot_keys(trips, PICKUP), size=trips.count())
+    pickups = by_time.groupBy(*ROUTE, "time").agg(
+        F.count("*").alias("trips"), *(count.alias(name) for name, count in leaving.items())
     )
-    on_offer = running_totals(instants, ROUTE, "instant", [f"fit_{size}" for size in sizes])
+    on_offer = running_totals(pickups, ROUTE, "time", list(leaving), reach=max_wait // MICROSECOND)
 
-    poolable = partners = F.lit(0)
-    for size in sizes:
-        others = F.col(f"running_fit_{seats - size}") - int(2 * size <= seats)
+    poolable = partners = fitting = F.lit(0)
+    for size in reversed(sizes):
+        # Each seat that a party leaves free admits partners of one more size.
+        fitting += F.col(f"running_leaving_{seats - size}")
+        others = fitting - int(2 * size <= seats)
         partners += F.col(f"leaving_{size}") * others
         poolable += F.col(f"leaving_{size}") * (others > 0).cast("int")
     routes = on_offer.groupBy(*ROUTE).agg(

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -97,6 +97,22 @@ def break_writes(monkeypatch):
     return arrange
 
 
+@pytest.fixture
+def written_plans(monkeypatch, capsys):
+    """Gives the physical plans of the steps that were written down so far."""
+
+    def explaining(write):
+        def explain_and_write(writer, *arguments, **options):
+            writer._df.explain("formatted")
+            write(writer, *arguments, **options)
+
+        return explain_and_write
+
+    for name in ("parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, name, explaining(getattr(DataFrameWriter, name)))
+    return lambda: capsys.readouterr().out.split("== Physical Plan ==")
+
+
 @pytest.fixture
 def with_settings(spark):
     """Changes session settings until the end of the test."""

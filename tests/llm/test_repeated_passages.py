@@ -6,7 +6,6 @@ import re
 
 import numpy as np
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from hailstone.llm import pair_ranks
 from hailstone.llm.queries import repeated_passages
@@ -35,22 +34,6 @@ def assert_cut_as_expected(result, docs, length):
     assert found == {doc_id: cut[1:] for doc_id, cut in expected_cuts(docs, length).items()}
 
 
-@pytest.fixture
-def written_plans(monkeypatch, capsys):
-    """Gives the physical plans of the steps that were written down so far."""
-
-    def explaining(write):
-        def explain_and_write(writer, *arguments, **options):
-            writer._df.explain("formatted")
-            write(writer, *arguments, **options)
-
-        return explain_and_write
-
-    for name in ("parquet", "saveAsTable"):
-        monkeypatch.setattr(DataFrameWriter, name, explaining(getattr(DataFrameWriter, name)))
-    return lambda: capsys.readouterr().out.split("== Physical Plan ==")
-
-
 def test_the_sample_documents(spark, sample_dir):
     cuts = expected_cuts(sql_rows("SELECT doc_id, text FROM documents", sample_dir), 50)
     expected = [

@@ -129,10 +129,26 @@ def test_running_totals(frame, max_window_rows):
     assert_rows(running_totals(rows, ["key"], "position", ["amount"], max_window_rows), expected)
 
 
-def test_running_totals_split_a_dominant_group(spark, as_if_large):
+@pytest.mark.parametrize("max_window_rows", [1000, 20])
+@pytest.mark.parametrize("reach", [0, 7, 10**15])
+def test_moving_totals(frame, max_window_rows, reach):
+    draw = random.Random(1)
+    expected = []
+    for key, size in {"big": 200, None: 60, "small": 5}.items():
+        amounts = {at: draw.randint(-5, 9) for at in draw.sample(range(-300, 300), size)}
+        for at, amount in amounts.items():
+            near = sum(other for place, other in amounts.items() if abs(place - at) <= reach)
+            expected.append((key, at, amount, near, sum(amounts.values())))
+    rows = frame([row[:3] for row in expected], "key string, position bigint, amount bigint")
+    totals = running_totals(rows, ["key"], "position", ["amount"], max_window_rows, reach)
+    assert_rows(totals, expected)
+
+
+@pytest.mark.parametrize("reach", [None, 50_000])
+def test_running_totals_split_a_dominant_group(spark, as_if_large, reach):
     key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")).alias("key")
     rows = spark.range(20_000).select("id", key, F.lit(1).alias("n"))
-    totals = running_totals(rows, ["key"], "id", ["n"], max_window_rows=200)
+    totals = running_totals(rows, ["key"], "id", ["n"], max_window_rows=200, reach=reach)
     assert largest_share(totals) < 0.2
 
 
