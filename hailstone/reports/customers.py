@@ -17,7 +17,13 @@ from hailstone.ingest.enrich import with_zone_name
 from hailstone.marts.trips import HighValue, customer_totals
 from hailstone.operators.components import connected_components
 from hailstone.operators.dedupe import customer_trips, dated_bills, one_per_trip
-from hailstone.operators.joins import hot_keys, join_many_to_one, partition_unless_hot
+from hailstone.operators.joins import (
+    has_hot_key,
+    hot_keys,
+    join_many_to_one,
+    partition_by_size,
+    partition_unless_hot,
+)
 from hailstone.operators.quantiles import count_values, quantile
 from hailstone.operators.running import running_totals
 from hailstone.operators.temporal import session_pieces, with_previous_end
@@ -120,10 +126,28 @@ def cohort_retention(bills: DataFrame) -> DataFrame:
 
 
 def journeys(trips: DataFrame, bills: DataFrame, max_stop: timedelta = MAX_STOP) -> DataFrame:
-    """Each customer's paid rides, chained into one journey while no stop exceeds `max_stop`."""
+    """Each customer's paid rides, chained into one journey while no stop exceeds `max_stop`.
+
+    Few rides of one customer start close enough to be combined before a shuffle, so they are
+    shuffled once, by customer, for all the steps that follow. Only an account that would overload a
+    task has its rides combined first.
+    """
     paid = trips.where(is_positive(F.col("fare_amount")) & (F.col(DROPOFF) >= F.col(PICKUP)))
+    rides = customer_trips(paid, bills, PICKUP, DROPOFF, *ROUTE)
+    hot, size = hot_keys(bills.dropna(subset="customer_id"), "customer_id"), bills.count()
+    if not hot:
+        return _chained(partition_by_size(rides, ["customer_id"], size), max_stop)
+
+    # Both kinds of account read the rides, and would otherwise each repeat the join.
+    rides = written(rides)
+    is_hot = has_hot_key(rides, "customer_id", hot)
+    ordinary = partition_by_size(rides.where(~is_hot), ["customer_id"], size)
+    return _chained(ordinary, max_stop).union(_chained(rides.where(is_hot), max_stop))
+
+
+def _chained(rides: DataFrame, max_stop: timedelta) -> DataFrame:
     pieces = session_pieces(
-        customer_trips(paid, bills, PICKUP, DROPOFF, *ROUTE),
+        rides,
         ["customer_id"],
         (PICKUP, DROPOFF),
         max_stop,
